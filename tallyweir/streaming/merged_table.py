@@ -1,0 +1,72 @@
+"""A Parquet table into which micro-batches are merged exactly once."""
+
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyweir.operators.reshaping import union_all
+from tallyweir.runtime import materialize
+from tallyweir.sources.tables import empty_table
+from tallyweir.sources.versions import Versions
+
+# The number under which a table's starting rows are merged, before a stream's batch 0.
+INITIAL_BATCH = -1
+_PARTS = 1024
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that is cut into parts by a hash of ``part_by``, of which a merge rewrites only those it touches.
+
+    ``combine`` reduces stored and new rows to the table's rows; rows that it may combine must agree in the SQL
+    expressions ``part_by``. Each merge is a new version, whose manifest holds the batch number and says which version
+    holds each part. Readers therefore see whole batches only, and a batch that comes again is skipped.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: str
+    part_by: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        holders = self._state()["parts"]
+        return self._read_parts(holders, holders)
+
+    def merge(self, batch_number: int, changes: DataFrame) -> None:
+        """Combine the rows of a batch with the table, unless that was done before."""
+        state = self._state()
+        if batch_number <= state["batch"]:
+            return
+        part = F.pmod(F.xxhash64(*map(F.expr, self.part_by)), _PARTS).cast("int").alias("_part")
+        changes = materialize(changes)
+        touched = [str(row[0]) for row in changes.select(part).distinct().collect()]
+        if not touched:
+            return
+        merged = self.combine(union_all([self._read_parts(state["parts"], touched), changes]))
+        versions = Versions(self.spark, self.root)
+        name = versions.next()
+        # Clustering by part lets a later read skip the files of all other parts by their statistics.
+        clustered = merged.select("*", part).hint("rebalance", "_part").sortWithinPartitions("_part")
+        clustered.write.parquet(f"{versions.folder(name)}/rows")
+        versions.commit(name, {"batch": batch_number, "parts": state["parts"] | dict.fromkeys(touched, name)})
+
+    def _state(self) -> dict:
+        versions = Versions(self.spark, self.root)
+        latest = versions.latest()
+        return versions.manifest(latest) if latest else {"batch": INITIAL_BATCH - 1, "parts": {}}
+
+    def _read_parts(self, holders: dict[str, str], wanted: Collection[str]) -> DataFrame:
+        by_version: dict[str, list[str]] = {}
+        for part in sorted(holders.keys() & set(wanted)):
+            by_version.setdefault(holders[part], []).append(part)
+        versions = Versions(self.spark, self.root)
+        reader = self.spark.read.schema(f"{self.schema}, _part int")
+        pieces = [
+            reader.parquet(f"{versions.folder(name)}/rows").where(f"_part IN ({', '.join(parts)})").drop("_part")
+            for name, parts in by_version.items()
+        ]
+        return union_all(pieces or [empty_table(self.spark, self.schema)])
