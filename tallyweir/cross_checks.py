@@ -1,15 +1,27 @@
 """Plain DuckDB statements of what reports compute, to check Spark's results against on a small data folder.
 
-Each lies in the ``sql`` folder beside its report, is named for it, and expects the tables as views.
+Each lies in the ``sql`` folder beside its report, has the name of the report's function, and expects the tables as
+views. In a statement, ``${other}`` or ``${package/other}`` stands for another one as a subquery.
 """
 
 import re
+from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"\$\{(?:([\w.]+)/)?(\w+)\}")
 
 
-def cross_check_sql(package: str, name: str) -> str:
-    """Load a statement. In it, ``${other}`` or ``${package/other}`` stands for another one as a subquery."""
-    statement = files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda found: f"(\n{cross_check_sql(found[1] or package, found[2])})", statement)
+def cross_check_sql(report: Callable) -> str | None:
+    """The statement for a report, or ``None`` if SQL cannot say what it returns."""
+    package = report.__module__.rpartition(".")[0]
+    return _load(package, report.__name__) if _file(package, report.__name__).is_file() else None
+
+
+def _file(package: str, name: str) -> Traversable:
+    return files(package).joinpath("sql", f"{name}.sql")
+
+
+def _load(package: str, name: str) -> str:
+    statement = _file(package, name).read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda found: f"(\n{_load(found[1] or package, found[2])})", statement)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweir.operators import text
 from tallyweir.runtime import scratch_path, spread
 from tallyweir.sources.csv_files import LATIN_1, CsvFormat, read_csv, write_csv
-from tallyweir.sources.tables import SCHEMAS, read_stop_words, read_table
+from tallyweir.sources.tables import SCHEMAS, read_stop_words, read_table, table_path, write_parquet
 
 EXPORTED_CSV = CsvFormat(separator=";", encoding=LATIN_1, keep_empty=False)
 
@@ -20,6 +20,11 @@ def ingest_corpus(spark: SparkSession, csv_path: str) -> DataFrame:
     return rows.withColumn("form_id_valid", F.coalesce(F.col("form_id").rlike(r"\A\p{XDigit}+\z"), F.lit(False)))
 
 
+def store_corpus(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
+    """Load the exported files and store them as the corpus table of a data folder."""
+    return write_parquet(ingest_corpus(spark, csv_path), table_path(data_dir, "game_texts"))
+
+
 def process_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and measure every text, remove English stop words, and write the original and new columns as CSV.
 

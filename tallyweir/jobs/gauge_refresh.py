@@ -34,6 +34,11 @@ GAUGE_INFO = DatasetInfo(
 FeedSource = Callable[[date], DataFrame]
 
 
+def landed_feed(feed: DataFrame) -> FeedSource:
+    """A source for records that were already delivered."""
+    return lambda start: feed
+
+
 def live_feed(stations: DataFrame, transport: Transport, run_date: date, allow_partial: bool = False) -> FeedSource:
     """A source that downloads every station from the service, and by default fails if any download does."""
 
@@ -88,7 +93,7 @@ def refresh_gauges(
 def first_load(spark: SparkSession, data_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Publish a data folder's feed as the first version of the gauge dataset, and return the published rows."""
     feed, stations = read_table(spark, data_dir, "gauge_feed"), read_table(spark, data_dir, "gauge_stations")
-    return refresh_gauges(lambda start: feed, stations, dataset_dir or scratch_path(spark, "gauges"), REPORT_DATE).rows
+    return refresh_gauges(landed_feed(feed), stations, dataset_dir or scratch_path(spark, "gauges"), REPORT_DATE).rows
 
 
 def _fetch(source: FeedSource, stations: DataFrame, start: date) -> DataFrame:

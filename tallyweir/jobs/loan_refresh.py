@@ -33,6 +33,11 @@ QUOTED_CSV = CsvFormat(quote_all=True, keep_empty=False)
 FeedSource = Callable[[Mapping[str, int]], DataFrame]
 
 
+def landed_feed(feed: DataFrame) -> FeedSource:
+    """A source for records that were already delivered."""
+    return lambda first_years: feed
+
+
 def live_feed(catalogue: DataFrame, transport: Transport, last_year: int, allow_partial: bool = False) -> FeedSource:
     """A source that downloads the yearly lists of each ``dataset_id`` and ``media_type`` in a catalogue."""
 

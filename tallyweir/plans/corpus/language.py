@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.text import space_tokens
 from tallyweir.operators import text
+from tallyweir.operators.histograms import histogram
 from tallyweir.operators.ranking import best_first, top_rows
 from tallyweir.operators.reshaping import fan_out, union_sources, variant
-from tallyweir.operators.summaries import group_stats
+from tallyweir.operators.summaries import describe_numeric, group_stats, stack_measures
 from tallyweir.runtime import materialize, spread
 from tallyweir.sources.tables import read_stop_words, read_table
 
@@ -55,6 +56,23 @@ def length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select(*group, "n_rows", "char_sum", "char_mean", "char_median", "char_min", "char_max", "token_sum", "token_mean")
 
 
+def sentence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of tokens per text, sentences per text and words per sentence."""
+    measures = ["token_count", "n_sent", "avg_words_per_sent"]
+    return describe_numeric(stack_measures(_lengths(spark, data_dir, *measures), measures), "value", ["measure"])
+
+
+def length_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """A histogram of the number of tokens per cleaned text."""
+    return histogram(_lengths(spark, data_dir, "token_count"), bins).drop("column_name")
+
+
+def longest_texts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The texts with the most tokens, which can dominate a corpus statistic on their own."""
+    measured = text.with_text_lengths(_cleaned(spark, data_dir), "cleaned_text")
+    return top_rows(measured.select("row_id", "signature", "token_count"), best_first("token_count", "row_id"), places)
+
+
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The richness of the corpus: vocabulary size, type-token ratio and words seen only once."""
     return text.vocabulary_stats(_token_counts(spark, data_dir))

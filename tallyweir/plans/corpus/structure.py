@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from tallyweir.operators import profiling, text
 from tallyweir.operators.crosstabs import top_shares_within
 from tallyweir.operators.duplicates import duplicate_groups
-from tallyweir.operators.ranking import with_top_place
+from tallyweir.operators.ranking import top_rows, with_top_place
+from tallyweir.operators.reshaping import union_sources
 from tallyweir.sources.tables import read_table
 
 
+def head_and_tail(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first and the last rows in file order, which show at a glance whether an export was cut short."""
+    texts = read_table(spark, data_dir, "game_texts")
+    ends = {"head": top_rows(texts, [F.asc("row_id")], rows), "tail": top_rows(texts, [F.desc("row_id")], rows)}
+    return union_sources(ends, "side")
+
+
 def missingness_map(spark: SparkSession, data_dir: str, bands: int = 100) -> DataFrame:
     """Where along the file each column's missing values fall."""
     return profiling.missingness_map(read_table(spark, data_dir, "game_texts"), "row_id", bands)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweir.operators import timeseries
+from tallyweir.operators.trends import latest_two_years
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, REPORT_DATE, STATION, history, in_complete_years
 
 
@@ -83,3 +84,11 @@ def compare_record_years(spark: SparkSession, data_dir: str, report_date: date =
     sides = {"low_year_mm": F.col("low_year"), "high_year_mm": F.col("high_year")}
     compared = timeseries.compare_years(daily.withColumns(records), [LOCATION, *records], DAY, "highest", sides)
     return compared.select(LOCATION, "day_of_year", "low_year", "high_year", *sides, "range_min_mm", "range_max_mm")
+
+
+def compare_latest_years(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Each location's daily maxima in the dataset's two latest complete years, side by side and with gaps left open."""
+    daily = _daily_maxima(spark, data_dir, report_date)
+    years = latest_two_years(daily.withColumn("year", F.year(DAY)), "year")
+    sides = dict(zip(["previous_year_mm", "latest_year_mm"], map(F.lit, years)))
+    return timeseries.compare_years(daily, [LOCATION], DAY, LEVEL, sides, interpolate=False)

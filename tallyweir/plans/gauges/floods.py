@@ -77,3 +77,9 @@ def record_levels(spark: SparkSession, data_dir: str, highs: int = 7, lows: int
         "lowest": top_rows(readings, [F.asc(LEVEL), *ties], lows, keys=[LOCATION]),
     }
     return union_sources(sides, "side").select(LOCATION, "side", "place", STATION, DAY, LEVEL)
+
+
+def episode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading taken at a location during one of its floods, also by stations that stayed below the mark."""
+    readings = history(spark, data_dir, LOCATION).select(LOCATION, STATION, DAY, LEVEL)
+    return timeseries.rows_in_intervals(readings, flood_episodes(readings), [LOCATION], DAY)

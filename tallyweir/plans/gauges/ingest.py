@@ -13,7 +13,7 @@ from tallyweir.operators import joins
 from tallyweir.operators.incremental import update_range
 from tallyweir.operators.profiling import coverage, missing_summary
 from tallyweir.operators.reshaping import union_all, variant
-from tallyweir.operators.summaries import describe_numeric
+from tallyweir.operators.summaries import describe_numeric, value_counts
 from tallyweir.plans.gauges import dataset
 from tallyweir.plans.gauges.dataset import DAY, EARLIEST_DAY, LEVEL, LOCATION, READING_KEY, REPORT_DATE, STATION
 from tallyweir.sources.paging import CursorProtocol, Download, read_cursor_pages
@@ -101,6 +101,11 @@ def preferred_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each combination of status, method and quality occurs. Untranslated labels stand out here."""
+    return value_counts(dataset.history(spark, data_dir), list(dataset.LABELS))
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`validate` the stored dataset."""
     return validate(dataset.history(spark, data_dir))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.strings import is_filled, null_to_empty, strip
 from tallyweir.functions.words import is_alphabetic
-from tallyweir.operators.profiling import coverage, metric_report
+from tallyweir.operators.duplicates import duplicate_rows
+from tallyweir.operators.profiling import coverage, describe_categorical, metric_report
+from tallyweir.operators.quantiles import quantile_filter
 from tallyweir.operators.ranking import sample_rows, top_rows
 from tallyweir.plans.lexicon import dataset
 from tallyweir.plans.lexicon.dataset import GENDERS, read_entries
@@ -45,6 +47,17 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_list_faults(raw).union(metric_report(dataset.to_entries(raw), metrics))
 
 
+def field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For gender, lemma and transcription: how many entries have one, how many differ, and the commonest."""
+    return describe_categorical(dataset.kept_entries(spark, data_dir, "gender", "base_form", "phonological_transcription"))
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the words that occur more than once, to compare before all but the first are dropped."""
+    raw = read_table(spark, data_dir, "lexicon").withColumn("word", strip("word"))
+    return duplicate_rows(raw.where(is_filled("word")), ["word"])
+
+
 def entry_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's completeness, and whether its word is alphabetic and likely an irregular form."""
     checks = dataset.check_features()
@@ -62,6 +75,12 @@ def sample(spark: SparkSession, data_dir: str, size: int = 5000, seed: int = 1)
     return sample_rows(read_entries(spark, data_dir).select("entry_id", "word", "definitions"), ["word"], size, seed)
 
 
+def rarest_words(spark: SparkSession, data_dir: str, quantile: float = 0.1) -> DataFrame:
+    """The words whose frequency is at or below a low quantile."""
+    entries = dataset.kept_entries(spark, data_dir, "word", "frequency_index")
+    return quantile_filter(entries, "frequency_index", quantile, upper=False)
+
+
 def suffix_search(spark: SparkSession, data_dir: str, suffix: str = "ette", limit: int = 500) -> DataFrame:
     """The first words with a given ending, and as ``n_matches`` how many there are in all."""
     matches = read_entries(spark, data_dir).where(F.col("word").endswith(suffix))

@@ -41,6 +41,12 @@ def suffixes_by_gender(spark: SparkSession, data_dir: str, places: int = 10) ->
     return lists.select("suffix_len", "gender", "place", "suffix", "n_words", "percent")
 
 
+def inflected_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries whose word differs from their lemma, with the number of edits between the two."""
+    inflected = read_entries(spark, data_dir).where(F.col("word") != F.col("base_form"))
+    return inflected.select("word", "base_form", F.levenshtein("word", "base_form").alias("edits"))
+
+
 def inflection_counts(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
     """The number of inflected forms of each lemma, and how common that number is."""
     lemmas = variety_distribution(read_entries(spark, data_dir), "base_form", "word")

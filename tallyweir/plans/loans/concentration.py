@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators import concentration, histograms
+from tallyweir.operators import concentration, histograms, summaries
 from tallyweir.operators.outliers import is_iqr_outlier, log_zscore
 from tallyweir.operators.reshaping import fan_out, variant
 from tallyweir.plans.loans.dataset import attributed_loans
 
 
+def count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per media type, the centre and spread of the loan counts, with percentiles far into their long tail."""
+    levels = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
+    return summaries.describe_numeric(attributed_loans(spark, data_dir), "nb_loans", ["media_type"], levels)
+
+
+def branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans of each library branch, beside the mean and the median branch."""
+    totals = attributed_loans(spark, data_dir).groupBy("library").agg(F.sum("nb_loans").alias("loans"))
+    return summaries.with_centre_of_totals(totals, "loans")
+
+
 def unusual_counts(spark: SparkSession, data_dir: str, z_limit: float = 3.0) -> DataFrame:
     """The entries whose loan count is unusual by the interquartile rule or by z-score on a logarithmic scale."""
     loans = attributed_loans(spark, data_dir)
@@ -35,6 +47,12 @@ def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.lorenz_curve(totals, "loans", ["dimension"]).withColumnRenamed("value_share", "loan_share")
 
 
+def yearly_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gini coefficient of loans per title in each year, to see whether taste narrows or widens."""
+    totals = attributed_loans(spark, data_dir).groupBy("year", "title").agg(F.sum("nb_loans").alias("loans"))
+    return concentration.gini(totals, "loans", ["year"])
+
+
 def pareto_titles(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """The most borrowed titles with their cumulative share of all loans."""
     totals = attributed_loans(spark, data_dir).groupBy("title").agg(F.sum("nb_loans").alias("loans"))

@@ -150,14 +150,19 @@ def _follow(links: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:
     Links only point forwards, so one pass over them in order of position finds the chain.
     """
 
-    def step(walk: Column, link: Column) -> Column:
-        moved = F.struct(link.next_position.alias("resume_at"), F.array_append(walk.page_ids, link.page_id).alias("page_ids"))
-        return F.when(link.position == walk.resume_at, moved).otherwise(walk)
-
-    link = F.when(F.col("position").isNotNull(), F.struct("position", "page_id", "next_position"))
-    origin = F.struct(start.alias("resume_at"), F.array().cast("array<bigint>").alias("page_ids"))
-    walks = links.groupBy(*keys).agg(F.aggregate(F.sort_array(F.collect_list(link)), origin, step).alias("walk"))
-    return walks.select(*keys, "walk.*")
+    def awaited(chain: Column) -> Column:
+        return F.when(F.size(chain) == 0, start).otherwise(F.element_at(chain, -1).next_position)
+
+    def extend(chain: Column, link: Column) -> Column:
+        return F.when(link.position == awaited(chain), F.array_append(chain, link)).otherwise(chain)
+
+    in_order = F.sort_array(F.collect_list(F.struct("position", "page_id", "next_position")))
+    return (
+        links.groupBy(*keys)
+        .agg(in_order.alias("links"))
+        .withColumn("chain", F.aggregate("links", F.slice("links", 1, 0), extend))
+        .select(*keys, awaited(F.col("chain")).alias("resume_at"), F.col("chain.page_id").alias("page_ids"))
+    )
 
 
 def _download(pages: DataFrame, protocol: CursorProtocol | OffsetProtocol, walks: DataFrame) -> Download:

@@ -56,9 +56,14 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table of a data folder."""
-    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
+    return read_parquet(spark, table_path(data_dir, table), table)
 
 
 def read_stop_words(spark: SparkSession, data_dir: str, language: str) -> DataFrame:
