@@ -1,13 +1,12 @@
-"""The normal quantile as a column expression, and tail probabilities for single test statistics."""
+"""The normal quantile of a column, and tail probabilities for single test statistics."""
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.columns import ColumnOrName, as_column
-
 # Numerator and denominator coefficients, from the constant term up, of the three rational approximations in
 # Wichura (1988), "Algorithm AS 241: The percentage points of the normal distribution".
 _CENTRE = (
@@ -34,25 +33,30 @@ _TINY = 1e-300
 _MAX_TERMS = 10_000_000
 
 
-def normal_quantile(probability: ColumnOrName) -> Column:
-    """The standard normal quantile of a probability strictly between 0 and 1, to about 16 digits."""
-    probability = as_column(probability)
-    offset = probability - 0.5
-    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
-    tail = F.when(depth <= 5, _rational(depth - 1.6, *_TAIL)).otherwise(_rational(depth - 5, *_FAR_TAIL))
-    centre = offset * _rational(0.180625 - offset * offset, *_CENTRE)
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
+def with_normal_quantile(df: DataFrame, probability: str, result: str) -> DataFrame:
+    """Add the standard normal quantile of a probability strictly between 0 and 1, to about 16 digits.
 
+    The polynomials' argument gets a column of its own. Inside one expression, each of its uses would compute it anew.
+    """
+    offset, depth = F.col(probability) - 0.5, F.col("_depth")
+    central, near = F.abs(offset) <= 0.425, depth <= 5
+    argument = F.when(central, 0.180625 - offset * offset).when(near, depth - 1.6).otherwise(depth - 5)
+    tail = F.when(near, _rational("_argument", *_TAIL)).otherwise(_rational("_argument", *_FAR_TAIL))
+    quantile = F.when(central, offset * _rational("_argument", *_CENTRE)).otherwise(F.signum(offset) * tail)
+    return (
+        df.withColumn("_depth", F.sqrt(-F.log(F.least(probability, 1 - F.col(probability)))))
+        .withColumn("_argument", argument)
+        .withColumn(result, quantile)
+        .drop("_depth", "_argument")
+    )
 
-def _rational(x: Column, numerator: Sequence[float], denominator: Sequence[float]) -> Column:
-    return _polynomial(x, numerator) / _polynomial(x, denominator)
 
+def _rational(argument: str, numerator: Sequence[float], denominator: Sequence[float]) -> Column:
+    def polynomial(coefficients: Sequence[float]) -> Column:
+        terms = [f"{coefficient!r}D" for coefficient in reversed(coefficients)]
+        return F.expr(reduce(lambda higher, term: f"({higher}) * {argument} + {term}", terms))
 
-def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
-    result = F.lit(coefficients[-1])
-    for coefficient in reversed(coefficients[:-1]):
-        result = result * x + coefficient
-    return result
+    return polynomial(numerator) / polynomial(denominator)
 
 
 def chi_square_tail(statistic: float, dof: int) -> float:

@@ -1,5 +1,6 @@
 """Trimming, mending and translating short strings."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -48,17 +49,20 @@ def replace_in_order(text: ColumnOrName, replacements: Mapping[str, str]) -> Col
     return result
 
 
-def translate_label(label: ColumnOrName, translations: Mapping[str, str], ignore_case: bool = True) -> Column:
-    """Translate a label by exact match, then ignoring case. Unknown labels and nulls stay as they are."""
-    label = as_column(label)
-    candidates = [_look_up(label, translations)]
-    if ignore_case:
-        candidates.append(_look_up(F.lower(label), {old.lower(): new for old, new in translations.items()}))
-    return F.coalesce(*candidates, label)
+def look_up(key: ColumnOrName, table: Mapping[str, object], value_type: str = "string") -> Column:
+    """The value of a key in a small constant table; null if it isn't listed."""
+    constant = F.from_json(F.lit(json.dumps(dict(table))), f"map<string, {value_type}>")
+    return F.try_element_at(constant, key)
 
 
-def _look_up(key: Column, table: Mapping[str, str]) -> Column:
-    return F.try_element_at(F.create_map(*[F.lit(item) for pair in table.items() for item in pair]), key)
+def translate_label(label: ColumnOrName, translations: Mapping[str, str], ignore_case: bool = True) -> Column:
+    """Translate a label by exact match, then ignoring case. Unknown labels and nulls stay as they are."""
+    if not ignore_case:
+        return F.coalesce(look_up(label, translations), label)
+    folded = {old.lower(): new for old, new in translations.items()}
+    # Most stored labels are translated already. Settling them in the first lookup spares them the case mapping.
+    translated = {new: folded.get(new.lower(), new) for new in translations.values()}
+    return F.coalesce(look_up(label, {**translated, **translations}), look_up(F.lower(label), folded), label)
 
 
 def extract_code(text: ColumnOrName, codes: Iterable[str]) -> Column:

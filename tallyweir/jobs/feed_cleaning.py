@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.strings import translate_label
+from tallyweir.functions.strings import look_up
 from tallyweir.operators.profiling import missing_summary
 from tallyweir.operators.reshaping import union_sources
 from tallyweir.operators.type_inference import apply_types, infer_types
@@ -44,7 +44,7 @@ def convert_feeds(
         after = missing_summary(converted.select(*types)).select("column_name", F.col("non_null").alias("kept"))
         return before.join(after, "column_name").select(
             "column_name",
-            translate_label("column_name", types, ignore_case=False).alias("inferred_type"),
+            look_up("column_name", types).alias("inferred_type"),
             "non_null",
             (F.col("non_null") - F.col("kept")).alias("lost"),
         )

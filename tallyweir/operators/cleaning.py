@@ -59,10 +59,13 @@ def map_categories(df: DataFrame, translations: Mapping[str, Mapping[str, str]],
     return df.withColumns({name: translate_label(named(name), table, ignore_case) for name, table in present.items()})
 
 
-def fix_mojibake(df: DataFrame, replacements: Mapping[str, str], columns: Iterable[str] | None = None) -> DataFrame:
+def fix_mojibake(df: DataFrame, replacements: Mapping[str, str], columns: Collection[str] | None = None) -> DataFrame:
     """Mend garbled characters by literal replacements in order, in the given columns or in all text columns."""
-    columns = text_columns(df) if columns is None else columns
-    return convert_columns(df, columns, lambda column: replace_in_order(column, replacements))
+    names = [name for name in text_columns(df) if columns is None or name in columns]
+    # One copy of the chain for all columns. A copy for each would make a method too long for the JVM to compile.
+    mended = F.transform(F.array(*map(named, names)), lambda text: replace_in_order(text, replacements))
+    unpacked = {name: F.get("_mended", number) for number, name in enumerate(names)}
+    return df.withColumn("_mended", mended).withColumns(unpacked).drop("_mended")
 
 
 def normalize_missing(

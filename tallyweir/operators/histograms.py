@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.bins import edges_passed, equal_width_bin
 from tallyweir.functions.columns import named, numeric_columns
-from tallyweir.functions.distributions import normal_quantile
+from tallyweir.functions.distributions import with_normal_quantile
 from tallyweir.operators.joins import join_per_key, with_figures
 from tallyweir.operators.ordering import accumulate_values, count_values, explode_positions
 from tallyweir.operators.reshaping import variant
@@ -142,7 +142,8 @@ def qq_points(df: DataFrame, value: str) -> DataFrame:
     points = (
         explode_positions(runs, F.col("seen") - F.col("copies") + 1, F.col("seen"), "point_no")
         .withColumn("probability", probability)
-        .withColumn("normal_quantile", F.signum(2 * number - n - 1) * F.abs(normal_quantile("probability")))
+        .transform(with_normal_quantile, "probability", "lower_quantile")
+        .withColumn("normal_quantile", F.signum(2 * number - n - 1) * F.abs("lower_quantile"))
         .select("point_no", value, "normal_quantile")
     )
     line = points.agg(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tallyweir.functions.columns import named
-from tallyweir.runtime import materialize
+from tallyweir.operators.reshaping import union_all
+from tallyweir.runtime import materialize, shuffle_width
 
 _WORD_BYTES = 8
 _SALTED_PIECES_PER_PARTITION = 4
@@ -51,7 +52,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size:
     each heavy key split over many tasks. Null equals null.
     """
     per_key = materialize(per_key)
-    if fits_broadcast(per_key):
+    if _fits_broadcast(per_key):
         return join_null_safe(rows, F.broadcast(per_key), keys, how)
     return _salted_join(rows, per_key, keys, size, how)
 
@@ -59,18 +60,23 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size:
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored yet, repeats included. Null equals null.
 
-    A small delivery is looked up during one scan of the stored table, which is then never shuffled.
+    If the delivery is small enough for its key hashes to be broadcast, they sift the stored table during the scan,
+    and only the few matches go on. Otherwise the keys of both sides meet in one aggregate.
     """
-    delivered = materialize(incoming.groupBy(*keys).agg(F.count("*").alias("_copies")))
     stored_keys = stored.select(*keys)
-    if fits_broadcast(delivered):
-        known = join_null_safe(stored_keys, F.broadcast(delivered), keys, "left_semi").distinct()
-        return join_null_safe(incoming, F.broadcast(known), keys, "left_anti")
-    unseen = materialize(join_null_safe(delivered, stored_keys.distinct(), keys, "left_anti"))
-    return _salted_join(incoming, unseen, keys, "_copies", "left_semi")
-
-
-def fits_broadcast(df: DataFrame) -> bool:
+    if incoming.count() * 2 * _WORD_BYTES <= _broadcast_limit(incoming.sparkSession):
+        key_hash = F.xxhash64(*keys)
+        hashes = F.broadcast(incoming.select(key_hash.alias("_key_hash")))
+        # Equal values only hash alike if they have the same type.
+        comparable = stored_keys.select(*[F.col(key).cast(incoming.schema[key].dataType) for key in keys])
+        matches = comparable.join(hashes, key_hash == F.col("_key_hash"), "left_semi").distinct()
+        return join_null_safe(incoming, matches, keys, "left_anti")
+    both = union_all([incoming.select(*keys, F.lit(True).alias("_incoming")), stored_keys])
+    unseen = both.groupBy(*keys).agg(F.count("_incoming").alias("_copies"), F.count("*").alias("_all")).where("_copies = _all")
+    return join_per_key(incoming, unseen.drop("_all"), keys, "_copies", "left_semi")
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
     """Measure a frame and compare it with ``spark.sql.autoBroadcastJoinThreshold``. This runs a job."""
     row_bytes = sum((_field_bytes(field) for field in df.schema), F.lit(_WORD_BYTES).cast("long"))
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(df.sparkSession)
@@ -98,7 +104,7 @@ def _salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size:
     Fewer keys than there are pieces can overflow one, which bounds the broadcast list of their hashes. A row's
     salt follows from its input partition, so even identical rows part, and a retried task makes the same choice.
     """
-    pieces = _SALTED_PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _SALTED_PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
     piece_rows = max(1.0, (per_key.agg(F.sum(size)).first()[0] or 0) / pieces)
     key_hash = F.xxhash64(*map(named, keys))
     heavy = (

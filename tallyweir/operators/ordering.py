@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.runtime import materialize
+from tallyweir.runtime import materialize, shuffle_width
 
 # Numbers share a slice if their logarithms agree to 1/16384, that is, in their first four or five digits.
 _SLICES_PER_LOG_UNIT = 16384
@@ -86,8 +86,7 @@ def _accumulate(
 
 def explode_positions(runs: DataFrame, first: Column, last: Column, position: str) -> DataFrame:
     """One row for each whole number from ``first`` to ``last``. A long run is shared out over many tasks."""
-    spark = runs.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = shuffle_width(runs.sparkSession)
     chunks = runs.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(_POSITIONS_PER_CHUNK))))
     positions = F.sequence("_chunk", F.least(last, F.col("_chunk") + _POSITIONS_PER_CHUNK - 1))
     return chunks.repartition(tasks, "_chunk").withColumn(position, F.explode(positions)).drop("_chunk")

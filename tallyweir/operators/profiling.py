@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import named, text_columns
-from tallyweir.operators.cleaning import any_null
+from tallyweir.operators.cleaning import any_null, convert_columns
 from tallyweir.operators.ordering import rank_all
 from tallyweir.operators.ranking import best_first, top_rows
 from tallyweir.operators.reshaping import variant
@@ -109,13 +109,14 @@ def describe_categorical(df: DataFrame) -> DataFrame:
 
 def approximate_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column, the exact ``non_null`` and a ``distinct_estimate``. Only fixed-size sketches leave the scan."""
+    # The sketch takes few types and skips empty strings, so it is fed hashes.
+    hashes = convert_columns(df, df.columns, lambda value: F.when(value.isNotNull(), F.xxhash64(value)))
 
     def figures(value: Column) -> Column:
-        # The sketch takes few types and skips empty strings, so it is fed hashes.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return variant(non_null=F.count(value), distinct_estimate=F.least(F.hll_sketch_estimate(sketch), F.count(value)))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
+        return variant(non_null=F.count(value), distinct_estimate=F.least(estimate, F.count(value)))
 
-    return _per_column(df, "counts", [figures(named(name)) for name in df.columns]).select("column_name", "counts.*")
+    return _per_column(hashes, "counts", [figures(named(name)) for name in df.columns]).select("column_name", "counts.*")
 
 
 def missingness_map(df: DataFrame, order: str, bands: int = 100) -> DataFrame:

@@ -8,12 +8,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweir.functions.strings import look_up
 from tallyweir.operators.joins import join_null_safe
 from tallyweir.operators.ordering import rank_all
 from tallyweir.operators.reshaping import fan_out, variant
+from tallyweir.runtime import shuffle_width
 
-# The longest overall top list that is still merged in a single task.
-_LONGEST_SHORT_LIST = 100_000
+# The most candidates for an overall top list, from all partitions together, that a single task may merge.
+_MOST_MERGED_ROWS = 4_000_000
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,8 +36,9 @@ def top_rows(
     Every task keeps its own best ``k`` before the shuffle, so the size of a group doesn't matter. A list too long
     for that is cut from a complete, distributed ranking.
     """
-    per_group_limit = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if k > (per_group_limit if keys else _LONGEST_SHORT_LIST):
+    spark = df.sparkSession
+    per_group_limit = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if k > (per_group_limit if keys else _MOST_MERGED_ROWS // shuffle_width(spark)):
         ranked = rank_all(df, order, keys, place).where(F.col(place) <= k)
         return ranked.select(*df.columns, F.col(place).cast("int"))
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -97,5 +100,5 @@ def leaderboards(
 
 def top_lists(scores: DataFrame, order: Sequence[Column], name: str, lengths: Mapping[str, int], *keys: str) -> DataFrame:
     """Several top lists of different ``lengths`` at once. Column ``name`` says which list a row competes in."""
-    length = F.create_map(*[F.lit(item) for pair in lengths.items() for item in pair])[F.col(name)]
-    return top_rows(scores, order, max(lengths.values()), [name, *keys]).where(F.col("place") <= length)
+    longest = top_rows(scores, order, max(lengths.values()), [name, *keys])
+    return longest.where(F.col("place") <= look_up(name, lengths, "int"))

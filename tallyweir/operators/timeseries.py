@@ -4,12 +4,13 @@
 window runs, so the calendar bounds a window's size however many readings one series has.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.operators.joins import join_null_safe, join_summaries
+from tallyweir.operators.ranking import top_rows
 from tallyweir.operators.reshaping import fan_out, variant
 from tallyweir.operators.summaries import group_stats
 
@@ -136,52 +137,59 @@ def rows_in_intervals(df: DataFrame, intervals: DataFrame, keys: Sequence[str],
     return mark_in_intervals(df, intervals, keys, day, "_inside").where("_inside").drop("_inside")
 
 
-def fill_positions(df: DataFrame, keys: Sequence[str], position: str, value: str, first: Column, last: Column) -> DataFrame:
-    """Give each series a row for every whole ``position`` from ``first`` to ``last``; added rows have a null value.
+def interpolate_gaps(
+    df: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    first: Column,
+    last: Column,
+    stretch: Callable[[Column], Column] = lambda position: F.lit(0),
+) -> DataFrame:
+    """Give each series a row for every whole ``position``, from its rows' lowest ``first`` to their highest ``last``.
 
-    Each row also emits the absent positions that follow it, which needs no join to a calendar. ``first`` is
-    evaluated on a series' first row and ``last`` on its last.
+    Added rows have a null ``value``. The new column ``interpolated`` fills gaps linearly between the values around
+    them, and with the nearest value where only one side has one. It never draws on a position of another ``stretch``.
+    Each value emits the gap that follows it, so this needs one sort and no join to a calendar.
     """
     in_order = Window.partitionBy(*keys).orderBy(position)
-    own = F.col(position)
-    reach = {
-        "_from": F.when(F.lag(own).over(in_order).isNull(), first).otherwise(own),
-        "_to": F.coalesce(F.lead(own).over(in_order) - 1, last),
-    }
+    series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own, following, filled = F.col(position), F.col("_following"), F.col("_filled")
+    ends = {"_first": F.min(first).over(series), "_last": F.max(last).over(series), "_opens": F.row_number().over(in_order) == 1}
+    reach = F.sequence(F.when(F.col("_opens"), F.col("_first")).otherwise(own), F.coalesce(following - 1, "_last"))
+
+    before = F.when(stretch(own) == stretch(filled), F.col(value))
+    after = F.when(stretch(following) == stretch(filled), F.col("_following_value"))
+    between = F.when(filled > own, before + (after - before) * (filled - own) / (following - own))
     return (
-        df.withColumns(reach)
-        .withColumn("_filled", F.explode(F.sequence("_from", "_to")))
-        .withColumns({position: F.col("_filled"), value: F.when(F.col("_filled") == own, F.col(value))})
-        .drop("_from", "_to", "_filled")
+        df.withColumns(ends)
+        .where(F.col(value).isNotNull() | F.col("_opens"))
+        .withColumns({"_following": F.lead(own).over(in_order), "_following_value": F.lead(value).over(in_order)})
+        .withColumn("_filled", F.explode(reach))
+        .withColumn("interpolated", F.coalesce(between, before, after))
+        .withColumns({position: filled, value: F.when(filled == own, F.col(value))})
+        .select(*df.columns, "interpolated")
     )
 
 
 def daily_grid(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
-    """Put daily series on a calendar of whole years, with ``year`` and ``day_of_year``. Gaps have a null value."""
-    new_year = F.trunc(day, "year")
-    numbered = daily.withColumn("_day_no", F.unix_date(day))
-    filled = fill_positions(numbered, keys, "_day_no", value, F.unix_date(new_year), F.unix_date(F.add_months(new_year, 12)) - 1)
-    date = F.date_from_unix_date("_day_no")
-    return filled.select(*keys, date.alias(day), F.year(date).alias("year"), F.dayofyear(date).alias("day_of_year"), value)
-
-
-def interpolate_gaps(df: DataFrame, keys: Sequence[str], position: str, value: str, result: str) -> DataFrame:
-    """Fill null values linearly between their neighbours in a group, and with the nearest value at its ends."""
-    known = F.when(F.col(value).isNotNull(), F.struct(F.col(position).alias("at"), F.col(value).alias("value")))
-
-    def nearest_known(order: Column) -> Column:
-        # Looking ahead is done by looking back in reverse: a frame that is open at its far end costs quadratic time.
-        frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.last(known, ignorenulls=True).over(frame)
+    """Put daily series on a calendar of whole years, with ``year`` and ``day_of_year``.
 
-    before, after = F.col("_before"), F.col("_after")
-    progress = F.try_divide(F.col(position) - before.at, after.at - before.at)
-    filled = F.coalesce(before.value + (after.value - before.value) * progress, before.value, after.value)
-    return (
-        df.withColumns({"_before": nearest_known(F.asc(position)), "_after": nearest_known(F.desc(position))})
-        .withColumn(result, filled)
-        .drop("_before", "_after")
+    Gaps have a null value, and are ``interpolated`` within their year.
+    """
+    new_year = F.trunc(day, "year")
+    filled = interpolate_gaps(
+        daily.withColumn("_day_no", F.unix_date(day)),
+        keys,
+        "_day_no",
+        value,
+        first=F.unix_date(new_year),
+        last=F.unix_date(F.add_months(new_year, 12)) - 1,
+        stretch=lambda day_no: F.year(F.date_from_unix_date(day_no)),
     )
+    date = F.date_from_unix_date("_day_no")
+    calendar = [date.alias(day), F.year(date).alias("year"), F.dayofyear(date).alias("day_of_year")]
+    return filled.select(*keys, *calendar, value, "interpolated")
 
 
 def year_day_matrix(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
@@ -226,10 +234,9 @@ def year_courses(daily: DataFrame, keys: Sequence[str], day: str, value: str, in
 
     Other columns are carried along, and should be constant within a year.
     """
-    year_keys = [*keys, "year"]
     numbered = daily.withColumns({"year": F.year(day), "day_of_year": F.dayofyear(day)}).drop(day)
-    courses = fill_positions(numbered, year_keys, "day_of_year", value, F.lit(1), F.lit(DAYS_IN_LEAP_YEAR))
-    return interpolate_gaps(courses, year_keys, "day_of_year", value, value) if interpolate else courses
+    courses = interpolate_gaps(numbered, [*keys, "year"], "day_of_year", value, F.lit(1), F.lit(DAYS_IN_LEAP_YEAR))
+    return (courses.withColumn(value, F.col("interpolated")) if interpolate else courses).drop("interpolated")
 
 
 def stable_years(
@@ -239,17 +246,12 @@ def stable_years(
 
     The description is ``min``, ``max``, the first ``min_day`` and ``max_day`` that hold them, and the ``median``.
     """
-    year = F.year(day)
-    steadiest_first = Window.partitionBy(*keys).orderBy(F.round("std", _RANKING_DECIMALS), year)
-    chosen = (
-        daily.where(F.col(value).isNotNull())
-        .withColumn("std", F.stddev_pop(value).over(Window.partitionBy(*keys, year)))
-        .withColumn("place", F.dense_rank().over(steadiest_first))
-        .where(F.col("place") <= k)
-    )
+    days = daily.withColumn("year", F.year(day))
+    deviations = days.groupBy(*keys, "year").agg(F.stddev_pop(value).alias("std")).where(F.col("std").isNotNull())
+    steadiest = top_rows(deviations, [F.round("std", _RANKING_DECIMALS), F.col("year")], k, keys)
     number = F.col("day_of_year")
     return (
-        year_courses(chosen, keys, day, value, interpolate)
+        year_courses(join_null_safe(days, steadiest, [*keys, "year"]), keys, day, value, interpolate)
         .where(F.col(value).isNotNull())
         .groupBy(*keys, "place", "year")
         .agg(
@@ -264,23 +266,23 @@ def stable_years(
 
 
 def compare_years(
-    daily: DataFrame, keys: Sequence[str], day: str, value: str, years: Mapping[str, Column], interpolate: bool = True
+    df: DataFrame, keys: Sequence[str], day: str, value: str, years: Mapping[str, Column], interpolate: bool = True
 ) -> DataFrame:
-    """Lay chosen years of each series side by side, in one row per ``day_of_year``.
+    """Lay the daily maxima of chosen years side by side, in one row per series and ``day_of_year``.
 
     ``years`` maps each output column to its year: a constant, or an expression over columns that are among the
     ``keys``. A year that a series lacks leaves its column null.
     """
-    chosen = daily.where(F.year(day).isin(*years.values()))
+    daily = daily_max(df.where(F.year(day).isin(*years.values())), keys, day, value)
     sides = [F.max(F.when(F.col("year") == year, F.col(value))).alias(name) for name, year in years.items()]
-    return year_courses(chosen, keys, day, value, interpolate).groupBy(*keys, "day_of_year").agg(*sides)
+    return year_courses(daily, keys, day, value, interpolate).groupBy(*keys, "day_of_year").agg(*sides)
 
 
 def compare_calendar_years(
-    daily: DataFrame, keys: Sequence[str], day: str, value: str, years: Sequence[int], interpolate: bool = True
+    df: DataFrame, keys: Sequence[str], day: str, value: str, years: Mapping[str, int], interpolate: bool = True
 ) -> DataFrame:
-    """:func:`compare_years` for the same years in every series, as columns ``year_<n>``. Fails if no series has one."""
-    found = {row[0] for row in daily.select(F.year(day)).where(F.year(day).isin(*years)).distinct().collect()}
-    if unknown := sorted(set(years) - found):
+    """:func:`compare_years` for the same years in every series. Fails for a year that no series has."""
+    found = df.select(F.year(day).alias("year")).where(F.col("year").isin(*years.values())).distinct()
+    if unknown := sorted(set(years.values()) - {row.year for row in found.collect()}):
         raise ValueError(f"No series has data for the years {unknown}.")
-    return compare_years(daily, keys, day, value, {f"year_{year}": F.lit(year) for year in years}, interpolate)
+    return compare_years(df, keys, day, value, {name: F.lit(year) for name, year in years.items()}, interpolate)

@@ -67,10 +67,11 @@ def with_vector_results(
     return df.withColumn("_results", F.arrow_udf(apply, schema)(vector)).select("*", "_results.*").drop("_results")
 
 
-def sum_over_batches(df: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+def sum_over_batches(df: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], is_large: bool = False) -> np.ndarray:
     """Add up a matrix of fixed shape over all batches of a non-empty, materialised frame.
 
-    Each task emits one partial sum. Many of those are added up in a tree, so that few are ever collected.
+    Each task emits one partial sum. Those are added up in a tree until few are left to collect, or only one if
+    the matrix ``is_large``.
     """
 
     def summing(term: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
@@ -86,7 +87,7 @@ def sum_over_batches(df: DataFrame, contribution: Callable[[pa.RecordBatch], np.
 
     schema = "height bigint, cells array<double>"
     partials, tasks = df.mapInArrow(summing(contribution), schema), df.rdd.getNumPartitions()
-    while tasks > _FAN_IN:
+    while tasks > (1 if is_large else _FAN_IN):
         tasks = math.ceil(tasks / _FAN_IN)
         partials = partials.repartition(tasks).mapInArrow(summing(sum_of_partials), schema)
     return sum(sum_of_partials(batch) for batch in partials.toArrow().to_batches() if batch.num_rows)

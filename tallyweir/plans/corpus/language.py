@@ -80,7 +80,7 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tokens(spark: SparkSession, data_dir: str, tokens: int = 10_000, content_words: int = 20) -> DataFrame:
     """The commonest tokens, for a rank-frequency chart, and the commonest that are no English stop words."""
-    counts = _token_counts(spark, data_dir)
+    counts = materialize(_token_counts(spark, data_dir))
     content = counts.join(read_stop_words(spark, data_dir, "en").toDF("token"), "token", "left_anti")
     order = best_first("occurrences", "token")
     lists = {"all": top_rows(counts, order, tokens), "content": top_rows(content, order, content_words)}

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators import timeseries
+from tallyweir.operators.joins import join_per_key
 from tallyweir.operators.trends import latest_two_years
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, REPORT_DATE, STATION, history, in_complete_years
 
@@ -39,7 +40,7 @@ def daily_grid(spark: SparkSession, data_dir: str, report_date: date = REPORT_DA
     """
     grid = timeseries.daily_grid(_daily_maxima(spark, data_dir, report_date), [LOCATION], DAY, LEVEL)
     level = F.coalesce(LEVEL, F.lit(0.0))
-    return timeseries.interpolate_gaps(grid, [LOCATION, "year"], "day_of_year", LEVEL, "interpolated_mm").select(
+    return grid.select(
         LOCATION,
         DAY,
         "year",
@@ -47,7 +48,7 @@ def daily_grid(spark: SparkSession, data_dir: str, report_date: date = REPORT_DA
         level.alias("level_mm"),
         F.col(LEVEL).isNull().alias("is_missing"),
         (level == 0).alias("is_zero"),
-        "interpolated_mm",
+        F.col("interpolated").alias("interpolated_mm"),
     )
 
 
@@ -73,22 +74,28 @@ def stable_years(spark: SparkSession, data_dir: str, report_date: date = REPORT_
 def compare_record_years(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The year of each location's record low beside the year of its record high, day by day."""
     readings = in_complete_years(history(spark, data_dir, LOCATION, LEVEL), report_date)
-    daily = readings.groupBy(LOCATION, DAY).agg(F.min(LEVEL).alias("lowest"), F.max(LEVEL).alias("highest"))
-    location, year = Window.partitionBy(LOCATION), F.year(DAY)
-    records = {
-        "low_year": F.min_by(year, F.struct("lowest", year)).over(location),
-        "high_year": F.max_by(year, F.struct("highest", -year)).over(location),
-        "range_min_mm": F.min("lowest").over(location),
-        "range_max_mm": F.max("highest").over(location),
-    }
+    year = F.col("year")
+    records = (
+        readings.groupBy(LOCATION, F.year(DAY).alias("year"))
+        .agg(F.min(LEVEL).alias("lowest"), F.max(LEVEL).alias("highest"), F.count("*").alias("n"))
+        .groupBy(LOCATION)
+        .agg(
+            F.min_by(year, F.struct("lowest", year)).alias("low_year"),
+            F.max_by(year, F.struct("highest", -year)).alias("high_year"),
+            F.min("lowest").alias("range_min_mm"),
+            F.max("highest").alias("range_max_mm"),
+            F.sum("n").alias("n"),
+        )
+    )
     sides = {"low_year_mm": F.col("low_year"), "high_year_mm": F.col("high_year")}
-    compared = timeseries.compare_years(daily.withColumns(records), [LOCATION, *records], DAY, "highest", sides)
+    informed = join_per_key(readings, records, [LOCATION], size="n")
+    compared = timeseries.compare_years(informed, records.drop("n").columns, DAY, LEVEL, sides)
     return compared.select(LOCATION, "day_of_year", "low_year", "high_year", *sides, "range_min_mm", "range_max_mm")
 
 
 def compare_latest_years(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each location's daily maxima in the dataset's two latest complete years, side by side and with gaps left open."""
-    daily = _daily_maxima(spark, data_dir, report_date)
-    years = latest_two_years(daily.withColumn("year", F.year(DAY)), "year")
-    sides = dict(zip(["previous_year_mm", "latest_year_mm"], map(F.lit, years)))
-    return timeseries.compare_years(daily, [LOCATION], DAY, LEVEL, sides, interpolate=False)
+    readings = in_complete_years(history(spark, data_dir, LOCATION), report_date)
+    previous, latest = latest_two_years(readings.withColumn("year", F.year(DAY)), "year")
+    sides = {"previous_year_mm": previous, "latest_year_mm": latest}
+    return timeseries.compare_calendar_years(readings, [LOCATION], DAY, LEVEL, sides, interpolate=False)
