@@ -116,21 +116,18 @@ def _refresh_loans(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a table up to date with the files that have landed, then stop."""
     landing = Landing(options.landing, options.files_per_batch)
-
-    def initial(table: str) -> DataFrame | None:
-        return read_parquet(spark, options.initial, table) if options.initial else None
-
     if options.table == "gauge-readings":
         if not options.stations:
             raise ValueError("gauge-readings needs --stations.")
         stations = read_parquet(spark, options.stations, "gauge_stations")
-        gauge_streams.append_readings(stations, landing, options.target, initial("gauge_history"))
+        gauge_streams.append_readings(stations, landing, options.target, options.initial)
     elif options.table == "gauge-daily-maxima":
         gauge_streams.track_daily_maxima(spark, landing, options.target)
     elif options.table == "gauge-episodes":
         gauge_streams.track_episodes(spark, landing, options.target)
     else:
-        loan_streams.upsert_loans(spark, landing, options.target, initial("loan_history"))
+        initial = read_parquet(spark, options.initial, "loan_history") if options.initial else None
+        loan_streams.upsert_loans(spark, landing, options.target, initial)
 
 
 def _pair(text: str) -> tuple[str, str]:

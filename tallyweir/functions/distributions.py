@@ -28,6 +28,8 @@ _FAR_TAIL = (
      7.868691311456132591e-4, 1.8463183175100546818e-5, 1.4215117583164458887e-7, 2.04426310338993978564e-15),
 )
 
+# From here on, the normalising transformation of Wallace (1959) is more accurate than a difference of log-gammas.
+_NEARLY_NORMAL_DOF = 1_000_000
 _PRECISION = 1e-15
 _TINY = 1e-300
 _MAX_TERMS = 10_000_000
@@ -77,6 +79,8 @@ def chi_square_tail(statistic: float, dof: int) -> float:
 
 def student_t_two_sided(t: float, dof: int) -> float:
     """P(|T| >= |t|) for Student's t: a regularised incomplete beta function."""
+    if dof > _NEARLY_NORMAL_DOF:
+        return math.erfc(math.sqrt((dof - 0.5) * math.log1p(t * t / dof) / 2))
     x, rest = dof / (dof + t * t), t * t / (dof + t * t)
     a, b = dof / 2, 0.5
     if x < (a + 1) / (a + b + 2):

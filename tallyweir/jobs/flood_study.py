@@ -9,7 +9,7 @@ from tallyweir.operators import timeseries
 from tallyweir.operators.outliers import group_zscore_outliers
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, REPORT_DATE, STATION, in_complete_years, is_flood
 from tallyweir.plans.gauges.floods import SUSPICIOUS_Z_SCORE, flood_episodes
-from tallyweir.runtime import scratch_path
+from tallyweir.runtime import cached, materialize
 from tallyweir.sources.csv_files import read_csv
 from tallyweir.sources.tables import SCHEMAS, write_parquet
 
@@ -20,18 +20,21 @@ def run_flood_study(spark: SparkSession, csv_path: str, output_dir: str, report_
     The summary is counted from the written tables, so it always agrees with them. It is also the result.
     """
     rows = read_csv(spark, csv_path, SCHEMAS["gauge_history"]).select(LOCATION, STATION, DAY, LEVEL)
-    readings = write_parquet(rows.dropna(subset=[LOCATION, DAY]), scratch_path(spark, "readings"))
-
-    gaps = write_parquet(timeseries.missing_periods(readings, [LOCATION], DAY), f"{output_dir}/missing_periods")
-    episodes = write_parquet(flood_episodes(readings), f"{output_dir}/episodes")
+    with cached(rows.dropna(subset=[LOCATION, DAY])) as readings:
+        # Gaps, episodes and the matrix all follow from the daily maxima, location by location.
+        daily = materialize(timeseries.daily_max(readings, [LOCATION], DAY, LEVEL)).repartition(LOCATION)
+        gaps = write_parquet(timeseries.missing_periods(daily, [LOCATION], DAY), f"{output_dir}/missing_periods")
+        episodes = write_parquet(flood_episodes(daily), f"{output_dir}/episodes")
+        matrix = timeseries.year_day_matrix(in_complete_years(daily, report_date), [LOCATION], DAY, LEVEL)
+        write_parquet(matrix, f"{output_dir}/year_day_matrix")
+        outliers = write_parquet(_monthly_outliers(readings, episodes), f"{output_dir}/outliers")
+        return write_parquet(_summarise(readings, gaps, episodes, outliers), f"{output_dir}/summary")
+
+
+def _monthly_outliers(readings: DataFrame, episodes: DataFrame) -> DataFrame:
     by_month = readings.withColumn("month", F.trunc(DAY, "month"))
     suspicious = group_zscore_outliers(by_month, [LOCATION, "month"], LEVEL, SUSPICIOUS_Z_SCORE)
-    marked = timeseries.mark_in_intervals(suspicious, episodes, [LOCATION], DAY, "in_episode")
-    outliers = write_parquet(marked, f"{output_dir}/outliers")
-    daily = timeseries.daily_max(in_complete_years(readings, report_date), [LOCATION], DAY, LEVEL)
-    write_parquet(timeseries.year_day_matrix(daily, [LOCATION], DAY, LEVEL), f"{output_dir}/year_day_matrix")
-
-    return write_parquet(_summarise(readings, gaps, episodes, outliers), f"{output_dir}/summary")
+    return timeseries.mark_in_intervals(suspicious, episodes, [LOCATION], DAY, "in_episode")
 
 
 def _summarise(readings: DataFrame, gaps: DataFrame, episodes: DataFrame, outliers: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from tallyweir.operators.joins import new_rows
 from tallyweir.operators.ranking import sort_rows
 from tallyweir.plans.gauges import dataset, ingest
 from tallyweir.plans.gauges.dataset import DAY, EARLIEST_DAY, READING_KEY, REPORT_DATE, STATION
-from tallyweir.runtime import materialize, scratch_path
+from tallyweir.runtime import cached, materialize, scratch_path
 from tallyweir.sources.csv_files import read_csv, write_csv
 from tallyweir.sources.paging import read_cursor_pages
 from tallyweir.sources.recording import Transport, record_cursor_pages
-from tallyweir.sources.tables import SCHEMAS, read_table, write_parquet
+from tallyweir.sources.tables import SCHEMAS, read_table
 from tallyweir.sources.versions import DatasetInfo, RefreshResult, Versions, dataset_manifest
 
 log = logging.getLogger(__name__)
@@ -73,21 +73,13 @@ def refresh_gauges(
         log.info("Nothing is stored yet; loading everything from %s.", EARLIEST_DAY)
         return _publish(_fetch(source, stations, EARLIEST_DAY), versions, info)
 
-    # The text is parsed, and thereby checked, once. All later passes read only the columns they need.
-    stored = write_parquet(read_csv(spark, stored_csv, SCHEMAS["gauge_history"]), scratch_path(spark, "stored-gauges"))
-    mark = stored.agg(F.max(DAY).alias("last_date"), F.lit(run_date).alias("run_date"))
-    plan = update_range(mark, "last_date", "run_date", EARLIEST_DAY).first()
-    log.info("The stored dataset ends on %s; the next day to fetch is %s.", plan.last_date, plan.start_date)
-    if plan.needs_update:
-        start = plan.start_date - timedelta(days=lookback_days)
-        added = _fetch(source, stations, start)
-        if lookback_days:
-            # Without a look back, every fetched day is later than every stored one, so no key can be stored.
-            added = materialize(new_rows(added, stored.where(F.col(DAY) >= start), READING_KEY))
-        if not added.isEmpty():
-            return _publish(stored.unionByName(added), versions, info)
-    log.info("There is nothing to add.")
-    return RefreshResult(dataset.standardize(stored), published=None)
+    # The text is parsed, and thereby checked, only once.
+    with cached(read_csv(spark, stored_csv, SCHEMAS["gauge_history"])) as stored:
+        added = _fetch_missing_days(source, stations, stored, run_date, lookback_days)
+        if added.isEmpty():
+            log.info("There is nothing to add.")
+            return RefreshResult(dataset.standardize(stored), published=None)
+        return _publish(stored.unionByName(added), versions, info)
 
 
 def first_load(spark: SparkSession, data_dir: str, dataset_dir: str | None = None) -> DataFrame:
@@ -100,6 +92,22 @@ def _fetch(source: FeedSource, stations: DataFrame, start: date) -> DataFrame:
     return materialize(dataset.accepted_records(source(start), stations).where(F.col(DAY) >= start).drop("feed_seq"))
 
 
+def _fetch_missing_days(
+    source: FeedSource, stations: DataFrame, stored: DataFrame, run_date: date, lookback_days: int
+) -> DataFrame:
+    mark = stored.agg(F.max(DAY).alias("last_date"), F.lit(run_date).alias("run_date"))
+    plan = update_range(mark, "last_date", "run_date", EARLIEST_DAY).first()
+    log.info("The stored dataset ends on %s; the next day to fetch is %s.", plan.last_date, plan.start_date)
+    if not plan.needs_update:
+        return stored.limit(0)
+    start = max(EARLIEST_DAY, plan.start_date - timedelta(days=lookback_days))
+    fetched = _fetch(source, stations, start)
+    if not lookback_days:
+        # Every fetched day is later than every stored one, so no fetched key can be stored.
+        return fetched
+    return materialize(new_rows(fetched, stored.where(F.col(DAY) >= start), READING_KEY))
+
+
 def _publish(rows: DataFrame, versions: Versions, info: DatasetInfo) -> RefreshResult:
     """Write a version: the sorted ``csv``, its ``validation`` report and, last, the manifest."""
     name = versions.next()

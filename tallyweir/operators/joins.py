@@ -65,11 +65,10 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     """
     stored_keys = stored.select(*keys)
     if incoming.count() * 2 * _WORD_BYTES <= _broadcast_limit(incoming.sparkSession):
-        key_hash = F.xxhash64(*keys)
-        hashes = F.broadcast(incoming.select(key_hash.alias("_key_hash")))
+        hashes = F.broadcast(incoming.select(F.xxhash64(*keys).alias("_key_hash")))
         # Equal values only hash alike if they have the same type.
-        comparable = stored_keys.select(*[F.col(key).cast(incoming.schema[key].dataType) for key in keys])
-        matches = comparable.join(hashes, key_hash == F.col("_key_hash"), "left_semi").distinct()
+        stored_hash = F.xxhash64(*[F.col(key).try_cast(incoming.schema[key].dataType) for key in keys])
+        matches = stored_keys.join(hashes, stored_hash == F.col("_key_hash"), "left_semi").distinct()
         return join_null_safe(incoming, matches, keys, "left_anti")
     both = union_all([incoming.select(*keys, F.lit(True).alias("_incoming")), stored_keys])
     unseen = both.groupBy(*keys).agg(F.count("_incoming").alias("_copies"), F.count("*").alias("_all")).where("_copies = _all")

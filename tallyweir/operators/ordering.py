@@ -26,7 +26,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (), p
     """
     ranges = df.repartitionByRange(*keys, *order).withColumn("_position", F.spark_partition_id())
     sliced = materialize(ranges).withColumn("_slice", F.struct(*keys, "_position")).drop("_position")
-    return _accumulate(sliced, keys, order, {place: F.lit(1)})
+    return _accumulate(sliced, keys, order, {place: F.lit(1)}).select(*df.columns, place, f"{place}_total")
 
 
 def count_values(df: DataFrame, value: str, keys: Sequence[str] = (), weight: Column | None = None) -> DataFrame:

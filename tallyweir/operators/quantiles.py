@@ -1,7 +1,7 @@
 """Exact and approximate quantiles, and the filters and bins built on them."""
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from fractions import Fraction
 from functools import reduce
 from operator import or_
 
@@ -23,20 +23,34 @@ def exact_quantiles(
     of the value range that hold the wanted ranks, and sorts only those. ``weight`` says how many observations a row
     stands for. A group without values gets no row; without ``keys`` there is always one row.
     """
-    # Decimal arithmetic keeps a rank such as 0.6 * 35 whole, where doubles would land just beside it.
-    ranks = {name: F.lit(Decimal(f"{level:.15f}")) * (F.col("seen_total") - 1) for name, level in levels.items()}
-    first, last = F.col("seen_before"), F.col("seen_before") + F.col("seen_within") - 1
-    holds_a_rank = reduce(or_, [(rank > first - 1) & (rank < last + 1) for rank in ranks.values()])
+    ranks = {name: _rank(level) for name, level in levels.items()}
+    first, end = F.col("seen_before"), F.col("seen_before") + F.col("seen_within")
+    holds_a_rank = reduce(or_, [(upper >= first) & (lower < end) for lower, upper, _ in ranks.values()])
     counts = count_values(df, value, keys, weight)
     ranked = accumulate_values(counts, value, {"seen": F.col("copies")}, keys, slice_filter=holds_a_rank)
+    number, seen = F.col(value).cast("double"), F.col("seen")
 
-    def interpolated(rank: Column) -> Column:
-        number = F.col(value).cast("double")
-        below = F.min(F.when(F.col("seen") > F.floor(rank), number))
-        above = F.min(F.when(F.col("seen") > F.ceil(rank), number))
-        return below + (above - below) * F.max((rank - F.floor(rank)).cast("double"))
+    def interpolated(lower: Column, upper: Column, progress: Column) -> Column:
+        below, above = F.min(F.when(seen > lower, number)), F.min(F.when(seen > upper, number))
+        return below + (above - below) * F.max(progress)
 
-    return ranked.groupBy(*keys).agg(*[interpolated(rank).alias(name) for name, rank in ranks.items()])
+    return ranked.groupBy(*keys).agg(*[interpolated(*rank).alias(name) for name, rank in ranks.items()])
+
+
+def _rank(level: float) -> tuple[Column, Column, Column]:
+    """The two ranks, from 0, between which a quantile lies, and how far it is from the lower to the upper one.
+
+    Whole-number arithmetic keeps a rank such as 0.6 * 35 exact, where doubles would land just beside it.
+    """
+    if not 0 <= level <= 1:
+        raise ValueError(f"A quantile level must lie from 0 to 1, but is {level}.")
+    numerator, denominator = Fraction(level).limit_denominator().as_integer_ratio()
+    scaled = f"({numerator} * (seen_total - 1))"
+    return (
+        F.expr(f"{scaled} div {denominator}"),
+        F.expr(f"({scaled} + {denominator - 1}) div {denominator}"),
+        F.expr(f"mod({scaled}, {denominator}) / {denominator}"),
+    )
 
 
 def quantile_values(df: DataFrame, value: str, levels: Sequence[float]) -> list[float]:

@@ -19,8 +19,12 @@ _MOST_MERGED_ROWS = 4_000_000
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last."""
-    return df.orderBy(*[F.asc_nulls_last(key) for key in keys])
+    """Sort ascending with nulls last.
+
+    Spark never divides equal sort keys between tasks. Settling ties by input partition lets it split a dominant key.
+    """
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*[F.asc_nulls_last(key) for key in keys], "_origin").drop("_origin")
 
 
 def best_first(score: str, *labels: str) -> list[Column]:

@@ -6,4 +6,13 @@ SELECT
         .trim()
         .lower() AS cleaned_text,
     coalesce(array_to_string(regexp_extract_all(normal, '<[^<>]+>|\[[^\[\]]+\]|\{[^{}]+\}'), ' '), '') AS paratext
-FROM (SELECT row_id, replace(nfc_normalize(coalesce(text_content, '')), chr(65533), '') AS normal FROM game_texts)
+FROM (
+    -- nfc_normalize stops at a NUL character, so it is given the pieces between them.
+    SELECT
+        row_id,
+        string_split(coalesce(text_content, ''), chr(0))
+            .list_transform(lambda piece: nfc_normalize(piece))
+            .array_to_string(chr(0))
+            .replace(chr(65533), '') AS normal
+    FROM game_texts
+)

@@ -28,8 +28,8 @@ def to_entries(raw: DataFrame) -> DataFrame:
 
     Word and lemma are trimmed, an empty lemma or gender is null, and the frequency is a number.
     """
-    trimmed = spread(raw.withColumn("word", strip("word")).where(F.col("word") != ""), "word")
-    return dedup_keep(trimmed, ["word"], "entry_id").withColumns(
+    trimmed = raw.withColumn("word", strip("word")).where(F.col("word") != "")
+    return spread(dedup_keep(trimmed, ["word"], "entry_id"), "word", scan=raw).withColumns(
         {
             "gender": empty_to_null("gender"),
             "base_form": empty_to_null(strip("base_form")),

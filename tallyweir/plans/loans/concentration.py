@@ -41,9 +41,14 @@ def log_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFra
 
 
 def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full Lorenz curves and Gini coefficients of loans per title and per author."""
-    labels = [variant(dimension=name, label=F.col(name)) for name in ("title", "author")]
-    totals = fan_out(attributed_loans(spark, data_dir), *labels).groupBy("dimension", "label").agg(F.sum("nb_loans").alias("loans"))
+    """The full Lorenz curves and Gini coefficients of loans per title and per author. Without loans, only their origins."""
+    loans = attributed_loans(spark, data_dir)
+    dimensions = ("title", "author")
+    if loans.isEmpty():
+        schema = "dimension string, point_no bigint, key_share double, loan_share double, gini double"
+        return spark.createDataFrame([(name, 0, 0.0, 0.0, 0.0) for name in dimensions], schema)
+    labels = [variant(dimension=name, label=F.col(name)) for name in dimensions]
+    totals = fan_out(loans, *labels).groupBy("dimension", "label").agg(F.sum("nb_loans").alias("loans"))
     return concentration.lorenz_curve(totals, "loans", ["dimension"]).withColumnRenamed("value_share", "loan_share")
 
 

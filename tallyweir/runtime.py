@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,17 +57,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a costly read in columnar form while a block runs. Parts that get lost are simply read again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle should feed: the configured number of partitions, and at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly work on each row.
+def spread(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of rows whose files have too few splits, ahead of costly work on each row.
 
-    A scan that already fills the cluster is returned as it is, so large inputs pay for no shuffle.
+    ``key`` must identify a row. ``scan`` is the read that the rows came from, if a shuffle lies in between. When that
+    already fills the cluster, nothing is done, so large inputs pay for no extra shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, key)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = (df if scan is None else scan).rdd.getNumPartitions()
+    return df if 2 * splits > cores else df.repartition(cores, key)

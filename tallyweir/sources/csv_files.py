@@ -91,5 +91,12 @@ def read_csv(
 
 
 def _reader(spark: SparkSession, dialect: CsvFormat) -> DataFrameReader:
-    null_spelling = _UNUSED_NULL_SPELLING if dialect.keep_empty else dialect.null_token
-    return spark.read.options(**dialect.options(), multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=null_spelling)
+    return spark.read.options(
+        **dialect.options(),
+        multiLine=True,
+        mode="FAILFAST",
+        enforceSchema=False,
+        nullValue=_UNUSED_NULL_SPELLING if dialect.keep_empty else dialect.null_token,
+        # Left unset, this is the NUL character, which the parser would then drop from values that hold quotes.
+        charToEscapeQuoteEscaping='"',
+    )

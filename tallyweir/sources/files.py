@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """The full address of an existing file or folder, which means the same from any working directory."""
+    system, location = _locate(spark, path)
+    return system.resolvePath(location).toString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if it doesn't exist."""
     system, location = _locate(spark, path)

@@ -85,9 +85,10 @@ class Versions:
         numbers = [int(_VERSION_NAME.fullmatch(name).group(1)) for name in self._names()]
         return f"v{max(numbers, default=0) + 1:08d}"
 
-    def manifest(self, name: str) -> dict:
-        """The manifest of a complete version."""
-        return files.read_json(self._spark, self._manifest_path(name))
+    def latest_manifest(self) -> dict:
+        """The manifest of the latest version; empty before the first."""
+        name = self.latest()
+        return files.read_json(self._spark, self._manifest_path(name)) if name else {}
 
     def commit(self, name: str, manifest: dict) -> None:
         """Declare a version complete."""

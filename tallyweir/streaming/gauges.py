@@ -10,36 +10,35 @@ from tallyweir.plans.gauges import dataset
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, READING_KEY
 from tallyweir.plans.gauges.floods import flood_episodes
 from tallyweir.runtime import materialize
-from tallyweir.sources import files
 from tallyweir.sources.tables import SCHEMAS
 from tallyweir.streaming.landing import Landing
-from tallyweir.streaming.merged_table import MergedTable
+from tallyweir.streaming.targets import GrowingTable, MergedTable
 
-_READINGS_SCHEMA = f"{SCHEMAS['gauge_history']}, flood_alert boolean, feed_seq bigint"
 
+def readings_table(spark: SparkSession, target_dir: str) -> GrowingTable:
+    """The table of readings. Appended ones have the ``feed_seq`` of the record they came from."""
+    return GrowingTable(spark, target_dir, f"{SCHEMAS['gauge_history']}, flood_alert boolean, feed_seq bigint")
 
-def append_readings(stations: DataFrame, landing: Landing, target_dir: str, initial: DataFrame | None = None) -> DataFrame:
-    """Append each landed reading that a Parquet table lacks, once, and return the table.
 
-    A new table starts with the rows of ``initial``. Appended rows have the ``feed_seq`` of the record they came from.
-    Readings are compared with the table itself, so a batch that comes again adds only what it hadn't added yet.
-    """
-    spark = stations.sparkSession
-    if initial is not None and not files.exists(spark, f"{target_dir}/_SUCCESS"):
-        dataset.standardize(initial).withColumn("feed_seq", F.lit(None).cast("long")).write.parquet(target_dir)
+def append_readings(stations: DataFrame, landing: Landing, target_dir: str, initial: str | None = None) -> DataFrame:
+    """Append each landed reading that :func:`readings_table` lacks, once, and return the table in its published form.
 
-    def read_target() -> DataFrame:
-        return spark.read.schema(_READINGS_SCHEMA).parquet(target_dir)
+    A new table starts from the Parquet files at ``initial``. Readings are compared with the table itself, so a batch
+    that comes again adds nothing.
+    """
+    table = readings_table(stations.sparkSession, target_dir)
+    if initial:
+        table.start_from(initial)
 
     def append(batch: DataFrame, batch_number: int) -> None:
         readings = materialize(dedup_keep(dataset.accepted_records(batch, stations), READING_KEY, "feed_seq"))
         earliest = readings.agg(F.min(DAY)).first()[0]
         if earliest is not None:
-            unseen = new_rows(readings, read_target().where(F.col(DAY) >= earliest), READING_KEY)
-            dataset.standardize(unseen).write.mode("append").parquet(target_dir)
+            stored = table.read().where(F.col(DAY) >= earliest)
+            table.append(dataset.standardize(new_rows(readings, stored, READING_KEY)))
 
-    landing.drain(spark, "gauge_feed", target_dir, append)
-    return read_target()
+    landing.drain(stations.sparkSession, "gauge_feed", target_dir, append)
+    return dataset.standardize(table.read())
 
 
 def daily_maxima_table(spark: SparkSession, target_dir: str) -> MergedTable:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweir.plans.loans import dataset
 from tallyweir.sources.tables import SCHEMAS
 from tallyweir.streaming.landing import Landing
-from tallyweir.streaming.merged_table import INITIAL_BATCH, MergedTable
+from tallyweir.streaming.targets import INITIAL_BATCH, MergedTable
 
 
 def loans_table(spark: SparkSession, target_dir: str) -> MergedTable:

@@ -1,4 +1,8 @@
-"""A Parquet table into which micro-batches are merged exactly once."""
+"""Parquet tables that micro-batches change in whole steps.
+
+Each step is a new version, as in :mod:`tallyweir.sources.versions`. Readers therefore never see half a batch, and
+the files of a run that died are never taken for data.
+"""
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators.reshaping import union_all
 from tallyweir.runtime import materialize
+from tallyweir.sources import files
 from tallyweir.sources.tables import empty_table
 from tallyweir.sources.versions import Versions
 
@@ -16,13 +21,44 @@ INITIAL_BATCH = -1
 _PARTS = 1024
 
 
+@dataclass(frozen=True)
+class GrowingTable:
+    """A table to which rows are only added. Its latest manifest lists the paths of all of them."""
+
+    spark: SparkSession
+    root: str
+    schema: str
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        paths = self._paths()
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+
+    def start_from(self, path: str) -> None:
+        """Make existing Parquet files the first rows of a new table, without copying them. They have to stay."""
+        if not self._paths():
+            versions = Versions(self.spark, self.root)
+            versions.commit(versions.next(), {"paths": [files.resolve(self.spark, path)]})
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        versions = Versions(self.spark, self.root)
+        name = versions.next()
+        path = f"{versions.folder(name)}/rows"
+        rows.write.parquet(path)
+        versions.commit(name, {"paths": [*self._paths(), files.resolve(self.spark, path)]})
+
+    def _paths(self) -> list[str]:
+        return Versions(self.spark, self.root).latest_manifest().get("paths", [])
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table that is cut into parts by a hash of ``part_by``, of which a merge rewrites only those it touches.
 
     ``combine`` reduces stored and new rows to the table's rows; rows that it may combine must agree in the SQL
-    expressions ``part_by``. Each merge is a new version, whose manifest holds the batch number and says which version
-    holds each part. Readers therefore see whole batches only, and a batch that comes again is skipped.
+    expressions ``part_by``. The manifest says which version holds each part. It also has the number of the last
+    batch, so one that comes again is skipped.
     """
 
     spark: SparkSession
@@ -55,9 +91,7 @@ class MergedTable:
         versions.commit(name, {"batch": batch_number, "parts": state["parts"] | dict.fromkeys(touched, name)})
 
     def _state(self) -> dict:
-        versions = Versions(self.spark, self.root)
-        latest = versions.latest()
-        return versions.manifest(latest) if latest else {"batch": INITIAL_BATCH - 1, "parts": {}}
+        return Versions(self.spark, self.root).latest_manifest() or {"batch": INITIAL_BATCH - 1, "parts": {}}
 
     def _read_parts(self, holders: dict[str, str], wanted: Collection[str]) -> DataFrame:
         by_version: dict[str, list[str]] = {}
