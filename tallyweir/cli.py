@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in :mod:`tallyweir.plans` that needs only a session and a data folder, by subject and name."""
+    """The reports in :mod:`tallyweir.plans`, as ``subject.name``. Each takes a session and a data folder."""
     found = {}
     for module_info in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         *_, subject, leaf = module_info.name.split(".")
@@ -100,17 +100,23 @@ def _refresh_gauges(spark: SparkSession, options: argparse.Namespace) -> None:
         source = gauge_refresh.live_feed(stations, HttpTransport(options.url), options.run_date, options.allow_partial)
     else:
         source = gauge_refresh.landed_feed(read_parquet(spark, options.feed, "gauge_feed"))
-    gauge_refresh.refresh_gauges(source, stations, options.dataset, options.run_date, options.initial_csv, options.lookback_days)
+    gauge_refresh.refresh_gauges(
+        source, stations, options.dataset, options.run_date, options.initial_csv, options.lookback_days
+    )
 
 
 def _refresh_loans(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the newest yearly lists to the loans dataset and publish its next version."""
     if options.url:
         catalogue = spark.createDataFrame(options.list, "dataset_id string, media_type string")
-        source = loan_refresh.live_feed(catalogue, HttpTransport(options.url), options.run_date.year, options.allow_partial)
+        source = loan_refresh.live_feed(
+            catalogue, HttpTransport(options.url), options.run_date.year, options.allow_partial
+        )
     else:
         source = loan_refresh.landed_feed(read_parquet(spark, options.feed, "loan_feed"))
-    loan_refresh.refresh_loans(spark, source, options.dataset, options.initial_csv, CsvFormat(separator=options.separator))
+    loan_refresh.refresh_loans(
+        spark, source, options.dataset, options.initial_csv, CsvFormat(separator=options.separator)
+    )
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

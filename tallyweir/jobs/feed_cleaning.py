@@ -18,7 +18,8 @@ from tallyweir.sources.tables import read_table, write_parquet
 def clean_loan_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn delivered loan records into one typed table, and return it.
 
-    The job writes the ``rows``, the ``unrepairable`` records, and a ``tally`` of raw, dropped and kept rows per media type.
+    The job writes the ``rows``, the ``unrepairable`` records, and a ``tally`` of raw, dropped and kept rows per media
+    type.
     """
     output_dir = output_dir or scratch_path(spark, "clean-loans")
     feed = read_table(spark, data_dir, "loan_feed")
@@ -28,7 +29,10 @@ def clean_loan_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def convert_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: Sequence[str] = ("gauge_feed", "loan_feed")
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: Sequence[str] = (
+        "gauge_feed",
+        "loan_feed",
+    )
 ) -> DataFrame:
     """Write each feed with the text columns that hold dates or numbers converted.
 

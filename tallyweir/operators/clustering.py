@@ -74,7 +74,9 @@ def fit_kmeans(
 
     Copies of a vector are counted first and then handled once, with a weight. Without vectors, there is no result.
     """
-    distinct = materialize(df.where(F.col(vector).isNotNull()).groupBy(F.col(vector).alias("vector")).agg(F.count("*").alias("weight")))
+    distinct = materialize(
+        df.where(F.col(vector).isNotNull()).groupBy(F.col(vector).alias("vector")).agg(F.count("*").alias("weight"))
+    )
     if distinct.isEmpty():
         return None
     origin, n_vectors, sample, weights = _importance_sample(distinct, seed)
@@ -85,7 +87,9 @@ def fit_kmeans(
 
     def on_all(centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
         return sum_over_batches(
-            distinct, lambda batch: _tally(as_matrix(batch["vector"]) - origin, batch["weight"].to_numpy(), centres, previous)
+            distinct, lambda batch: _tally(
+                as_matrix(batch["vector"]) - origin, batch["weight"].to_numpy(), centres, previous
+            )
         )
 
     def refine(tally: _Tally, centres: np.ndarray) -> Clusters:
@@ -118,11 +122,18 @@ def _importance_sample(distinct: DataFrame, seed: int) -> tuple[np.ndarray, int,
     n_distinct, n_vectors, squares, *sums = sum_over_batches(distinct, moments)[0].tolist()
     origin = np.array(sums) / n_vectors
     variance = squares / n_vectors - float(origin @ origin)
-    measured = with_vector_results(distinct, "vector", lambda points: {"offset": ((points - origin) ** 2).sum(axis=1)}, "offset double")
+    measured = with_vector_results(
+        distinct, "vector", lambda points: {"offset": ((points - origin) ** 2).sum(axis=1)}, "offset double"
+    )
     remoteness = F.greatest(F.lit(1.0), F.try_divide("offset", F.lit(variance)))
     share = F.greatest(F.lit(1 / n_distinct), remoteness * F.col("weight") / n_vectors)
     drawn = (
-        measured.withColumns({"chance": F.least(F.lit(1.0), _SAMPLE_SIZE * share), "draw": F.xxhash64(F.lit(seed), "vector") / 2.0**64 + 0.5})
+        measured.withColumns(
+            {
+                "chance": F.least(F.lit(1.0), _SAMPLE_SIZE * share),
+                "draw": F.xxhash64(F.lit(seed), "vector") / 2.0**64 + 0.5,
+            }
+        )
         .where(F.col("draw") <= F.col("chance"))
         .orderBy("draw")
         .limit(4 * _SAMPLE_SIZE)
@@ -156,7 +167,12 @@ _WEIGHT, _MOVED, _COST, _COORDINATES = 0, 1, 2, slice(3, None)
 def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
     """Per cluster, the weighted sums of: its points, those that changed cluster, squared distances and coordinates."""
     ids = _nearest(points, centres)
-    terms = [np.ones(len(points)), ids != _nearest(points, previous), ((points - centres[ids]) ** 2).sum(axis=1), *points.T]
+    terms = [
+        np.ones(len(points)),
+        ids != _nearest(points, previous),
+        ((points - centres[ids]) ** 2).sum(axis=1),
+        *points.T,
+    ]
     return np.column_stack([np.bincount(ids, weights * term, len(centres)) for term in terms])
 
 

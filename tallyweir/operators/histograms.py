@@ -37,7 +37,10 @@ def histogram(df: DataFrame, bins: int, columns: Sequence[str] | None = None) ->
     axes = F.array(*[variant(column_name=name, lo=lo, hi=hi) for name, lo, hi in ranges])
     grid = grid.select("bin", F.inline(axes.cast("array<struct<column_name:string,lo:double,hi:double>>")))
     cells = F.array(
-        *[variant(column_name=name, bin=equal_width_bin(named(name), F.lit(lo), F.lit(hi), bins)) for name, lo, hi in ranges]
+        *[
+            variant(column_name=name, bin=equal_width_bin(named(name), F.lit(lo), F.lit(hi), bins))
+            for name, lo, hi in ranges
+        ]
     )
     binned = df.select(F.inline(cells.cast("array<struct<column_name:string,bin:int>>")))
     counts = binned.groupBy("column_name", "bin").agg(F.count("*").alias("n"))

@@ -71,7 +71,11 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
         matches = stored_keys.join(hashes, stored_hash == F.col("_key_hash"), "left_semi").distinct()
         return join_null_safe(incoming, matches, keys, "left_anti")
     both = union_all([incoming.select(*keys, F.lit(True).alias("_incoming")), stored_keys])
-    unseen = both.groupBy(*keys).agg(F.count("_incoming").alias("_copies"), F.count("*").alias("_all")).where("_copies = _all")
+    unseen = (
+        both.groupBy(*keys)
+        .agg(F.count("_incoming").alias("_copies"), F.count("*").alias("_all"))
+        .where("_copies = _all")
+    )
     return join_per_key(incoming, unseen.drop("_all"), keys, "_copies", "left_semi")
 
 

@@ -11,7 +11,7 @@ from tallyweir.operators.summaries import varies
 
 
 def is_iqr_outlier(df: DataFrame, value: str, reach: float = 1.5) -> Column:
-    """An expression that is true for values more than ``reach`` interquartile ranges outside the quartiles of ``df``."""
+    """An expression: whether a value lies over ``reach`` interquartile ranges outside the quartiles of ``df``."""
     quartiles = quantile_values(df, value, [0.25, 0.75])
     if not quartiles:
         return F.lit(False)

@@ -92,7 +92,9 @@ def _count_cells(df: DataFrame) -> DataFrame:
     number = F.col("_column_no")
 
     def slot_value(slot_kind: str) -> Column:
-        choices = [F.when(number == index, named(name)) for index, (name, kind) in enumerate(df.dtypes) if kind == slot_kind]
+        choices = [
+            F.when(number == index, named(name)) for index, (name, kind) in enumerate(df.dtypes) if kind == slot_kind
+        ]
         return F.coalesce(*choices) if choices else F.lit(None).cast(slot_kind)
 
     cells = df.withColumn("_column_no", F.explode(F.sequence(F.lit(0), F.lit(len(df.columns) - 1))))
@@ -116,7 +118,9 @@ def approximate_distinct_counts(df: DataFrame) -> DataFrame:
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
         return variant(non_null=F.count(value), distinct_estimate=F.least(estimate, F.count(value)))
 
-    return _per_column(hashes, "counts", [figures(named(name)) for name in df.columns]).select("column_name", "counts.*")
+    return _per_column(hashes, "counts", [figures(named(name)) for name in df.columns]).select(
+        "column_name", "counts.*"
+    )
 
 
 def missingness_map(df: DataFrame, order: str, bands: int = 100) -> DataFrame:
@@ -178,7 +182,9 @@ def group_missingness(df: DataFrame, group: str, column: str, other: str, **tall
     return (
         parts.groupBy(group)
         .agg(F.count(other).alias("n_distinct"), *totals)
-        .select(group, "non_null", F.expr("(n_rows - non_null) / n_rows").alias("missing_share"), "n_distinct", *tallies)
+        .select(
+            group, "non_null", F.expr("(n_rows - non_null) / n_rows").alias("missing_share"), "n_distinct", *tallies
+        )
     )
 
 

@@ -91,7 +91,9 @@ def leaderboards(
     The result has the ``period`` (null for all periods), ``scope``, ``segment``, ``dimension``, ``label``, ``score``
     and ``place``. Rows need a period. Null labels are never ranked, and a null segment has no board.
     """
-    labelled = fan_out(df, *[variant(F.col(name).isNotNull(), dimension=name, label=F.col(name)) for name in dimensions])
+    labelled = fan_out(
+        df, *[variant(F.col(name).isNotNull(), dimension=name, label=F.col(name)) for name in dimensions]
+    )
     finest = labelled.groupBy("dimension", "label", period, *segments).agg(F.sum(value).alias(value))
     scoped = fan_out(
         finest,
@@ -102,7 +104,9 @@ def leaderboards(
     return top_groups(boards, ["label"], F.sum(value), k, keys=[period, "scope", "segment", "dimension"])
 
 
-def top_lists(scores: DataFrame, order: Sequence[Column], name: str, lengths: Mapping[str, int], *keys: str) -> DataFrame:
+def top_lists(
+    scores: DataFrame, order: Sequence[Column], name: str, lengths: Mapping[str, int], *keys: str
+) -> DataFrame:
     """Several top lists of different ``lengths`` at once. Column ``name`` says which list a row competes in."""
     longest = top_rows(scores, order, max(lengths.values()), [name, *keys])
     return longest.where(F.col("place") <= look_up(name, lengths, "int"))

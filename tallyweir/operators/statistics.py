@@ -32,7 +32,7 @@ def _reported(p_value: float) -> float:
 
 
 def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` for each ordered pair of features, over the ``n`` rows that have both; null if one is constant."""
+    """Pearson's ``r`` for each ordered pair of features, over the ``n`` rows with both; null for a constant."""
     cells = []
     for first, second in combinations_with_replacement(features, 2):
         complete = F.col(first).isNotNull() & F.col(second).isNotNull()
@@ -77,7 +77,9 @@ def ols_fit(df: DataFrame, x: str, y: str) -> DataFrame:
         figures.update(slope=slope, intercept=mean_y - slope * mean_x, slope_se=0.0, p_value=0.0, r=r, r_squared=r * r)
         if 1 - r * r > _PERFECT_FIT:
             error = math.sqrt((1 - r * r) * var_y / var_x / (n - 2))
-            figures.update(slope_se=error, t_value=slope / error, p_value=_reported(student_t_two_sided(slope / error, n - 2)))
+            figures.update(
+                slope_se=error, t_value=slope / error, p_value=_reported(student_t_two_sided(slope / error, n - 2))
+            )
     one_row = df.sparkSession.range(0, 1, numPartitions=1)
     return one_row.select(F.lit(n).cast("long").alias("n")).withColumns(_doubles(**figures))
 
@@ -98,12 +100,18 @@ def ransac_fit(df: DataFrame, key: str, x: str, y: str, trials: int = 100, seed:
     winner = dict.fromkeys(["trial_slope", "trial_intercept", "slope", "intercept"])
     if lines := _trial_lines(points, key, x, y, trials, seed):
         slopes, intercepts = zip(*lines)
-        candidates = F.arrays_zip(F.lit(list(slopes)).alias("trial_slope"), F.lit(list(intercepts)).alias("trial_intercept"))
+        candidates = F.arrays_zip(
+            F.lit(list(slopes)).alias("trial_slope"), F.lit(list(intercepts)).alias("trial_intercept")
+        )
         winner = (
             points.select(x, y, F.lit(threshold).alias("threshold"), F.inline(candidates))
             .where(is_inlier)
             .groupBy("trial_slope", "trial_intercept")
-            .agg(F.count("*").alias("inliers"), F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"))
+            .agg(
+                F.count("*").alias("inliers"),
+                F.regr_slope(y, x).alias("slope"),
+                F.regr_intercept(y, x).alias("intercept"),
+            )
             .orderBy(F.desc("inliers"), "trial_slope", "trial_intercept")
             .drop("inliers")
             .first()

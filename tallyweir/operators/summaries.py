@@ -125,4 +125,6 @@ def binned_response(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
 def variety_distribution(df: DataFrame, key: str, member: str) -> DataFrame:
     """Per key, its distinct members as ``n_members``, and as ``n_keys`` how many keys have just as many."""
     variety = df.dropna(subset=[key]).groupBy(key).agg(F.count_distinct(member).alias("n_members"))
-    return join_per_key(variety, variety.groupBy("n_members").agg(F.count("*").alias("n_keys")), ["n_members"], "n_keys")
+    return join_per_key(
+        variety, variety.groupBy("n_members").agg(F.count("*").alias("n_keys")), ["n_members"], "n_keys"
+    )

@@ -39,14 +39,18 @@ def clean_text(df: DataFrame, text: str) -> DataFrame:
 
 
 def with_text_lengths(df: DataFrame, cleaned: str) -> DataFrame:
-    """Add ``char_len``, ``token_count``, ``n_sent`` and ``avg_words_per_sent`` of a cleaned text; all 0 if it is empty."""
+    """Add ``char_len``, ``token_count``, ``n_sent`` and ``avg_words_per_sent`` of a cleaned text, 0 if it is empty."""
     return df.withColumns(
-        {"char_len": F.length(cleaned), "token_count": F.size(T.space_tokens(cleaned)), "n_sent": T.sentence_count(cleaned)}
+        {
+            "char_len": F.length(cleaned),
+            "token_count": F.size(T.space_tokens(cleaned)),
+            "n_sent": T.sentence_count(cleaned),
+        }
     ).withColumn("avg_words_per_sent", F.coalesce(F.try_divide("token_count", "n_sent"), F.lit(0.0)))
 
 
 def with_lexical_diversity(df: DataFrame, text: str, prefix: str) -> DataFrame:
-    """Add a text's ``<prefix>_char_len``, its letter tokens as ``<prefix>_token_len``, and the distinct share of those."""
+    """Add ``<prefix>_char_len``, ``<prefix>_token_len`` and ``<prefix>_diversity``, the share of distinct tokens."""
     n_tokens = F.size("_tokens")
     measures = {
         f"{prefix}_char_len": F.length(null_to_empty(text)),
@@ -83,7 +87,9 @@ def count_items(df: DataFrame, items: Column, name: str) -> DataFrame:
 
 def vocabulary_stats(token_counts: DataFrame) -> DataFrame:
     """One row on the richness of a vocabulary from :func:`count_items`. Ratios are null without tokens."""
-    tokens, types, once = F.coalesce(F.sum("occurrences"), F.lit(0)), F.count("*"), F.count_if(F.col("occurrences") == 1)
+    tokens, types, once = F.coalesce(F.sum("occurrences"), F.lit(0)), F.count("*"), F.count_if(
+        F.col("occurrences") == 1
+    )
     return token_counts.agg(
         tokens.alias("n_tokens"),
         types.alias("vocabulary_size"),
@@ -171,7 +177,7 @@ def pos_collocations(
 
 
 def split_senses(df: DataFrame, definitions: str) -> DataFrame:
-    """Replace packed definitions by one row per ``sense``, with its ``sense_no`` from 1 and the row's ``num_senses``."""
+    """Unpack definitions into one row per ``sense``, with its ``sense_no`` from 1 and the row's ``num_senses``."""
     return (
         df.withColumn("num_senses", T.sense_count(definitions))
         .select("*", F.posexplode(T.senses(definitions)).alias("sense_no", "sense"))

@@ -119,9 +119,10 @@ def alert_stats(df: DataFrame, keys: Sequence[str], day: str, value: str, is_ale
 
 
 def mark_in_intervals(df: DataFrame, intervals: DataFrame, keys: Sequence[str], day: str, flag: str) -> DataFrame:
-    """Add a ``flag`` that tells whether a row's day lies from ``start_date`` to ``end_date`` of one of its series' intervals.
+    """Add a ``flag`` that tells whether a row's day lies in one of its series' intervals.
 
-    Intervals are expanded to days, which turns a range condition into an equality that Spark can hash.
+    An interval includes its ``start_date`` and ``end_date``. It is expanded to days, which turns a range condition
+    into an equality that Spark can hash.
     """
     covered = (
         intervals.where(F.col("start_date") <= F.col("end_date"))
@@ -155,7 +156,11 @@ def interpolate_gaps(
     in_order = Window.partitionBy(*keys).orderBy(position)
     series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own, following, filled = F.col(position), F.col("_following"), F.col("_filled")
-    ends = {"_first": F.min(first).over(series), "_last": F.max(last).over(series), "_opens": F.row_number().over(in_order) == 1}
+    ends = {
+        "_first": F.min(first).over(series),
+        "_last": F.max(last).over(series),
+        "_opens": F.row_number().over(in_order) == 1,
+    }
     reach = F.sequence(F.when(F.col("_opens"), F.col("_first")).otherwise(own), F.coalesce(following - 1, "_last"))
 
     before = F.when(stretch(own) == stretch(filled), F.col(value))

@@ -52,14 +52,16 @@ def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
 def with_vector_results(
     df: DataFrame, vector: str, compute: Callable[[np.ndarray], Mapping[str, np.ndarray]], fields: str
 ) -> DataFrame:
-    """Add the columns ``fields``, which ``compute`` derives from a matrix of vectors. They are null for null vectors."""
+    """Add the columns ``fields``, which ``compute`` derives from a matrix of vectors; null for a null vector."""
 
     def apply(vectors: pa.Array) -> pa.Array:
         present = vectors.is_valid().to_numpy(zero_copy_only=False)
         if not present.any():
             return pa.nulls(len(vectors), result_type)
         results = compute(as_matrix(vectors.drop_null()))
-        packed = pa.StructArray.from_arrays([pa.array(results[field.name], field.type) for field in result_type], type=result_type)
+        packed = pa.StructArray.from_arrays(
+            [pa.array(results[field.name], field.type) for field in result_type], type=result_type
+        )
         return packed.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
     schema = StructType.fromDDL(fields)
@@ -67,7 +69,9 @@ def with_vector_results(
     return df.withColumn("_results", F.arrow_udf(apply, schema)(vector)).select("*", "_results.*").drop("_results")
 
 
-def sum_over_batches(df: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], is_large: bool = False) -> np.ndarray:
+def sum_over_batches(
+    df: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], is_large: bool = False
+) -> np.ndarray:
     """Add up a matrix of fixed shape over all batches of a non-empty, materialised frame.
 
     Each task emits one partial sum. Those are added up in a tree until few are left to collect, or only one if

@@ -53,7 +53,9 @@ def length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("token_count").alias("token_mean"),
         medians={"char_median": "char_len"},
     )
-    return stats.select(*group, "n_rows", "char_sum", "char_mean", "char_median", "char_min", "char_max", "token_sum", "token_mean")
+    return stats.select(
+        *group, "n_rows", "char_sum", "char_mean", "char_median", "char_min", "char_max", "token_sum", "token_mean"
+    )
 
 
 def sentence_summary(spark: SparkSession, data_dir: str) -> DataFrame:

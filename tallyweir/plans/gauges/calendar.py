@@ -57,7 +57,9 @@ def year_day_matrix(spark: SparkSession, data_dir: str, report_date: date = REPO
     return timeseries.year_day_matrix(_daily_maxima(spark, data_dir, report_date), [LOCATION], DAY, LEVEL)
 
 
-def yearly_variability(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, years: int = 5) -> DataFrame:
+def yearly_variability(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, years: int = 5
+) -> DataFrame:
     """How much the level varied in each complete year, with each location's calmest and wildest years marked."""
     readings = in_complete_years(history(spark, data_dir, LOCATION), report_date)
     return timeseries.yearly_variability(readings, [LOCATION], DAY, LEVEL, years).withColumnsRenamed(

@@ -57,9 +57,8 @@ def zscore_outliers(spark: SparkSession, data_dir: str, threshold: float = SUSPI
     )
     outliers = group_zscore_outliers(scoped, [LOCATION, "month"], LEVEL, threshold)
     marked = timeseries.mark_in_intervals(outliers, flood_episodes(readings), [LOCATION], DAY, "in_episode")
-    return marked.select(
-        "scope", *readings.columns, "n", F.col("mean").alias("mean_mm"), F.col("std").alias("std_mm"), "z_score", "in_episode"
-    )
+    moments = [F.col(name).alias(f"{name}_mm") for name in ("mean", "std")]
+    return marked.select("scope", *readings.columns, "n", *moments, "z_score", "in_episode")
 
 
 def extreme_levels(spark: SparkSession, data_dir: str, quantile: float = 0.99) -> DataFrame:

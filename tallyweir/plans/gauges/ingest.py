@@ -68,7 +68,9 @@ def cursor_fetch(spark: SparkSession, data_dir: str, run_date: date = REPORT_DAT
 
 def failed_downloads(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Each station whose archived download failed, with the cursor from which to resume it."""
-    return _archived_download(spark, data_dir, run_date).unfinished.select(STATION, F.col("resume_at").alias("cursor_date"))
+    return _archived_download(spark, data_dir, run_date).unfinished.select(
+        STATION, F.col("resume_at").alias("cursor_date")
+    )
 
 
 def as_feed(download: Download) -> DataFrame:
@@ -116,7 +118,9 @@ def validate(rows: DataFrame) -> DataFrame:
     log.info("Column types: %s", dict(rows.dtypes))
 
     def figure(section: str, item: object, amount: object = None, day: Column | None = None) -> Column:
-        return variant(section=section, item=item, amount=F.lit(amount).cast("double"), date_value=F.lit(day).cast("date"))
+        return variant(
+            section=section, item=item, amount=F.lit(amount).cast("double"), date_value=F.lit(day).cast("date")
+        )
 
     def listed(df: DataFrame, *figures: Column) -> DataFrame:
         return df.select(F.inline(F.array(*figures)))
@@ -146,8 +150,12 @@ def validate(rows: DataFrame) -> DataFrame:
         figure("nulls", F.col("column_name"), F.col("null_count")),
         figure("null_pct", F.col("column_name"), F.col("null_pct")),
     )
-    stations = listed(rows.dropna(subset=[STATION]).groupBy(STATION).count(), figure("station", F.col(STATION), F.col("count")))
+    stations = listed(
+        rows.dropna(subset=[STATION]).groupBy(STATION).count(), figure("station", F.col(STATION), F.col("count"))
+    )
     label_columns = ["validation_status", "quality_assessment"]
-    variety = rows.select(*label_columns).distinct().agg(*[F.count_distinct(name).alias(name) for name in label_columns])
+    variety = (
+        rows.select(*label_columns).distinct().agg(*[F.count_distinct(name).alias(name) for name in label_columns])
+    )
     categories = listed(variety, *[figure("categories", name, F.col(name)) for name in label_columns])
     return union_all([overview, nulls, stations, categories])

@@ -25,7 +25,12 @@ def frequency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = kept_entries(spark, data_dir, "gender", _FREQUENCY, "word_len", "num_senses")
     banded = summaries.with_equal_width_bin(entries, _FREQUENCY, len(RARITY_BANDS))
     sizes = [
-        variant(bin=number, band=name, band_words=F.count_if(F.col("bin") == number), band_pct=coverage(F.col("bin") == number))
+        variant(
+            bin=number,
+            band=name,
+            band_words=F.count_if(F.col("bin") == number),
+            band_pct=coverage(F.col("bin") == number),
+        )
         for number, name in enumerate(RARITY_BANDS)
     ]
     bands = banded.agg(F.array(*sizes).alias("bands")).select(F.inline("bands"))
@@ -38,9 +43,8 @@ def frequency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         medians={"median_frequency": _FREQUENCY, "median_senses": "num_senses"},
     )
     grid = with_each_category(banded.select("gender").dropna().distinct(), bands).join(cells, ["bin", "gender"], "left")
-    return grid.fillna(0, ["n_words"]).select(
-        "band", "gender", "n_words", "mean_frequency", "median_frequency", "mean_length", "median_senses", "band_words", "band_pct"
-    )
+    figures = ["n_words", "mean_frequency", "median_frequency", "mean_length", "median_senses"]
+    return grid.fillna(0, ["n_words"]).select("band", "gender", *figures, "band_words", "band_pct")
 
 
 def frequency_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,9 @@ def frequency_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polysemy_by_gender(spark: SparkSession, data_dir: str, cap: int = 3) -> DataFrame:
     """How many senses the words of each gender have."""
-    shares = crosstabs.capped_distribution(read_entries(spark, data_dir).dropna(subset=["gender"]), "num_senses", cap, ["gender"])
+    shares = crosstabs.capped_distribution(
+        read_entries(spark, data_dir).dropna(subset=["gender"]), "num_senses", cap, ["gender"]
+    )
     return shares.withColumnsRenamed({"level": "senses", "n_rows": "n_words"})
 
 

@@ -57,7 +57,7 @@ def clean_records(feed: DataFrame) -> DataFrame:
 
 
 def latest_per_item(rows: DataFrame) -> DataFrame:
-    """Keep one row per item: the delivery with the highest ``feed_seq``, else the stored row with the highest ``row_id``.
+    """Keep one row per item: the last delivery by ``feed_seq``, else the last stored row by ``row_id``.
 
     Empty strings become null first, so that the two ways of leaving a field out compare equal.
     """

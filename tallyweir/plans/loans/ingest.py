@@ -12,7 +12,9 @@ from tallyweir.plans.loans.dataset import FIELD_NAMES, FIRST_YEAR, MEDIA_TYPES
 from tallyweir.sources.paging import Download, OffsetProtocol, read_offset_pages
 from tallyweir.sources.tables import read_table
 
-PORTAL = OffsetProtocol(keys=["dataset_id", "list_year"], record_schema=", ".join(f"{field} string" for field in FIELD_NAMES))
+PORTAL = OffsetProtocol(
+    keys=["dataset_id", "list_year"], record_schema=", ".join(f"{field} string" for field in FIELD_NAMES)
+)
 
 
 def listed_year() -> Column:
@@ -27,19 +29,25 @@ def latest_years(stored: DataFrame) -> DataFrame:
 
 def plan_years(latest: DataFrame, feed: DataFrame) -> DataFrame:
     """Add to :func:`latest_years` the consecutive newer years that a feed offers."""
-    return missing_partitions(latest, feed.select("media_type", listed_year().alias("year")), "media_type", "year", FIRST_YEAR)
+    return missing_partitions(
+        latest, feed.select("media_type", listed_year().alias("year")), "media_type", "year", FIRST_YEAR
+    )
 
 
 def update_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored year of each media type, and the consecutive newer years that the source offers."""
-    return plan_years(latest_years(read_table(spark, data_dir, "loan_history")), read_table(spark, data_dir, "loan_feed"))
+    return plan_years(
+        latest_years(read_table(spark, data_dir, "loan_history")), read_table(spark, data_dir, "loan_feed")
+    )
 
 
 def offset_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that the archived downloads brought, unrepaired, with the ``outcome`` of its list's download."""
     download = read_offset_pages(read_table(spark, data_dir, "loan_pages"), PORTAL)
     download.check(allow_partial=True)
-    return download.records.select("page_id", "record_no", "dataset_id", "media_type", "list_year", "record.*", "outcome")
+    return download.records.select(
+        "page_id", "record_no", "dataset_id", "media_type", "list_year", "record.*", "outcome"
+    )
 
 
 def incomplete_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ def top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         entries.append(variant(eligible, list_name=name, segment=None, label=label, score=loans))
         for by in ("audience", "media_type"):
             in_segment = eligible & F.col(by).isNotNull()
-            entries.append(variant(in_segment, list_name=f"{name}_per_{by}", segment=F.col(by), label=label, score=loans))
+            entries.append(
+                variant(in_segment, list_name=f"{name}_per_{by}", segment=F.col(by), label=label, score=loans)
+            )
     scores = (
         fan_out(attributed_loans(spark, data_dir), *entries)
         .groupBy("list_name", "segment", "label")
@@ -115,7 +117,9 @@ def yoy_movers(spark: SparkSession, data_dir: str, places: int = 20) -> DataFram
     loans = attributed_loans(spark, data_dir)
     years = trends.latest_two_years(loans, "year")
     candidates = {"title": loans, "author": loans.where(F.col("author") != UNKNOWN)}
-    movers = {name: trends.yoy_movers(rows, name, "year", "nb_loans", years, places) for name, rows in candidates.items()}
+    movers = {
+        name: trends.yoy_movers(rows, name, "year", "nb_loans", years, places) for name, rows in candidates.items()
+    }
     return union_sources(movers, "dimension").select(
         "dimension",
         "side",
@@ -132,4 +136,6 @@ def yoy_matrix(spark: SparkSession, data_dir: str, authors: int = 50) -> DataFra
     """Year-over-year growth of the most borrowed authors, as a complete grid of authors by years."""
     loans = attributed_loans(spark, data_dir).where(F.col("author") != UNKNOWN)
     grid = trends.yoy_matrix(loans, "author", "year", "nb_loans", authors)
-    return grid.select("author", "year", F.col("place").alias("author_place"), F.col("total").alias("loans"), "rel_change")
+    return grid.select(
+        "author", "year", F.col("place").alias("author_place"), F.col("total").alias("loans"), "rel_change"
+    )

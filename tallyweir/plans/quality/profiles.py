@@ -24,7 +24,9 @@ def _content(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).drop(*_ORDER_COLUMNS)
 
 
-def _for_each(spark: SparkSession, data_dir: str, tables: Sequence[str], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _for_each(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     return union_sources({table: report(_content(spark, data_dir, table)) for table in tables}, "table_name")
 
 

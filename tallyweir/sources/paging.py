@@ -119,7 +119,11 @@ def read_offset_pages(pages: DataFrame, protocol: OffsetProtocol) -> Download:
     taken = F.sum("n_records").over(Window.partitionBy(*protocol.keys).orderBy("position"))
     goes_on = (F.col("n_records") > 0) & (taken < F.col("announced"))
     links = answers.withColumn("next_position", F.when(goes_on, F.col("position") + protocol.page_size))
-    outcome = F.when(F.col("resume_at").isNull(), "complete").when(F.col("resume_at") > last_offset, "capped").otherwise("failed")
+    outcome = (
+        F.when(F.col("resume_at").isNull(), "complete")
+        .when(F.col("resume_at") > last_offset, "capped")
+        .otherwise("failed")
+    )
     return _download(pages, protocol, _follow(links, protocol.keys, F.lit(0)).withColumn("outcome", outcome))
 
 
@@ -133,7 +137,9 @@ def _answer(fields: str) -> Column:
     return F.when(F.col("http_status") == HTTP_OK, intact.body)
 
 
-def _first_answers(answered: DataFrame, keys: Sequence[str], position: Column, reachable: Column, **facts: Column) -> DataFrame:
+def _first_answers(
+    answered: DataFrame, keys: Sequence[str], position: Column, reachable: Column, **facts: Column
+) -> DataFrame:
     """The ``page_id`` and ``facts`` of the earliest usable answer per download and ``position``.
 
     All other pages of a download fall together into one row with a null position, which keeps the download known.

@@ -32,7 +32,7 @@ _RETRIED_STATUSES = {None, 429, 500, 502, 503, 504}
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Sends GET requests to a URL in which each ``{column}`` of the request is filled in. Passing faults are retried."""
+    """Sends GET requests to a URL with each ``{column}`` of the request filled in. Passing faults are retried."""
 
     url_template: str
     timeout_seconds: float = 60.0
@@ -84,7 +84,9 @@ def record_cursor_pages(
     return _record(series, pages_of, "cursor_date date, page_size int", connections)
 
 
-def record_offset_pages(lists: DataFrame, protocol: OffsetProtocol, transport: Transport, connections: int = 8) -> DataFrame:
+def record_offset_pages(
+    lists: DataFrame, protocol: OffsetProtocol, transport: Transport, connections: int = 8
+) -> DataFrame:
     """Download each row of ``lists`` until it has as many records as the service announces."""
 
     def pages_of(request: dict) -> Iterator[dict]:
@@ -122,7 +124,9 @@ def _days(records: list, field: str) -> Iterator[date]:
                 yield day
 
 
-def _record(requests: DataFrame, pages_of: Callable[[dict], Iterator[dict]], position_fields: str, connections: int) -> DataFrame:
+def _record(
+    requests: DataFrame, pages_of: Callable[[dict], Iterator[dict]], position_fields: str, connections: int
+) -> DataFrame:
     """Run the downloads in ``connections`` tasks. The result is checkpointed, so the service is never asked again."""
     added = StructType.fromDDL(f"{position_fields}, http_status int, body string")
     schema = StructType([*requests.schema, *added])

@@ -48,7 +48,11 @@ SCHEMAS = {
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
-    return spark.range(0).limit(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)])
+    return (
+        spark.range(0)
+        .limit(0)
+        .select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)])
+    )
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:

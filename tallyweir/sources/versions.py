@@ -37,7 +37,7 @@ class RefreshResult:
 
 
 def dataset_manifest(df: DataFrame, info: DatasetInfo, period: str) -> dict:
-    """Describe a dataset: ``info``, its size and column types, and the first and last value of its ``period`` column."""
+    """Describe a dataset: ``info``, its size and column types, and the first and last value of ``period``."""
     n_rows, *span = df.agg(F.count("*"), F.min(period).cast("string"), F.max(period).cast("string")).first()
     first, last = (bound or "unknown" for bound in span)
     return {
@@ -72,7 +72,9 @@ class Versions:
 
     def latest(self) -> str | None:
         """The name of the newest complete version, if there is one."""
-        return next((name for name in reversed(self._names()) if files.exists(self._spark, self._manifest_path(name))), None)
+        return next(
+            (name for name in reversed(self._names()) if files.exists(self._spark, self._manifest_path(name))), None
+        )
 
     def current(self, part: str, initial: str | None = None) -> str | None:
         """The path of one part of the latest version. Before the first version it is ``initial``, if that exists."""

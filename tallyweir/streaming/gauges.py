@@ -56,7 +56,7 @@ def _combine_days(days: DataFrame) -> DataFrame:
 
 
 def track_daily_maxima(spark: SparkSession, landing: Landing, target_dir: str) -> DataFrame:
-    """Bring :func:`daily_maxima_table` up to date with the landed records, in whatever order they came, and return it."""
+    """Bring :func:`daily_maxima_table` up to date and return it. The order in which records land doesn't matter."""
     table = daily_maxima_table(spark, target_dir)
 
     def merge(batch: DataFrame, batch_number: int) -> None:
@@ -76,7 +76,9 @@ def episodes_table(spark: SparkSession, target_dir: str) -> MergedTable:
 def track_episodes(spark: SparkSession, landing: Landing, target_dir: str) -> DataFrame:
     """Bring :func:`episodes_table` up to date and return it. A late reading can extend an episode or join two."""
     table = episodes_table(spark, target_dir)
-    landing.drain(spark, "gauge_feed", target_dir, lambda batch, number: table.merge(number, flood_episodes(_located(batch))))
+    landing.drain(
+        spark, "gauge_feed", target_dir, lambda batch, number: table.merge(number, flood_episodes(_located(batch)))
+    )
     return table.read()
 
 

@@ -51,7 +51,14 @@ def loan_record(number: int, year: str | None, title: str = "T", **fields: objec
 
 def loan_row(number: int, year: int | None, title: str = "T", **columns: object) -> dict:
     """A stored list entry."""
-    return {"row_id": number, "year": year, "nb_loans": 7, "title": title, "author": "Au", "media_type": "films"} | columns
+    return {
+        "row_id": number,
+        "year": year,
+        "nb_loans": 7,
+        "title": title,
+        "author": "Au",
+        "media_type": "films",
+    } | columns
 
 
 def odd_tables(seed: int, size: int = 160) -> dict[str, list[dict]]:
@@ -84,7 +91,9 @@ def odd_tables(seed: int, size: int = 160) -> dict[str, list[dict]]:
                 ("où", "o", "PRON"),
             ]
         ],
-        "stop_words": [{"lang": lang, "word": word} for lang, word in [("en", "the"), ("en", "the"), ("fr", "une"), ("fr", "end")]],
+        "stop_words": [
+            {"lang": lang, "word": word} for lang, word in [("en", "the"), ("en", "the"), ("fr", "une"), ("fr", "end")]
+        ],
         "embeddings": draw(
             "vec_id",
             {
@@ -116,7 +125,9 @@ def _gauge_tables(draw, size: int) -> dict[str, list[dict]]:
             "metric_code": ["HIXnJ"],
         },
     )
-    spike = [gauge_row(date(2021, 3, 1 + n % 28), 9000.0 if n == 0 else 100.0 + n % 3, location_code="L3") for n in range(40)]
+    spike = [
+        gauge_row(date(2021, 3, 1 + n % 28), 9000.0 if n == 0 else 100.0 + n % 3, location_code="L3") for n in range(40)
+    ]
     loners = [gauge_row(date(2022, 5, 5), None, location_code="L4"), gauge_row(None, 5.0, location_code="L5")]
     texts = [str(day) for day in days[::3]] + [f"2026-03-0{n}" for n in range(1, 6)]
     feed = draw(
@@ -124,8 +135,32 @@ def _gauge_tables(draw, size: int) -> dict[str, list[dict]]:
         {
             "code_site": [None, "L1", "L1", "L2"],
             "code_station": [None, "S1", "S1", "S2", "S9"],
-            "date_obs_elab": [None, "", "4870", "2026-02-30", "2026-03-07T25:00:00", "2026-03-08\n", "1899-12-31", "2026-03-06T10:00:00Z", *texts],
-            "resultat_obs_elab": [None, "", "nan", "1e999", "1300,5", "1d", "1300", " 1.3e+03 ", "5800.0", "6000", "6000.5", "7200.", "-.5"],
+            "date_obs_elab": [
+                None,
+                "",
+                "4870",
+                "2026-02-30",
+                "2026-03-07T25:00:00",
+                "2026-03-08\n",
+                "1899-12-31",
+                "2026-03-06T10:00:00Z",
+                *texts,
+            ],
+            "resultat_obs_elab": [
+                None,
+                "",
+                "nan",
+                "1e999",
+                "1300,5",
+                "1d",
+                "1300",
+                " 1.3e+03 ",
+                "5800.0",
+                "6000",
+                "6000.5",
+                "7200.",
+                "-.5",
+            ],
             "date_prod": [None, "en attente", "2026-01-14", "2026-01-14 03:48:04", "2026-01-14T03:48:04Z"],
             "code_statut": [None, 12],
             "libelle_statut": [None, "", "Donnée pré-validée", "donnée brute", " Donnée brute"],
@@ -137,9 +172,22 @@ def _gauge_tables(draw, size: int) -> dict[str, list[dict]]:
     )
 
     def answer(*listed: str | None) -> str:
-        return json.dumps({"data": [{"date_obs_elab": day, "resultat_obs_elab": level} for day, level in zip(listed, [1.5, "2", 3])]})
+        return json.dumps(
+            {"data": [{"date_obs_elab": day, "resultat_obs_elab": level} for day, level in zip(listed, [1.5, "2", 3])]}
+        )
 
-    bodies = [None, "{}", "[]", '{"data": [', answer(), answer("2026-01-02", "2026-01-01"), answer("2026-01-02", None), answer("2026-01-04", "x", "2026-01-03"), answer("2026-06-30", "2026-06-29"), answer("2026-01-05")]
+    bodies = [
+        None,
+        "{}",
+        "[]",
+        '{"data": [',
+        answer(),
+        answer("2026-01-02", "2026-01-01"),
+        answer("2026-01-02", None),
+        answer("2026-01-04", "x", "2026-01-03"),
+        answer("2026-06-30", "2026-06-29"),
+        answer("2026-01-05"),
+    ]
     pages = draw(
         "page_id",
         {
@@ -150,8 +198,16 @@ def _gauge_tables(draw, size: int) -> dict[str, list[dict]]:
             "body": bodies,
         },
     )
-    stations = [{"station_code": code, "priority": priority} for code, priority in [("S1", 2), ("S2", 2), ("S3", None), ("S4", 1)]]
-    return {"gauge_history": history + spike + loners, "gauge_feed": feed, "gauge_pages": pages, "gauge_stations": stations}
+    stations = [
+        {"station_code": code, "priority": priority}
+        for code, priority in [("S1", 2), ("S2", 2), ("S3", None), ("S4", 1)]
+    ]
+    return {
+        "gauge_history": history + spike + loners,
+        "gauge_feed": feed,
+        "gauge_pages": pages,
+        "gauge_stations": stations,
+    }
 
 
 def _loan_tables(draw) -> dict[str, list[dict]]:
@@ -161,7 +217,17 @@ def _loan_tables(draw) -> dict[str, list[dict]]:
             "year": [None, 2011, 2013, 2014, 2014],
             "nb_loans": [None, 0, 1, 3, 3, 7, 12, 40, 90000],
             "title": [None, "", "-", "Été", "été", 'a;"b"\r\nc', "Zoo", "🎲"],
-            "author": [None, "", "-", " - ", "Roy, Ana", "ROY, ANA ", f"Roy, Ana (1972-....){NO_BREAK_SPACE}", "Roy (a) (1)", "(1)"],
+            "author": [
+                None,
+                "",
+                "-",
+                " - ",
+                "Roy, Ana",
+                "ROY, ANA ",
+                f"Roy, Ana (1972-....){NO_BREAK_SPACE}",
+                "Roy (a) (1)",
+                "(1)",
+            ],
             "publisher": [None, "", "P"],
             "classification": [None, "-", "C"],
             "library": [None, "B1", "B1", "B2"],
@@ -185,7 +251,9 @@ def _loan_tables(draw) -> dict[str, list[dict]]:
     )
 
     def answer(total: object, n_records: int) -> str:
-        return json.dumps({"total_count": total, "results": [{"annee": "2020", "titre": "é\n", "extra": [1]}] * n_records})
+        return json.dumps(
+            {"total_count": total, "results": [{"annee": "2020", "titre": "é\n", "extra": [1]}] * n_records}
+        )
 
     pages = draw(
         "page_id",
@@ -195,27 +263,102 @@ def _loan_tables(draw) -> dict[str, list[dict]]:
             "list_year": [2020, 2021],
             "page_offset": [0, 0, 50, 100, 200],
             "http_status": [None, 429, 200, 200, 200],
-            "body": [None, "<html>", answer(3, 2)[:-1], answer(None, 1), answer(9, 0), answer(3, 2), answer(3, 2), answer(5, 1)],
+            "body": [
+                None,
+                "<html>",
+                answer(3, 2)[:-1],
+                answer(None, 1),
+                answer(9, 0),
+                answer(3, 2),
+                answer(3, 2),
+                answer(5, 1),
+            ],
         },
     )
     return {"loan_history": history, "loan_feed": feed, "loan_pages": pages}
 
 
 def _text_pools(sentences) -> dict[str, list]:
-    pieces = ["The", "the,", "END.", "Who?!", f"e{ACUTE}", "É", '"', "“a”", "it's", "🎲", REPLACEMENT, "\x07", "\x00", "\\", ";", "NA", "{sigh}", *"<>[]{}"]
+    pieces = [
+        "The",
+        "the,",
+        "END.",
+        "Who?!",
+        f"e{ACUTE}",
+        "É",
+        '"',
+        "“a”",
+        "it's",
+        "🎲",
+        REPLACEMENT,
+        "\x07",
+        "\x00",
+        "\\",
+        ";",
+        "NA",
+        "{sigh}",
+        *"<>[]{}",
+    ]
     context = dict.fromkeys(["editor_id", "name", "topic", "speaker"], [None, "", " padded ", "null", "#1"])
     return context | {
         "signature": [None, "INFO", "INFO", "INFO", "DIAL", "NOTE", "MESG", "LSCR", "info", ""],
         "file_name": [None, *["main"] * 8, *[f"addon{n}" for n in range(11)]],
         "form_id": [None, "", "0000001A", "00ff", "0x1", "1A\n"],
-        "text_content": sentences(pieces, ["", " ", " ", "  ", "\n", "\r\n", "\t", "\x85", NO_BREAK_SPACE]) + [f"{NO_BREAK_SPACE}Hi"],
+        "text_content": sentences(pieces, ["", " ", " ", "  ", "\n", "\r\n", "\t", "\x85", NO_BREAK_SPACE]) + [
+            f"{NO_BREAK_SPACE}Hi"
+        ],
     }
 
 
 def _lexicon_pools(sentences) -> dict[str, list]:
-    words = ["chat", "chats", "chut", "hcat", "chaat", "a", "b", "ab", "aa", "-", "porte-clé", "motValise", "lavande", "pst", "cœur"]
-    words += ["ÉTÉ", "été", f"e{ACUTE}te", "l'an 2", "ps tt", "fillette", "ette", "yeux", "🎲a", "anticonstitutionnel", "arbrsts"]
-    pieces = ["est", "Désigne", "se dit", "x:", "une", "l'", "de la", "plante", "Plantes", "verte", "ÉTÉ", "deux", "qui", "où", "m²", "a_1"]
+    words = [
+        "chat",
+        "chats",
+        "chut",
+        "hcat",
+        "chaat",
+        "a",
+        "b",
+        "ab",
+        "aa",
+        "-",
+        "porte-clé",
+        "motValise",
+        "lavande",
+        "pst",
+        "cœur",
+    ]
+    words += [
+        "ÉTÉ",
+        "été",
+        f"e{ACUTE}te",
+        "l'an 2",
+        "ps tt",
+        "fillette",
+        "ette",
+        "yeux",
+        "🎲a",
+        "anticonstitutionnel",
+        "arbrsts",
+    ]
+    pieces = [
+        "est",
+        "Désigne",
+        "se dit",
+        "x:",
+        "une",
+        "l'",
+        "de la",
+        "plante",
+        "Plantes",
+        "verte",
+        "ÉTÉ",
+        "deux",
+        "qui",
+        "où",
+        "m²",
+        "a_1",
+    ]
     return {
         "word": [None, "", " ", " chat", f"chut{NO_BREAK_SPACE}", *words],
         "gender": [None, "", "m", "m", "f", "f", "n"],

@@ -31,13 +31,17 @@ def test_conversions_skip_absent_columns_and_can_be_repeated(spark):
     df = spark.createDataFrame([("2026-01-15T10:00:00Z", "12.0"), ("not a date", "N/A")], "day string, n string")
 
     def convert(table):
-        return cleaning.coerce_numeric(cleaning.coerce_datetime(table, ["day", "absent"], keep_time=False), ["n"], whole=True, fill=0)
+        return cleaning.coerce_numeric(
+            cleaning.coerce_datetime(table, ["day", "absent"], keep_time=False), ["n"], whole=True, fill=0
+        )
 
     assert rows(convert(df)) == rows(convert(convert(df))) == [(None, 0), (date(2026, 1, 15), 12)]
 
 
 def test_every_mark_of_a_missing_value_becomes_null(spark):
-    df = spark.createDataFrame([(" - ", math.inf, 0), (" a ", math.nan, 1), ("", 0.0, None)], "text string, x double, n int")
+    df = spark.createDataFrame(
+        [(" - ", math.inf, 0), (" a ", math.nan, 1), ("", 0.0, None)], "text string, x double, n int"
+    )
     plain = cleaning.normalize_missing(df, ("", "-"), trim=True, zero_is_missing=["n"], fill={"n": -1})
     assert rows(plain) == [(None, None, -1), (None, 0.0, -1), ("a", None, 1)]
 
@@ -80,7 +84,9 @@ def test_types_follow_the_first_values_even_if_those_come_late(spark):
 
 
 def test_profiles_take_any_column_names(spark):
-    df = spark.createDataFrame([("a", 1, None), ("a", 2, None), (None, 2, None)], "`x.y` string, text int, copies string")
+    df = spark.createDataFrame(
+        [("a", 1, None), ("a", 2, None), (None, 2, None)], "`x.y` string, text int, copies string"
+    )
     profile = profiling.profile_columns(df).select("column_name", "null_count", "n_distinct", "top_value", "few_values")
     assert rows(profile) == [("copies", 3, 1, None, []), ("text", 0, 2, None, None), ("x.y", 1, 2, "a", ["a"])]
 

@@ -21,7 +21,28 @@ SCHEMA = "a string, b string, id int"
 def awkward_texts() -> list[tuple]:
     """Made-up texts of everything that CSV parsers stumble over."""
     chance = random.Random(0)
-    pieces = ['"', '""', ",", ";", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "\x00", "\x1a", "\x85", "é", "ÿ", "🎲", "NA", "null", "007"]
+    pieces = [
+        '"',
+        '""',
+        ",",
+        ";",
+        "\n",
+        "\r",
+        "\r\n",
+        "\\",
+        " ",
+        "\t",
+        "#",
+        "\x00",
+        "\x1a",
+        "\x85",
+        "é",
+        "ÿ",
+        "🎲",
+        "NA",
+        "null",
+        "007",
+    ]
     texts = [None, "", *pieces, *("".join(chance.choices(pieces, k=4)) for _ in range(600)), "long\n" * 300_000]
     return [(text, other, number) for number, (text, other) in enumerate(zip(texts, reversed(texts)))]
 
@@ -37,10 +58,14 @@ def test_latin1_values_come_back_for_spark_and_for_other_readers(spark, tmp_path
         return text.encode("latin-1", "replace").decode("latin-1") if text else None
 
     expected = {(as_written(a), as_written(b), number) for a, b, number in awkward_texts()[1:-1]}
-    written = write_csv(spark.createDataFrame(awkward_texts()[1:-1], SCHEMA).coalesce(1), f"{tmp_path}/out", EXPORTED_CSV)
+    written = write_csv(
+        spark.createDataFrame(awkward_texts()[1:-1], SCHEMA).coalesce(1), f"{tmp_path}/out", EXPORTED_CSV
+    )
     assert set(rows(written)) == expected
     with next(tmp_path.glob("out/*.csv")).open(encoding="latin-1", newline="") as file:
-        assert {(row["a"] or None, row["b"] or None, int(row["id"])) for row in csv.DictReader(file, delimiter=";")} == expected
+        assert {
+            (row["a"] or None, row["b"] or None, int(row["id"])) for row in csv.DictReader(file, delimiter=";")
+        } == expected
 
 
 @pytest.mark.parametrize("dialect", [COMMA_CSV, CsvFormat(quote_all=True, keep_empty=False)])
@@ -60,11 +85,17 @@ def test_columns_are_found_by_name_and_rows_numbered(spark, tmp_path, line_end):
 
 
 def test_only_a_missing_file_counts_as_empty(spark, tmp_path):
-    assert read_csv(spark, f"{tmp_path}/none.csv", SCHEMA, missing_ok=True).dtypes == [("a", "string"), ("b", "string"), ("id", "int")]
+    assert read_csv(spark, f"{tmp_path}/none.csv", SCHEMA, missing_ok=True).dtypes == [
+        ("a", "string"),
+        ("b", "string"),
+        ("id", "int"),
+    ]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_csv(spark, f"{tmp_path}/none.csv", SCHEMA)
     # The damaged files are made up for the test.
-    for number, (content, complaint) in enumerate([("a;b;id\n", "absent"), ("", "absent"), ("a,b,id\nx,y,z\n", "MALFORMED"), ("a,b,id\nx\n", "MALFORMED")]):
+    for number, (content, complaint) in enumerate(
+        [("a;b;id\n", "absent"), ("", "absent"), ("a,b,id\nx,y,z\n", "MALFORMED"), ("a,b,id\nx\n", "MALFORMED")]
+    ):
         path = tmp_path / f"{number}.csv"
         path.write_text(content)
         with pytest.raises(Exception, match=complaint):
@@ -92,8 +123,12 @@ def test_an_unfinished_version_is_ignored_and_passed_over(spark, tmp_path):
 
 def test_scratch_paths_lie_in_the_folder_that_the_session_names():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
-    assert runtime.scratch_path(session({"spark.checkpoint.dir": "hdfs:///shared/"}), "job").startswith("hdfs:///shared/job-")
+    assert runtime.scratch_path(session({"spark.checkpoint.dir": "hdfs:///shared/"}), "job").startswith(
+        "hdfs:///shared/job-"
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_path(session({}), "job")

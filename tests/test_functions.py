@@ -65,7 +65,9 @@ def test_numbers(check):
 
 
 def test_dates_and_times(check):
-    rejected = dict.fromkeys([None, "", "4870", "2026-02-30", "2026-1-5", "0000-01-01", "2026-01-15T24:00:00", "2026-01-15Z"])
+    rejected = dict.fromkeys(
+        [None, "", "4870", "2026-02-30", "2026-1-5", "0000-01-01", "2026-01-15T24:00:00", "2026-01-15Z"]
+    )
     check(parsing.parse_day, {"2026-01-15": date(2026, 1, 15), "2024-02-29 23:59:59": date(2024, 2, 29)} | rejected)
     times = {"2026-01-15": datetime(2026, 1, 15), "2026-03-29T02:30:00Z": datetime(2026, 3, 29, 2, 30)}
     check(parsing.parse_time, times | rejected)
@@ -94,7 +96,9 @@ def test_flags_and_bins(check):
 def test_stage_directions_are_split_off(check):
     # The dialogue lines, damaged ones included, are made up for the test.
     line = "{Tired} It's  \"LATE\" [aside]"
-    check(text.spoken_text, {line: "it's late", "[a [b] c]": "[a c]", "a\x07b\x85c\r\nd": "abc d", "[] <open": "[] <open"})
+    check(
+        text.spoken_text, {line: "it's late", "[a [b] c]": "[a c]", "a\x07b\x85c\r\nd": "abc d", "[] <open": "[] <open"}
+    )
     check(text.stage_directions, {line: "{Tired} [aside]", "{a [b]\nc}": "{a [b]\nc}", "plain": ""})
     check(text.normalized, {f"e{ACUTE}{REPLACEMENT}🎲": "é🎲", f"e{REPLACEMENT}{ACUTE}": f"e{ACUTE}", "": "", None: ""})
 
@@ -145,16 +149,32 @@ def test_compound_parts(check):
 
 
 def test_irregular_forms(spark):
-    cases = [("chats", "chat", False), ("chatonnes", "chat", True), ("yeux", "oeil", True), ("été", "ete", False), ("a", None, False)]
+    cases = [
+        ("chats", "chat", False),
+        ("chatonnes", "chat", True),
+        ("yeux", "oeil", True),
+        ("été", "ete", False),
+        ("a", None, False),
+    ]
     pairs = spark.createDataFrame(cases, "word string, lemma string, expected boolean")
-    assert [row[0] for row in pairs.select(words.is_irregular_form("word", "lemma")).collect()] == [case[2] for case in cases]
+    assert [row[0] for row in pairs.select(words.is_irregular_form("word", "lemma")).collect()] == [
+        case[2] for case in cases
+    ]
 
 
 def test_normal_quantiles(spark):
     chance = random.Random(0)
-    probabilities = [0.5, 0.075, 1e-300, *[10.0**-power for power in range(1, 16)], *[chance.random() for _ in range(200)]]
+    probabilities = [
+        0.5,
+        0.075,
+        1e-300,
+        *[10.0**-power for power in range(1, 16)],
+        *[chance.random() for _ in range(200)],
+    ]
     found = with_normal_quantile(spark.createDataFrame([(p,) for p in probabilities], "p double"), "p", "z").collect()
-    assert [row.z for row in found] == pytest.approx([statistics.NormalDist().inv_cdf(row.p) for row in found], rel=1e-14)
+    assert [row.z for row in found] == pytest.approx(
+        [statistics.NormalDist().inv_cdf(row.p) for row in found], rel=1e-14
+    )
 
 
 @pytest.mark.parametrize("x", [0.01, 1.0, 3.84, 20.0, 400.0])

@@ -35,7 +35,11 @@ def stations(spark):
 @pytest.fixture
 def refresh(spark, tmp_path, stations):
     """Run the gauge refresh on two stored days and a small feed."""
-    stored = [gauge_row(None, 1.0), gauge_row(date(2026, 1, 15), 5800.0, quality_assessment="Bonne"), gauge_row(date(2026, 1, 16), 6100.0)]
+    stored = [
+        gauge_row(None, 1.0),
+        gauge_row(date(2026, 1, 15), 5800.0, quality_assessment="Bonne"),
+        gauge_row(date(2026, 1, 16), 6100.0),
+    ]
     write_csv(frame(spark, "gauge_history", stored), f"{tmp_path}/initial")
     feed = [
         gauge_record(1, "2026-01-15", "5800"),
@@ -52,7 +56,10 @@ def refresh(spark, tmp_path, stations):
 
 def test_the_gauge_refresh_publishes_once(refresh):
     first = refresh()
-    written = [(row["record_date"], row["station_code"], row["flood_alert"], row["quality_assessment"]) for row in lines_of(f"{first.published}/csv")]
+    written = [
+        (row["record_date"], row["station_code"], row["flood_alert"], row["quality_assessment"])
+        for row in lines_of(f"{first.published}/csv")
+    ]
     assert written == [
         ("2026-01-15", "S1", "false", "good"),
         ("2026-01-16", "S1", "true", ""),
@@ -60,8 +67,14 @@ def test_the_gauge_refresh_publishes_once(refresh):
         ("2026-01-17", "S2", "false", ""),
         ("", "S1", "false", ""),
     ]
-    assert manifest_of(first.published)["coverage"] == {"column": "record_date", "first": "2026-01-15", "last": "2026-01-17"}
-    assert {"section": "shape", "item": "rows", "amount": "5.0", "date_value": ""} in lines_of(f"{first.published}/validation")
+    assert manifest_of(first.published)["coverage"] == {
+        "column": "record_date",
+        "first": "2026-01-15",
+        "last": "2026-01-17",
+    }
+    assert {"section": "shape", "item": "rows", "amount": "5.0", "date_value": ""} in lines_of(
+        f"{first.published}/validation"
+    )
     second = refresh()
     assert second.published is None
     assert (second.rows.dtypes, rows(second.rows)) == (first.rows.dtypes, rows(first.rows))
@@ -99,14 +112,22 @@ def test_the_gauge_refresh_from_a_live_service_refuses_partial_downloads(station
         return (200, json.dumps({"data": [record]})) if request["station_code"] == "S1" else (503, None)
 
     with pytest.raises(RuntimeError, match="stopped early"):
-        gauge_refresh.refresh_gauges(gauge_refresh.live_feed(stations, service, RUN_DATE), stations, str(tmp_path), RUN_DATE)
+        gauge_refresh.refresh_gauges(
+            gauge_refresh.live_feed(stations, service, RUN_DATE), stations, str(tmp_path), RUN_DATE
+        )
     lenient = gauge_refresh.live_feed(stations, service, RUN_DATE, allow_partial=True)
     result = gauge_refresh.refresh_gauges(lenient, stations, str(tmp_path), RUN_DATE)
-    assert rows(result.rows.select("station_code", "water_level_mm", "flood_alert", "validation_status_code")) == [("S1", 6000.5, True, 16)]
+    assert rows(result.rows.select("station_code", "water_level_mm", "flood_alert", "validation_status_code")) == [
+        ("S1", 6000.5, True, 16)
+    ]
 
 
 def test_the_loans_refresh_takes_consecutive_years_and_publishes_once(spark, tmp_path):
-    stored = [loan_row(2, 2020, publisher="later"), loan_row(1, 2020, publisher="earlier"), loan_row(3, None, 'a,"b"\n', author="")]
+    stored = [
+        loan_row(2, 2020, publisher="later"),
+        loan_row(1, 2020, publisher="earlier"),
+        loan_row(3, None, 'a,"b"\n', author=""),
+    ]
     write_csv(frame(spark, "loan_history", stored), f"{tmp_path}/initial")
     feed = [
         loan_record(1, "2020", "stored year"),
@@ -116,7 +137,9 @@ def test_the_loans_refresh_takes_consecutive_years_and_publishes_once(spark, tmp
         loan_record(5, "2011", media_type="cds"),
     ]
     source = loan_refresh.landed_feed(frame(spark, "loan_feed", feed))
-    first, second = (loan_refresh.refresh_loans(spark, source, f"{tmp_path}/dataset", f"{tmp_path}/initial") for _ in range(2))
+    first, second = (
+        loan_refresh.refresh_loans(spark, source, f"{tmp_path}/dataset", f"{tmp_path}/initial") for _ in range(2)
+    )
     assert rows(first.rows.select("year", "title", "author", "publisher")) == [
         (None, 'a,"b"\n', None, None),
         (2011, "T", "Au", None),
@@ -141,17 +164,31 @@ def test_the_loans_refresh_from_a_live_portal(spark, tmp_path):
 def test_the_flood_study_agrees_with_the_single_reports(spark, odd_dir, tmp_path):
     write_csv(read_table(spark, odd_dir, "gauge_history"), f"{tmp_path}/csv")
     summary = flood_study.run_flood_study(spark, f"{tmp_path}/csv", f"{tmp_path}/study")
-    tables = {name: spark.read.parquet(f"{tmp_path}/study/{name}") for name in ("missing_periods", "episodes", "outliers", "year_day_matrix")}
+    tables = {
+        name: spark.read.parquet(f"{tmp_path}/study/{name}")
+        for name in ("missing_periods", "episodes", "outliers", "year_day_matrix")
+    }
     assert rows(tables["missing_periods"]) == rows(calendar.missing_periods(spark, odd_dir))
     assert rows(tables["year_day_matrix"]) == rows(calendar.year_day_matrix(spark, odd_dir))
     assert rows(tables["episodes"].drop("peak")) == rows(floods.alert_episodes(spark, odd_dir).drop("is_longest"))
     assert rows(tables["outliers"].select("location_code", "water_level_mm", "in_episode")) == [("L3", 9000.0, True)]
-    assert rows(summary.where("location_code = 'L3'")) == [("L3", 40, date(2021, 3, 1), date(2021, 3, 28), 9000.0, 0, 1, 1, 1, 1, 1)]
+    assert rows(summary.where("location_code = 'L3'")) == [
+        ("L3", 40, date(2021, 3, 1), date(2021, 3, 28), 9000.0, 0, 1, 1, 1, 1, 1)
+    ]
 
 
 def test_the_circulation_report_accounts_for_every_row(spark, tmp_path):
-    loans = [loan_row(1, 2020), loan_row(2, 2020, nb_loans=None, author="-"), loan_row(3, 2019), loan_row(4, 2021, nb_loans=10)]
-    write_csv(frame(spark, "loan_history", [*loans, loan_row(5, None), loan_row(6, 2020, author="")]), f"{tmp_path}/csv", circulation.SEMICOLON_CSV)
+    loans = [
+        loan_row(1, 2020),
+        loan_row(2, 2020, nb_loans=None, author="-"),
+        loan_row(3, 2019),
+        loan_row(4, 2021, nb_loans=10),
+    ]
+    write_csv(
+        frame(spark, "loan_history", [*loans, loan_row(5, None), loan_row(6, 2020, author="")]),
+        f"{tmp_path}/csv",
+        circulation.SEMICOLON_CSV,
+    )
     yearly = circulation.run_circulation_report(spark, f"{tmp_path}/csv", f"{tmp_path}/report")
     assert rows(yearly) == [(2019, 1, 7, 7, 2, 8.0, 7.0), (2020, 2, 7, 7, 3, 8.0, 7.0), (2021, 1, 10, 10, 1, 8.0, 7.0)]
     assert rows(spark.read.parquet(f"{tmp_path}/report/set_aside").select("row_id")) == [(5,), (6,)]
@@ -159,7 +196,10 @@ def test_the_circulation_report_accounts_for_every_row(spark, tmp_path):
 
 def test_the_corpus_is_ingested_with_its_form_ids_checked(spark, tmp_path):
     # The dialogue lines are made up for the test.
-    texts = [{"row_id": number, "form_id": form_id, "text_content": ' He said;\r\n"NA" '} for number, form_id in enumerate(["00ff", "0x1", None])]
+    texts = [
+        {"row_id": number, "form_id": form_id, "text_content": ' He said;\r\n"NA" '}
+        for number, form_id in enumerate(["00ff", "0x1", None])
+    ]
     write_csv(frame(spark, "game_texts", texts), f"{tmp_path}/csv", corpus.EXPORTED_CSV)
     stored = corpus.store_corpus(spark, f"{tmp_path}/csv", str(tmp_path))
     assert rows(stored.select("row_id", "form_id_valid")) == [(0, True), (1, False), (2, False)]
@@ -193,6 +233,8 @@ def test_the_command_line_fails_on_an_unreadable_dataset(spark, odd_dir, tmp_pat
     # The damaged file is made up for the test.
     (tmp_path / "stored.csv").write_text("<html>Not found</html>\n")
     inputs = ["--feed", f"{odd_dir}/gauge_feed.parquet", "--stations", f"{odd_dir}/gauge_stations.parquet"]
-    assert main(["refresh-gauges", *inputs, "--dataset", f"{tmp_path}/out", "--initial-csv", f"{tmp_path}/stored.csv"]) == 1
+    assert main(
+        ["refresh-gauges", *inputs, "--dataset", f"{tmp_path}/out", "--initial-csv", f"{tmp_path}/stored.csv"]
+    ) == 1
     assert main(["circulation-report", f"{tmp_path}/stored.csv", f"{tmp_path}/out"]) == 1
     assert not (tmp_path / "out").exists()

@@ -18,7 +18,9 @@ def either_strategy(request, configure):
 
 def test_new_rows_compare_typed_keys_with_nulls_equal(spark, either_strategy):
     first, second = date(2026, 1, 15), date(2026, 1, 17)
-    stored = spark.createDataFrame([("A", first, 5800), ("A", first, 5800), (None, None, None), ("Z", first, 0)], "s string, d date, v int")
+    stored = spark.createDataFrame(
+        [("A", first, 5800), ("A", first, 5800), (None, None, None), ("Z", first, 0)], "s string, d date, v int"
+    )
     known = [("A", first, 5800.0), (None, None, None), ("Z", first, -0.0)]
     unseen = [("A", None, 5800.0), ("A", first, 5801.0), ("B", second, 6100.0), ("B", second, 6100.0)]
     incoming = spark.createDataFrame(known + unseen, "s string, d date, v double")
@@ -59,7 +61,9 @@ def test_too_many_categories_fail_like_a_pivot(spark, configure):
 
 
 def test_the_kept_row_is_one_whole_row(spark):
-    df = spark.createDataFrame([(2, None, "b"), (1, None, None), (3, "k", "c"), (4, "k", None)], "at int, key string, value string")
+    df = spark.createDataFrame(
+        [(2, None, "b"), (1, None, None), (3, "k", "c"), (4, "k", None)], "at int, key string, value string"
+    )
     assert rows(duplicates.dedup_keep(df, ["key"], "at")) == [(1, None, None), (3, "k", "c")]
     assert rows(duplicates.dedup_keep(df, ["key"], "at", last=True)) == [(2, None, "b"), (4, "k", None)]
 

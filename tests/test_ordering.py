@@ -13,7 +13,11 @@ LEVELS = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "highest": 1.0}
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(groups=st.lists(st.lists(st.floats(-1e100, 1e100) | st.sampled_from([0.0, 1.0, 1 + 1e-9]), min_size=1), min_size=3, max_size=12))
+@given(
+    groups=st.lists(
+        st.lists(st.floats(-1e100, 1e100) | st.sampled_from([0.0, 1.0, 1 + 1e-9]), min_size=1), min_size=3, max_size=12
+    )
+)
 def test_exact_quantiles_equal_numpy(spark, groups):
     cells = [(number or None, value) for number, group in enumerate(groups) for value in [*group, None, float("nan")]]
     found = quantiles.exact_quantiles(spark.createDataFrame(cells, "key int, value double"), "value", LEVELS, ["key"])
@@ -34,7 +38,12 @@ def test_weights_stand_for_copies(spark):
 
 def test_quantile_bins_keep_ties_together(spark):
     df = spark.createDataFrame([(value,) for value in [None, 1, 1, 1, 1, 1, 1, 2, 3]], "value int")
-    assert dict(df.select("value", quantiles.numbered_quantile_bin(df, "value", 4)).collect()) == {None: 1, 1: 1, 2: 2, 3: 2}
+    assert dict(df.select("value", quantiles.numbered_quantile_bin(df, "value", 4)).collect()) == {
+        None: 1,
+        1: 1,
+        2: 2,
+        3: 2,
+    }
     named = quantiles.named_quantile_bin(df, "value", ["a", "b", "c", "d"])
     assert dict(df.select("value", named).collect()) == {None: None, 1: "c", 2: "d", 3: "d"}
 
@@ -85,7 +94,9 @@ def test_a_sample_is_exact_even_and_repeatable(spark):
 
 
 def test_lorenz_curve_and_gini(spark):
-    totals = spark.createDataFrame([("a", 3), ("a", 1), ("a", 4), ("a", 2), ("zero", 0), ("zero", 0)], "key string, total bigint")
+    totals = spark.createDataFrame(
+        [("a", 3), ("a", 1), ("a", 4), ("a", 2), ("zero", 0), ("zero", 0)], "key string, total bigint"
+    )
     curve = [("a", point, point / 4, share, 0.25) for point, share in enumerate([0, 0.1, 0.3, 0.6, 1])]
     assert rows(concentration.lorenz_curve(totals, "total", ["key"])) == [*curve, ("zero", 0, 0, 0, 0)]
 

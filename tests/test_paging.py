@@ -53,7 +53,9 @@ def test_a_live_cursor_download_brings_every_day_once(spark):
     pages = recording.record_cursor_pages(series, CURSOR, service, START, RUN_DATE, page_size=3, connections=2)
     download = read_cursor_pages(pages, CURSOR, START, RUN_DATE)
     download.check()
-    expected = [(key, f"2026-01-{day:02d}") for key, days in [("current", 31), ("short", 9)] for day in range(1, days + 1)]
+    expected = [
+        (key, f"2026-01-{day:02d}") for key, days in [("current", 31), ("short", 9)] for day in range(1, days + 1)
+    ]
     assert rows(download.records.select("key", "record.day")) == expected
     assert rows(pages.groupBy("key").count()) == [("current", 11), ("none", 1), ("short", 4)]
 
@@ -63,11 +65,17 @@ def test_a_live_offset_download_tells_complete_failed_and_capped_lists(spark):
         total, offset = {"small": 3, "empty": 0, "broken": 5, "huge": 50}[request["key"]], request["page_offset"]
         if request["key"] == "broken" and offset == 2:
             return None, None
-        return 200, json.dumps({"total_count": total, "results": [{"n": n} for n in range(offset, min(total, offset + 2))]})
+        return 200, json.dumps(
+            {"total_count": total, "results": [{"n": n} for n in range(offset, min(total, offset + 2))]}
+        )
 
     lists = spark.createDataFrame([("small",), ("empty",), ("broken",), ("huge",)], "key string")
     download = read_offset_pages(recording.record_offset_pages(lists, OFFSET, service, connections=2), OFFSET)
-    assert rows(download.records.groupBy("key", "outcome").count()) == [("broken", "failed", 2), ("huge", "capped", 6), ("small", "complete", 3)]
+    assert rows(download.records.groupBy("key", "outcome").count()) == [
+        ("broken", "failed", 2),
+        ("huge", "capped", 6),
+        ("small", "complete", 3),
+    ]
     assert rows(download.unfinished) == [("broken", 2, "failed"), ("huge", 6, "capped")]
 
 

@@ -7,7 +7,13 @@ from tallyweir.cross_checks import cross_check_sql
 from tallyweir.jobs import corpus, feed_cleaning, gauge_refresh, lexicon
 from tests.comparison import assert_same_rows, run_sql
 
-JOBS = [gauge_refresh.first_load, feed_cleaning.clean_loan_feed, feed_cleaning.convert_feeds, corpus.process_corpus, lexicon.export_features]
+JOBS = [
+    gauge_refresh.first_load,
+    feed_cleaning.clean_loan_feed,
+    feed_cleaning.convert_feeds,
+    corpus.process_corpus,
+    lexicon.export_features,
+]
 REPORTS = reports() | {f"jobs.{job.__name__}": job for job in JOBS}
 NEED_TWO_YEARS = {"gauges.compare_latest_years", "loans.yoy_movers"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")

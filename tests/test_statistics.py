@@ -53,7 +53,9 @@ def test_density_curves(spark, request, folder):
 @pytest.mark.parametrize("spike", [30.0, 300.0, 1e6])
 def test_a_spike_that_coarsens_the_grid_keeps_the_density_accurate(spark, spike):
     values = np.append(np.random.default_rng(0).normal(size=5000), [spike, -spike / 3])
-    curve = histograms.density_curve(spark.createDataFrame([(1, value) for value in values.tolist()], "key int, value double"), "value", ["key"])
+    curve = histograms.density_curve(
+        spark.createDataFrame([(1, value) for value in values.tolist()], "key int, value double"), "value", ["key"]
+    )
     assert_close_to_true_density(rows(curve.drop("key")), values)
 
 
@@ -84,9 +86,16 @@ def test_a_single_qq_point_has_no_line(spark):
 
 
 def test_shape_is_bias_corrected_and_undefined_for_constants(spark):
-    df = spark.createDataFrame([("a", value) for value in (1.0, 2.0, 4.0, 10.0)] + [("flat", 0.1)] * 7, "key string, value double")
-    shape = summaries.distribution_shape(df, "value", ["key"]).select("key", "q1", "mode", "skewness", "excess_kurtosis")
-    assert rows(shape) == [("a", 1.75, 1.0, pytest.approx(1.469335), pytest.approx(2.030769)), ("flat", 0.1, 0.1, None, None)]
+    df = spark.createDataFrame(
+        [("a", value) for value in (1.0, 2.0, 4.0, 10.0)] + [("flat", 0.1)] * 7, "key string, value double"
+    )
+    shape = summaries.distribution_shape(df, "value", ["key"]).select(
+        "key", "q1", "mode", "skewness", "excess_kurtosis"
+    )
+    assert rows(shape) == [
+        ("a", 1.75, 1.0, pytest.approx(1.469335), pytest.approx(2.030769)),
+        ("flat", 0.1, 0.1, None, None),
+    ]
 
 
 def test_equal_counts_make_one_bin_and_no_outliers(spark):
@@ -131,8 +140,19 @@ def test_regression(spark, request, folder):
     x, y = entries.frequency_index, np.log1p(entries.num_senses)
     (slope, intercept), covariance = np.polyfit(x, y, 1, cov=True)
     error, r = math.sqrt(covariance[0, 0]), np.corrcoef(x, y)[0, 1]
-    expected = [len(x), slope, intercept, error, slope / error, student_t_two_sided(slope / error, len(x) - 2), r, r * r]
-    assert list(lexicon_statistics.polysemy_regression(spark, data_dir).first()) == pytest.approx(expected, rel=1e-8, abs=0)
+    expected = [
+        len(x),
+        slope,
+        intercept,
+        error,
+        slope / error,
+        student_t_two_sided(slope / error, len(x) - 2),
+        r,
+        r * r,
+    ]
+    assert list(lexicon_statistics.polysemy_regression(spark, data_dir).first()) == pytest.approx(
+        expected, rel=1e-8, abs=0
+    )
 
 
 def test_degenerate_regressions(spark):
@@ -152,7 +172,9 @@ def test_random_consensus_ignores_planted_outliers(spark):
     assert all(row.is_inlier == bool(row.key % 5) for row in fitted.collect())
     assert tuple(fitted.select("slope", "intercept").first()) == pytest.approx((2, 1))
     trial = ["trial_slope", "trial_intercept"]
-    assert statistics.ransac_fit(df.repartition(7), "key", "x", "y").select(trial).first() == fitted.select(trial).first()
+    assert statistics.ransac_fit(
+        df.repartition(7), "key", "x", "y"
+    ).select(trial).first() == fitted.select(trial).first()
 
 
 def test_random_consensus_finds_the_one_different_x_or_gives_up(spark):

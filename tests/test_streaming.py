@@ -51,11 +51,17 @@ def test_each_reading_is_appended_once(spark, landing, target, tmp_path):
     stations = frame(spark, "gauge_stations", [{"station_code": "S1"}])
     history = f"{tmp_path}/history.parquet"
     pq.write_table(as_arrow("gauge_history", [gauge_row(march(2), 5800.0)] * 2), history)
-    first = [gauge_record(1, "2026-03-02", "5800"), gauge_record(2, "2026-03-03", "N/A"), gauge_record(3, "2026-03-03", "")]
+    first = [
+        gauge_record(1, "2026-03-02", "5800"),
+        gauge_record(2, "2026-03-03", "N/A"),
+        gauge_record(3, "2026-03-03", ""),
+    ]
     deliver(landing, "gauge_feed", *first)
     append_readings(stations, CrashingLanding(landing.path), target, history)
     deliver(landing, "gauge_feed", gauge_record(4, "2026-03-03", None), gauge_record(5, "2026-03-02", "6100"))
-    deliver(landing, "gauge_feed", gauge_record(6, "1910-01-28", "8620"), gauge_record(7, "2026-03-04", "1", "unlisted"))
+    deliver(
+        landing, "gauge_feed", gauge_record(6, "1910-01-28", "8620"), gauge_record(7, "2026-03-04", "1", "unlisted")
+    )
     table = append_readings(stations, landing, target, history)
     assert rows(table.select("feed_seq", "record_date", "water_level_mm", "flood_alert")) == [
         (None, march(2), 5800.0, False),
@@ -98,15 +104,28 @@ def test_a_merge_that_dies_midway_is_redone_and_leaves_other_parts_alone(spark,
 
 def test_a_late_reading_joins_two_episodes(spark, landing, target):
     deliver(landing, "gauge_feed", gauge_record(1, "2026-03-01", "6100"), gauge_record(2, "2026-03-03", "6300"))
-    assert rows(track_episodes(spark, landing, target)) == [("L1", march(1), march(1), 1, 6100.0), ("L1", march(3), march(3), 1, 6300.0)]
+    assert rows(track_episodes(spark, landing, target)) == [
+        ("L1", march(1), march(1), 1, 6100.0),
+        ("L1", march(3), march(3), 1, 6300.0),
+    ]
     deliver(landing, "gauge_feed", gauge_record(3, "2026-03-02", "6200"), gauge_record(4, "2026-03-03", "100"))
     assert rows(track_episodes(spark, landing, target)) == [("L1", march(1), march(3), 3, 6300.0)]
 
 
 def test_the_latest_delivery_wins_whenever_it_lands(spark, landing, target):
-    history = frame(spark, "loan_history", [loan_row(1, 2020, publisher="stored"), loan_row(2, None, ""), loan_row(3, None, None, publisher="last")])
+    history = frame(
+        spark,
+        "loan_history",
+        [loan_row(1, 2020, publisher="stored"), loan_row(2, None, ""), loan_row(3, None, None, publisher="last")],
+    )
     deliver(landing, "loan_feed", loan_record(9, "2020", editeur="newest"))
     upsert_loans(spark, CrashingLanding(landing.path), target, history)
-    deliver(landing, "loan_feed", loan_record(4, "2020", editeur="older"), loan_record(5, "2021"), loan_record(6, "s.d."))
+    deliver(
+        landing, "loan_feed", loan_record(4, "2020", editeur="older"), loan_record(5, "2021"), loan_record(6, "s.d.")
+    )
     table = upsert_loans(spark, landing, target, history)
-    assert rows(table.select("year", "publisher", "feed_seq")) == [(None, "last", None), (2020, "newest", 9), (2021, None, 5)]
+    assert rows(table.select("year", "publisher", "feed_seq")) == [
+        (None, "last", None),
+        (2020, "newest", 9),
+        (2021, None, 5),
+    ]

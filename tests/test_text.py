@@ -31,9 +31,18 @@ def test_characters_are_code_points(spark):
 
 
 def test_unused_suffixes_top_up_a_short_list(spark):
-    df = spark.createDataFrame([("ab", "m"), ("b", "m"), ("xc", "m"), ("xd", "f"), ("xa", None)], "word string, gender string")
-    lists = spelling.suffixes_by_class(df, "word", "gender", [1], k=2).select("gender", "place", "suffix", "n_words", "percent")
-    assert rows(lists) == [("f", 1, "d", 1, 100.0), ("f", 2, "b", 0, 0.0), ("m", 1, "b", 2, 66.67), ("m", 2, "c", 1, 33.33)]
+    df = spark.createDataFrame(
+        [("ab", "m"), ("b", "m"), ("xc", "m"), ("xd", "f"), ("xa", None)], "word string, gender string"
+    )
+    lists = spelling.suffixes_by_class(df, "word", "gender", [1], k=2).select(
+        "gender", "place", "suffix", "n_words", "percent"
+    )
+    assert rows(lists) == [
+        ("f", 1, "d", 1, 100.0),
+        ("f", 2, "b", 0, 0.0),
+        ("m", 1, "b", 2, 66.67),
+        ("m", 2, "c", 1, 33.33),
+    ]
 
 
 def test_empty_texts_add_nothing_to_the_vocabulary(spark):
@@ -42,7 +51,9 @@ def test_empty_texts_add_nothing_to_the_vocabulary(spark):
 
 
 def test_ngrams_cross_punctuation(spark):
-    df = spark.createDataFrame([("Été chaud, ça | va",), ("seul",)], "text string").select(word_tokens("text").alias("tokens"))
+    df = spark.createDataFrame([("Été chaud, ça | va",), ("seul",)], "text string").select(
+        word_tokens("text").alias("tokens")
+    )
     assert rows(text.word_ngrams(df, "tokens", [2, 5])) == [(2, "chaud ça"), (2, "ça va"), (2, "été chaud")]
 
 

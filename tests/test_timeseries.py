@@ -27,15 +27,23 @@ def test_a_missing_year_is_also_missing_as_months_and_days(spark):
 
 def test_episodes_ignore_repeats_and_break_at_a_gap(spark):
     df = series(spark, *[(january(day), float(day)) for day in (1, 2, 2, 3, 5)])
-    assert rows(timeseries.episodes(df, [], "day", "value")) == [(january(1), january(3), 3, 3.0), (january(5), january(5), 1, 5.0)]
+    assert rows(timeseries.episodes(df, [], "day", "value")) == [
+        (january(1), january(3), 3, 3.0),
+        (january(5), january(5), 1, 5.0),
+    ]
     stats = timeseries.alert_stats(df, [], "day", "value", F.lit(True)).first()
     assert (stats.n_alerts, stats["median"], stats.longest_days) == (5, 2.0, 3)
 
 
 def test_spans_merge_when_they_nest_overlap_or_touch(spark):
     spans = [(1, 10, 1.0), (2, 3, 9.0), (5, 6, 2.0), (11, 12, 3.0), (14, 14, 4.0), (14, 14, 5.0)]
-    df = spark.createDataFrame([(january(a), january(b), peak) for a, b, peak in spans], "start_date date, end_date date, peak double")
-    assert rows(timeseries.merge_episodes(df, [])) == [(january(1), january(12), 12, 9.0), (january(14), january(14), 1, 5.0)]
+    df = spark.createDataFrame(
+        [(january(a), january(b), peak) for a, b, peak in spans], "start_date date, end_date date, peak double"
+    )
+    assert rows(timeseries.merge_episodes(df, [])) == [
+        (january(1), january(12), 12, 9.0),
+        (january(14), january(14), 1, 5.0),
+    ]
 
 
 def test_a_row_in_two_intervals_is_returned_once(spark):

@@ -28,12 +28,18 @@ def vector_frame(spark, points: np.ndarray):
 def blobs(sizes: list[int], dimensions: int = 12) -> tuple[np.ndarray, np.ndarray]:
     chance = np.random.default_rng(0)
     labels = np.repeat(np.arange(len(sizes)), sizes)
-    return 20 * chance.normal(size=(len(sizes), dimensions))[labels] + chance.normal(size=(len(labels), dimensions)), labels
+    return 20 * chance.normal(size=(len(sizes), dimensions))[labels] + chance.normal(
+        size=(len(labels), dimensions)
+    ), labels
 
 
 def shared_words(texts: pd.Series) -> np.ndarray:
     """For all pairs of different texts, how many words of four or more letters they share; NaN on the diagonal."""
-    words = texts.map(lambda text: "|".join(re.findall(r"[^\W\d_]{4,}", text.lower()))).str.get_dummies().to_numpy(np.float32)
+    words = (
+        texts.map(lambda text: "|".join(re.findall(r"[^\W\d_]{4,}", text.lower())))
+        .str.get_dummies()
+        .to_numpy(np.float32)
+    )
     shared = words @ words.T
     np.fill_diagonal(shared, np.nan)
     return shared
@@ -55,7 +61,9 @@ def test_similar_definitions_get_closer_unit_vectors(spark, medium_dir, defined)
     vectors = np.stack(result.embedding)
     assert result.word.equals(defined.word)
     assert vectors.shape[1] == 384
-    assert np.linalg.norm(vectors, axis=1) == pytest.approx(defined.definitions.map(lambda text: any(map(str.isalpha, text))).to_numpy(float), abs=1e-5)
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(
+        defined.definitions.map(lambda text: any(map(str.isalpha, text))).to_numpy(float), abs=1e-5
+    )
     cosines, shared = vectors @ vectors.T, shared_words(defined.definitions)
     assert cosines[shared >= 2].mean() > cosines[shared == 0].mean() + 0.1
 
@@ -70,12 +78,16 @@ def test_a_vector_depends_on_the_whole_text_and_on_nothing_else():
 
 def test_the_caller_can_supply_the_encoder(spark):
     df = spark.createDataFrame([("abc",), ("",), (None,)], "text string")
-    assert rows(embed_text(df, "text", lambda: lambda texts: [[len(text), 1] for text in texts])) == [("abc", [3.0, 1.0])]
+    assert rows(embed_text(df, "text", lambda: lambda texts: [[len(text), 1] for text in texts])) == [
+        ("abc", [3.0, 1.0])
+    ]
 
 
 def test_topics_join_texts_that_share_no_word(spark):
     texts = ["chat chien", "chien lapin", "lapin chat", "rouge vert", "vert bleu", "bleu rouge"] * 5
-    encode = fit_topic_encoder(spark.createDataFrame([(text,) for text in texts], "text string"), "text", dimensions=2)()
+    encode = fit_topic_encoder(
+        spark.createDataFrame([(text,) for text in texts], "text string"), "text", dimensions=2
+    )()
     cat, dog, red = encode(["chat", "chien", "rouge"])
     assert (cat @ dog, cat @ red) == pytest.approx((1, 0), abs=0.1)
 
@@ -101,7 +113,9 @@ def test_stored_vectors_lie_nearest_their_own_mean(spark, medium_dir):
 def test_damaged_vectors_get_no_cluster_and_copies_share_one(spark, data_dir_with):
     damaged = [None, [], [1.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     vectors = [*damaged, [0.0, 0.0], [0.0, 0.0], [3.0, 4.0]]
-    data_dir = data_dir_with(embeddings=[{"vec_id": number, "embedding": vector} for number, vector in enumerate(vectors)])
+    data_dir = data_dir_with(
+        embeddings=[{"vec_id": number, "embedding": vector} for number, vector in enumerate(vectors)]
+    )
     found = stored_vectors.clusters(spark, data_dir, k=5).select("vec_id", "cluster_size", "distance")
     assert [row[1:] for row in rows(found)] == [(None, None)] * 6 + [(2, 0), (2, 0), (1, 0)]
     line = [row[2:] for row in rows(stored_vectors.projection(spark, data_dir))]
@@ -126,7 +140,9 @@ def test_the_map_keeps_apart_more_groups_than_a_plane_can_show(spark):
 @pytest.mark.parametrize("points", [[[1.0, 2.0]], [[1.0], [1.0]], [[1.0], [2.0]], [[0.0, 1.0], [1.0, 0.0], [1.0, 1.0]]])
 def test_very_few_vectors_still_get_coordinates(spark, points):
     for project in (projection.neighbour_map, projection.principal_coordinates):
-        assert np.isfinite(local(project(vector_frame(spark, np.array(points)), "vector"), "id")[["x", "y"]].to_numpy()).all()
+        assert np.isfinite(
+            local(project(vector_frame(spark, np.array(points)), "vector"), "id")[["x", "y"]].to_numpy()
+        ).all()
 
 
 def test_semantic_fields_group_words_with_common_vocabulary(spark, medium_dir, defined):
@@ -135,7 +151,9 @@ def test_semantic_fields_group_words_with_common_vocabulary(spark, medium_dir, d
     fields = result.dropna(subset="cluster_id").reset_index(drop=True)
     assert fields.word.equals(defined.word)
     assert fields.cluster_size.max() < len(fields) / 2
-    assert fields.male_ratio.to_numpy() == pytest.approx((defined.gender == "m").groupby(fields.cluster_id).transform("mean").to_numpy())
+    assert fields.male_ratio.to_numpy() == pytest.approx(
+        (defined.gender == "m").groupby(fields.cluster_id).transform("mean").to_numpy()
+    )
     assert fields.groupby(defined.definitions).cluster_id.nunique().max() == 1
     related, ids = shared_words(defined.definitions) > 0, fields.cluster_id.to_numpy()
     assert related[ids[:, None] == ids].mean() > 1.5 * related.mean()
@@ -149,5 +167,7 @@ def test_neighbours_on_the_map_have_related_definitions(spark, medium_dir, defin
 
 
 def test_definitions_without_content_words_form_one_field(spark, data_dir_with):
-    data_dir = data_dir_with(lexicon=[{"entry_id": 1, "word": "a", "definitions": "1"}, {"entry_id": 2, "word": "b", "definitions": "de"}])
+    data_dir = data_dir_with(
+        lexicon=[{"entry_id": 1, "word": "a", "definitions": "1"}, {"entry_id": 2, "word": "b", "definitions": "de"}]
+    )
     assert rows(definitions.semantic_fields(spark, data_dir).select("cluster_id", "cluster_size")) == [(0, 2), (0, 2)]
