@@ -73,13 +73,12 @@ def refresh_gauges(
         log.info("Nothing is stored yet; loading everything from %s.", EARLIEST_DAY)
         return _publish(_fetch(source, stations, EARLIEST_DAY), versions, info)
 
-    # The text is parsed, and thereby checked, only once.
-    with cached(read_csv(spark, stored_csv, SCHEMAS["gauge_history"])) as stored:
-        added = _fetch_missing_days(source, stations, stored, run_date, lookback_days)
-        if added.isEmpty():
-            log.info("There is nothing to add.")
-            return RefreshResult(dataset.standardize(stored), published=None)
-        return _publish(stored.unionByName(added), versions, info)
+    stored = read_csv(spark, stored_csv, SCHEMAS["gauge_history"])
+    added = _fetch_missing_days(source, stations, stored, run_date, lookback_days)
+    if added.isEmpty():
+        log.info("There is nothing to add.")
+        return RefreshResult(dataset.standardize(stored), published=None)
+    return _publish(stored.unionByName(added), versions, info)
 
 
 def first_load(spark: SparkSession, data_dir: str, dataset_dir: str | None = None) -> DataFrame:
@@ -112,9 +111,9 @@ def _publish(rows: DataFrame, versions: Versions, info: DatasetInfo) -> RefreshR
     """Write a version: the sorted ``csv``, its ``validation`` report and, last, the manifest."""
     name = versions.next()
     folder = versions.folder(name)
-    rows = dataset.standardize(rows)
-    written = write_csv(sort_rows(rows, [DAY, STATION]), f"{folder}/csv")
-    write_csv(ingest.validate(rows), f"{folder}/validation")
-    versions.commit(name, dataset_manifest(rows, info, DAY))
+    with cached(dataset.standardize(rows)) as final:
+        written = write_csv(sort_rows(final, [DAY, STATION]), f"{folder}/csv")
+        write_csv(ingest.validate(final), f"{folder}/validation")
+        versions.commit(name, dataset_manifest(final, info, DAY))
     log.info("Published %s.", folder)
     return RefreshResult(written, published=folder)

@@ -8,13 +8,14 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.operators.reshaping import small_table
 from tallyweir.plans.loans import dataset, ingest
 from tallyweir.plans.loans.dataset import COLUMNS, FIRST_YEAR
 from tallyweir.runtime import materialize
 from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, read_csv, write_csv
 from tallyweir.sources.paging import read_offset_pages
 from tallyweir.sources.recording import Transport, record_offset_pages
-from tallyweir.sources.tables import SCHEMAS, empty_table, write_parquet
+from tallyweir.sources.tables import SCHEMAS, write_parquet
 from tallyweir.sources.versions import DatasetInfo, RefreshResult, Versions, dataset_manifest
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,7 @@ def refresh_loans(
     versions = Versions(spark, dataset_dir)
     stored_csv = versions.current("csv", initial_csv)
     if stored_csv is None:
-        stored = empty_table(spark, SCHEMAS["loan_history"])
+        stored = small_table(spark, [], SCHEMAS["loan_history"])
     else:
         dialect = initial_format if stored_csv == initial_csv else QUOTED_CSV
         stored = materialize(read_csv(spark, stored_csv, SCHEMAS["loan_history"], dialect, position="row_id"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallyweir.functions.columns import named, numeric_columns
 from tallyweir.functions.distributions import with_normal_quantile
 from tallyweir.operators.joins import join_per_key, with_figures
 from tallyweir.operators.ordering import accumulate_values, count_values, explode_positions
-from tallyweir.operators.reshaping import variant
+from tallyweir.operators.reshaping import small_table
 from tallyweir.runtime import materialize
 
 # Beyond this many bandwidths, a normal kernel has fallen to 3e-18 of its peak.
@@ -26,51 +27,36 @@ def histogram(df: DataFrame, bins: int, columns: Sequence[str] | None = None) ->
 
     Rows have ``column_name``, ``bin`` from 0, ``bin_lo``, ``bin_hi`` and ``n``. A constant column gets a range of 1.
     """
-    columns = numeric_columns(df) if columns is None else columns
-    extremes = df.agg(*[F.array(F.min(named(name)), F.max(named(name))).cast("array<double>") for name in columns])
-    ranges = [
-        (name, lo, hi) if lo < hi else (name, lo - 0.5, hi + 0.5)
-        for name, (lo, hi) in zip(columns, extremes.first())
-        if lo is not None
-    ]
-    grid = df.sparkSession.range(0, bins, numPartitions=1).select(F.col("id").cast("int").alias("bin"))
-    axes = F.array(*[variant(column_name=name, lo=lo, hi=hi) for name, lo, hi in ranges])
-    grid = grid.select("bin", F.inline(axes.cast("array<struct<column_name:string,lo:double,hi:double>>")))
-    cells = F.array(
-        *[
-            variant(column_name=name, bin=equal_width_bin(named(name), F.lit(lo), F.lit(hi), bins))
-            for name, lo, hi in ranges
-        ]
-    )
-    binned = df.select(F.inline(cells.cast("array<struct<column_name:string,bin:int>>")))
-    counts = binned.groupBy("column_name", "bin").agg(F.count("*").alias("n"))
-    lo, span = F.col("lo"), F.col("hi") - F.col("lo")
-    return grid.join(counts, ["column_name", "bin"], "left").select(
-        "column_name",
-        "bin",
-        (lo + F.col("bin") * span / bins).alias("bin_lo"),
-        (lo + (F.col("bin") + 1) * span / bins).alias("bin_hi"),
-        F.coalesce("n", F.lit(0)).alias("n"),
-    )
+    values = {name: named(name).cast("double") for name in (numeric_columns(df) if columns is None else columns)}
+    extremes = df.agg(*[F.array(F.min(value), F.max(value)) for value in values.values()]).first()
+    grid, cells = [], []
+    for number, ((name, value), (lo, hi)) in enumerate(zip(values.items(), extremes)):
+        if lo is None:
+            continue
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        edges = [lo + step * (hi - lo) / bins for step in range(bins + 1)]
+        # Numbering the bins of all columns in one series makes the count a grouping by a single integer.
+        grid += [(number * bins + step, name, step, *span) for step, span in enumerate(pairwise(edges))]
+        cells.append(number * bins + equal_width_bin(value, F.lit(lo), F.lit(hi), bins))
+    schema = "cell int, column_name string, bin int, bin_lo double, bin_hi double"
+    binned = df.select(F.explode(F.array(*cells).cast("array<int>")).alias("cell"))
+    return _with_counts(small_table(df.sparkSession, grid, schema), binned, "cell").drop("cell")
 
 
 def log_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     """A histogram of the positive values in bins that widen by a constant factor; one bin if all are equal."""
     positive = df.where(F.col(value) > 0)
     lo, hi = positive.agg(F.min(value).cast("double"), F.max(value).cast("double")).first()
-    if lo is None:
-        return df.sparkSession.createDataFrame([], "bin int, bin_lo double, bin_hi double, n bigint")
-    bins = bins if lo < hi else 1
-    edges = [lo * (hi / lo) ** (step / bins) for step in range(bins + 1)]
-    counts = positive.groupBy(edges_passed(value, edges[1:-1]).alias("bin")).agg(F.count("*").alias("n"))
-    grid = df.sparkSession.range(0, bins, numPartitions=1).select(F.col("id").cast("int").alias("bin"))
-    edge_list = F.lit(edges)
-    return grid.join(counts, "bin", "left").select(
-        "bin",
-        F.get(edge_list, "bin").alias("bin_lo"),
-        F.get(edge_list, F.col("bin") + 1).alias("bin_hi"),
-        F.coalesce("n", F.lit(0)).alias("n"),
-    )
+    bins = 1 if lo == hi else bins
+    edges = [] if lo is None else [lo * (hi / lo) ** (step / bins) for step in range(bins + 1)]
+    grid = [(step, *span) for step, span in enumerate(pairwise(edges))]
+    binned = positive.select(edges_passed(value, edges[1:-1]).alias("bin"))
+    return _with_counts(small_table(df.sparkSession, grid, "bin int, bin_lo double, bin_hi double"), binned, "bin")
+
+
+def _with_counts(grid: DataFrame, binned: DataFrame, key: str) -> DataFrame:
+    return grid.join(binned.groupBy(key).agg(F.count("*").alias("n")), key, "left").fillna(0, ["n"])
 
 
 def ridgeline_counts(daily: DataFrame, keys: Sequence[str], day: str, value: str, bins: int) -> DataFrame:

@@ -1,10 +1,20 @@
-"""Stacking rows, so that one pass over a table can serve several groupings."""
+"""Making and stacking rows, among other things so that one pass over a table can serve several groupings."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a constant of the plan. Unlike a plain list, an Arrow table needs no Python task to be read."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyweir.functions.distributions import chi_square_tail, student_t_two_sid
 from tallyweir.operators.crosstabs import crosstab
 from tallyweir.operators.quantiles import quantile_values
 from tallyweir.operators.ranking import sample_rows
-from tallyweir.operators.reshaping import variant
+from tallyweir.operators.reshaping import small_table, variant
 from tallyweir.operators.summaries import varies
 from tallyweir.runtime import materialize
 
@@ -80,8 +80,8 @@ def ols_fit(df: DataFrame, x: str, y: str) -> DataFrame:
             figures.update(
                 slope_se=error, t_value=slope / error, p_value=_reported(student_t_two_sided(slope / error, n - 2))
             )
-    one_row = df.sparkSession.range(0, 1, numPartitions=1)
-    return one_row.select(F.lit(n).cast("long").alias("n")).withColumns(_doubles(**figures))
+    schema = ", ".join(["n bigint", *[f"{name} double" for name in figures]])
+    return small_table(df.sparkSession, [(n, *figures.values())], schema)
 
 
 def ransac_fit(df: DataFrame, key: str, x: str, y: str, trials: int = 100, seed: int = 0) -> DataFrame:

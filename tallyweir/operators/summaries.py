@@ -10,7 +10,7 @@ from tallyweir.operators.joins import join_per_key, join_summaries, with_figures
 from tallyweir.operators.ordering import count_values
 from tallyweir.operators.quantiles import QUARTILES, exact_quantiles
 from tallyweir.operators.ranking import top_rows
-from tallyweir.operators.reshaping import variant
+from tallyweir.operators.reshaping import small_table, variant
 
 
 def varies(value: Column | str) -> Column:
@@ -118,7 +118,7 @@ def binned_response(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
         F.stddev_samp(y).alias("std"),
         medians={"median": y},
     )
-    every_bin = df.sparkSession.range(0, bins, numPartitions=1).select(F.col("id").cast("int").alias("bin"))
+    every_bin = small_table(df.sparkSession, [(number,) for number in range(bins)], "bin int")
     return every_bin.join(filled, "bin", "left").fillna(0, ["n"])
 
 

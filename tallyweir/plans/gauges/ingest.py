@@ -3,17 +3,18 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.functions.parsing import parse_day, parse_number
 from tallyweir.operators import joins
 from tallyweir.operators.incremental import update_range
-from tallyweir.operators.profiling import coverage, missing_summary
-from tallyweir.operators.reshaping import union_all, variant
-from tallyweir.operators.summaries import describe_numeric, value_counts
+from tallyweir.operators.quantiles import quantile_values
+from tallyweir.operators.reshaping import small_table, union_all
+from tallyweir.operators.summaries import value_counts
 from tallyweir.plans.gauges import dataset
 from tallyweir.plans.gauges.dataset import DAY, EARLIEST_DAY, LEVEL, LOCATION, READING_KEY, REPORT_DATE, STATION
 from tallyweir.sources.paging import CursorProtocol, Download, read_cursor_pages
@@ -116,46 +117,40 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate(rows: DataFrame) -> DataFrame:
     """The figures to look at after a load, one per ``section`` and ``item``. Column types go to the log."""
     log.info("Column types: %s", dict(rows.dtypes))
-
-    def figure(section: str, item: object, amount: object = None, day: Column | None = None) -> Column:
-        return variant(
-            section=section, item=item, amount=F.lit(amount).cast("double"), date_value=F.lit(day).cast("date")
-        )
-
-    def listed(df: DataFrame, *figures: Column) -> DataFrame:
-        return df.select(F.inline(F.array(*figures)))
-
-    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    totals = [
+    overview = rows.agg(
         F.count("*").alias("rows"),
+        F.struct(*[F.count(name).alias(name) for name in rows.columns]).alias("filled"),
+        F.avg(LEVEL).alias("mean"),
+        F.stddev_samp(LEVEL).alias("std"),
+        F.min(LEVEL).alias("min"),
+        F.max(LEVEL).alias("max"),
         F.count_if(dataset.is_flood()).alias("alerts"),
-        coverage(dataset.is_flood()).alias("alert_pct"),
         F.min(DAY).alias("first"),
         F.max(DAY).alias("last"),
-    ]
-    overview = listed(
-        describe_numeric(rows, LEVEL, levels=quartiles, also=totals),
-        figure("shape", "rows", F.col("rows")),
-        figure("shape", "columns", len(rows.columns)),
-        figure("level", "count", F.col("n")),
-        *[figure("level", name, F.col(name)) for name in ["mean", "std", "min", *quartiles, "max"]],
-        figure("alerts", "count", F.col("alerts")),
-        figure("alerts", "pct", F.col("alert_pct")),
-        figure("coverage", "first", day=F.col("first")),
-        figure("coverage", "last", day=F.col("last")),
-        figure("coverage", "span_days", F.datediff("last", "first")),
-    )
-    nulls = listed(
-        missing_summary(rows).where(F.col("null_count") > 0),
-        figure("nulls", F.col("column_name"), F.col("null_count")),
-        figure("null_pct", F.col("column_name"), F.col("null_pct")),
-    )
-    stations = listed(
-        rows.dropna(subset=[STATION]).groupBy(STATION).count(), figure("station", F.col(STATION), F.col("count"))
-    )
-    label_columns = ["validation_status", "quality_assessment"]
-    variety = (
-        rows.select(*label_columns).distinct().agg(*[F.count_distinct(name).alias(name) for name in label_columns])
-    )
-    categories = listed(variety, *[figure("categories", name, F.col(name)) for name in label_columns])
-    return union_all([overview, nulls, stations, categories])
+    ).first()
+    nulls = {
+        name: overview.rows - filled for name, filled in overview.filled.asDict().items() if filled < overview.rows
+    }
+    quartiles = dict(zip_longest(["p25", "p50", "p75"], quantile_values(rows, LEVEL, [0.25, 0.5, 0.75])))
+    sections = {
+        "shape": {"rows": overview.rows, "columns": len(rows.columns)},
+        "nulls": nulls,
+        "null_pct": {name: 100 * count / overview.rows for name, count in nulls.items()},
+        "level": {
+            "count": overview.filled[LEVEL],
+            **{name: overview[name] for name in ("mean", "std", "min", "max")},
+            **quartiles,
+        },
+        "alerts": {"count": overview.alerts, "pct": 100 * overview.alerts / overview.rows if overview.rows else None},
+        "coverage": {"span_days": (overview.last - overview.first).days if overview.first else None},
+        "categories": _distinct_counts(rows.select("validation_status", "quality_assessment")),
+    }
+    figures = [(section, item, amount, None) for section, items in sections.items() for item, amount in items.items()]
+    figures += [("coverage", item, None, overview[item]) for item in ("first", "last")]
+    fixed = small_table(rows.sparkSession, figures, "section string, item string, amount double, date_value date")
+    stations = rows.dropna(subset=[STATION]).groupBy(F.col(STATION).alias("item")).agg(F.count("*").alias("amount"))
+    return union_all([fixed, stations.withColumn("section", F.lit("station"))])
+
+
+def _distinct_counts(labels: DataFrame) -> dict[str, int]:
+    return labels.distinct().agg(*[F.count_distinct(name).alias(name) for name in labels.columns]).first().asDict()

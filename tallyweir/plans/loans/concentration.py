@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators import concentration, histograms, summaries
 from tallyweir.operators.outliers import is_iqr_outlier, log_zscore
-from tallyweir.operators.reshaping import fan_out, variant
+from tallyweir.operators.reshaping import fan_out, small_table, variant
 from tallyweir.plans.loans.dataset import attributed_loans
 
 
@@ -46,7 +46,7 @@ def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = ("title", "author")
     if loans.isEmpty():
         schema = "dimension string, point_no bigint, key_share double, loan_share double, gini double"
-        return spark.createDataFrame([(name, 0, 0.0, 0.0, 0.0) for name in dimensions], schema)
+        return small_table(spark, [(name, 0, 0.0, 0.0, 0.0) for name in dimensions], schema)
     labels = [variant(dimension=name, label=F.col(name)) for name in dimensions]
     totals = fan_out(loans, *labels).groupBy("dimension", "label").agg(F.sum("nb_loans").alias("loans"))
     return concentration.lorenz_curve(totals, "loans", ["dimension"]).withColumnRenamed("value_share", "loan_share")

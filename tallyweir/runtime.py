@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -79,4 +80,5 @@ def spread(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = (df if scan is None else scan).rdd.getNumPartitions()
-    return df if 2 * splits > cores else df.repartition(cores, key)
+    # By the key itself, Spark would take this for a repeat of an earlier shuffle, drop it and merge the partitions.
+    return df if 2 * splits > cores else df.repartition(cores, F.xxhash64(key))

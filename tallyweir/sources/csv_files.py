@@ -8,8 +8,8 @@ from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from tallyweir.functions.columns import named, text_columns
 from tallyweir.operators.cleaning import convert_columns, require_columns
+from tallyweir.operators.reshaping import small_table
 from tallyweir.sources import files
-from tallyweir.sources.tables import empty_table
 
 LATIN_1 = "ISO-8859-1"
 # A file whose records may span lines cannot be split, so no file may grow without bound.
@@ -85,7 +85,7 @@ def read_csv(
     that doesn't exist is an empty table. Anything unreadable fails, so a damaged dataset never passes for empty.
     """
     if missing_ok and not files.exists(spark, path):
-        return empty_table(spark, schema)
+        return small_table(spark, [], schema)
     declared = StructType.fromDDL(schema)
     header = _reader(spark, dialect).csv(path).columns
     require_columns(header, [name for name in declared.names if name != position])

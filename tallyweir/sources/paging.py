@@ -142,11 +142,11 @@ def _first_answers(
 ) -> DataFrame:
     """The ``page_id`` and ``facts`` of the earliest usable answer per download and ``position``.
 
-    All other pages of a download fall together into one row with a null position, which keeps the download known.
+    All other pages of a download fall together into one row of nulls, which keeps the download known.
     """
-    usable_position = F.when(reachable & F.col("answer").isNotNull(), position).alias("position")
-    page = F.struct("page_id", *[fact.alias(name) for name, fact in facts.items()]).alias("page")
-    slim = answered.select(*keys, usable_position, page)
+    usable = reachable & F.col("answer").isNotNull()
+    page = F.struct("page_id", *[fact.alias(name) for name, fact in facts.items()])
+    slim = answered.select(*keys, F.when(usable, position).alias("position"), F.when(usable, page).alias("page"))
     return slim.groupBy(*keys, "position").agg(F.min("page").alias("page")).select(*keys, "position", "page.*")
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "gauge_history": """
@@ -46,15 +45,6 @@ SCHEMAS = {
 }
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimiser knows to be empty."""
-    return (
-        spark.range(0)
-        .limit(0)
-        .select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)])
-    )
-
-
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of ``table``."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)

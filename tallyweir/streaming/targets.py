@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators.reshaping import union_all
+from tallyweir.operators.reshaping import small_table, union_all
 from tallyweir.runtime import materialize
 from tallyweir.sources import files
-from tallyweir.sources.tables import empty_table
 from tallyweir.sources.versions import Versions
 
 # The number under which a table's starting rows are merged, before a stream's batch 0.
@@ -32,7 +31,9 @@ class GrowingTable:
     def read(self) -> DataFrame:
         """The current rows."""
         paths = self._paths()
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_table(
+            self.spark, [], self.schema
+        )
 
     def start_from(self, path: str) -> None:
         """Make existing Parquet files the first rows of a new table, without copying them. They have to stay."""
@@ -103,4 +104,4 @@ class MergedTable:
             reader.parquet(f"{versions.folder(name)}/rows").where(f"_part IN ({', '.join(parts)})").drop("_part")
             for name, parts in by_version.items()
         ]
-        return union_all(pieces or [empty_table(self.spark, self.schema)])
+        return union_all(pieces or [small_table(self.spark, [], self.schema)])

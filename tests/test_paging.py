@@ -43,6 +43,13 @@ def test_only_whole_answers_on_the_chain_count(spark):
         download.check()
 
 
+def test_records_of_a_stray_page_do_not_count_towards_the_total(spark):
+    body = json.dumps({"total_count": 4, "results": [{"n": 1}, {"n": 2}]})
+    schema = "page_id bigint, key string, page_offset int, http_status int, body string"
+    pages = spark.createDataFrame([(1, "a", 0, 200, body), (2, "a", 1, 200, body)], schema)
+    assert rows(read_offset_pages(pages, OFFSET).unfinished) == [("a", 2, "failed")]
+
+
 def test_a_live_cursor_download_brings_every_day_once(spark):
     def service(request):
         last = {"short": date(2026, 1, 9), "current": date(2026, 1, 31), "none": date.min}[request["key"]]
