@@ -1,5 +1,6 @@
 """Expressions over running text: bracket spans, cleaning, tokens, sentences and dictionary senses."""
 
+import re
 import unicodedata
 
 import pyarrow as pa
@@ -11,13 +12,8 @@ from tallyweir.functions.strings import SPACE, empty_to_null, null_to_empty, sin
 
 CONTROL_CHARACTER = r"[\x00-\x1F\x7F-\x9F]"
 
-# The kinds of bracketed span that an audit counts. "any" also accepts mismatched pairs.
-BRACKET_SPANS = {
-    "square": r"\[[^\]]++\]",
-    "curly": r"\{[^}]++\}",
-    "angle": r"<[^>]++>",
-    "any": r"[\[{<][^\]}>]++[\]}>]",
-}
+# The openers and closers of each kind of bracketed span that an audit counts. "any" accepts mismatched pairs.
+BRACKETS = {"square": ("[", "]"), "curly": ("{", "}"), "angle": ("<", ">"), "any": ("[{<", "]}>")}
 
 # A stage direction is a span without a bracket of its own kind inside.
 _STAGE_DIRECTION = r"<[^<>]++>|\[[^\[\]]++\]|\{[^{}]++\}"
@@ -35,10 +31,12 @@ _DEFINING_VERBS = (
 )
 _ARTICLES = r"(?:une?|les?|la|des|du|de\s+la)\s+|l'"
 _RELATIVE_PRONOUNS = r"qui|que|dont|où"
-_HYPERNYM = (
-    rf"(?iU)(?:(?<!{_WORD_CHARACTER})(?:{_DEFINING_VERBS})|:(?<={_WORD_CHARACTER}:))\s+(?:{_ARTICLES})?"
-    rf"([A-Za-zÀ-ÖØ-öø-ÿ'’\s-]+?)(?:[,.;]|\s+(?:{_RELATIVE_PRONOUNS})|\z)"
-)
+_PHRASE_CHARACTER = r"[A-Za-zÀ-ÖØ-öø-ÿ'’\s-]"
+_INTRODUCTION = rf"(?:(?<!{_WORD_CHARACTER})(?:{_DEFINING_VERBS})|:(?<={_WORD_CHARACTER}:))"
+_BROADER_TERM = rf"\s+(?:{_ARTICLES})?({_PHRASE_CHARACTER}+?)(?:[,.;]|\s++(?:{_RELATIVE_PRONOUNS})|\z)"
+# A phrase that finds no end is matched and passed over. Searching it again from each verb inside would fail too, and
+# take quadratic time.
+_HYPERNYM = rf"(?iUs){_INTRODUCTION}(?:{_BROADER_TERM}.*+|\s{_PHRASE_CHARACTER}*+)"
 
 
 def _compose(texts: pa.Array) -> pa.Array:
@@ -56,6 +54,14 @@ def normalized(text: ColumnOrName) -> Column:
     return F.replace(null_to_empty(nfc(text)), F.lit("\ufffd"))
 
 
+def span_count(text: ColumnOrName, openers: str, closers: str) -> Column:
+    """The number of non-empty spans from an opener to the next closer, found leftmost first and without overlap."""
+    opener, closer = re.escape(openers), re.escape(closers)
+    # An unclosed span is matched too, though not counted, or the rest of the text would be searched once per opener.
+    endings = F.regexp_extract_all(text, F.lit(f"[{opener}][^{closer}]++([{closer}]?)"), 1)
+    return F.length(F.array_join(endings, ""))
+
+
 def stage_directions(text: ColumnOrName) -> Column:
     """The bracketed spans of a text, joined by spaces."""
     return F.array_join(F.regexp_extract_all(text, F.lit(_STAGE_DIRECTION), 0), " ")
@@ -107,4 +113,5 @@ def sense_count(definitions: ColumnOrName) -> Column:
 
 def hypernym(definitions: ColumnOrName) -> Column:
     """The broader term in the first sense of a French definition: the phrase after a defining verb or a colon."""
-    return empty_to_null(strip(F.regexp_extract(F.substring_index(definitions, "|", 1), _HYPERNYM, 1)))
+    attempts = F.regexp_extract_all(F.substring_index(definitions, "|", 1), F.lit(_HYPERNYM), 1)
+    return empty_to_null(strip(F.array_join(attempts, "")))

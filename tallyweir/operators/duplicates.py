@@ -44,4 +44,4 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs more than once, with that number as ``n_rows``."""
-    return join_per_key(df, duplicate_groups(df, keys), keys, size="n_rows")
+    return join_per_key(df, duplicate_groups(df, keys), keys)

@@ -96,7 +96,7 @@ def density_curve(df: DataFrame, value: str, keys: Sequence[str], points: int =
     )
     cell_width = bandwidth / F.when(step <= bandwidth, _CELLS_PER_BANDWIDTH).otherwise(_FINE_CELLS_PER_BANDWIDTH)
     cells = (
-        join_per_key(values, axes, keys, size="n")
+        join_per_key(values, axes, keys)
         .groupBy(*axes.columns, F.floor((F.col("value") - start) / cell_width))
         .agg(F.count("*").alias("mass"), F.avg("value").alias("centre"))
     )

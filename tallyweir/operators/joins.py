@@ -5,14 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DateType, NumericType, StringType, StructField
 
 from tallyweir.functions.columns import named
 from tallyweir.operators.reshaping import union_all
 from tallyweir.runtime import materialize, shuffle_width
 
 _WORD_BYTES = 8
-_SALTED_PIECES_PER_PARTITION = 4
+_SALTED_PIECES_PER_PARTITION = 8
+_SKEW_SAMPLE = 0.01
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,16 +46,16 @@ def with_each_category(df: DataFrame, categories: DataFrame) -> DataFrame:
     return df.withColumn("_categories", listed).select("*", F.inline(checked)).drop("_categories")
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
-    """Join rows to a summary of them, which has one row per key and the key's number of rows in ``size``.
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key, such as a summary of them, however unevenly the keys occur.
 
-    A summary that is measured to be small is broadcast. Otherwise both sides are shuffled, with the rows of
-    each heavy key split over many tasks. Null equals null.
+    That table is broadcast if it is measured to be small. Otherwise both sides are shuffled, with the rows of each
+    heavy key split over many tasks. Null equals null.
     """
     per_key = materialize(per_key)
     if _fits_broadcast(per_key):
         return join_null_safe(rows, F.broadcast(per_key), keys, how)
-    return _salted_join(rows, per_key, keys, size, how)
+    return _salted_join(rows, per_key, keys, how)
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,18 +66,18 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     """
     stored_keys = stored.select(*keys)
     if incoming.count() * 2 * _WORD_BYTES <= _broadcast_limit(incoming.sparkSession):
-        hashes = F.broadcast(incoming.select(F.xxhash64(*keys).alias("_key_hash")))
-        # Equal values only hash alike if they have the same type.
-        stored_hash = F.xxhash64(*[F.col(key).try_cast(incoming.schema[key].dataType) for key in keys])
-        matches = stored_keys.join(hashes, stored_hash == F.col("_key_hash"), "left_semi").distinct()
+        key_hash = _key_hash(keys, typed_as=incoming)
+        hashes = F.broadcast(incoming.select(key_hash.alias("_key_hash")))
+        matches = stored_keys.join(hashes, key_hash == F.col("_key_hash"), "left_semi").distinct()
         return join_null_safe(incoming, matches, keys, "left_anti")
     both = union_all([incoming.select(*keys, F.lit(True).alias("_incoming")), stored_keys])
-    unseen = (
-        both.groupBy(*keys)
-        .agg(F.count("_incoming").alias("_copies"), F.count("*").alias("_all"))
-        .where("_copies = _all")
-    )
-    return join_per_key(incoming, unseen.drop("_all"), keys, "_copies", "left_semi")
+    unseen = both.groupBy(*keys).agg(F.every(F.col("_incoming").isNotNull()).alias("_unseen")).where("_unseen")
+    return join_per_key(incoming, unseen.select(*keys), keys, "left_semi")
+
+
+def _key_hash(keys: Sequence[str], typed_as: DataFrame) -> Column:
+    """Equal values only hash alike if they have the same type, so both sides of a join use the types of one."""
+    return F.xxhash64(*[named(key).try_cast(typed_as.schema[key].dataType) for key in keys])
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
@@ -101,25 +102,27 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size: str, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Cut all rows into equal pieces, and give a key one salt for each piece that its rows fill.
 
-    Fewer keys than there are pieces can overflow one, which bounds the broadcast list of their hashes. A row's
-    salt follows from its input partition, so even identical rows part, and a retried task makes the same choice.
+    Fewer keys than there are pieces can overflow one, which bounds the broadcast list of their hashes. That list is
+    estimated from a sample, since it only affects the balance and not the result. A row's salt follows from its numbers
+    and dates and from its input partition, so even identical rows part, and a retried task makes the same choice.
     """
-    pieces = _SALTED_PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
-    piece_rows = max(1.0, (per_key.agg(F.sum(size)).first()[0] or 0) / pieces)
-    key_hash = F.xxhash64(*map(named, keys))
-    heavy = (
-        per_key.where(F.col(size) > piece_rows)
-        .groupBy(key_hash.alias("_heavy_hash"))
-        .agg(F.ceil(F.sum(size) / piece_rows).cast("int").alias("_salts"))
+    key_hash = _key_hash(keys, typed_as=rows)
+    sizes = materialize(
+        rows.select(key_hash.alias("_heavy_hash")).sample(_SKEW_SAMPLE, seed=0).groupBy("_heavy_hash").count()
     )
+    pieces = _SALTED_PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
+    piece_rows = max(1.0, (sizes.agg(F.sum("count")).first()[0] or 0) / pieces)
+    heavy = sizes.select("_heavy_hash", F.ceil(F.col("count") / piece_rows).alias("_salts")).where("_salts > 1")
 
-    def with_salts(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(heavy), key_hash == F.col("_heavy_hash"), "left").drop("_heavy_hash")
+    def salt(df: DataFrame, choice: Column) -> DataFrame:
+        matched = df.join(F.broadcast(heavy), key_hash == F.col("_heavy_hash"), "left")
+        return matched.withColumn("_salt", choice).drop("_heavy_hash", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    salted = with_salts(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), salts)).drop("_salts")
-    copied = with_salts(per_key).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    content = [named(field.name) for field in rows.schema if isinstance(field.dataType, NumericType | DateType)]
+    salted = salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts))
+    copied = salt(per_key, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, copied, [*keys, "_salt"], how).drop("_salt")

@@ -53,7 +53,7 @@ def group_zscore_outliers(
         .where((F.col("std") >= min_std) & (F.greatest(-z_score("_lowest"), z_score("_highest")) > threshold))
         .drop("_lowest", "_highest")
     )
-    scored = join_per_key(df, suspects, keys, size="n").withColumn("z_score", z_score(value))
+    scored = join_per_key(df, suspects, keys).withColumn("z_score", z_score(value))
     return scored.where(F.abs("z_score") > threshold)
 
 

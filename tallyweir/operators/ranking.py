@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.strings import look_up
-from tallyweir.operators.joins import join_null_safe
+from tallyweir.operators.joins import join_null_safe, join_per_key
 from tallyweir.operators.ordering import rank_all
 from tallyweir.operators.reshaping import fan_out, variant
 from tallyweir.runtime import shuffle_width
@@ -60,7 +60,7 @@ def top_groups(df: DataFrame, labels: Sequence[str], score: Column, k: int, keys
 def rows_of_top_keys(df: DataFrame, key: str, score: Column, k: int, place: str = "place") -> DataFrame:
     """All rows of the ``k`` keys with the highest aggregate ``score``, with their key's place."""
     leaders = top_groups(df, [key], score, k).select(key, F.col("place").alias(place))
-    return join_null_safe(df, leaders, [key])
+    return join_per_key(df, leaders, [key])
 
 
 def with_top_place(df: DataFrame, score: str, labels: Sequence[str], k: int) -> DataFrame:

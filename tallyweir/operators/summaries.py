@@ -11,6 +11,7 @@ from tallyweir.operators.ordering import count_values
 from tallyweir.operators.quantiles import QUARTILES, exact_quantiles
 from tallyweir.operators.ranking import top_rows
 from tallyweir.operators.reshaping import small_table, variant
+from tallyweir.runtime import materialize
 
 
 def varies(value: Column | str) -> Column:
@@ -86,12 +87,12 @@ def box_summary(df: DataFrame, value: str, keys: Sequence[str], reach: float = 1
     that lies on a fence from being pushed over it by rounding.
     """
     counts = count_values(df, value, keys)
-    sizes = counts.groupBy(*keys).agg(F.count("*").alias("n_values"), F.sum("copies").alias("n"))
+    sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("n"))
     boxes = join_summaries(sizes, exact_quantiles(df, value, QUARTILES, keys), keys)
     margin = reach * (F.col("q3") - F.col("q1"))
     inside = F.col(value).between(F.col("q1") - margin - slack, F.col("q3") + margin + slack)
     return (
-        join_per_key(counts, boxes, keys, size="n_values")
+        join_per_key(counts, boxes, keys)
         .groupBy(*keys, "n", *QUARTILES)
         .agg(
             F.min(F.when(inside, F.col(value))).alias("whisker_lo"),
@@ -124,7 +125,5 @@ def binned_response(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
 
 def variety_distribution(df: DataFrame, key: str, member: str) -> DataFrame:
     """Per key, its distinct members as ``n_members``, and as ``n_keys`` how many keys have just as many."""
-    variety = df.dropna(subset=[key]).groupBy(key).agg(F.count_distinct(member).alias("n_members"))
-    return join_per_key(
-        variety, variety.groupBy("n_members").agg(F.count("*").alias("n_keys")), ["n_members"], "n_keys"
-    )
+    variety = materialize(df.dropna(subset=[key]).groupBy(key).agg(F.count_distinct(member).alias("n_members")))
+    return join_per_key(variety, variety.groupBy("n_members").agg(F.count("*").alias("n_keys")), ["n_members"])

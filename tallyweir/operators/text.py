@@ -18,12 +18,12 @@ LONGEST_INLINE_STOP_LIST = 2_000
 
 def text_audit(df: DataFrame, group: str, text: str, source: str) -> DataFrame:
     """Per group: missing texts, distinct sources, control characters, leading white space and bracketed spans."""
-    spans = {f"{kind}_spans": F.regexp_count(text, F.lit(pattern)) for kind, pattern in T.BRACKET_SPANS.items()}
+    spans = {f"{kind}_spans": T.span_count(text, *brackets) for kind, brackets in T.BRACKETS.items()}
     tallies = {
         "control_rows": F.col(text).rlike(T.CONTROL_CHARACTER),
         "leading_space_rows": F.col(text).rlike(rf"\A{SPACE}"),
     }
-    for kind in T.BRACKET_SPANS:
+    for kind in T.BRACKETS:
         tallies[f"{kind}_rows"] = F.col(f"{kind}_spans") > 0
         tallies[f"{kind}_spans"] = F.col(f"{kind}_spans")
     return group_missingness(df.withColumns(spans), group, text, source, **tallies)

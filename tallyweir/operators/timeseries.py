@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.joins import join_null_safe, join_summaries
+from tallyweir.operators.joins import join_null_safe, join_per_key, join_summaries
 from tallyweir.operators.ranking import top_rows
 from tallyweir.operators.reshaping import fan_out, variant
 from tallyweir.operators.summaries import group_stats
@@ -130,7 +130,7 @@ def mark_in_intervals(df: DataFrame, intervals: DataFrame, keys: Sequence[str],
         .select(*keys, F.date_from_unix_date(day).alias(day), F.lit(True).alias(flag))
         .distinct()
     )
-    return join_null_safe(df, covered, [*keys, day], "left").fillna(False, [flag])
+    return join_per_key(df, covered, [*keys, day], "left").fillna(False, [flag])
 
 
 def rows_in_intervals(df: DataFrame, intervals: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

@@ -79,19 +79,18 @@ def compare_record_years(spark: SparkSession, data_dir: str, report_date: date =
     year = F.col("year")
     records = (
         readings.groupBy(LOCATION, F.year(DAY).alias("year"))
-        .agg(F.min(LEVEL).alias("lowest"), F.max(LEVEL).alias("highest"), F.count("*").alias("n"))
+        .agg(F.min(LEVEL).alias("lowest"), F.max(LEVEL).alias("highest"))
         .groupBy(LOCATION)
         .agg(
             F.min_by(year, F.struct("lowest", year)).alias("low_year"),
             F.max_by(year, F.struct("highest", -year)).alias("high_year"),
             F.min("lowest").alias("range_min_mm"),
             F.max("highest").alias("range_max_mm"),
-            F.sum("n").alias("n"),
         )
     )
     sides = {"low_year_mm": F.col("low_year"), "high_year_mm": F.col("high_year")}
-    informed = join_per_key(readings, records, [LOCATION], size="n")
-    compared = timeseries.compare_years(informed, records.drop("n").columns, DAY, LEVEL, sides)
+    informed = join_per_key(readings.select(LOCATION, DAY, LEVEL), records, [LOCATION])
+    compared = timeseries.compare_years(informed, records.columns, DAY, LEVEL, sides)
     return compared.select(LOCATION, "day_of_year", "low_year", "high_year", *sides, "range_min_mm", "range_max_mm")
 
 

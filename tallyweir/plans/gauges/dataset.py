@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.bins import threshold_flag
 from tallyweir.functions.parsing import plain_decimal
 from tallyweir.operators import cleaning
+from tallyweir.operators.joins import join_per_key
 from tallyweir.sources.tables import read_table
 
 LOCATION, STATION, DAY, LEVEL = "location_code", "station_code", "record_date", "water_level_mm"
@@ -59,7 +60,8 @@ def typed_records(feed: DataFrame) -> DataFrame:
 
 def accepted_records(feed: DataFrame, stations: DataFrame) -> DataFrame:
     """The :func:`typed_records` that belong in the dataset: those of a configured station and with a valid day."""
-    return typed_records(feed).where(F.col(DAY).isNotNull()).join(stations.select(STATION), STATION, "left_semi")
+    dated = typed_records(feed).where(F.col(DAY).isNotNull())
+    return join_per_key(dated, stations.select(STATION), [STATION], "left_semi")
 
 
 def standardize(rows: DataFrame) -> DataFrame:

@@ -91,7 +91,10 @@ def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def preferred_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per location and day: that of the station with the lowest priority, then the latest revision."""
     priorities = read_table(spark, data_dir, "gauge_stations").select(STATION, "priority")
-    readings = dataset.history(spark, data_dir, LOCATION, DAY, LEVEL).join(priorities, STATION, "left")
+    stored = dataset.history(spark, data_dir, LOCATION, DAY, LEVEL).select(
+        LOCATION, *READING_KEY, "data_production_date"
+    )
+    readings = joins.join_per_key(stored, priorities, [STATION], "left")
     age = F.timestamp_diff("MICROSECOND", "data_production_date", F.lit(EARLIEST_DAY).cast("timestamp_ntz"))
     last = F.lit(2**63 - 1)
     preference = F.struct(

@@ -25,7 +25,7 @@ def hypernyms(spark: SparkSession, data_dir: str, places: int = 50) -> DataFrame
     """The broader term in each word's first sense, with how many words share it and its place among the commonest."""
     found = kept_entries(spark, data_dir, "word", hypernym("definitions").alias("hypernym")).dropna()
     counts = found.groupBy("hypernym").agg(F.count("*").alias("n_words"))
-    return join_per_key(found, with_top_place(counts, "n_words", ["hypernym"], places), ["hypernym"], size="n_words")
+    return join_per_key(found, with_top_place(counts, "n_words", ["hypernym"], places), ["hypernym"])
 
 
 def top_ngrams(spark: SparkSession, data_dir: str, places: int = 10, examples: int = 2) -> DataFrame:

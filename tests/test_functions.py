@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 import sys
+import time
 import unicodedata
 from datetime import date, datetime
 
@@ -129,6 +130,18 @@ def test_hypernyms(check):
     check(text.hypernym, cases)
 
 
+def test_searches_that_keep_failing_take_linear_time(spark):
+    # Both texts are made up so that every one of their many starting points leads nowhere.
+    unclosed = F.concat(F.lit("[a] [] "), F.repeat(F.lit("[b "), 300_000))
+    unended = F.concat(F.repeat(F.lit("est un mot "), 100_000), F.lit("9 est une fin."))
+    started = time.monotonic()
+    found = spark.range(1).select(
+        text.span_count(unclosed, "[", "]"), text.stage_directions(unclosed), text.hypernym(unended)
+    )
+    assert tuple(found.first()) == (1, "[a]", "fin")
+    assert time.monotonic() - started < 60
+
+
 def test_word_shapes(check):
     check(words.is_alphabetic, {"porte-clé": True, "-": False, "a b": False, f"e{ACUTE}": False})
     check(words.vowel_consonant_pattern, {"abaca": "VCVCV", "Cœur-Év2": "CCVC-VC2"})

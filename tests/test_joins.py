@@ -39,15 +39,16 @@ def test_rows_meet_their_summary_exactly_once(spark, either_strategy, how):
     summary = df.groupBy("key").count().where(~F.col("key").eqNullSafe("k0"))
     sizes = Counter(keys)
     expected = Counter((key, sizes[key]) for key in keys if key != "k0") + Counter([("k0", None)] * (how == "left"))
-    assert Counter(rows(joins.join_per_key(df, summary, ["key"], "count", how))) == expected
+    assert Counter(rows(joins.join_per_key(df, summary, ["key"], how))) == expected
 
 
-def test_a_dominant_key_is_split_over_the_tasks(spark, configure):
+@pytest.mark.parametrize("listed", ["true", "key IS NOT NULL"])
+def test_a_dominant_key_is_split_over_the_tasks_with_or_without_a_partner(spark, configure, listed):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.shuffle.partitions", 16)
     df = spark.range(0, 64_000, numPartitions=32).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"))
-    joined = joins.join_per_key(df, df.groupBy("key").count(), ["key"], "count")
+    joined = joins.join_per_key(df, df.groupBy("key").count().where(listed), ["key"], "left")
     loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 64_000
     assert max(loads) < 0.2 * sum(loads)
