@@ -6,16 +6,21 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir import plans
 from tallyweir.jobs import circulation, corpus, feed_cleaning, flood_study, gauge_refresh, lexicon, loan_refresh
+from tallyweir.operators.reshaping import small_table
 from tallyweir.runtime import build_session
 from tallyweir.sources.csv_files import CsvFormat, write_csv
+from tallyweir.sources.files import read_json
 from tallyweir.sources.recording import HttpTransport
 from tallyweir.sources.tables import read_parquet, write_parquet
+from tallyweir.sources.versions import DatasetInfo
 from tallyweir.streaming import gauges as gauge_streams
 from tallyweir.streaming import loans as loan_streams
 from tallyweir.streaming.landing import Landing
@@ -75,8 +80,10 @@ def _summary(function: Callable) -> str:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a report, and write it or show its first rows."""
     report = reports()[options.name]
-    parameters = inspect.signature(report).parameters
-    settings = {name: _like(parameters[name].default, text) for name, text in options.set}
+    defaults = {name: parameter.default for name, parameter in list(inspect.signature(report).parameters.items())[2:]}
+    if unknown := sorted(dict(options.set).keys() - defaults.keys()):
+        raise ValueError(f"{options.name} has no parameters {unknown}, only {list(defaults)}.")
+    settings = _dated_today(report) | {name: _like(defaults[name], text) for name, text in options.set}
     result = report(spark, options.data_dir, **settings)
     if options.output:
         {"parquet": write_parquet, "csv": write_csv}[options.format](result, options.output)
@@ -84,6 +91,16 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _today() -> date:
+    return datetime.now(UTC).date()
+
+
+def _dated_today(function: Callable) -> dict[str, object]:
+    """The arguments that make a function work as of today, if it depends on the date."""
+    dates = {"report_date": _today(), "run_date": _today(), "run_dates": (_today(),)}
+    return {name: value for name, value in dates.items() if name in inspect.signature(function).parameters}
+
+
 def _like(default: object, text: str) -> object:
     """Read a setting as the same kind of value as its default. Lists are separated by commas."""
     if isinstance(default, tuple):
@@ -93,29 +110,49 @@ def _like(default: object, text: str) -> object:
     return int(text) if default is None else type(default)(text)
 
 
+def _run_file_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
+    job(spark, options.input, options.output, **_dated_today(job))
+
+
+def _dataset_info(spark: SparkSession, default: DatasetInfo, path: str | None) -> DatasetInfo:
+    return replace(default, **read_json(spark, path)) if path else default
+
+
 def _refresh_gauges(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the newest readings to the gauge dataset and publish its next version."""
-    stations = read_parquet(spark, options.stations, "gauge_stations")
     if options.url:
-        source = gauge_refresh.live_feed(stations, HttpTransport(options.url), options.run_date, options.allow_partial)
+        source = gauge_refresh.live_feed(HttpTransport(options.url), options.run_date, options.allow_partial)
     else:
         source = gauge_refresh.landed_feed(read_parquet(spark, options.feed, "gauge_feed"))
     gauge_refresh.refresh_gauges(
-        source, stations, options.dataset, options.run_date, options.initial_csv, options.lookback_days
+        source,
+        read_parquet(spark, options.stations, "gauge_stations"),
+        options.dataset,
+        options.run_date,
+        initial_csv=options.initial_csv,
+        lookback_days=options.lookback_days,
+        per_station=options.per_station,
+        info=_dataset_info(spark, gauge_refresh.GAUGE_INFO, options.info),
     )
 
 
 def _refresh_loans(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the newest yearly lists to the loans dataset and publish its next version."""
     if options.url:
-        catalogue = spark.createDataFrame(options.list, "dataset_id string, media_type string")
-        source = loan_refresh.live_feed(
-            catalogue, HttpTransport(options.url), options.run_date.year, options.allow_partial
-        )
+        if not options.list:
+            raise ValueError("--url needs at least one --list.")
+        catalogue = small_table(spark, options.list, "dataset_id string, media_type string")
+        transport = HttpTransport(options.url)
+        source = loan_refresh.live_feed(catalogue, transport, options.run_date.year, options.allow_partial)
     else:
         source = loan_refresh.landed_feed(read_parquet(spark, options.feed, "loan_feed"))
     loan_refresh.refresh_loans(
-        spark, source, options.dataset, options.initial_csv, CsvFormat(separator=options.separator)
+        spark,
+        source,
+        options.dataset,
+        initial_csv=options.initial_csv,
+        initial_format=CsvFormat(separator=options.separator, keep_empty=False),
+        info=_dataset_info(spark, loan_refresh.LOAN_INFO, options.info),
     )
 
 
@@ -160,7 +197,8 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--url", help=f"the service's address, with {url_fields} to fill in")
         subparser.add_argument("--dataset", required=True, help="the folder of published versions")
         subparser.add_argument("--initial-csv", help="the stored rows to start from if there is no version yet")
-        subparser.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
+        subparser.add_argument("--run-date", type=date.fromisoformat, default=_today())
+        subparser.add_argument("--info", help="a JSON file with the manifest's title, id, licence, keywords or place")
         subparser.add_argument("--allow-partial", action="store_true", help="go on although downloads stopped early")
         return subparser
 
@@ -174,13 +212,14 @@ def _parser() -> argparse.ArgumentParser:
     gauges = refresh_command("refresh-gauges", _refresh_gauges, "{station_code}, {cursor_date} and {page_size}")
     gauges.add_argument("--stations", required=True, help="the configured stations, as Parquet")
     gauges.add_argument("--lookback-days", type=int, default=0, help="stored days to fetch again")
+    gauges.add_argument("--per-station", action="store_true", help="go on from each station's own last day")
 
     loans = refresh_command("refresh-loans", _refresh_loans, "{dataset_id}, {list_year}, {page_offset} and {page_size}")
     loans.add_argument("--list", type=_pair, action="append", default=[], metavar="DATASET_ID=MEDIA_TYPE")
     loans.add_argument("--separator", default=",", help="that of the initial CSV")
 
     for name, (job, reads) in _FILE_JOBS.items():
-        subparser = command(name, lambda spark, options, job=job: job(spark, options.input, options.output), job)
+        subparser = command(name, partial(_run_file_job, job), job)
         subparser.add_argument("input", help=reads)
         subparser.add_argument("output", help="a new folder for the results")
 

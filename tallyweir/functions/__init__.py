@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM, except Unicode normalisation."""
+"""Column expressions. All of them run inside the JVM, except Unicode normalisation and p-values."""

@@ -1,12 +1,15 @@
-"""The normal quantile of a column, and tail probabilities for single test statistics."""
+"""Normal quantiles, and the tail probabilities of test statistics."""
 
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.columns import ColumnOrName
+
 # Numerator and denominator coefficients, from the constant term up, of the three rational approximations in
 # Wichura (1988), "Algorithm AS 241: The percentage points of the normal distribution".
 _CENTRE = (
@@ -30,6 +33,7 @@ _FAR_TAIL = (
 
 # From here on, the normalising transformation of Wallace (1959) is more accurate than a difference of log-gammas.
 _NEARLY_NORMAL_DOF = 1_000_000
+_SMALLEST_P_VALUE = 1e-100
 _PRECISION = 1e-15
 _TINY = 1e-300
 _MAX_TERMS = 10_000_000
@@ -61,6 +65,17 @@ def _rational(argument: str, numerator: Sequence[float], denominator: Sequence[f
     return polynomial(numerator) / polynomial(denominator)
 
 
+def p_value(tail: Callable[[float, int], float], statistic: ColumnOrName, dof: ColumnOrName) -> Column:
+    """A ``tail`` probability for each aggregated row, 0 if vanishingly small. Spark has none, so this calls Python."""
+
+    def evaluate(statistics: pa.Array, dofs: pa.Array) -> pa.Array:
+        pairs = zip(statistics.to_pylist(), dofs.to_pylist())
+        return pa.array([None if None in pair else tail(*pair) for pair in pairs], pa.float64())
+
+    probability = F.arrow_udf(evaluate, "double")(statistic, dof)
+    return F.when(probability < _SMALLEST_P_VALUE, 0.0).otherwise(probability)
+
+
 def chi_square_tail(statistic: float, dof: int) -> float:
     """P(X >= statistic) for a chi-square variable: the regularised upper incomplete gamma function."""
     if dof <= 0 or statistic <= 0:

@@ -14,6 +14,8 @@ from tallyweir.runtime import scratch_path
 from tallyweir.sources.csv_files import write_csv
 from tallyweir.sources.tables import read_table, write_parquet
 
+FEEDS = ("gauge_feed", "loan_feed")
+
 
 def clean_loan_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn delivered loan records into one typed table, and return it.
@@ -29,10 +31,7 @@ def clean_loan_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def convert_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: Sequence[str] = (
-        "gauge_feed",
-        "loan_feed",
-    )
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: Sequence[str] = FEEDS
 ) -> DataFrame:
     """Write each feed with the text columns that hold dates or numbers converted.
 

@@ -45,12 +45,11 @@ def _summarise(readings: DataFrame, gaps: DataFrame, episodes: DataFrame, outlie
         F.max(LEVEL).alias("peak_level_mm"),
         F.count_if(is_flood()).alias("alert_rows"),
     )
+    in_episodes = F.count_if("in_episode").alias("outliers_in_episodes")
     findings = [
         gaps.groupBy(LOCATION).agg(F.count_if(F.col("grain") == "day").alias("missing_days")),
         episodes.groupBy(LOCATION).agg(F.count("*").alias("episodes"), F.max("n_days").alias("longest_episode_days")),
-        outliers.groupBy(LOCATION).agg(
-            F.count("*").alias("outliers"), F.count_if("in_episode").alias("outliers_in_episodes")
-        ),
+        outliers.groupBy(LOCATION).agg(F.count("*").alias("outliers"), in_episodes),
     ]
     for finding in findings:
         summary = summary.join(finding, LOCATION, "left")

@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.incremental import update_range
-from tallyweir.operators.joins import new_rows
+from tallyweir.operators.joins import join_per_key, join_summaries, new_rows
 from tallyweir.operators.ranking import sort_rows
+from tallyweir.operators.reshaping import small_table
 from tallyweir.plans.gauges import dataset, ingest
 from tallyweir.plans.gauges.dataset import DAY, EARLIEST_DAY, READING_KEY, REPORT_DATE, STATION
 from tallyweir.runtime import cached, materialize, scratch_path
@@ -30,25 +32,26 @@ GAUGE_INFO = DatasetInfo(
     frequency="weekly",
 )
 
-# Takes the first day wanted and gives delivered records, at least all from that day on.
-FeedSource = Callable[[date], DataFrame]
+# Takes stations with their ``start_date`` and gives delivered records, at least all of theirs from that day on.
+FeedSource = Callable[[DataFrame], DataFrame]
 
 
 def landed_feed(feed: DataFrame) -> FeedSource:
     """A source for records that were already delivered."""
-    return lambda start: feed
+    return lambda due: feed
 
 
-def live_feed(stations: DataFrame, transport: Transport, run_date: date, allow_partial: bool = False) -> FeedSource:
-    """A source that downloads every station from the service, and by default fails if any download does."""
+def live_feed(transport: Transport, run_date: date, allow_partial: bool = False) -> FeedSource:
+    """A source that downloads from the service, and by default fails if any station's download does."""
+    protocol = replace(ingest.SERVICE, keys=[STATION, "start_date"])
 
-    def download_from(start: date) -> DataFrame:
-        pages = record_cursor_pages(stations.select(STATION), ingest.SERVICE, transport, start, run_date)
-        download = read_cursor_pages(pages, ingest.SERVICE, start, run_date)
+    def download_stations(due: DataFrame) -> DataFrame:
+        pages = record_cursor_pages(due, protocol, transport, run_date)
+        download = read_cursor_pages(pages, protocol, F.col("start_date"), run_date)
         download.check(allow_partial)
         return ingest.as_feed(download)
 
-    return download_from
+    return download_stations
 
 
 def refresh_gauges(
@@ -58,27 +61,33 @@ def refresh_gauges(
     run_date: date,
     initial_csv: str | None = None,
     lookback_days: int = 0,
+    per_station: bool = False,
     info: DatasetInfo = GAUGE_INFO,
 ) -> RefreshResult:
-    """Fetch the records after the last stored day, add them, and publish the next version under ``dataset_dir``.
+    """Fetch the records after the last stored day, add the new ones, and publish the next version.
 
-    Until that folder has a version, the stored dataset is ``initial_csv``, or empty if there is no such file. Nothing
-    is written if the stored dataset is current or the source has nothing new. ``lookback_days`` fetches that many
-    stored days again, to pick up late and revised readings.
+    Until ``dataset_dir`` has a version, the stored dataset is ``initial_csv``, or empty if there is no such file.
+    Nothing is written if a stored dataset is current or the source has nothing new for it.
+
+    ``lookback_days`` fetches that many stored days again, to pick up late and revised readings. With ``per_station``,
+    each station goes on from its own last day, so one that has stalled or is new catches up.
     """
     spark = stations.sparkSession
     versions = Versions(spark, dataset_dir)
-    stored_csv = versions.current("csv", initial_csv)
-    if stored_csv is None:
-        log.info("Nothing is stored yet; loading everything from %s.", EARLIEST_DAY)
-        return _publish(_fetch(source, stations, EARLIEST_DAY), versions, info)
-
-    stored = read_csv(spark, stored_csv, SCHEMAS["gauge_history"])
-    added = _fetch_missing_days(source, stations, stored, run_date, lookback_days)
-    if added.isEmpty():
-        log.info("There is nothing to add.")
+    stored_csv, schema = versions.current("csv", initial_csv), SCHEMAS["gauge_history"]
+    stored = read_csv(spark, stored_csv, schema) if stored_csv else small_table(spark, [], schema)
+
+    due = materialize(_due_stations(stations, stored, run_date, lookback_days, per_station))
+    records = join_per_key(dataset.typed_records(source(due)), due, [STATION])
+    added = materialize(records.where(F.col(DAY) >= F.col("start_date")).select(*stored.columns))
+    if lookback_days:
+        # Otherwise a station's fetched days all follow its stored ones, so no fetched key can be stored.
+        added = materialize(new_rows(added, stored, READING_KEY))
+    n_added = added.count()
+    log.info("%d readings are new.", n_added)
+    if stored_csv and not n_added:
         return RefreshResult(dataset.standardize(stored), published=None)
-    return _publish(stored.unionByName(added), versions, info)
+    return _publish(stored.union(added), versions, info)
 
 
 def first_load(spark: SparkSession, data_dir: str, dataset_dir: str | None = None) -> DataFrame:
@@ -87,24 +96,15 @@ def first_load(spark: SparkSession, data_dir: str, dataset_dir: str | None = Non
     return refresh_gauges(landed_feed(feed), stations, dataset_dir or scratch_path(spark, "gauges"), REPORT_DATE).rows
 
 
-def _fetch(source: FeedSource, stations: DataFrame, start: date) -> DataFrame:
-    return materialize(dataset.accepted_records(source(start), stations).where(F.col(DAY) >= start).drop("feed_seq"))
-
-
-def _fetch_missing_days(
-    source: FeedSource, stations: DataFrame, stored: DataFrame, run_date: date, lookback_days: int
+def _due_stations(
+    stations: DataFrame, stored: DataFrame, run_date: date, lookback_days: int, per_station: bool
 ) -> DataFrame:
-    mark = stored.agg(F.max(DAY).alias("last_date"), F.lit(run_date).alias("run_date"))
-    plan = update_range(mark, "last_date", "run_date", EARLIEST_DAY).first()
-    log.info("The stored dataset ends on %s; the next day to fetch is %s.", plan.last_date, plan.start_date)
-    if not plan.needs_update:
-        return stored.limit(0)
-    start = max(EARLIEST_DAY, plan.start_date - timedelta(days=lookback_days))
-    fetched = _fetch(source, stations, start)
-    if not lookback_days:
-        # Every fetched day is later than every stored one, so no fetched key can be stored.
-        return fetched
-    return materialize(new_rows(fetched, stored.where(F.col(DAY) >= start), READING_KEY))
+    """The stations to download, with their ``start_date``. There are none if the dataset is current."""
+    keys = [STATION] if per_station else []
+    marks = join_summaries(stations.select(STATION), stored.groupBy(*keys).agg(F.max(DAY).alias("last_date")), keys)
+    plan = update_range(marks.withColumn("run_date", F.lit(run_date)), "last_date", "run_date", EARLIEST_DAY)
+    start = F.greatest(F.date_sub("start_date", lookback_days), F.lit(EARLIEST_DAY))
+    return plan.where("needs_update").select(STATION, start.alias("start_date"))
 
 
 def _publish(rows: DataFrame, versions: Versions, info: DatasetInfo) -> RefreshResult:

@@ -64,7 +64,7 @@ def export_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or scratch_path(spark, "lexicon-features")
     per_word = {"compound_parts": compound_parts("word"), **dataset.sound_features(), **dataset.check_features()}
-    features = dataset.with_outlier_score(dataset.read_entries(spark, data_dir)).withColumns(per_word)
+    features = dataset.with_outlier_score(dataset.read_entries(spark, data_dir).withColumns(per_word))
     written = write_parquet(features, f"{output_dir}/parquet")
     write_csv(written, f"{output_dir}/csv")
     suffixes = affix_counts(written, "word", AFFIX_SIZES).where(F.col("side") == "suffix")

@@ -94,7 +94,6 @@ def _fetch_missing_years(source: FeedSource, stored: DataFrame) -> DataFrame:
     feed = source({kind: FIRST_YEAR if year is None else year + 1 for kind, year in latest.collect()})
     plan = {row.media_type: row.missing_years for row in ingest.plan_years(latest, feed).collect()}
     log.info("Planned years: %s", plan)
-    planned = reduce(
-        or_, [(F.col("media_type") == kind) & ingest.listed_year().isin(years) for kind, years in plan.items()]
-    )
-    return materialize(dataset.clean_records(feed.where(planned)))
+    year = ingest.listed_year()
+    planned = [(F.col("media_type") == kind) & year.isin(years) for kind, years in plan.items()]
+    return materialize(dataset.clean_records(feed.where(reduce(or_, planned))))

@@ -8,6 +8,7 @@ vectors by Lloyd's algorithm, one Spark pass per step.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ from tallyweir.runtime import materialize
 _SAMPLE_SIZE = 2048
 # Distances this close, relative to the vector's own size, count as tied, whatever the matrix library's rounding.
 _TIE_MARGIN = 1e-13
-
-# Takes centres and those of the step before, and gives one row per cluster as :func:`_tally` does.
-_Tally = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# The columns of a tally, which has one row per cluster. They are weighted sums over its vectors of: 1; 1 if the vector
+# came from another cluster in this step; its squared distance to the centre; its coordinates.
+_SIZE, _MOVED, _COST, _COORDINATES = 0, 1, 2, slice(3, None)
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,14 @@ class Clusters:
     centres: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
-    cost: float
+
+
+@dataclass(frozen=True)
+class _Population:
+    n_distinct: float
+    n_vectors: float
+    mean: np.ndarray
+    variance: float
 
 
 def cluster_count(n_vectors: int) -> int:
@@ -56,7 +64,7 @@ def cluster_vectors(df: DataFrame, vector: str, k: int | None = None, seed: int
         points = matrix - clusters.origin
         ids = _nearest(points, clusters.centres)
         distances = np.linalg.norm(points - clusters.means[ids], axis=1)
-        return {"cluster_id": ids, "cluster_size": clusters.sizes[ids].astype(np.int64), "distance": distances}
+        return {"cluster_id": ids, "cluster_size": clusters.sizes[ids], "distance": distances}
 
     return with_vector_results(df, vector, assign, "cluster_id int, cluster_size bigint, distance double")
 
@@ -74,73 +82,62 @@ def fit_kmeans(
 
     Copies of a vector are counted first and then handled once, with a weight. Without vectors, there is no result.
     """
-    distinct = materialize(
-        df.where(F.col(vector).isNotNull()).groupBy(F.col(vector).alias("vector")).agg(F.count("*").alias("weight"))
-    )
+    vectors = df.select(F.col(vector).alias("vector")).dropna()
+    distinct = materialize(vectors.groupBy("vector").agg(F.count("*").alias("weight")))
     if distinct.isEmpty():
         return None
-    origin, n_vectors, sample, weights = _importance_sample(distinct, seed)
-    k = k or cluster_count(n_vectors)
-
-    def on_sample(centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        return _tally(sample, weights, centres, previous)
-
-    def on_all(centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        return sum_over_batches(
-            distinct, lambda batch: _tally(
-                as_matrix(batch["vector"]) - origin, batch["weight"].to_numpy(), centres, previous
-            )
-        )
-
-    def refine(tally: _Tally, centres: np.ndarray) -> Clusters:
-        sums = tally(centres, centres)
-        for _ in range(max_passes):
-            means = _means(sums, sample)
-            following = tally(means, centres)
-            if sums[:, _WEIGHT].all() and following[:, _MOVED].sum() <= tolerance * sums[:, _WEIGHT].sum():
-                break
-            centres, sums = means, following
-        used = sums[:, _WEIGHT] > 0
-        return Clusters(origin, centres[used], _means(sums[used], sample), sums[used, _WEIGHT], sums[:, _COST].sum())
+    population = _describe(distinct)
+    sample, sample_weights = _importance_sample(distinct, population, seed)
+    k = k or cluster_count(int(population.n_vectors))
+    refine = partial(_lloyd, spares=sample, tolerance=tolerance, max_passes=max_passes)
 
-    chance = np.random.default_rng(seed)
-    trials = [refine(on_sample, _spread_seeds(sample, weights, k, chance)) for _ in range(starts)]
-    return refine(on_all, min(trials, key=lambda trial: trial.cost).centres)
+    def tally_all(centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
+        def tally_batch(batch: pa.RecordBatch) -> np.ndarray:
+            return _tally(as_matrix(batch["vector"]) - population.mean, batch["weight"].to_numpy(), centres, previous)
 
+        return sum_over_batches(distinct, tally_batch)
 
-def _importance_sample(distinct: DataFrame, seed: int) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
-    """The mean and number of all vectors, and a centred, weighted sample that stands in for them.
+    chance = np.random.default_rng(seed)
+    tally_sample = partial(_tally, sample, sample_weights)
+    trials = [refine(tally_sample, _spread_seeds(sample, sample_weights, k, chance)) for _ in range(starts)]
+    best_start, _ = min(trials, key=lambda trial: trial[1][:, _COST].sum())
+    centres, sums = refine(tally_all, best_start)
+    return Clusters(population.mean, centres, _means(sums, sample), sums[:, _SIZE].astype(np.int64))
 
-    Frequent and far-out vectors are drawn more often and weighted less (Bachem, Lucic and Krause, 2018), so a small
-    but distant cluster isn't missed.
-    """
 
+def _describe(distinct: DataFrame) -> _Population:
     def moments(batch: pa.RecordBatch) -> np.ndarray:
         points, weights = as_matrix(batch["vector"]), batch["weight"].to_numpy()
         return np.array([[len(points), weights.sum(), weights @ (points**2).sum(axis=1), *(weights @ points)]])
 
     n_distinct, n_vectors, squares, *sums = sum_over_batches(distinct, moments)[0].tolist()
-    origin = np.array(sums) / n_vectors
-    variance = squares / n_vectors - float(origin @ origin)
-    measured = with_vector_results(
-        distinct, "vector", lambda points: {"offset": ((points - origin) ** 2).sum(axis=1)}, "offset double"
-    )
-    remoteness = F.greatest(F.lit(1.0), F.try_divide("offset", F.lit(variance)))
-    share = F.greatest(F.lit(1 / n_distinct), remoteness * F.col("weight") / n_vectors)
+    mean = np.array(sums) / n_vectors
+    return _Population(n_distinct, n_vectors, mean, variance=squares / n_vectors - float(mean @ mean))
+
+
+def _importance_sample(distinct: DataFrame, population: _Population, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A centred sample of the vectors, and weights with which it stands in for all of them.
+
+    Frequent and far-out vectors are drawn more often and weighted less (Bachem, Lucic and Krause, 2018), so a small
+    but distant cluster isn't missed.
+    """
+
+    def offsets(points: np.ndarray) -> dict[str, np.ndarray]:
+        return {"offset": ((points - population.mean) ** 2).sum(axis=1)}
+
+    remoteness = F.greatest(F.lit(1.0), F.try_divide("offset", F.lit(population.variance)))
+    share = F.greatest(F.lit(1 / population.n_distinct), remoteness * F.col("weight") / population.n_vectors)
     drawn = (
-        measured.withColumns(
-            {
-                "chance": F.least(F.lit(1.0), _SAMPLE_SIZE * share),
-                "draw": F.xxhash64(F.lit(seed), "vector") / 2.0**64 + 0.5,
-            }
-        )
+        with_vector_results(distinct, "vector", offsets, "offset double")
+        .withColumn("chance", F.least(F.lit(1.0), _SAMPLE_SIZE * share))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "vector") / 2.0**64 + 0.5)
         .where(F.col("draw") <= F.col("chance"))
         .orderBy("draw")
         .limit(4 * _SAMPLE_SIZE)
         .toArrow()
     )
-    sample = as_matrix(drawn["vector"].combine_chunks()) - origin
-    return origin, int(n_vectors), sample, drawn["weight"].to_numpy() / drawn["chance"].to_numpy()
+    points = as_matrix(drawn["vector"].combine_chunks()) - population.mean
+    return points, drawn["weight"].to_numpy() / drawn["chance"].to_numpy()
 
 
 def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, chance: np.random.Generator) -> np.ndarray:
@@ -155,32 +152,44 @@ def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, chance: np.ra
     return np.array(seeds)
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    distances = squared_distances(points, centres)
-    least = distances.min(axis=1)
-    return (distances <= (least + _TIE_MARGIN * (least + (points**2).sum(axis=1)))[:, None]).argmax(axis=1)
+def _lloyd(
+    tally: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    centres: np.ndarray,
+    spares: np.ndarray,
+    tolerance: float,
+    max_passes: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The centres and tally of the last step from which few vectors move on, without any empty clusters."""
+    sums = tally(centres, centres)
+    for _ in range(max_passes):
+        means = _means(sums, spares)
+        following = tally(means, centres)
+        if sums[:, _SIZE].all() and following[:, _MOVED].sum() <= tolerance * sums[:, _SIZE].sum():
+            break
+        centres, sums = means, following
+    used = sums[:, _SIZE] > 0
+    return centres[used], sums[used]
 
 
-_WEIGHT, _MOVED, _COST, _COORDINATES = 0, 1, 2, slice(3, None)
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    distances = squared_distances(points, centres)
+    least = distances.min(axis=1, keepdims=True)
+    margin = _TIE_MARGIN * (least + (points**2).sum(axis=1, keepdims=True))
+    return (distances <= least + margin).argmax(axis=1)
 
 
 def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    """Per cluster, the weighted sums of: its points, those that changed cluster, squared distances and coordinates."""
     ids = _nearest(points, centres)
-    terms = [
-        np.ones(len(points)),
-        ids != _nearest(points, previous),
-        ((points - centres[ids]) ** 2).sum(axis=1),
-        *points.T,
-    ]
-    return np.column_stack([np.bincount(ids, weights * term, len(centres)) for term in terms])
-
-
-def _means(sums: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """The cluster means. A cluster that has run empty starts again at the sample point that is worst served."""
-    filled = sums[:, _WEIGHT] > 0
-    means = sums[:, _COORDINATES] / np.where(filled, sums[:, _WEIGHT], 1)[:, None]
+    moved = ids != _nearest(points, previous)
+    costs = ((points - centres[ids]) ** 2).sum(axis=1)
+    return np.column_stack([np.bincount(ids, weights * term, len(centres)) for term in [1.0, moved, costs, *points.T]])
+
+
+def _means(sums: np.ndarray, spares: np.ndarray) -> np.ndarray:
+    """The cluster means. A cluster that has run empty starts again at the spare point that is worst served."""
+    filled = sums[:, _SIZE] > 0
+    means = sums[:, _COORDINATES] / np.where(filled, sums[:, _SIZE], 1)[:, None]
     for empty in np.flatnonzero(~filled):
-        means[empty] = sample[squared_distances(sample, means[filled]).min(axis=1).argmax()]
+        means[empty] = spares[squared_distances(spares, means[filled]).min(axis=1).argmax()]
         filled[empty] = True
     return means

@@ -71,11 +71,8 @@ def pareto_table(totals: DataFrame, label: str, total: str, k: int = 20, head_sh
     def in_head(rank: Column) -> Column:
         return _cumulative_share(total, rank) <= head_share
 
-    head = explode_positions(
-        runs.where(in_head(_first_rank()) | in_head(F.col("rank"))), _first_rank(), F.col("rank"), "at"
-    )
-    running = F.sum(total).over(Window.orderBy("place"))
-    listed = top_rows(totals, best_first(total, label), k).withColumn("cum_share", running)
-    return with_figures(listed, head.agg(F.count_if(in_head(F.col("at"))).alias("keys_in_head"))).withColumn(
-        "cum_share", F.try_divide("cum_share", runs.agg(F.max("sum_total")).scalar())
-    )
+    first, last = _first_rank(), F.col("rank")
+    head = explode_positions(runs.where(in_head(first) | in_head(last)), first, last, "at")
+    running, grand_total = F.sum(total).over(Window.orderBy("place")), runs.agg(F.max("sum_total")).scalar()
+    listed = top_rows(totals, best_first(total, label), k).withColumn("cum_share", F.try_divide(running, grand_total))
+    return with_figures(listed, head.agg(F.count_if(in_head(F.col("at"))).alias("keys_in_head")))

@@ -84,9 +84,8 @@ def flow_edges(df: DataFrame, stages: Sequence[str]) -> DataFrame:
         variant(stage=number, source_label=F.col(source), target_label=F.col(target))
         for number, (source, target) in enumerate(pairwise(stages), start=1)
     ]
-    edges = materialize(
-        fan_out(df, *steps).groupBy("stage", "source_label", "target_label").agg(F.count("*").alias("weight"))
-    )
+    passages = fan_out(df, *steps)
+    edges = materialize(passages.groupBy("stage", "source_label", "target_label").agg(F.count("*").alias("weight")))
     labels = edges.select(F.explode(F.array("source_label", "target_label")).alias("label")).distinct()
     nodes = rank_all(labels, [F.col("label")]).select("label", (F.col("place") - 1).cast("int"))
     return (

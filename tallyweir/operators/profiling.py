@@ -118,9 +118,8 @@ def approximate_distinct_counts(df: DataFrame) -> DataFrame:
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
         return variant(non_null=F.count(value), distinct_estimate=F.least(estimate, F.count(value)))
 
-    return _per_column(hashes, "counts", [figures(named(name)) for name in df.columns]).select(
-        "column_name", "counts.*"
-    )
+    counts = _per_column(hashes, "counts", [figures(named(name)) for name in df.columns])
+    return counts.select("column_name", "counts.*")
 
 
 def missingness_map(df: DataFrame, order: str, bands: int = 100) -> DataFrame:
@@ -182,9 +181,8 @@ def group_missingness(df: DataFrame, group: str, column: str, other: str, **tall
     return (
         parts.groupBy(group)
         .agg(F.count(other).alias("n_distinct"), *totals)
-        .select(
-            group, "non_null", F.expr("(n_rows - non_null) / n_rows").alias("missing_share"), "n_distinct", *tallies
-        )
+        .withColumn("missing_share", F.expr("(n_rows - non_null) / n_rows"))
+        .select(group, "non_null", "missing_share", "n_distinct", *tallies)
     )
 
 

@@ -82,9 +82,8 @@ def quantile_filter(df: DataFrame, value: str, level: float, upper: bool = True)
     The threshold is computed first and enters the filter as a constant, so the scan can skip data by it.
     """
     threshold = F.lit(next(iter(quantile_values(df, value, [level])), None)).cast("double")
-    return df.where(F.col(value) >= threshold if upper else F.col(value) <= threshold).withColumn(
-        "threshold", threshold
-    )
+    beyond = F.col(value) >= threshold if upper else F.col(value) <= threshold
+    return df.where(beyond).withColumn("threshold", threshold)
 
 
 def named_quantile_bin(df: DataFrame, value: str, labels: Sequence[str]) -> Column:

@@ -91,10 +91,8 @@ def leaderboards(
     The result has the ``period`` (null for all periods), ``scope``, ``segment``, ``dimension``, ``label``, ``score``
     and ``place``. Rows need a period. Null labels are never ranked, and a null segment has no board.
     """
-    labelled = fan_out(
-        df, *[variant(F.col(name).isNotNull(), dimension=name, label=F.col(name)) for name in dimensions]
-    )
-    finest = labelled.groupBy("dimension", "label", period, *segments).agg(F.sum(value).alias(value))
+    labels = [variant(F.col(name).isNotNull(), dimension=name, label=F.col(name)) for name in dimensions]
+    finest = fan_out(df, *labels).groupBy("dimension", "label", period, *segments).agg(F.sum(value).alias(value))
     scoped = fan_out(
         finest,
         variant(scope="overall", segment=None),

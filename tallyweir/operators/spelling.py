@@ -59,9 +59,8 @@ def suffixes_by_class(df: DataFrame, word: str, label: str, sizes: Sequence[int]
     fillers = with_each_category(counts.select(label).distinct(), spares.drop("place")).withColumn("n_words", F.lit(0))
     lists = top_groups(counts.unionByName(fillers), ["suffix"], F.sum("n_words"), k, keys=["suffix_len", label])
     list_total = F.sum("n_words").over(Window.partitionBy("suffix_len", label))
-    return lists.withColumnRenamed("score", "n_words").withColumn(
-        "percent", F.bround(100.0 * F.col("n_words") / list_total, 2)
-    )
+    percent = F.bround(100.0 * F.col("n_words") / list_total, 2)
+    return lists.withColumnRenamed("score", "n_words").withColumn("percent", percent)
 
 
 def commonest_characters(df: DataFrame, text: str, k: int) -> str:

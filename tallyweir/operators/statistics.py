@@ -1,36 +1,26 @@
 """Correlation, significance tests and line fits."""
 
-import math
 import random
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.distributions import chi_square_tail, student_t_two_sided
+from tallyweir.functions.distributions import chi_square_tail, p_value, student_t_two_sided
 from tallyweir.operators.crosstabs import crosstab
+from tallyweir.operators.joins import with_each_category, with_figures
 from tallyweir.operators.quantiles import quantile_values
 from tallyweir.operators.ranking import sample_rows
 from tallyweir.operators.reshaping import small_table, variant
 from tallyweir.operators.summaries import varies
 from tallyweir.runtime import materialize
 
-# Smaller p-values are reported as 0.
-_SMALLEST_P_VALUE = 1e-100
 # A fit counts as perfect if it leaves less than this share of the variance, which is all rounding error.
 _PERFECT_FIT = 1e-14
 _INLIER_SLACK = 1e-9
 
 
-def _doubles(**figures: float | None) -> dict[str, Column]:
-    return {name: F.lit(figure).cast("double") for name, figure in figures.items()}
-
-
-def _reported(p_value: float) -> float:
-    return p_value if p_value >= _SMALLEST_P_VALUE else 0.0
-
-
 def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for each ordered pair of features, over the ``n`` rows with both; null for a constant."""
     cells = []
@@ -52,36 +42,45 @@ def chi_square(df: DataFrame, row: str, column: str) -> DataFrame:
     cells = materialize(crosstab(df, row, column).withColumnRenamed("amount", "observed"))
     total, n_cells, n_columns = cells.agg(F.sum("observed"), F.count("*"), F.count_distinct(column)).first()
     dof = (n_cells // n_columns - 1) * (n_columns - 1) if n_cells else 0
-    cells = cells.withColumn("expected", F.col("row_total").cast("double") * F.col("column_total") / F.lit(total))
-    gap = F.greatest(F.abs(F.col("observed") - F.col("expected")) - (0.5 if dof == 1 else 0.0), F.lit(0.0))
-    statistic = cells.agg(F.sum(gap * gap / F.col("expected"))).first()[0] or 0.0
-    return cells.select(row, column, "observed", "row_share", "expected").withColumns(
-        {"chi2": F.lit(statistic), "dof": F.lit(dof), "p_value": F.lit(_reported(chi_square_tail(statistic, dof)))}
+    expected = F.col("row_total").cast("double") * F.col("column_total") / F.lit(total)
+    gap = F.greatest(F.abs(F.col("observed") - expected) - (0.5 if dof == 1 else 0.0), F.lit(0.0))
+    test = cells.agg(F.sum(gap * gap / expected).alias("chi2"), F.lit(dof).alias("dof"))
+    return with_figures(
+        cells.select(row, column, "observed", "row_share", expected.alias("expected")),
+        test.withColumn("p_value", p_value(chi_square_tail, "chi2", "dof")),
     )
 
 
-def ols_fit(df: DataFrame, x: str, y: str) -> DataFrame:
-    """One row with the least-squares line of y on x and the two-sided t-test of its slope.
+def ols_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The least-squares line of y on x per group, with the two-sided t-test of its slope.
 
     All figures but ``n`` are null with fewer than three points or a constant column. A perfect fit has no ``t_value``.
     """
-    n, both_vary, mean_x, mean_y, var_x, var_y, covariance = (
+    defined = (F.count("*") >= 3) & varies(x) & varies(y)
+    moments = (
         df.dropna(subset=[x, y])
-        .agg(F.count("*"), varies(x) & varies(y), F.avg(x), F.avg(y), F.var_pop(x), F.var_pop(y), F.covar_pop(x, y))
-        .first()
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n"),
+            F.when(defined, F.regr_slope(y, x)).alias("slope"),
+            F.when(defined, F.regr_intercept(y, x)).alias("intercept"),
+            F.when(defined, F.stddev_pop(y) / F.stddev_pop(x)).alias("spread_ratio"),
+        )
     )
-    figures = dict.fromkeys(["slope", "intercept", "slope_se", "t_value", "p_value", "r", "r_squared"])
-    if n >= 3 and both_vary:
-        slope = covariance / var_x
-        r = max(-1.0, min(1.0, covariance / math.sqrt(var_x * var_y)))
-        figures.update(slope=slope, intercept=mean_y - slope * mean_x, slope_se=0.0, p_value=0.0, r=r, r_squared=r * r)
-        if 1 - r * r > _PERFECT_FIT:
-            error = math.sqrt((1 - r * r) * var_y / var_x / (n - 2))
-            figures.update(
-                slope_se=error, t_value=slope / error, p_value=_reported(student_t_two_sided(slope / error, n - 2))
-            )
-    schema = ", ".join(["n bigint", *[f"{name} double" for name in figures]])
-    return small_table(df.sparkSession, [(n, *figures.values())], schema)
+    dof, r = F.col("n") - 2, F.col("slope") / F.col("spread_ratio")
+    perfect = 1 - r * r <= _PERFECT_FIT
+    error = F.when(perfect, 0.0).when(dof > 0, F.col("spread_ratio") * F.sqrt((1 - r * r) / dof))
+    t = F.try_divide("slope", error)
+    return moments.select(
+        *keys,
+        "n",
+        "slope",
+        "intercept",
+        error.alias("slope_se"),
+        t.alias("t_value"),
+        F.when(perfect, 0.0).otherwise(p_value(student_t_two_sided, t, dof)).alias("p_value"),
+        F.when(perfect, F.signum(r)).otherwise(r).alias("r"),
+    ).withColumn("r_squared", F.col("r") * F.col("r"))
 
 
 def ransac_fit(df: DataFrame, key: str, x: str, y: str, trials: int = 100, seed: int = 0) -> DataFrame:
@@ -93,31 +92,20 @@ def ransac_fit(df: DataFrame, key: str, x: str, y: str, trials: int = 100, seed:
     null if x is constant. ``key`` identifies a row.
     """
     points = materialize(df.dropna(subset=[x, y]))
-    threshold = _median_absolute_deviation(points, y)
-    is_inlier = F.abs(F.col(y) - (F.col("trial_slope") * F.col(x) + F.col("trial_intercept"))) <= (
-        F.col("threshold") + _INLIER_SLACK
+    points = points.withColumn("threshold", F.lit(_median_absolute_deviation(points, y)).cast("double"))
+    lines = _trial_lines(points, key, x, y, trials, seed)
+    residual = F.col(y) - (F.col("trial_slope") * F.col(x) + F.col("trial_intercept"))
+    is_inlier = F.abs(residual) <= F.col("threshold") + _INLIER_SLACK
+    refit = [F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept")]
+    winner = (
+        with_each_category(points, lines)
+        .where(is_inlier)
+        .groupBy(*lines.columns)
+        .agg(F.count("*").alias("inliers"), *refit)
+        .orderBy(F.desc("inliers"), *lines.columns)
+        .limit(1)
     )
-    winner = dict.fromkeys(["trial_slope", "trial_intercept", "slope", "intercept"])
-    if lines := _trial_lines(points, key, x, y, trials, seed):
-        slopes, intercepts = zip(*lines)
-        candidates = F.arrays_zip(
-            F.lit(list(slopes)).alias("trial_slope"), F.lit(list(intercepts)).alias("trial_intercept")
-        )
-        winner = (
-            points.select(x, y, F.lit(threshold).alias("threshold"), F.inline(candidates))
-            .where(is_inlier)
-            .groupBy("trial_slope", "trial_intercept")
-            .agg(
-                F.count("*").alias("inliers"),
-                F.regr_slope(y, x).alias("slope"),
-                F.regr_intercept(y, x).alias("intercept"),
-            )
-            .orderBy(F.desc("inliers"), "trial_slope", "trial_intercept")
-            .drop("inliers")
-            .first()
-            .asDict()
-        )
-    return points.withColumns(_doubles(threshold=threshold, **winner)).withColumn("is_inlier", is_inlier)
+    return with_figures(points, winner.drop("inliers")).withColumn("is_inlier", is_inlier)
 
 
 def _median_absolute_deviation(df: DataFrame, value: str) -> float | None:
@@ -127,19 +115,18 @@ def _median_absolute_deviation(df: DataFrame, value: str) -> float | None:
     return quantile_values(df.select(F.abs(F.col(value) - median[0]).alias(value)), value, [0.5])[0]
 
 
-def _trial_lines(points: DataFrame, key: str, x: str, y: str, trials: int, seed: int) -> list[tuple[float, float]]:
-    """The distinct (slope, intercept) of ``trials`` lines through two random points with different x."""
+def _trial_lines(points: DataFrame, key: str, x: str, y: str, trials: int, seed: int) -> DataFrame:
+    """The distinct ones among ``trials`` lines through two random points with different x."""
     pool = sorted(sample_rows(points, [key], 2 * trials, seed).select(x, y).collect())
     if pool and pool[0][x] == pool[-1][x]:
         others = points.where(F.col(x) != pool[0][x])
         pool = sorted(pool + sample_rows(others, [key], trials, seed).select(x, y).collect())
-    if not pool or pool[0][x] == pool[-1][x]:
-        return []
-    chance = random.Random(seed)
     lines = set()
-    for _ in range(trials):
-        x1, y1 = chance.choice(pool)
-        x2, y2 = chance.choice([point for point in pool if point[0] != x1])
-        slope = (y2 - y1) / (x2 - x1)
-        lines.add((slope, y1 - slope * x1))
-    return sorted(lines)
+    if pool and pool[0][x] != pool[-1][x]:
+        chance = random.Random(seed)
+        for _ in range(trials):
+            x1, y1 = chance.choice(pool)
+            x2, y2 = chance.choice([point for point in pool if point[0] != x1])
+            slope = (y2 - y1) / (x2 - x1)
+            lines.add((slope, y1 - slope * x1))
+    return small_table(points.sparkSession, sorted(lines), "trial_slope double, trial_intercept double")

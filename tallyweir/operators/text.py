@@ -87,9 +87,8 @@ def count_items(df: DataFrame, items: Column, name: str) -> DataFrame:
 
 def vocabulary_stats(token_counts: DataFrame) -> DataFrame:
     """One row on the richness of a vocabulary from :func:`count_items`. Ratios are null without tokens."""
-    tokens, types, once = F.coalesce(F.sum("occurrences"), F.lit(0)), F.count("*"), F.count_if(
-        F.col("occurrences") == 1
-    )
+    tokens = F.coalesce(F.sum("occurrences"), F.lit(0))
+    types, once = F.count("*"), F.count_if(F.col("occurrences") == 1)
     return token_counts.agg(
         tokens.alias("n_tokens"),
         types.alias("vocabulary_size"),

@@ -53,19 +53,18 @@ def with_vector_results(
     df: DataFrame, vector: str, compute: Callable[[np.ndarray], Mapping[str, np.ndarray]], fields: str
 ) -> DataFrame:
     """Add the columns ``fields``, which ``compute`` derives from a matrix of vectors; null for a null vector."""
+    schema = StructType.fromDDL(fields)
+    result_type = to_arrow_type(schema)
 
     def apply(vectors: pa.Array) -> pa.Array:
         present = vectors.is_valid().to_numpy(zero_copy_only=False)
         if not present.any():
             return pa.nulls(len(vectors), result_type)
         results = compute(as_matrix(vectors.drop_null()))
-        packed = pa.StructArray.from_arrays(
-            [pa.array(results[field.name], field.type) for field in result_type], type=result_type
-        )
-        return packed.take(pa.array(np.cumsum(present) - 1, mask=~present))
+        columns = [pa.array(results[field.name], field.type) for field in result_type]
+        places = pa.array(np.cumsum(present) - 1, mask=~present)
+        return pa.StructArray.from_arrays(columns, type=result_type).take(places)
 
-    schema = StructType.fromDDL(fields)
-    result_type = to_arrow_type(schema)
     return df.withColumn("_results", F.arrow_udf(apply, schema)(vector)).select("*", "_results.*").drop("_results")
 
 

@@ -69,9 +69,8 @@ def cursor_fetch(spark: SparkSession, data_dir: str, run_date: date = REPORT_DAT
 
 def failed_downloads(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Each station whose archived download failed, with the cursor from which to resume it."""
-    return _archived_download(spark, data_dir, run_date).unfinished.select(
-        STATION, F.col("resume_at").alias("cursor_date")
-    )
+    unfinished = _archived_download(spark, data_dir, run_date).unfinished
+    return unfinished.select(STATION, F.col("resume_at").alias("cursor_date"))
 
 
 def as_feed(download: Download) -> DataFrame:
@@ -95,6 +94,7 @@ def preferred_series(spark: SparkSession, data_dir: str) -> DataFrame:
         LOCATION, *READING_KEY, "data_production_date"
     )
     readings = joins.join_per_key(stored, priorities, [STATION], "left")
+    # The smallest struct wins. Unlike a window, that is settled inside each task before the shuffle.
     age = F.timestamp_diff("MICROSECOND", "data_production_date", F.lit(EARLIEST_DAY).cast("timestamp_ntz"))
     last = F.lit(2**63 - 1)
     preference = F.struct(

@@ -28,14 +28,15 @@ def to_entries(raw: DataFrame) -> DataFrame:
 
     Word and lemma are trimmed, an empty lemma or gender is null, and the frequency is a number.
     """
-    trimmed = raw.withColumn("word", strip("word")).where(F.col("word") != "")
-    return spread(dedup_keep(trimmed, ["word"], "entry_id"), "word", scan=raw).withColumns(
+    # Counting senses first lets a report that needs only their number leave the definitions out of the shuffle.
+    rows = raw.withColumns({"word": strip("word"), "num_senses": sense_count("definitions")})
+    firsts = dedup_keep(rows.where(F.col("word") != ""), ["word"], "entry_id")
+    return spread(firsts, "word", scan=raw).withColumns(
         {
             "gender": empty_to_null("gender"),
             "base_form": empty_to_null(strip("base_form")),
             "frequency_index": parse_number("frequency_index"),
             "word_len": F.length("word"),
-            "num_senses": sense_count("definitions"),
         }
     )
 

@@ -49,9 +49,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For gender, lemma and transcription: how many entries have one, how many differ, and the commonest."""
-    return describe_categorical(
-        dataset.kept_entries(spark, data_dir, "gender", "base_form", "phonological_transcription")
-    )
+    fields = dataset.kept_entries(spark, data_dir, "gender", "base_form", "phonological_transcription")
+    return describe_categorical(fields)
 
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,8 @@ def frequency_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polysemy_by_gender(spark: SparkSession, data_dir: str, cap: int = 3) -> DataFrame:
     """How many senses the words of each gender have."""
-    shares = crosstabs.capped_distribution(
-        read_entries(spark, data_dir).dropna(subset=["gender"]), "num_senses", cap, ["gender"]
-    )
+    gendered = read_entries(spark, data_dir).dropna(subset=["gender"])
+    shares = crosstabs.capped_distribution(gendered, "num_senses", cap, ["gender"])
     return shares.withColumnsRenamed({"level": "senses", "n_rows": "n_words"})
 
 

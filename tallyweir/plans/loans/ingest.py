@@ -29,16 +29,14 @@ def latest_years(stored: DataFrame) -> DataFrame:
 
 def plan_years(latest: DataFrame, feed: DataFrame) -> DataFrame:
     """Add to :func:`latest_years` the consecutive newer years that a feed offers."""
-    return missing_partitions(
-        latest, feed.select("media_type", listed_year().alias("year")), "media_type", "year", FIRST_YEAR
-    )
+    offered = feed.select("media_type", listed_year().alias("year"))
+    return missing_partitions(latest, offered, "media_type", "year", FIRST_YEAR)
 
 
 def update_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored year of each media type, and the consecutive newer years that the source offers."""
-    return plan_years(
-        latest_years(read_table(spark, data_dir, "loan_history")), read_table(spark, data_dir, "loan_feed")
-    )
+    latest = latest_years(read_table(spark, data_dir, "loan_history"))
+    return plan_years(latest, read_table(spark, data_dir, "loan_feed"))
 
 
 def offset_fetch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,9 @@ def top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, label, eligible in (("authors", author, named), ("years", F.col("year").cast("string"), F.lit(True))):
         entries.append(variant(eligible, list_name=name, segment=None, label=label, score=loans))
         for by in ("audience", "media_type"):
-            in_segment = eligible & F.col(by).isNotNull()
-            entries.append(
-                variant(in_segment, list_name=f"{name}_per_{by}", segment=F.col(by), label=label, score=loans)
-            )
+            segment, per = F.col(by), f"{name}_per_{by}"
+            in_segment = eligible & segment.isNotNull()
+            entries.append(variant(in_segment, list_name=per, segment=segment, label=label, score=loans))
     scores = (
         fan_out(attributed_loans(spark, data_dir), *entries)
         .groupBy("list_name", "segment", "label")

@@ -12,10 +12,8 @@ from tallyweir.sources.tables import read_table
 def clusters(spark: SparkSession, data_dir: str, k: int | None = None, seed: int = 0) -> DataFrame:
     """Each vector's k-means cluster and its distance to that cluster's mean. A damaged vector has neither."""
     stored = read_table(spark, data_dir, "embeddings")
-    usable = stored.select(
-        "vec_id", F.when(is_usable_vector(stored, "embedding"), F.col("embedding")).alias("embedding")
-    )
-    return cluster_vectors(usable, "embedding", k, seed).drop("embedding")
+    usable = stored.withColumn("embedding", F.when(is_usable_vector(stored, "embedding"), F.col("embedding")))
+    return cluster_vectors(usable, "embedding", k, seed).drop("embedding", "label")
 
 
 def projection(spark: SparkSession, data_dir: str) -> DataFrame:

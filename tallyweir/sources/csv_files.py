@@ -56,17 +56,15 @@ def write_csv(df: DataFrame, path: str, dialect: CsvFormat = COMMA_CSV) -> DataF
     File names sort in the order of the frame. Nested values become JSON, and in Latin-1 each character that the
     encoding lacks becomes a question mark.
     """
-    flat = convert_columns(
-        df, [field.name for field in df.schema if not isinstance(field.dataType, AtomicType)], F.to_json
-    )
+    nested = [field.name for field in df.schema if not isinstance(field.dataType, AtomicType)]
+    flat = convert_columns(df, nested, F.to_json)
     # The writer's own format would cut times to milliseconds.
     times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     fields = convert_columns(flat, times, lambda time: time.cast("string"))
     if dialect.encoding == LATIN_1:
         fields = convert_columns(fields, text_columns(flat), lambda text: F.regexp_replace(text, r"[^\x00-\xFF]", "?"))
-    fields.write.options(
-        **dialect.options(), quoteAll=dialect.quote_all, maxRecordsPerFile=_MAX_ROWS_PER_FILE
-    ).csv(path)
+    writer = fields.write.options(**dialect.options(), maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+    writer.csv(path, quoteAll=dialect.quote_all)
     return _reader(df.sparkSession, dialect).schema(flat.schema).csv(path)
 
 

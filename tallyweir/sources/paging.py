@@ -78,11 +78,11 @@ class Download:
         log.warning(message)
 
 
-def read_cursor_pages(pages: DataFrame, protocol: CursorProtocol, start: date, run_date: date) -> Download:
+def read_cursor_pages(pages: DataFrame, protocol: CursorProtocol, start: date | Column, run_date: date) -> Download:
     """Follow each series from ``start``. The day after a page's latest date is the next cursor.
 
     A download is complete at a short page, at one that doesn't move the cursor on, or at one that reaches the day
-    before ``run_date``. It has failed at a cursor without a usable answer.
+    before ``run_date``. It has failed at a cursor without a usable answer. ``start`` may be one of the protocol's keys.
     """
     yesterday = run_date - timedelta(days=1)
     answered = pages.withColumn("answer", _answer(f"{protocol.list_field} array<struct<{protocol.date_field} string>>"))
@@ -93,7 +93,7 @@ def read_cursor_pages(pages: DataFrame, protocol: CursorProtocol, start: date, r
         answered,
         protocol.keys,
         position=F.col("cursor_date"),
-        reachable=F.col("cursor_date").between(start, max(start, yesterday)),
+        reachable=F.col("cursor_date").between(start, F.greatest(F.lit(start), F.lit(yesterday))),
         next_position=F.when(goes_on, F.date_add(latest, 1)),
     )
     outcome = F.when(F.col("resume_at").isNull(), "complete").otherwise("failed")
@@ -112,7 +112,7 @@ def read_offset_pages(pages: DataFrame, protocol: OffsetProtocol) -> Download:
         pages.withColumn("answer", _answer(fields)),
         protocol.keys,
         position=offset,
-        reachable=offset.between(0, last_offset) & (F.pmod(offset, protocol.page_size) == 0),
+        reachable=F.array_contains(F.sequence(F.lit(0), F.lit(last_offset), F.lit(protocol.page_size)), offset),
         n_records=F.coalesce(F.array_size(F.col("answer")[protocol.list_field]), F.lit(0)),
         announced=F.coalesce(parse_number(F.col("answer")[protocol.total_field]), F.lit(0)),
     )

@@ -63,15 +63,14 @@ def record_cursor_pages(
     series: DataFrame,
     protocol: CursorProtocol,
     transport: Transport,
-    start: date,
     run_date: date,
     page_size: int = 20_000,
     connections: int = 8,
 ) -> DataFrame:
-    """Download each row of ``series`` from ``start`` up to the day before ``run_date``."""
+    """Download each row of ``series`` from its ``start_date`` up to the day before ``run_date``."""
 
     def pages_of(request: dict) -> Iterator[dict]:
-        cursor = start
+        cursor = request["start_date"]
         while True:
             page = _ask(transport, request | {"cursor_date": cursor, "page_size": page_size})
             yield page

@@ -72,9 +72,10 @@ class Versions:
 
     def latest(self) -> str | None:
         """The name of the newest complete version, if there is one."""
-        return next(
-            (name for name in reversed(self._names()) if files.exists(self._spark, self._manifest_path(name))), None
-        )
+        for name in reversed(self._names()):
+            if files.exists(self._spark, self._manifest_path(name)):
+                return name
+        return None
 
     def current(self, part: str, initial: str | None = None) -> str | None:
         """The path of one part of the latest version. Before the first version it is ``initial``, if that exists."""

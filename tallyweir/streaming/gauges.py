@@ -76,9 +76,11 @@ def episodes_table(spark: SparkSession, target_dir: str) -> MergedTable:
 def track_episodes(spark: SparkSession, landing: Landing, target_dir: str) -> DataFrame:
     """Bring :func:`episodes_table` up to date and return it. A late reading can extend an episode or join two."""
     table = episodes_table(spark, target_dir)
-    landing.drain(
-        spark, "gauge_feed", target_dir, lambda batch, number: table.merge(number, flood_episodes(_located(batch)))
-    )
+
+    def merge(batch: DataFrame, batch_number: int) -> None:
+        table.merge(batch_number, flood_episodes(_located(batch)))
+
+    landing.drain(spark, "gauge_feed", target_dir, merge)
     return table.read()
 
 

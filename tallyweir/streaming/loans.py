@@ -22,7 +22,9 @@ def upsert_loans(spark: SparkSession, landing: Landing, target_dir: str, initial
     table = loans_table(spark, target_dir)
     if initial is not None:
         table.merge(INITIAL_BATCH, initial)
-    landing.drain(
-        spark, "loan_feed", target_dir, lambda batch, number: table.merge(number, dataset.clean_records(batch))
-    )
+
+    def merge(batch: DataFrame, batch_number: int) -> None:
+        table.merge(batch_number, dataset.clean_records(batch))
+
+    landing.drain(spark, "loan_feed", target_dir, merge)
     return table.read().select(*dataset.COLUMNS, "feed_seq")

@@ -47,6 +47,7 @@ def refresh(spark, tmp_path, stations):
         gauge_record(3, "2026-01-17", "5900", "S2"),
         gauge_record(4, "2026-01-17", "N/A"),
         gauge_record(5, "2026-01-18", "1", "unlisted"),
+        gauge_record(6, "2025-12-24", "300", "S2"),
     ]
     source = gauge_refresh.landed_feed(frame(spark, "gauge_feed", feed))
     return lambda run_date=RUN_DATE, **options: gauge_refresh.refresh_gauges(
@@ -90,6 +91,11 @@ def test_looking_back_adds_revisions_but_no_repeats(refresh):
     assert rows(levels) == [(5800.0,), (6100.0,), (6150.0,)]
 
 
+def test_a_station_can_catch_up_from_its_own_last_day(refresh):
+    levels = refresh(per_station=True).rows.where("record_date < '2026-01-17'").select("station_code", "water_level_mm")
+    assert rows(levels) == [("S1", 5800.0), ("S1", 6100.0), ("S2", 300.0)]
+
+
 def test_a_failed_refresh_publishes_nothing_and_can_be_restarted(spark, refresh, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
@@ -113,9 +119,9 @@ def test_the_gauge_refresh_from_a_live_service_refuses_partial_downloads(station
 
     with pytest.raises(RuntimeError, match="stopped early"):
         gauge_refresh.refresh_gauges(
-            gauge_refresh.live_feed(stations, service, RUN_DATE), stations, str(tmp_path), RUN_DATE
+            gauge_refresh.live_feed(service, RUN_DATE), stations, str(tmp_path), RUN_DATE
         )
-    lenient = gauge_refresh.live_feed(stations, service, RUN_DATE, allow_partial=True)
+    lenient = gauge_refresh.live_feed(service, RUN_DATE, allow_partial=True)
     result = gauge_refresh.refresh_gauges(lenient, stations, str(tmp_path), RUN_DATE)
     assert rows(result.rows.select("station_code", "water_level_mm", "flood_alert", "validation_status_code")) == [
         ("S1", 6000.5, True, 16)

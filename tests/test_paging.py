@@ -56,8 +56,10 @@ def test_a_live_cursor_download_brings_every_day_once(spark):
         days = [request["cursor_date"] + timedelta(days=number) for number in range(request["page_size"])]
         return 200, json.dumps({"data": [{"day": str(day)} for day in days if day <= last]})
 
-    series = spark.createDataFrame([("short",), ("current",), ("none",)], "key string")
-    pages = recording.record_cursor_pages(series, CURSOR, service, START, RUN_DATE, page_size=3, connections=2)
+    series = spark.createDataFrame(
+        [(key, START) for key in ("short", "current", "none")], "key string, start_date date"
+    )
+    pages = recording.record_cursor_pages(series, CURSOR, service, RUN_DATE, page_size=3, connections=2)
     download = read_cursor_pages(pages, CURSOR, START, RUN_DATE)
     download.check()
     expected = [
