@@ -15,7 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.vectors import as_matrix, squared_distances, sum_over_batches, with_vector_results
+from tallyweir.operators.vectors import (
+    as_matrix,
+    squared_distances,
+    sum_over_batches,
+    with_vector_results,
+    without_noise,
+)
 from tallyweir.runtime import materialize
 
 # The seeding sample is expected to hold one to three times this many vectors, and never more than four times.
@@ -112,7 +118,8 @@ def _describe(distinct: DataFrame) -> _Population:
 
     n_distinct, n_vectors, squares, *sums = sum_over_batches(distinct, moments)[0].tolist()
     mean = np.array(sums) / n_vectors
-    return _Population(n_distinct, n_vectors, mean, variance=squares / n_vectors - float(mean @ mean))
+    variance = squares / n_vectors - mean @ mean
+    return _Population(n_distinct, n_vectors, without_noise(mean), float(without_noise(variance)))
 
 
 def _importance_sample(distinct: DataFrame, population: _Population, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.operators.clustering import fit_kmeans
-from tallyweir.operators.vectors import as_matrix, squared_distances, sum_over_batches, with_vector_results
+from tallyweir.operators.vectors import (
+    as_matrix,
+    squared_distances,
+    sum_over_batches,
+    with_vector_results,
+    without_noise,
+)
 
 _XY = "x double, y double"
 # Differences below this share of the largest figure are rounding error.
@@ -60,7 +66,7 @@ def neighbour_map(df: DataFrame, vector: str, landmarks: int = 400, neighbours:
     clusters = fit_kmeans(df, vector, landmarks, seed, starts=1, max_passes=3)
     if clusters is None:
         return _without_coordinates(df)
-    positions = _lay_out(clusters.means, neighbours, seed)
+    positions = _lay_out(without_noise(clusters.means), neighbours, seed)
 
     def place(matrix: np.ndarray) -> dict[str, np.ndarray]:
         nearest, affinity = _affinities(squared_distances(matrix - clusters.origin, clusters.means), neighbours)

@@ -44,6 +44,12 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def without_noise(values: np.ndarray) -> np.ndarray:
+    """Keep 24 bits relative to the largest value. The last bits of a sum vary with the way the input is split."""
+    step = np.ldexp(1.0, np.frexp(np.abs(values).max(initial=0))[1] - 24)
+    return np.rint(values / step) * step + 0.0
+
+
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance from each of ``rows`` to each of ``others``."""
     return np.maximum(0, (rows**2).sum(axis=1)[:, None] - 2 * rows @ others.T + (others**2).sum(axis=1))

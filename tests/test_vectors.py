@@ -159,11 +159,16 @@ def test_semantic_fields_group_words_with_common_vocabulary(spark, medium_dir, d
     assert related[ids[:, None] == ids].mean() > 1.5 * related.mean()
 
 
-def test_neighbours_on_the_map_have_related_definitions(spark, medium_dir, defined):
-    placed = local(definitions.neighbour_map(spark, medium_dir), "word").dropna(subset="x")[["x", "y"]].to_numpy()
+def test_neighbours_on_the_map_have_related_definitions_in_every_run(spark, medium_dir, defined, configure):
+    def draw_map():
+        return local(definitions.neighbour_map(spark, medium_dir), "word").dropna(subset="x")[["x", "y"]].to_numpy()
+
+    placed = draw_map()
     neighbours = np.argsort(squared_distances(placed, placed), axis=1)[:, 1:11]
     related = shared_words(defined.definitions) > 0
     assert np.take_along_axis(related, neighbours, axis=1).mean() > 3 * related.mean()
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
+    np.testing.assert_allclose(draw_map(), placed, atol=1e-6)
 
 
 def test_definitions_without_content_words_form_one_field(spark, data_dir_with):
