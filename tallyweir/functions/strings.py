@@ -23,7 +23,7 @@ def strip(text: ColumnOrName) -> Column:
 
 def single_spaced(text: ColumnOrName) -> Column:
     """Turn every run of Unicode white space into one plain space."""
-    return F.regexp_replace(text, f" {SPACE}++|[{SPACE}&&[^ ]]{SPACE}*+", " ")
+    return F.regexp_replace(text, f"{SPACE}+", " ")
 
 
 def empty_to_null(text: ColumnOrName) -> Column:

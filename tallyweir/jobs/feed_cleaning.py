@@ -10,7 +10,7 @@ from tallyweir.operators.profiling import missing_summary
 from tallyweir.operators.reshaping import union_sources
 from tallyweir.operators.type_inference import apply_types, infer_types
 from tallyweir.plans.loans import dataset, ingest
-from tallyweir.runtime import scratch_path
+from tallyweir.runtime import scratch_path, spread
 from tallyweir.sources.csv_files import write_csv
 from tallyweir.sources.tables import read_table, write_parquet
 
@@ -27,7 +27,7 @@ def clean_loan_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
     feed = read_table(spark, data_dir, "loan_feed")
     write_csv(dataset.realigned(feed).where(F.col("status") == "unrepairable"), f"{output_dir}/unrepairable")
     write_csv(ingest.tally_cleaning(feed), f"{output_dir}/tally")
-    return write_parquet(dataset.clean_records(feed), f"{output_dir}/rows")
+    return write_parquet(dataset.clean_records(spread(feed, "feed_seq")), f"{output_dir}/rows")
 
 
 def convert_feeds(

@@ -13,7 +13,7 @@ from tallyweir.functions.distributions import with_normal_quantile
 from tallyweir.operators.joins import join_per_key, with_figures
 from tallyweir.operators.ordering import accumulate_values, count_values, explode_positions
 from tallyweir.operators.reshaping import small_table
-from tallyweir.runtime import materialize
+from tallyweir.runtime import materialize, shuffle_width
 
 # Beyond this many bandwidths, a normal kernel has fallen to 3e-18 of its peak.
 _KERNEL_REACH = 9
@@ -100,17 +100,20 @@ def density_curve(df: DataFrame, value: str, keys: Sequence[str], points: int =
         .groupBy(*axes.columns, F.floor((F.col("value") - start) / cell_width))
         .agg(F.count("*").alias("mass"), F.avg("value").alias("centre"))
     )
-    # The range of n values is at most sqrt(2n) deviations, which bounds a group's cells far below its rows.
-    centre = F.col("centre")
-    first = F.greatest(F.lit(0), F.floor((centre - _KERNEL_REACH * bandwidth - start) / step))
-    last = F.least(F.lit(points - 1), F.ceil((centre + _KERNEL_REACH * bandwidth - start) / step))
+    # Few values can lie many deviations out, so a group's cells grow only like the root of its rows. They
+    # can meet in one task, and everything they add to the curve is summed without a further shuffle.
+    centre, reach = F.col("centre"), _KERNEL_REACH * bandwidth
+    first = F.greatest(F.lit(0), F.floor((centre - reach - start) / step)).cast("int")
+    last = F.least(F.lit(points - 1), F.ceil((centre + reach - start) / step)).cast("int")
     x = start + F.col("point_no") * step
     z = (x - centre) / bandwidth
-    kernels = cells.withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-    heights = kernels.groupBy(*axes.columns, "point_no").agg(F.sum(F.col("mass") * F.exp(-z * z / 2)).alias("height"))
     height = F.coalesce(F.try_element_at("heights", "point_no"), F.lit(0.0))
     return (
-        heights.groupBy(*axes.columns)
+        cells.repartition(shuffle_width(df.sparkSession), "n", *keys)
+        .withColumn("point_no", F.explode(F.sequence(first, last)))
+        .groupBy(*axes.columns, "point_no")
+        .agg(F.sum(F.col("mass") * F.exp(-z * z / 2)).alias("height"))
+        .groupBy(*axes.columns)
         .agg(F.map_from_entries(F.collect_list(F.struct("point_no", "height"))).alias("heights"))
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumns({"x": x, "density": height / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))})

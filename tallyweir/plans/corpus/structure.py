@@ -27,7 +27,8 @@ def repeated_texts(spark: SparkSession, data_dir: str, places: int = 10) -> Data
     """The texts that recur within a record type. Such stock lines bias corpus statistics."""
     key = ["signature", "text_content"]
     texts = read_table(spark, data_dir, "game_texts").dropna(subset=key)
-    return with_top_place(duplicate_groups(texts, key, F.min("row_id").alias("first_row_id")), "n_rows", key, places)
+    repeated = materialize(duplicate_groups(texts, key, F.min("row_id").alias("first_row_id")))
+    return with_top_place(repeated, "n_rows", key, places)
 
 
 def text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
