@@ -72,7 +72,7 @@ def refresh_loans(
         stored = small_table(spark, [], SCHEMAS["loan_history"])
     else:
         dialect = initial_format if stored_csv == initial_csv else QUOTED_CSV
-        stored = materialize(read_csv(spark, stored_csv, SCHEMAS["loan_history"], dialect, position="row_id"))
+        stored = read_csv(spark, stored_csv, SCHEMAS["loan_history"], dialect, position="row_id")
 
     fetched = _fetch_missing_years(source, stored)
     if fetched.isEmpty():

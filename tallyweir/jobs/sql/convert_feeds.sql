@@ -22,7 +22,8 @@ SELECT
     CASE WHEN bool_and(is_date) FILTER (is_probe) THEN 'date' WHEN bool_and(is_number) FILTER (is_probe) THEN 'number'
         ELSE 'string' END AS inferred_type,
     count(text) AS non_null,
-    CASE inferred_type WHEN 'date' THEN count(text) FILTER (NOT is_date) WHEN 'number' THEN count(text) FILTER (NOT is_number)
+    CASE inferred_type WHEN 'date' THEN count(text) FILTER (NOT is_date)
+        WHEN 'number' THEN count(text) FILTER (NOT is_number)
         ELSE 0 END AS lost
 FROM tested
 GROUP BY table_name, column_name

@@ -18,6 +18,7 @@ WITH daily AS (
 )
 SELECT
     location_code, year, day_of_year, level,
-    coalesce(level, a.level + (b.level - a.level) * (day_of_year - a.day) / (b.day - a.day), a.level, b.level) AS filled,
+    coalesce(level, a.level + (b.level - a.level) * (day_of_year - a.day) / (b.day - a.day), a.level, b.level)
+        AS filled,
     day_of_year <= dayofyear(make_date(year, 12, 31)) AS is_real_day
 FROM around

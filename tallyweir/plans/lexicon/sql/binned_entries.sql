@@ -3,7 +3,8 @@ WITH filled AS (
 ), edges AS (
     SELECT
         *,
-        list_transform((SELECT quantile_cont(f, [0, 0.2, 0.4, 0.6, 0.8, 1]) FROM filled), lambda q: round(q, 12)) AS quintiles,
+        list_transform((SELECT quantile_cont(f, [0, 0.2, 0.4, 0.6, 0.8, 1]) FROM filled), lambda q: round(q, 12))
+            AS quintiles,
         (SELECT quantile_cont(word_len, [0.25, 0.5, 0.75]) FROM filled) AS quartiles
     FROM filled
 )

@@ -7,7 +7,8 @@ SELECT
         THEN try_cast(frequency_index AS DOUBLE) END AS frequency_index,
     definitions,
     length(trimmed) AS word_len,
-    len(list_filter(string_split(coalesce(definitions, ''), '|'), lambda s: regexp_matches(s, '[^\t-\r\x85\pZ]'))) AS num_senses
+    len(list_filter(string_split(coalesce(definitions, ''), '|'), lambda s: regexp_matches(s, '[^\t-\r\x85\pZ]')))
+        AS num_senses
 FROM (SELECT *, regexp_replace(word, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS trimmed FROM lexicon)
 WHERE trimmed <> ''
 QUALIFY row_number() OVER (PARTITION BY trimmed ORDER BY entry_id) = 1

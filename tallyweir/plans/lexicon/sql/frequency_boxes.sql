@@ -1,6 +1,7 @@
 WITH entries AS ${entries},
 measures (measure, gender, v) AS (
-    SELECT 'frequency_index', gender, frequency_index FROM entries WHERE gender IS NOT NULL AND frequency_index IS NOT NULL
+    SELECT 'frequency_index', gender, frequency_index
+    FROM entries WHERE gender IS NOT NULL AND frequency_index IS NOT NULL
     UNION ALL SELECT 'word_len', NULL, word_len FROM entries
 ), fenced AS (
     SELECT

@@ -5,7 +5,8 @@ WITH found AS (
         replace(
             '(?i)(?:(?:^|[^\pL\pN_])(?:est|sont|désigne|désignent|signifie|signifient|correspond(?:ent)?[~]+à'
             || '|veut(?:ent)?[~]+dire|appelée?s?|se[~]+dit|se[~]+disent)|[\pL\pN_]:)[~]+'
-            || '(?:(?:une?|les?|la|des|du|de[~]+la)[~]+|l'')?([A-Za-zÀ-ÖØ-öø-ÿ''’~-]+?)(?:[,.;]|[~]+(?:qui|que|dont|où)|$)',
+            || '(?:(?:une?|les?|la|des|du|de[~]+la)[~]+|l'')?([A-Za-zÀ-ÖØ-öø-ÿ''’~-]+?)'
+            || '(?:[,.;]|[~]+(?:qui|que|dont|où)|$)',
             '~', '\t-\r\x85\pZ'
         ),
         1
@@ -15,4 +16,5 @@ WITH found AS (
     SELECT hypernym, count(*) AS n_words, row_number() OVER (ORDER BY n_words DESC, hypernym) AS place
     FROM found WHERE hypernym <> '' GROUP BY hypernym
 )
-SELECT word, hypernym, n_words, CASE WHEN place <= 50 THEN place END AS top_place FROM found JOIN counts USING (hypernym)
+SELECT word, hypernym, n_words, CASE WHEN place <= 50 THEN place END AS top_place
+FROM found JOIN counts USING (hypernym)

@@ -1,5 +1,6 @@
 WITH features AS (
-    SELECT word, neighbours, complexity, def_char_len, def_token_len, num_senses, coalesce(frequency_index, 0) AS frequency
+    SELECT
+        word, neighbours, complexity, def_char_len, def_token_len, num_senses, coalesce(frequency_index, 0) AS frequency
     FROM ${entries}
     JOIN ${neighbour_density} USING (word) JOIN ${spelling_complexity} USING (word) JOIN ${diversity} USING (word)
 ), scores AS (

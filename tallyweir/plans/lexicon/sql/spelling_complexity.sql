@@ -10,6 +10,8 @@ SELECT
     len(list_filter(letters, lambda letter: NOT contains('aeiouyàâäéèêëïîôöùûüÿ', letter))) AS consonants,
     uncommon_letters / word_len + clusters / greatest(1, consonants) AS complexity
 FROM (
-    SELECT *, regexp_extract_all(lower(word), '\pL') AS letters, (SELECT coalesce(list(lower(c)), []) FROM commonest) AS common
+    SELECT
+        *, regexp_extract_all(lower(word), '\pL') AS letters,
+        (SELECT coalesce(list(lower(c)), []) FROM commonest) AS common
     FROM entries
 )

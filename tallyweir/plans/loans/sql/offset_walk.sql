@@ -1,5 +1,7 @@
 WITH RECURSIVE pages AS (
-    SELECT *, json_extract(body, '$.results[*]') AS records, coalesce(try_cast(body ->> 'total_count' AS DOUBLE), 0) AS total
+    SELECT
+        *, json_extract(body, '$.results[*]') AS records,
+        coalesce(try_cast(body ->> 'total_count' AS DOUBLE), 0) AS total
     FROM (
         SELECT * FROM loan_pages
         WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END

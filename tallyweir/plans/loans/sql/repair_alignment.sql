@@ -15,6 +15,7 @@ SELECT
     feed_seq, f[1] AS annee, f[2] AS nbre_de_prets, f[3] AS titre, f[4] AS auteur, f[5] AS editeur, f[6] AS indice,
     f[7] AS bib, f[8] AS cote, f[9] AS cat_1, f[10] AS cat_2, status
 FROM (
-    SELECT *, if(status = 'repaired', list_transform(raw[:dash - 1] || raw[dash + 1:], lambda v: nullif(v, '')), raw) AS f
+    SELECT
+        *, if(status = 'repaired', list_transform(raw[:dash - 1] || raw[dash + 1:], lambda v: nullif(v, '')), raw) AS f
     FROM records
 )

@@ -1,6 +1,7 @@
 WITH sizes (table_name, subset, n) AS (
     SELECT 'gauge_history', 'all', n FROM (SELECT *, count(*) AS n FROM gauge_history GROUP BY ALL)
-    UNION ALL SELECT 'loan_history', 'all', n FROM (SELECT * EXCLUDE (row_id), count(*) AS n FROM loan_history GROUP BY ALL)
+    UNION ALL SELECT 'loan_history', 'all', n
+    FROM (SELECT * EXCLUDE (row_id), count(*) AS n FROM loan_history GROUP BY ALL)
     UNION ALL SELECT 'game_texts', 'all', n FROM (SELECT * EXCLUDE (row_id), count(*) AS n FROM game_texts GROUP BY ALL)
     UNION ALL SELECT 'lexicon', 'all', n FROM (SELECT * EXCLUDE (entry_id), count(*) AS n FROM lexicon GROUP BY ALL)
     UNION ALL SELECT 'gauge_history', 'key', count(*) FROM gauge_history GROUP BY location_code, record_date

@@ -72,13 +72,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of rows whose files have too few splits, ahead of costly work on each row.
 
-    ``key`` must identify a row. ``scan`` is the read that the rows came from, if a shuffle lies in between. When that
-    already fills the cluster, nothing is done, so large inputs pay for no extra shuffle.
+    A ``key`` that identifies a row saves the sort with which Spark makes dealing out rows repeatable. ``scan`` is the
+    read that the rows came from, if a shuffle lies in between. When that already fills the cluster, nothing is done,
+    so large inputs pay for no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = (df if scan is None else scan).rdd.getNumPartitions()
+    if 2 * (df if scan is None else scan).rdd.getNumPartitions() > cores:
+        return df
     # By the key itself, Spark would take this for a repeat of an earlier shuffle, drop it and merge the partitions.
-    return df if 2 * splits > cores else df.repartition(cores, F.xxhash64(key))
+    return df.repartition(cores, F.xxhash64(key)) if key else df.repartition(cores)

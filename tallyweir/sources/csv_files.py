@@ -24,7 +24,8 @@ class CsvFormat:
     """A CSV dialect. Fields are quoted with double quotes, and inner quotes are doubled.
 
     With ``keep_empty``, ``""`` is read as the empty string and only a blank field as null; otherwise both are
-    null, as is ``null_token``. ``quote_all`` writes null as ``""``, so it goes without ``keep_empty``.
+    null, as is ``null_token``. ``quote_all`` writes null as ``""``, so it goes without ``keep_empty``. If no value
+    holds a line break, turning ``multi_line`` off lets many tasks share one large file.
     """
 
     separator: str = ","
@@ -33,6 +34,7 @@ class CsvFormat:
     quote_all: bool = False
     keep_empty: bool = True
     null_token: str = ""
+    multi_line: bool = True
 
     def options(self) -> dict[str, object]:
         """The options that Spark's reader and writer share."""
@@ -97,7 +99,7 @@ def read_csv(
 def _reader(spark: SparkSession, dialect: CsvFormat) -> DataFrameReader:
     return spark.read.options(
         **dialect.options(),
-        multiLine=True,
+        multiLine=dialect.multi_line,
         mode="FAILFAST",
         enforceSchema=False,
         nullValue=_UNUSED_NULL_SPELLING if dialect.keep_empty else dialect.null_token,

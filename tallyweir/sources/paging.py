@@ -13,8 +13,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tallyweir.functions.parsing import parse_day, parse_number
 from tallyweir.runtime import materialize, scratch_path
@@ -106,7 +109,8 @@ def read_offset_pages(pages: DataFrame, protocol: OffsetProtocol) -> Download:
     A download is complete at an empty page or once it has as many records as a page announces. It has failed at an
     offset without a usable answer, and is capped if it runs into the ceiling.
     """
-    fields = f"{protocol.total_field} string, {protocol.list_field} array<struct<{protocol.record_schema}>>"
+    # Here records are only counted, so none of their fields is asked for.
+    fields = f"{protocol.total_field} string, {protocol.list_field} array<struct<>>"
     offset, last_offset = F.col("page_offset"), protocol.offsets[-1]
     answers = _first_answers(
         pages.withColumn("answer", _answer(fields)),
@@ -153,24 +157,31 @@ def _first_answers(
 def _follow(links: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:
     """Per download, the ``page_ids`` on the chain from ``start``, and as ``resume_at`` the position it still waits for.
 
-    Links only point forwards, so one pass over them in order of position finds the chain.
+    This one step is Python: Spark's array fold copies what it has gathered at each link, which takes quadratic time.
     """
+    schema = StructType().add("resume_at", links.schema["position"].dataType).add("page_ids", ArrayType(LongType()))
+    arrow_type = to_arrow_type(schema)
 
-    def awaited(chain: Column) -> Column:
-        return F.when(F.size(chain) == 0, start).otherwise(F.element_at(chain, -1).next_position)
+    def walk_all(downloads: pa.Array, starts: pa.Array) -> pa.Array:
+        return pa.array(map(_walk, downloads.to_pylist(), starts.to_pylist()), arrow_type)
 
-    def extend(chain: Column, link: Column) -> Column:
-        return F.when(link.position == awaited(chain), F.array_append(chain, link)).otherwise(chain)
-
-    in_order = F.sort_array(F.collect_list(F.struct("position", "page_id", "next_position")))
     return (
         links.groupBy(*keys)
-        .agg(in_order.alias("links"))
-        .withColumn("chain", F.aggregate("links", F.slice("links", 1, 0), extend))
-        .select(*keys, awaited(F.col("chain")).alias("resume_at"), F.col("chain.page_id").alias("page_ids"))
+        .agg(F.collect_list(F.struct("position", "page_id", "next_position")).alias("links"))
+        .withColumn("walk", F.arrow_udf(walk_all, schema)("links", start))
+        .select(*keys, "walk.*")
     )
 
 
+def _walk(links: list[dict], position: date | int | None) -> dict:
+    by_position = {link["position"]: link for link in links if link["position"] is not None}
+    page_ids = []
+    while link := by_position.get(position):
+        page_ids.append(link["page_id"])
+        position = link["next_position"]
+    return {"resume_at": position, "page_ids": page_ids}
+
+
 def _download(pages: DataFrame, protocol: CursorProtocol | OffsetProtocol, walks: DataFrame) -> Download:
     walks = materialize(walks)
     reached = pages.join(walks.select(F.explode("page_ids").alias("page_id"), "outcome"), "page_id")

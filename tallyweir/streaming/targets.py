@@ -79,7 +79,9 @@ class MergedTable:
         if batch_number <= state["batch"]:
             return
         part = F.pmod(F.xxhash64(*map(F.expr, self.part_by)), _PARTS).cast("int").alias("_part")
-        changes = materialize(changes)
+        if batch_number != INITIAL_BATCH:
+            # Changes are read twice. The starting rows are a stored table, which is cheaper to read than to copy.
+            changes = materialize(changes)
         touched = [str(row[0]) for row in changes.select(part).distinct().collect()]
         if not touched:
             return

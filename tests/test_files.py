@@ -84,6 +84,14 @@ def test_columns_are_found_by_name_and_rows_numbered(spark, tmp_path, line_end):
     assert rows(found) == [(0, "b", None), (1, "a", 2)]
 
 
+def test_a_file_without_line_breaks_in_values_is_shared_by_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / "in.csv").write_text("a,b,id\n" + "".join(f'"x,y",,{number}\n' for number in range(500)))
+    found = read_csv(spark, f"{tmp_path}/in.csv", SCHEMA, CsvFormat(multi_line=False))
+    assert found.rdd.getNumPartitions() > 1
+    assert rows(found) == [("x,y", None, number) for number in range(500)]
+
+
 def test_only_a_missing_file_counts_as_empty(spark, tmp_path):
     assert read_csv(spark, f"{tmp_path}/none.csv", SCHEMA, missing_ok=True).dtypes == [
         ("a", "string"),

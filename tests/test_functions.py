@@ -75,7 +75,7 @@ def test_dates_and_times(check):
 
 
 def test_times_do_not_depend_on_the_session_zone(check, configure):
-    configure("spark.sql.session.timeZone", "Europe/Paris")
+    configure("spark.sql.session.timeZone", "Europe/Berlin")
     check(parsing.parse_time, {"2026-03-29T02:30:00Z": datetime(2026, 3, 29, 2, 30)})
 
 

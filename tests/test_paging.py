@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweir.sources import recording
 from tallyweir.sources.paging import CursorProtocol, OffsetProtocol, read_cursor_pages, read_offset_pages
@@ -43,6 +44,16 @@ def test_only_whole_answers_on_the_chain_count(spark):
         download.check()
 
 
+def test_a_chain_of_one_page_per_day_since_1900_is_followed_to_its_end(spark):
+    start = date(1900, 1, 1)
+    n_days = (RUN_DATE - start).days
+    day = F.date_add(F.lit(start), F.col("page_id").cast("int"))
+    body = F.to_json(F.struct(F.array(F.struct(day.alias("day"))).alias("data")))
+    request = {"key": F.lit("a"), "cursor_date": day, "page_size": F.lit(1), "http_status": F.lit(200), "body": body}
+    download = read_cursor_pages(spark.range(n_days).toDF("page_id").withColumns(request), CURSOR, start, RUN_DATE)
+    assert rows(download.records.groupBy("outcome").count()) == [("complete", n_days)]
+
+
 def test_records_of_a_stray_page_do_not_count_towards_the_total(spark):
     body = json.dumps({"total_count": 4, "results": [{"n": 1}, {"n": 2}]})
     schema = "page_id bigint, key string, page_offset int, http_status int, body string"
