@@ -11,7 +11,9 @@ from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, REPORT_DATE, ST
 from tallyweir.plans.gauges.floods import SUSPICIOUS_Z_SCORE, flood_episodes
 from tallyweir.runtime import cached
 from tallyweir.sources.csv_files import read_csv
-from tallyweir.sources.tables import SCHEMAS, write_parquet
+from tallyweir.sources.tables import write_parquet
+
+_READINGS_SCHEMA = f"{LOCATION} string, {STATION} string, {DAY} date, {LEVEL} double"
 
 
 def run_flood_study(spark: SparkSession, csv_path: str, output_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -19,7 +21,7 @@ def run_flood_study(spark: SparkSession, csv_path: str, output_dir: str, report_
 
     The summary is counted from the written tables, so it always agrees with them. It is also the result.
     """
-    rows = read_csv(spark, csv_path, SCHEMAS["gauge_history"]).select(LOCATION, STATION, DAY, LEVEL)
+    rows = read_csv(spark, csv_path, _READINGS_SCHEMA)
     with cached(rows.dropna(subset=[LOCATION, DAY])) as readings:
         gaps = write_parquet(timeseries.missing_periods(readings, [LOCATION], DAY), f"{output_dir}/missing_periods")
         episodes = write_parquet(flood_episodes(readings), f"{output_dir}/episodes")

@@ -90,9 +90,8 @@ def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def preferred_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per location and day: that of the station with the lowest priority, then the latest revision."""
     priorities = read_table(spark, data_dir, "gauge_stations").select(STATION, "priority")
-    stored = dataset.history(spark, data_dir, LOCATION, DAY, LEVEL).select(
-        LOCATION, *READING_KEY, "data_production_date"
-    )
+    columns = [LOCATION, *READING_KEY, "data_production_date"]
+    stored = dataset.history(spark, data_dir, LOCATION, DAY, LEVEL).select(*columns)
     readings = joins.join_per_key(stored, priorities, [STATION], "left")
     # The smallest struct wins. Unlike a window, that is settled inside each task before the shuffle.
     age = F.timestamp_diff("MICROSECOND", "data_production_date", F.lit(EARLIEST_DAY).cast("timestamp_ntz"))

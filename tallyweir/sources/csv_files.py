@@ -1,6 +1,7 @@
 """CSV files with a header, written and read so that every value comes back exactly."""
 
-from dataclasses import dataclass
+import csv
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -78,22 +79,39 @@ def read_csv(
     position: str | None = None,
     missing_ok: bool = False,
 ) -> DataFrame:
-    """Read the columns of a declared ``schema`` by name from a CSV file or folder.
+    """Read the columns of a declared ``schema`` from a CSV file or folder, whose lines may end in LF or CR LF.
 
-    Other columns are ignored, and a declared column that the header lacks is an error. The exception is the column
-    named by ``position``: if absent, it is filled with numbers that rise along each file. With ``missing_ok``, a path
-    that doesn't exist is an empty table. Anything unreadable fails, so a damaged dataset never passes for empty.
+    Columns are found by name, ignoring case and underscores, so ``formID`` serves for ``form_id``. Others are ignored,
+    and a declared one that the header lacks is an error. The exception is the column named by ``position``: if absent,
+    it is filled with numbers that rise along each file.
+
+    With ``missing_ok``, a path that doesn't exist is an empty table. Anything unreadable fails, so a damaged dataset
+    never passes for an empty one.
     """
     if missing_ok and not files.exists(spark, path):
         return small_table(spark, [], schema)
+    first_line = _first_line(spark, path, dialect.encoding)
+    header = next(csv.reader([first_line], delimiter=dialect.separator))
+    dialect = replace(dialect, line_end="\r\n" if first_line.endswith("\r") else "\n")
+
     declared = StructType.fromDDL(schema)
-    header = _reader(spark, dialect).csv(path).columns
-    require_columns(header, [name for name in declared.names if name != position])
-    layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    columns = [
-        named(name) if name in header else F.monotonically_increasing_id().alias(name) for name in declared.names
-    ]
-    return _reader(spark, dialect).schema(StructType(layout)).csv(path).select(*columns)
+    spellings = {_simplified(name): name for name in header}
+    found = {name: spellings[_simplified(name)] for name in declared.names if _simplified(name) in spellings}
+    require_columns(found, [name for name in declared.names if name != position])
+    types = {spelling: declared[name].dataType for name, spelling in found.items()}
+    layout = StructType([StructField(spelling, types.get(spelling, StringType())) for spelling in header])
+    columns = [named(found[name]) if name in found else F.monotonically_increasing_id() for name in declared.names]
+    return _reader(spark, dialect).schema(layout).csv(path).select(*columns).toDF(*declared.names)
+
+
+def _first_line(spark: SparkSession, path: str, encoding: str) -> str:
+    file_starts = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    line = file_starts.select(F.col("value").cast("binary")).first()
+    return line[0].decode(encoding).removeprefix("\N{BYTE ORDER MARK}") if line else ""
+
+
+def _simplified(name: str) -> str:
+    return name.replace("_", "").lower()
 
 
 def _reader(spark: SparkSession, dialect: CsvFormat) -> DataFrameReader:

@@ -76,12 +76,13 @@ def test_typed_values_come_back_exactly(spark, tmp_path, dialect):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_columns_are_found_by_name_and_rows_numbered(spark, tmp_path, line_end):
+@pytest.mark.parametrize("header", ["extra,n,form_id", '"extra","N","formID"', "\N{BYTE ORDER MARK}extra,n,form_id"])
+def test_columns_are_found_by_name_and_rows_numbered(spark, tmp_path, header, line_end):
     path = tmp_path / "in.csv"
-    path.write_bytes(line_end.join(["extra,n,name", "x,NA,b", "y,2,a", ""]).encode())
-    dialect = CsvFormat(line_end=line_end, keep_empty=False, null_token="NA")
-    found = read_csv(spark, str(path), "line bigint, name string, n int", dialect, position="line")
-    assert rows(found) == [(0, "b", None), (1, "a", 2)]
+    path.write_bytes(line_end.join([header, "x,NA,b", 'y,2,"a,"', ""]).encode())
+    dialect = CsvFormat(keep_empty=False, null_token="NA")
+    found = read_csv(spark, str(path), "line bigint, form_id string, n int", dialect, position="line")
+    assert rows(found) == [(0, "b", None), (1, "a,", 2)]
 
 
 def test_a_file_without_line_breaks_in_values_is_shared_by_tasks(spark, tmp_path, configure):
