@@ -16,6 +16,8 @@ from tallyweir.runtime import shuffle_width
 
 # The most candidates for an overall top list, from all partitions together, that a single task may merge.
 _MOST_MERGED_ROWS = 4_000_000
+# Into how many lots a group is dealt to find a bar that only its most extreme rows reach.
+_LOTS = 32
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,6 +53,30 @@ def top_rows(
     return df.orderBy(*order).limit(k).withColumn(place, number)
 
 
+def extreme_rows(
+    df: DataFrame, value: str, ties: Sequence[Column], highs: int, lows: int, keys: Sequence[str]
+) -> DataFrame:
+    """Each group's rows with the highest and the lowest values, by ``side`` and ``place``. Values must not be null.
+
+    Ranking sorts its input, so most rows are ruled out before it. A group's values are dealt into lots. At least k
+    rows reach the k-th highest of the lots' maxima, so no row below that bar is among the first k; likewise for lows.
+    """
+    number = F.col(value)
+    lots = df.groupBy(*keys, F.pmod(F.hash(number), _LOTS)).agg(F.max(number).alias("max"), F.min(number).alias("min"))
+    bars = lots.groupBy(*keys).agg(
+        F.get(F.sort_array(F.collect_list("max"), asc=False), highs - 1).alias("_high_bar"),
+        F.get(F.sort_array(F.collect_list("min")), lows - 1).alias("_low_bar"),
+    )
+    is_high, is_low = number >= F.coalesce("_high_bar", number), number <= F.coalesce("_low_bar", number)
+    contenders = fan_out(
+        join_per_key(df, bars, keys).where(is_high | is_low),
+        variant(is_high, side="highest", _order=-number),
+        variant(is_low, side="lowest", _order=number),
+    )
+    ranked = top_lists(contenders, [F.col("_order"), *ties], "side", {"highest": highs, "lowest": lows}, *keys)
+    return ranked.select(*df.columns, "side", "place")
+
+
 def top_groups(df: DataFrame, labels: Sequence[str], score: Column, k: int, keys: Sequence[str] = ()) -> DataFrame:
     """The ``k`` labels with the highest aggregate ``score``, overall or within each group of ``keys``."""
     scores = df.groupBy(*keys, *labels).agg(score.alias("score"))
@@ -93,8 +119,9 @@ def leaderboards(
     """
     labels = [variant(F.col(name).isNotNull(), dimension=name, label=F.col(name)) for name in dimensions]
     finest = fan_out(df, *labels).groupBy("dimension", "label", period, *segments).agg(F.sum(value).alias(value))
+    # A label now has one row per period and segments. With those in one task, its copies on all boards add up there.
     scoped = fan_out(
-        finest,
+        finest.repartition(shuffle_width(df.sparkSession), "label"),
         variant(scope="overall", segment=None),
         *[variant(F.col(name).isNotNull(), scope=name, segment=F.col(name)) for name in segments],
     )

@@ -1,22 +1,20 @@
-"""Daily series: gaps, episodes, calendars and years side by side.
+"""Daily series: coverage, gaps, resampling and episodes.
 
-``keys`` name the columns that identify a series. Readings are reduced to one row per series and day before any
+``keys`` name the columns that identify a series. Readings are reduced to at most one row per series and day before any
 window runs, so the calendar bounds a window's size however many readings one series has.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.joins import join_null_safe, join_per_key, join_summaries
-from tallyweir.operators.ranking import top_rows
+from tallyweir.operators.joins import join_per_key, join_summaries
 from tallyweir.operators.reshaping import fan_out, variant
 from tallyweir.operators.summaries import group_stats
 
-DAYS_IN_LEAP_YEAR = 366
-# Deviations are ranked at this many decimals, so that rounding noise doesn't decide between equal ones.
-_RANKING_DECIMALS = 9
+# No day of a month sets this bit of a 64-bit mask.
+_UNUSED_BIT = 63
 
 
 def daily_max(df: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
@@ -30,17 +28,30 @@ def period_aggregate(df: DataFrame, keys: Sequence[str], day: str, grain: str, *
     return df.where(F.col(day).isNotNull()).groupBy(*keys, start.alias("period_start")).agg(*aggregates)
 
 
+def _recorded_months(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """One row per series and month, with bit d of ``days`` set if day d has a row.
+
+    Shuffling these in place of distinct days moves a thirtieth of the rows.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
+    return df.groupBy(*keys, F.trunc(day, "month")).agg(
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.count(day).alias("n_records"),
+        F.bit_or(bit).alias("days"),
+    )
+
+
 def coverage_range(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Per series: ``first_date``, ``last_date``, its dated ``n_records`` and its distinct ``n_days``."""
     return (
-        df.groupBy(*keys, day)
-        .agg(F.count(day).alias("n_records"))
+        _recorded_months(df, keys, day)
         .groupBy(*keys)
         .agg(
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
             F.sum("n_records").alias("n_records"),
-            F.count(day).alias("n_days"),
+            F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).alias("n_days"),
         )
     )
 
@@ -48,28 +59,29 @@ def coverage_range(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
 def missing_periods(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """The years, months and days without a row inside each series' own span, as ``grain`` and ISO ``period``.
 
-    Such a period lies strictly between the periods of two successive days, so only gaps are expanded.
+    Each recorded month steps from its first day to that of the next recorded month, and emits what it hasn't seen.
     """
-    days = df.where(F.col(day).isNotNull()).select(*keys, day).distinct()
-    gaps = days.withColumn("next_day", F.lead(day).over(Window.partitionBy(*keys).orderBy(day))).where(
-        F.datediff("next_day", day) > 1
-    )
-    years = F.year("next_day") - F.year(day)
+    start, end = F.col("first_date"), F.col("end")
+    next_start = F.lead(start).over(Window.partitionBy(*keys).orderBy(start))
+    months = _recorded_months(df.where(F.col(day).isNotNull()), keys, day)
+    years = F.year(end) - F.year(start)
+    days_from_start = F.call_function("shiftright", "days", F.dayofmonth(start))
     spans = fan_out(
-        gaps,
-        variant(grain="year", distance=years),
-        variant(grain="month", distance=12 * years + F.month("next_day") - F.month(day)),
-        variant(grain="day", distance=F.datediff("next_day", day)),
+        months.withColumn("end", F.coalesce(next_start, "last_date")),
+        variant(grain="year", distance=years, seen=0),
+        variant(grain="month", distance=12 * years + F.month(end) - F.month(start), seen=0),
+        variant(grain="day", distance=F.datediff(end, start), seen=days_from_start),
     )
     step, grain = F.col("step"), F.col("grain")
     period = (
-        F.when(grain == "day", F.date_add(day, step).cast("string"))
-        .when(grain == "month", F.substring_index(F.add_months(day, step).cast("string"), "-", 2))
-        .otherwise(F.substring_index(F.add_months(day, 12 * step).cast("string"), "-", 1))
+        F.when(grain == "day", F.date_add(start, step).cast("string"))
+        .when(grain == "month", F.substring_index(F.add_months(start, step).cast("string"), "-", 2))
+        .otherwise(F.substring_index(F.add_months(start, 12 * step).cast("string"), "-", 1))
     )
     return (
         spans.where(F.col("distance") > 1)
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("distance") - 1)))
+        .where(F.bit_get("seen", F.least(step, F.lit(_UNUSED_BIT))) == 0)
         .select(*keys, "grain", period.alias("period"))
     )
 
@@ -136,158 +148,3 @@ def mark_in_intervals(df: DataFrame, intervals: DataFrame, keys: Sequence[str],
 def rows_in_intervals(df: DataFrame, intervals: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """The rows that :func:`mark_in_intervals` would flag."""
     return mark_in_intervals(df, intervals, keys, day, "_inside").where("_inside").drop("_inside")
-
-
-def interpolate_gaps(
-    df: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    value: str,
-    first: Column,
-    last: Column,
-    stretch: Callable[[Column], Column] = lambda position: F.lit(0),
-) -> DataFrame:
-    """Give each series a row for every whole ``position``, from its rows' lowest ``first`` to their highest ``last``.
-
-    Added rows have a null ``value``. The new column ``interpolated`` fills gaps linearly between the values around
-    them, and with the nearest value where only one side has one. It never draws on a position of another ``stretch``.
-    Each value emits the gap that follows it, so this needs one sort and no join to a calendar.
-    """
-    in_order = Window.partitionBy(*keys).orderBy(position)
-    series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own, following, filled = F.col(position), F.col("_following"), F.col("_filled")
-    ends = {
-        "_first": F.min(first).over(series),
-        "_last": F.max(last).over(series),
-        "_opens": F.row_number().over(in_order) == 1,
-    }
-    reach = F.sequence(F.when(F.col("_opens"), F.col("_first")).otherwise(own), F.coalesce(following - 1, "_last"))
-
-    before = F.when(stretch(own) == stretch(filled), F.col(value))
-    after = F.when(stretch(following) == stretch(filled), F.col("_following_value"))
-    between = F.when(filled > own, before + (after - before) * (filled - own) / (following - own))
-    return (
-        df.withColumns(ends)
-        .where(F.col(value).isNotNull() | F.col("_opens"))
-        .withColumns({"_following": F.lead(own).over(in_order), "_following_value": F.lead(value).over(in_order)})
-        .withColumn("_filled", F.explode(reach))
-        .withColumn("interpolated", F.coalesce(between, before, after))
-        .withColumns({position: filled, value: F.when(filled == own, F.col(value))})
-        .select(*df.columns, "interpolated")
-    )
-
-
-def daily_grid(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
-    """Put daily series on a calendar of whole years, with ``year`` and ``day_of_year``.
-
-    Gaps have a null value, and are ``interpolated`` within their year.
-    """
-    new_year = F.trunc(day, "year")
-    filled = interpolate_gaps(
-        daily.withColumn("_day_no", F.unix_date(day)),
-        keys,
-        "_day_no",
-        value,
-        first=F.unix_date(new_year),
-        last=F.unix_date(F.add_months(new_year, 12)) - 1,
-        stretch=lambda day_no: F.year(F.date_from_unix_date(day_no)),
-    )
-    date = F.date_from_unix_date("_day_no")
-    calendar = [date.alias(day), F.year(date).alias("year"), F.dayofyear(date).alias("day_of_year")]
-    return filled.select(*keys, *calendar, value, "interpolated")
-
-
-def year_day_matrix(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
-    """One row per series and ``year``, newest first by ``row_no``, with 366 daily ``levels``.
-
-    Gaps are 0. Only the last element of a common year is null.
-    """
-    days = F.sort_array(F.collect_list(F.struct("day_of_year", F.coalesce(value, F.lit(0.0)).alias("level"))))
-    return (
-        daily_grid(daily, keys, day, value)
-        .groupBy(*keys, "year")
-        .agg(F.slice(F.array_append(days["level"], None), 1, DAYS_IN_LEAP_YEAR).alias("levels"))
-        .withColumn("row_no", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("year"))))
-        .select(*keys, "year", "row_no", "levels")
-    )
-
-
-def yearly_variability(df: DataFrame, keys: Sequence[str], day: str, value: str, k: int = 5) -> DataFrame:
-    """Per series and ``year``: ``n``, ``max``, the sample ``std`` of readings and the ``daily_std`` of daily maxima.
-
-    ``calm_place`` and ``wild_place`` mark each series' ``k`` years with the lowest and the highest ``std``.
-    """
-    readings = df.dropna(subset=[day, value])
-    year = F.year(day).alias("year")
-    of_readings = readings.groupBy(*keys, year).agg(
-        F.count("*").alias("n"), F.max(value).alias("max"), F.stddev_samp(value).alias("std")
-    )
-    of_days = daily_max(readings, keys, day, value).groupBy(*keys, year).agg(F.stddev_samp(value).alias("daily_std"))
-    deviation = F.round("std", _RANKING_DECIMALS)
-
-    def place(order: Column) -> Column:
-        number = F.row_number().over(Window.partitionBy(*keys).orderBy(order, "year"))
-        return F.when(deviation.isNotNull() & (number <= k), number)
-
-    return join_summaries(of_readings, of_days, [*keys, "year"]).withColumns(
-        {"calm_place": place(deviation.asc_nulls_last()), "wild_place": place(deviation.desc_nulls_last())}
-    )
-
-
-def year_courses(daily: DataFrame, keys: Sequence[str], day: str, value: str, interpolate: bool = True) -> DataFrame:
-    """Lay out each ``year`` of daily series over ``day_of_year`` 1 to 366, with gaps interpolated or null.
-
-    Other columns are carried along, and should be constant within a year.
-    """
-    numbered = daily.withColumns({"year": F.year(day), "day_of_year": F.dayofyear(day)}).drop(day)
-    courses = interpolate_gaps(numbered, [*keys, "year"], "day_of_year", value, F.lit(1), F.lit(DAYS_IN_LEAP_YEAR))
-    return (courses.withColumn(value, F.col("interpolated")) if interpolate else courses).drop("interpolated")
-
-
-def stable_years(
-    daily: DataFrame, keys: Sequence[str], day: str, value: str, k: int = 3, interpolate: bool = True
-) -> DataFrame:
-    """Each series' ``k`` years with the lowest population ``std``, by ``place``, and a description of their course.
-
-    The description is ``min``, ``max``, the first ``min_day`` and ``max_day`` that hold them, and the ``median``.
-    """
-    days = daily.withColumn("year", F.year(day))
-    deviations = days.groupBy(*keys, "year").agg(F.stddev_pop(value).alias("std")).where(F.col("std").isNotNull())
-    steadiest = top_rows(deviations, [F.round("std", _RANKING_DECIMALS), F.col("year")], k, keys)
-    number = F.col("day_of_year")
-    return (
-        year_courses(join_null_safe(days, steadiest, [*keys, "year"]), keys, day, value, interpolate)
-        .where(F.col(value).isNotNull())
-        .groupBy(*keys, "place", "year")
-        .agg(
-            F.max("std").alias("std"),
-            F.min(value).alias("min"),
-            F.min_by(number, F.struct(value, number)).alias("min_day"),
-            F.max(value).alias("max"),
-            F.max_by(number, F.struct(value, -number)).alias("max_day"),
-            F.median(value).alias("median"),
-        )
-    )
-
-
-def compare_years(
-    df: DataFrame, keys: Sequence[str], day: str, value: str, years: Mapping[str, Column], interpolate: bool = True
-) -> DataFrame:
-    """Lay the daily maxima of chosen years side by side, in one row per series and ``day_of_year``.
-
-    ``years`` maps each output column to its year: a constant, or an expression over columns that are among the
-    ``keys``. A year that a series lacks leaves its column null.
-    """
-    daily = daily_max(df.where(F.year(day).isin(*years.values())), keys, day, value)
-    sides = [F.max(F.when(F.col("year") == year, F.col(value))).alias(name) for name, year in years.items()]
-    return year_courses(daily, keys, day, value, interpolate).groupBy(*keys, "day_of_year").agg(*sides)
-
-
-def compare_calendar_years(
-    df: DataFrame, keys: Sequence[str], day: str, value: str, years: Mapping[str, int], interpolate: bool = True
-) -> DataFrame:
-    """:func:`compare_years` for the same years in every series. Fails for a year that no series has."""
-    found = df.select(F.year(day).alias("year")).where(F.col("year").isin(*years.values())).distinct()
-    if unknown := sorted(set(years.values()) - {row.year for row in found.collect()}):
-        raise ValueError(f"No series has data for the years {unknown}.")
-    return compare_years(df, keys, day, value, {name: F.lit(year) for name, year in years.items()}, interpolate)

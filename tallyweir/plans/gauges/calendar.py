@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators import timeseries
-from tallyweir.operators.joins import join_per_key
+from tallyweir.operators import timeseries, years
 from tallyweir.operators.trends import latest_two_years
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, REPORT_DATE, STATION, history, in_complete_years
 
 
-def _daily_maxima(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
-    readings = in_complete_years(history(spark, data_dir, LOCATION), report_date)
-    return timeseries.daily_max(readings, [LOCATION], DAY, LEVEL)
+def complete_years(readings: DataFrame, report_date: date) -> DataFrame:
+    """Each location's daily maxima as one vector per year, without the year that is still running."""
+    return years.year_vectors(in_complete_years(readings, report_date), [LOCATION], DAY, LEVEL)
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +37,15 @@ def daily_grid(spark: SparkSession, data_dir: str, report_date: date = REPORT_DA
 
     A level can really be 0, so only ``is_missing`` tells a gap.
     """
-    grid = timeseries.daily_grid(_daily_maxima(spark, data_dir, report_date), [LOCATION], DAY, LEVEL)
-    level = F.coalesce(LEVEL, F.lit(0.0))
+    grid = years.daily_grid(complete_years(history(spark, data_dir, LOCATION), report_date), [LOCATION])
+    level = F.coalesce("level", F.lit(0.0))
     return grid.select(
         LOCATION,
-        DAY,
+        F.col("day").alias(DAY),
         "year",
         "day_of_year",
         level.alias("level_mm"),
-        F.col(LEVEL).isNull().alias("is_missing"),
+        F.col("level").isNull().alias("is_missing"),
         (level == 0).alias("is_zero"),
         F.col("interpolated").alias("interpolated_mm"),
     )
@@ -54,44 +53,32 @@ def daily_grid(spark: SparkSession, data_dir: str, report_date: date = REPORT_DA
 
 def year_day_matrix(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each location's series as one vector of 366 daily maxima per complete year."""
-    return timeseries.year_day_matrix(_daily_maxima(spark, data_dir, report_date), [LOCATION], DAY, LEVEL)
+    return years.year_day_matrix(complete_years(history(spark, data_dir, LOCATION), report_date), [LOCATION])
 
 
 def yearly_variability(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, years: int = 5
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, places: int = 5
 ) -> DataFrame:
     """How much the level varied in each complete year, with each location's calmest and wildest years marked."""
     readings = in_complete_years(history(spark, data_dir, LOCATION), report_date)
-    return timeseries.yearly_variability(readings, [LOCATION], DAY, LEVEL, years).withColumnsRenamed(
+    return years.yearly_variability(readings, [LOCATION], DAY, LEVEL, places).withColumnsRenamed(
         {"n": "n_levels", "max": "max_mm", "std": "std_mm", "daily_std": "daily_std_mm"}
     )
 
 
-def stable_years(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, years: int = 3) -> DataFrame:
+def stable_years(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, places: int = 3) -> DataFrame:
     """Each location's steadiest complete years, with the extremes and the median of their gap-filled course."""
-    stable = timeseries.stable_years(_daily_maxima(spark, data_dir, report_date), [LOCATION], DAY, LEVEL, years)
+    stable = years.stable_years(complete_years(history(spark, data_dir, LOCATION), report_date), [LOCATION], places)
     return stable.withColumnsRenamed({name: f"{name}_mm" for name in ("std", "min", "max", "median")})
 
 
 def compare_record_years(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The year of each location's record low beside the year of its record high, day by day."""
-    readings = in_complete_years(history(spark, data_dir, LOCATION, LEVEL), report_date)
-    year = F.col("year")
-    records = (
-        readings.groupBy(LOCATION, F.year(DAY).alias("year"))
-        .agg(F.min(LEVEL).alias("lowest"), F.max(LEVEL).alias("highest"))
-        .groupBy(LOCATION)
-        .agg(
-            F.min_by(year, F.struct("lowest", year)).alias("low_year"),
-            F.max_by(year, F.struct("highest", -year)).alias("high_year"),
-            F.min("lowest").alias("range_min_mm"),
-            F.max("highest").alias("range_max_mm"),
-        )
-    )
+    records = years.with_record_years(complete_years(history(spark, data_dir, LOCATION), report_date), [LOCATION])
     sides = {"low_year_mm": F.col("low_year"), "high_year_mm": F.col("high_year")}
-    informed = join_per_key(readings.select(LOCATION, DAY, LEVEL), records, [LOCATION])
-    compared = timeseries.compare_years(informed, records.columns, DAY, LEVEL, sides)
-    return compared.select(LOCATION, "day_of_year", "low_year", "high_year", *sides, "range_min_mm", "range_max_mm")
+    compared = years.compare_years(records, [LOCATION, "low_year", "high_year", "min", "max"], sides)
+    axis = [F.col(end).alias(f"range_{end}_mm") for end in ("min", "max")]
+    return compared.select(LOCATION, "day_of_year", "low_year", "high_year", *sides, *axis)
 
 
 def compare_latest_years(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -99,4 +86,6 @@ def compare_latest_years(spark: SparkSession, data_dir: str, report_date: date =
     readings = in_complete_years(history(spark, data_dir, LOCATION), report_date)
     previous, latest = latest_two_years(readings.withColumn("year", F.year(DAY)), "year")
     sides = {"previous_year_mm": previous, "latest_year_mm": latest}
-    return timeseries.compare_calendar_years(readings, [LOCATION], DAY, LEVEL, sides, interpolate=False)
+    # Unlike a test of the year, a bound on the date itself lets the scan skip the files of earlier years.
+    recent = readings.where(F.col(DAY) >= F.make_date(F.lit(previous), F.lit(1), F.lit(1)))
+    return years.compare_calendar_years(recent, [LOCATION], DAY, LEVEL, sides, interpolate=False)

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators import histograms, summaries
+from tallyweir.operators import histograms, summaries, years
 from tallyweir.operators.quantiles import approximate_percentiles
 from tallyweir.operators.reshaping import with_overall
-from tallyweir.operators.timeseries import daily_max
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, history
 
 _GROUP = ["scope", LOCATION]
@@ -51,6 +50,6 @@ def numeric_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> Da
 
 def ridgeline_counts(spark: SparkSession, data_dir: str, bins: int = 80) -> DataFrame:
     """Yearly histograms of daily maxima on one shared axis per location, for ridgeline charts."""
-    daily = daily_max(history(spark, data_dir, LOCATION, LEVEL), [LOCATION], DAY, LEVEL)
-    counts = histograms.ridgeline_counts(daily, [LOCATION], DAY, LEVEL, bins)
+    vectors = years.year_vectors(history(spark, data_dir, LOCATION, LEVEL), [LOCATION], DAY, LEVEL)
+    counts = years.ridgeline_counts(vectors, [LOCATION], bins)
     return counts.select(LOCATION, "year", "bin", "n_days", F.col("lo").alias("lo_mm"), F.col("hi").alias("hi_mm"))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyweir.operators import timeseries
 from tallyweir.operators.outliers import group_zscore_outliers
 from tallyweir.operators.quantiles import quantile_filter
-from tallyweir.operators.ranking import is_at_max, top_groups, top_rows
-from tallyweir.operators.reshaping import fan_out, union_sources, variant
+from tallyweir.operators.ranking import extreme_rows, is_at_max, top_groups
+from tallyweir.operators.reshaping import fan_out, variant
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, STATION, history, is_flood
 
 SUSPICIOUS_Z_SCORE = 5.1
@@ -70,12 +70,8 @@ def extreme_levels(spark: SparkSession, data_dir: str, quantile: float = 0.99) -
 def record_levels(spark: SparkSession, data_dir: str, highs: int = 7, lows: int = 4) -> DataFrame:
     """Each location's record highs and lows, to compare with known floods and droughts."""
     readings = history(spark, data_dir, LOCATION, DAY, LEVEL)
-    ties = [F.asc(DAY), F.asc_nulls_last(STATION)]
-    sides = {
-        "highest": top_rows(readings, [F.desc(LEVEL), *ties], highs, keys=[LOCATION]),
-        "lowest": top_rows(readings, [F.asc(LEVEL), *ties], lows, keys=[LOCATION]),
-    }
-    return union_sources(sides, "side").select(LOCATION, "side", "place", STATION, DAY, LEVEL)
+    records = extreme_rows(readings, LEVEL, [F.asc(DAY), F.asc_nulls_last(STATION)], highs, lows, keys=[LOCATION])
+    return records.select(LOCATION, "side", "place", STATION, DAY, LEVEL)
 
 
 def episode_readings(spark: SparkSession, data_dir: str) -> DataFrame:

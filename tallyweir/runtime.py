@@ -2,8 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,13 +57,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a costly read in columnar form while a block runs. Parts that get lost are simply read again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
+def stash(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for a large table of which each later pass needs only some columns."""
+    path = scratch_path(df.sparkSession, "stash")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -78,6 +78,20 @@ def test_long_and_short_top_lists_agree(spark, configure):
     assert rows(long) == expected == [(number, number % 3, (299 - number) // 3 + 1) for number in range(180, 300)]
 
 
+def test_extreme_rows_equal_a_full_sort_with_ties_and_in_short_groups(spark):
+    chance = np.random.default_rng(0)
+    groups = {"spread": chance.normal(size=3000), None: chance.integers(0, 9, 500), "flat": [0] * 50, "short": [2, 1]}
+    items = [(key, number, float(value)) for key, values in groups.items() for number, value in enumerate(values)]
+    expected = set()
+    for key in groups:
+        for side, sign, k in (("highest", -1, 7), ("lowest", 1, 4)):
+            ranked = sorted((item for item in items if item[0] == key), key=lambda item: (sign * item[2], item[1]))
+            expected |= {(*item, side, place) for place, item in enumerate(ranked[:k], start=1)}
+    df = spark.createDataFrame(items, "key string, id int, value double")
+    found = rows(ranking.extreme_rows(df, "value", [F.col("id")], 7, 4, ["key"]))
+    assert (set(found), len(found)) == (expected, len(expected))
+
+
 def test_sorting_puts_nulls_last(spark):
     df = spark.createDataFrame([(None, 1), (2, None), (2, 1), (1, 5)], "a int, b int")
     assert list(map(tuple, ranking.sort_rows(df, ["a", "b"]).collect())) == [(1, 5), (2, 1), (2, None), (None, 1)]

@@ -1,9 +1,9 @@
 """Gaps, episodes and calendars on hand-made series."""
 
+import random
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.operators import timeseries
@@ -53,18 +53,18 @@ def test_a_row_in_two_intervals_is_returned_once(spark):
     assert [day.day for day, _ in rows(timeseries.rows_in_intervals(df, intervals, [], "day"))] == [2, 4, 5]
 
 
-@pytest.mark.parametrize("known", [[(2, 2.0), (5, 8.0)], list(enumerate([None, 2.0, None, None, 8.0, None], start=1))])
-def test_gaps_are_interpolated_and_ends_take_the_nearest_value(spark, known):
-    df = spark.createDataFrame(known, "at int, value double")
-    filled = rows(timeseries.interpolate_gaps(df, [], "at", "value", F.lit(1), F.lit(6)))
-    assert filled == [(1, None, 2), (2, 2, 2), (3, None, 4), (4, None, 6), (5, 8, 8), (6, None, 8)]
-
-
-def test_interpolation_stays_within_a_year(spark):
-    grid = timeseries.daily_grid(series(spark, (date(2019, 6, 1), 1.0), (date(2021, 6, 1), 5.0)), [], "day", "value")
-    assert rows(grid.groupBy("year", "interpolated").count()) == [(2019, 1.0, 365), (2020, None, 366), (2021, 5.0, 365)]
-
-
-def test_comparing_an_unknown_year_fails(spark):
-    with pytest.raises(ValueError, match="1910"):
-        timeseries.compare_calendar_years(series(spark, (january(1), 1.0)), [], "day", "value", {"a": 2025, "b": 1910})
+def test_gaps_and_coverage_equal_a_walk_through_the_calendar(spark):
+    chance, start = random.Random(0), date(1969, 11, 1)
+    calendar = [start + timedelta(days) for days in range(1200)]
+    recorded = {size: set(chance.sample(calendar, size)) for size in (1, 2, 40, 600, 1190, 1200)}
+    readings = [(key, day) for key, days in recorded.items() for day in [*days, *days, None]]
+    df = spark.createDataFrame([*readings, (0, None)], "key int, day date")
+
+    gaps = set()
+    for key, days in recorded.items():
+        for grain, length in {"year": 4, "month": 7, "day": 10}.items():
+            spanned = {str(day)[:length] for day in calendar if min(days) <= day <= max(days)}
+            gaps |= {(key, grain, period) for period in spanned - {str(day)[:length] for day in days}}
+    assert rows(timeseries.missing_periods(df, ["key"], "day")) == sorted(gaps)
+    covered = [(key, min(days), max(days), 2 * len(days), len(days)) for key, days in recorded.items()]
+    assert rows(timeseries.coverage_range(df, ["key"], "day")) == [(0, None, None, 0, 0), *covered]
