@@ -11,9 +11,8 @@ from tallyweir.operators.years import year_day_matrix
 from tallyweir.plans.gauges.calendar import complete_years
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, REPORT_DATE, STATION, is_flood
 from tallyweir.plans.gauges.floods import SUSPICIOUS_Z_SCORE, flood_episodes
-from tallyweir.runtime import stash
 from tallyweir.sources.csv_files import read_csv
-from tallyweir.sources.tables import write_parquet
+from tallyweir.sources.tables import parquet_copy, write_parquet
 
 _READINGS_SCHEMA = f"{LOCATION} string, {STATION} string, {DAY} date, {LEVEL} double"
 
@@ -23,12 +22,13 @@ def run_flood_study(spark: SparkSession, csv_path: str, output_dir: str, report_
 
     The summary is counted from the written tables, so it always agrees with them. It is also the result.
     """
-    readings = stash(read_csv(spark, csv_path, _READINGS_SCHEMA).dropna(subset=[LOCATION, DAY]))
-    gaps = write_parquet(timeseries.missing_periods(readings, [LOCATION], DAY), f"{output_dir}/missing_periods")
-    episodes = write_parquet(flood_episodes(readings), f"{output_dir}/episodes")
-    write_parquet(year_day_matrix(complete_years(readings, report_date), [LOCATION]), f"{output_dir}/year_day_matrix")
-    outliers = write_parquet(_monthly_outliers(readings, episodes), f"{output_dir}/outliers")
-    return write_parquet(_summarise(readings, gaps, episodes, outliers), f"{output_dir}/summary")
+    with parquet_copy(read_csv(spark, csv_path, _READINGS_SCHEMA).dropna(subset=[LOCATION, DAY])) as readings:
+        gaps = write_parquet(timeseries.missing_periods(readings, [LOCATION], DAY), f"{output_dir}/missing_periods")
+        episodes = write_parquet(flood_episodes(readings), f"{output_dir}/episodes")
+        matrix = year_day_matrix(complete_years(readings, report_date), [LOCATION])
+        write_parquet(matrix, f"{output_dir}/year_day_matrix")
+        outliers = write_parquet(_monthly_outliers(readings, episodes), f"{output_dir}/outliers")
+        return write_parquet(_summarise(readings, gaps, episodes, outliers), f"{output_dir}/summary")
 
 
 def _monthly_outliers(readings: DataFrame, episodes: DataFrame) -> DataFrame:

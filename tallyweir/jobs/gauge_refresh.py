@@ -14,11 +14,11 @@ from tallyweir.operators.ranking import sort_rows
 from tallyweir.operators.reshaping import small_table
 from tallyweir.plans.gauges import dataset, ingest
 from tallyweir.plans.gauges.dataset import DAY, EARLIEST_DAY, READING_KEY, REPORT_DATE, STATION
-from tallyweir.runtime import materialize, scratch_path, stash
+from tallyweir.runtime import materialize, scratch_path
 from tallyweir.sources.csv_files import read_csv, write_csv
 from tallyweir.sources.paging import read_cursor_pages
 from tallyweir.sources.recording import Transport, record_cursor_pages
-from tallyweir.sources.tables import SCHEMAS, read_table
+from tallyweir.sources.tables import SCHEMAS, parquet_copy, read_table
 from tallyweir.sources.versions import DatasetInfo, RefreshResult, Versions, dataset_manifest
 
 log = logging.getLogger(__name__)
@@ -111,9 +111,9 @@ def _publish(rows: DataFrame, versions: Versions, info: DatasetInfo) -> RefreshR
     """Write a version: the sorted ``csv``, its ``validation`` report and, last, the manifest."""
     name = versions.next()
     folder = versions.folder(name)
-    final = stash(dataset.standardize(rows))
-    written = write_csv(sort_rows(final, [DAY, STATION]), f"{folder}/csv")
-    write_csv(ingest.validate(final), f"{folder}/validation")
-    versions.commit(name, dataset_manifest(final, info, DAY))
+    with parquet_copy(dataset.standardize(rows)) as final:
+        written = write_csv(sort_rows(final, [DAY, STATION]), f"{folder}/csv")
+        write_csv(ingest.validate(final), f"{folder}/validation")
+        versions.commit(name, dataset_manifest(final, info, DAY))
     log.info("Published %s.", folder)
     return RefreshResult(written, published=folder)

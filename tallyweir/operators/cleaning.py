@@ -121,13 +121,17 @@ def repair_misaligned(
         *[F.when(strip(named(name)) == stray, number) for number, name in enumerate(fields[:after_anchor])]
     )
     gap = F.col("_gap")
-    checked = df.withColumn("_gap", F.when(aligned, None).when(shifted, first_stray)).withColumn(
-        "status", F.when(aligned, "aligned").when(gap.isNotNull(), "repaired").otherwise("unrepairable")
+    checked = df.withColumn("_aligned", aligned).withColumn(
+        "_gap", F.when(F.col("_aligned"), None).when(shifted, first_stray)
     )
+    status = F.when(F.col("_aligned"), "aligned").when(gap.isNotNull(), "repaired").otherwise("unrepairable")
     mended = {
         name: F.when(gap.isNull(), named(name)).otherwise(
             empty_to_null(F.when(gap > number, named(name)).otherwise(follower))
         )
         for number, (name, follower) in enumerate(zip(fields, followers))
     }
-    return checked.withColumns(mended).drop("_gap")
+    # Spark moves no filter below the explode that yields its column. Without one, a later filter would get its own
+    # copy of the search for each mention of a field.
+    settled = checked.withColumn("_gap", F.explode(F.array(gap)))
+    return settled.withColumns({**mended, "status": status}).drop("_aligned", "_gap")

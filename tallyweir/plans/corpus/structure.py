@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweir.operators import profiling, text
 from tallyweir.operators.crosstabs import top_shares_within
 from tallyweir.operators.duplicates import duplicate_groups
-from tallyweir.operators.ranking import top_rows, with_top_place
+from tallyweir.operators.ranking import sample_rows, top_rows, with_top_place
 from tallyweir.operators.reshaping import union_sources
 from tallyweir.runtime import materialize
 from tallyweir.sources.tables import read_table
@@ -19,6 +19,11 @@ def head_and_tail(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFram
     return union_sources(ends, "side")
 
 
+def sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:
+    """A repeatable random sample of whole rows, to read before deciding how to clean them."""
+    return sample_rows(read_table(spark, data_dir, "game_texts"), ["row_id"], size, seed)
+
+
 def missingness_map(spark: SparkSession, data_dir: str, bands: int = 100) -> DataFrame:
     """Where along the file each column's missing values fall."""
     return profiling.missingness_map(read_table(spark, data_dir, "game_texts"), "row_id", bands)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators import timeseries, years
+from tallyweir.operators.summaries import varies
 from tallyweir.operators.trends import latest_two_years
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, REPORT_DATE, STATION, history, in_complete_years
 
@@ -20,6 +21,26 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.coverage_range(history(spark, data_dir, STATION), [STATION], DAY)
 
 
+def station_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, the days on which several stations report a level, and how far those levels lie apart.
+
+    Overlapping stations explain repeated dates. A large spread means that they cannot stand in for each other.
+    """
+    shared_days = (
+        history(spark, data_dir, LOCATION, STATION, DAY, LEVEL)
+        .groupBy(LOCATION, DAY)
+        .agg(varies(STATION).alias("is_shared"), (F.max(LEVEL) - F.min(LEVEL)).alias("spread"))
+        .where("is_shared")
+    )
+    return shared_days.groupBy(LOCATION).agg(
+        F.count("*").alias("n_days"),
+        F.min(DAY).alias("first_date"),
+        F.max(DAY).alias("last_date"),
+        F.avg("spread").alias("mean_spread_mm"),
+        F.max("spread").alias("max_spread_mm"),
+    )
+
+
 def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years, months and days in which a location has no record at all."""
     return timeseries.missing_periods(history(spark, data_dir, LOCATION), [LOCATION], DAY)

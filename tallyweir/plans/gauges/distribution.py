@@ -24,6 +24,11 @@ def distribution_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape.select(*_GROUP, "n", *in_mm, "skewness", "excess_kurtosis")
 
 
+def level_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box chart figures of the levels, per location and overall: quartiles, whiskers and the readings beyond them."""
+    return summaries.box_summary(_levels_per_location_and_overall(spark, data_dir), LEVEL, _GROUP)
+
+
 def approximate_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:

@@ -45,9 +45,7 @@ def realigned(feed: DataFrame) -> DataFrame:
 
 def is_complete() -> Column:
     """True for a realigned record that has a year and some count."""
-    # A filter gets a copy of the whole repair for each mention of a field. The lambda mentions the year only once.
-    has_year = F.exists(F.array("annee"), lambda year: parse_whole_number(year).isNotNull())
-    return has_year & F.col("nbre_de_prets").isNotNull()
+    return parse_whole_number("annee").isNotNull() & F.col("nbre_de_prets").isNotNull()
 
 
 def clean_records(feed: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.parsing import parse_whole_number
+from tallyweir.operators import profiling
 from tallyweir.operators.cleaning import normalize_missing
 from tallyweir.operators.incremental import latest_partitions, missing_partitions
-from tallyweir.operators.profiling import missing_summary
 from tallyweir.plans.loans import dataset
 from tallyweir.plans.loans.dataset import FIELD_NAMES, FIRST_YEAR, MEDIA_TYPES
 from tallyweir.sources.paging import Download, OffsetProtocol, read_offset_pages
@@ -86,4 +86,9 @@ def hidden_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each stored column is really missing, once blanks, dashes and counts of 0 are taken for missing."""
     stored = read_table(spark, data_dir, "loan_history").select(*dataset.COLUMNS)
     plain = normalize_missing(stored, placeholders=("", dataset.UNKNOWN), trim=True, zero_is_missing=["nb_loans"])
-    return missing_summary(plain).select("column_name", "null_count", "null_pct")
+    return profiling.missing_summary(plain).select("column_name", "null_count", "null_pct")
+
+
+def missingness_map(spark: SparkSession, data_dir: str, bands: int = 100) -> DataFrame:
+    """Where along the stored file each column's missing values fall, to find the deliveries that lacked them."""
+    return profiling.missingness_map(read_table(spark, data_dir, "loan_history"), "row_id", bands)

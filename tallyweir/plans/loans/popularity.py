@@ -53,6 +53,12 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_items(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
+    """The list entries with the most loans in one year, which shows what lies behind the extreme counts."""
+    entries = attributed_loans(spark, data_dir).select("row_id", "year", "title", "author", "media_type", "nb_loans")
+    return ranking.top_rows(entries, best_first("nb_loans", "row_id"), places)
+
+
 def top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most popular authors and the busiest years, overall and within each audience and media type."""
     loans, author = F.col("nb_loans"), F.col("author")

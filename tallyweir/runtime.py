@@ -57,13 +57,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stash(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for a large table of which each later pass needs only some columns."""
-    path = scratch_path(df.sparkSession, "stash")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle should feed: the configured number of partitions, and at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

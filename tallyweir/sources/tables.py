@@ -1,8 +1,13 @@
 """The declared schemas of the input tables. A data folder holds each as ``<name>.parquet``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.sources.files import temporary_folder
+
 SCHEMAS = {
     "gauge_history": """
         location_code string, station_code string, record_date date, water_level_mm double,
@@ -69,3 +74,13 @@ def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write Snappy Parquet to a new folder, and return the written rows."""
     df.write.partitionBy(*partition_by).parquet(path, compression="snappy")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+@contextmanager
+def parquet_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a costly read, such as parsed CSV, in the shared folder while a block makes several passes over it.
+
+    Each pass then reads only its own columns. Unlike a cache, the copy outlives the executors that made it.
+    """
+    with temporary_folder(df.sparkSession) as folder:
+        yield write_parquet(df, f"{folder}/rows")
