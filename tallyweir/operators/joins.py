@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key dominates, and that broadcast only what they have measured."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -35,15 +36,21 @@ def join_summaries(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
 
 def with_each_category(df: DataFrame, categories: DataFrame) -> DataFrame:
-    """Repeat every row for each row of a short list of categories, as the columns of a pivot table would.
+    """Repeat every row for each row of a list of categories, as the columns of a pivot table would.
 
-    Like a pivot, this fails for a list longer than ``spark.sql.pivotMaxValues``.
+    This completes a two-way table with its empty cells. Up to ``spark.sql.pivotMaxValues`` categories travel with the
+    plan as one array. More are cut into bundles of about that many, and each bundle meets the rows in many tasks.
     """
-    limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    listed = categories.limit(limit + 1).agg(F.collect_list(F.struct("*"))).scalar()
-    too_many = F.raise_error(f"More than {limit} categories in {categories.columns}; see spark.sql.pivotMaxValues.")
-    checked = F.when(F.size("_categories") > limit, too_many).otherwise(F.col("_categories"))
-    return df.withColumn("_categories", listed).select("*", F.inline(checked)).drop("_categories")
+    spark, listed = df.sparkSession, F.collect_list(F.struct(*map(named, categories.columns))).alias("_categories")
+    n_bundles = math.ceil(categories.count() / int(spark.conf.get("spark.sql.pivotMaxValues")))
+    if n_bundles <= 1:
+        informed = df.withColumn("_categories", categories.agg(listed).scalar())
+    else:
+        n_lanes = shuffle_width(spark)
+        bundles = categories.groupBy(_hashed_into(categories, n_bundles).alias("_bundle")).agg(listed)
+        rows = df.select("*", _hashed_into(df, n_lanes).alias("_lane"), _each_below(n_bundles).alias("_bundle"))
+        informed = rows.join(bundles.withColumn("_lane", _each_below(n_lanes)).hint("merge"), ["_bundle", "_lane"])
+    return informed.select(*map(named, df.columns), F.inline("_categories"))
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,16 +72,40 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     and only the few matches go on. Otherwise the keys of both sides meet in one aggregate.
     """
     stored_keys = stored.select(*keys)
-    if incoming.count() * 2 * _WORD_BYTES <= _broadcast_limit(incoming.sparkSession):
-        key_hash = _key_hash(keys, typed_as=incoming)
-        hashes = F.broadcast(incoming.select(key_hash.alias("_key_hash")))
-        matches = stored_keys.join(hashes, key_hash == F.col("_key_hash"), "left_semi").distinct()
-        return join_null_safe(incoming, matches, keys, "left_anti")
+    if _hashes_fit_broadcast(incoming):
+        return join_null_safe(incoming, _sift(stored_keys, incoming, keys, "left_semi").distinct(), keys, "left_anti")
     both = union_all([incoming.select(*keys, F.lit(True).alias("_incoming")), stored_keys])
     unseen = both.groupBy(*keys).agg(F.every(F.col("_incoming").isNotNull()).alias("_unseen")).where("_unseen")
     return join_per_key(incoming, unseen.select(*keys), keys, "left_semi")
 
 
+def split_on_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share their key with an incoming row, and those that cannot, without a shuffle.
+
+    If the delivery is too large for its key hashes to be broadcast, no row is ruled out.
+    """
+    if not _hashes_fit_broadcast(incoming):
+        return stored, stored.limit(0)
+    return _sift(stored, incoming, keys, "left_semi"), _sift(stored, incoming, keys, "left_anti")
+
+
+def _hashes_fit_broadcast(df: DataFrame) -> bool:
+    return df.count() * 2 * _WORD_BYTES <= _broadcast_limit(df.sparkSession)
+
+
+def _sift(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key_hash = _key_hash(keys, typed_as=incoming)
+    return stored.join(F.broadcast(incoming.select(key_hash.alias("_key_hash"))), key_hash == F.col("_key_hash"), how)
+
+
+def _hashed_into(df: DataFrame, places: int) -> Column:
+    return F.pmod(F.hash(*map(named, df.columns)), places)
+
+
+def _each_below(end: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(end) - 1))
+
+
 def _key_hash(keys: Sequence[str], typed_as: DataFrame) -> Column:
     """Equal values only hash alike if they have the same type, so both sides of a join use the types of one."""
     return F.xxhash64(*[named(key).try_cast(typed_as.schema[key].dataType) for key in keys])
@@ -124,5 +155,5 @@ def _salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     salts = F.coalesce("_salts", F.lit(1))
     content = [named(field.name) for field in rows.schema if isinstance(field.dataType, NumericType | DateType)]
     salted = salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts))
-    copied = salt(per_key, F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = salt(per_key, _each_below(salts))
     return join_null_safe(salted, copied, [*keys, "_salt"], how).drop("_salt")

@@ -44,7 +44,7 @@ def append_readings(stations: DataFrame, landing: Landing, target_dir: str, init
 def daily_maxima_table(spark: SparkSession, target_dir: str) -> MergedTable:
     """The table of each location's daily ``max_level_mm``, ``flood_alert`` and ``n_records``, in parts by month."""
     schema = f"{LOCATION} string, {DAY} date, n_records bigint, max_level_mm double, flood_alert boolean"
-    return MergedTable(spark, target_dir, schema, [f"trunc({DAY}, 'month')"], _combine_days)
+    return MergedTable(spark, target_dir, schema, [LOCATION, DAY], [f"trunc({DAY}, 'month')"], _combine_days)
 
 
 def _combine_days(days: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def track_daily_maxima(spark: SparkSession, landing: Landing, target_dir: str) -
 def episodes_table(spark: SparkSession, target_dir: str) -> MergedTable:
     """The table of flood episodes with their ``peak`` level, in parts by location."""
     schema = f"{LOCATION} string, start_date date, end_date date, n_days int, peak double"
-    return MergedTable(spark, target_dir, schema, [LOCATION], lambda spans: merge_episodes(spans, [LOCATION]))
+    keys = [LOCATION]
+    return MergedTable(spark, target_dir, schema, keys, part_by=keys, combine=lambda spans: merge_episodes(spans, keys))
 
 
 def track_episodes(spark: SparkSession, landing: Landing, target_dir: str) -> DataFrame:

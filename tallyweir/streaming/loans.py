@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.operators.cleaning import normalize_missing
 from tallyweir.plans.loans import dataset
 from tallyweir.sources.tables import SCHEMAS
 from tallyweir.streaming.landing import Landing
@@ -11,7 +12,7 @@ from tallyweir.streaming.targets import INITIAL_BATCH, MergedTable
 def loans_table(spark: SparkSession, target_dir: str) -> MergedTable:
     """The table with one row per listed item, in parts by yearly list."""
     schema = f"{SCHEMAS['loan_history']}, feed_seq bigint"
-    return MergedTable(spark, target_dir, schema, ["year", "media_type"], dataset.latest_per_item)
+    return MergedTable(spark, target_dir, schema, dataset.ITEM_KEY, ["year", "media_type"], dataset.latest_per_item)
 
 
 def upsert_loans(spark: SparkSession, landing: Landing, target_dir: str, initial: DataFrame | None = None) -> DataFrame:
@@ -24,7 +25,8 @@ def upsert_loans(spark: SparkSession, landing: Landing, target_dir: str, initial
         table.merge(INITIAL_BATCH, initial)
 
     def merge(batch: DataFrame, batch_number: int) -> None:
-        table.merge(batch_number, dataset.clean_records(batch))
+        # Stored keys have null for an empty field, and a delivered key must look the same to find its row.
+        table.merge(batch_number, normalize_missing(dataset.clean_records(batch)))
 
     landing.drain(spark, "loan_feed", target_dir, merge)
     return table.read().select(*dataset.COLUMNS, "feed_seq")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.operators.joins import split_on_keys
 from tallyweir.operators.reshaping import small_table, union_all
 from tallyweir.runtime import materialize
 from tallyweir.sources import files
@@ -30,10 +31,9 @@ class GrowingTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        paths = self._paths()
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_table(
-            self.spark, [], self.schema
-        )
+        if paths := self._paths():
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return small_table(self.spark, [], self.schema)
 
     def start_from(self, path: str) -> None:
         """Make existing Parquet files the first rows of a new table, without copying them. They have to stay."""
@@ -57,14 +57,15 @@ class GrowingTable:
 class MergedTable:
     """A table that is cut into parts by a hash of ``part_by``, of which a merge rewrites only those it touches.
 
-    ``combine`` reduces stored and new rows to the table's rows; rows that it may combine must agree in the SQL
-    expressions ``part_by``. The manifest says which version holds each part. It also has the number of the last
+    ``combine`` reduces the stored and new rows that agree in ``keys`` to the table's rows, and ``part_by`` are SQL
+    expressions over those keys. The manifest says which version holds each part. It also has the number of the last
     batch, so one that comes again is skipped.
     """
 
     spark: SparkSession
     root: str
     schema: str
+    keys: Sequence[str]
     part_by: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
 
@@ -78,20 +79,33 @@ class MergedTable:
         state = self._state()
         if batch_number <= state["batch"]:
             return
-        part = F.pmod(F.xxhash64(*map(F.expr, self.part_by)), _PARTS).cast("int").alias("_part")
         if batch_number != INITIAL_BATCH:
-            # Changes are read twice. The starting rows are a stored table, which is cheaper to read than to copy.
+            # Changes are read several times. The starting rows are stored already, and cheaper to read than to copy.
             changes = materialize(changes)
-        touched = [str(row[0]) for row in changes.select(part).distinct().collect()]
+        touched = {str(part) for (part,) in self._with_part(changes).select("_part").distinct().collect()}
         if not touched:
             return
-        merged = self.combine(union_all([self._read_parts(state["parts"], touched), changes]))
         versions = Versions(self.spark, self.root)
         name = versions.next()
         # Clustering by part lets a later read skip the files of all other parts by their statistics.
-        clustered = merged.select("*", part).hint("rebalance", "_part").sortWithinPartitions("_part")
-        clustered.write.parquet(f"{versions.folder(name)}/rows")
-        versions.commit(name, {"batch": batch_number, "parts": state["parts"] | dict.fromkeys(touched, name)})
+        rows = self._merged_parts(state["parts"], touched, changes).sortWithinPartitions("_part")
+        rows.write.parquet(f"{versions.folder(name)}/rows")
+        versions.commit(name, {"batch": batch_number, "parts": state["parts"] | dict.fromkeys(sorted(touched), name)})
+
+    def _merged_parts(self, holders: dict[str, str], touched: set[str], changes: DataFrame) -> DataFrame:
+        """All rows of the touched parts. Stored rows whose key isn't in the batch are copied without a shuffle."""
+
+        def combined(*frames: DataFrame) -> DataFrame:
+            return self._with_part(self.combine(union_all(frames))).hint("rebalance", "_part")
+
+        stored = self._read_parts(holders, touched)
+        if touched.isdisjoint(holders):
+            return combined(stored, changes)
+        affected, unaffected = split_on_keys(stored, changes, self.keys)
+        return union_all([combined(affected, changes), self._with_part(unaffected)])
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_part", F.pmod(F.xxhash64(*map(F.expr, self.part_by)), _PARTS).cast("int"))
 
     def _state(self) -> dict:
         return Versions(self.spark, self.root).latest_manifest() or {"batch": INITIAL_BATCH - 1, "parts": {}}

@@ -54,11 +54,20 @@ def test_a_dominant_key_is_split_over_the_tasks_with_or_without_a_partner(spark,
     assert max(loads) < 0.2 * sum(loads)
 
 
-def test_too_many_categories_fail_like_a_pivot(spark, configure):
+@pytest.mark.parametrize("n_categories", [0, 3, 4, 20])
+def test_a_grid_is_complete_on_both_sides_of_the_pivot_limit(spark, configure, n_categories):
     configure("spark.sql.pivotMaxValues", 3)
-    assert joins.with_each_category(spark.range(2), spark.range(3).toDF("category")).count() == 6
-    with pytest.raises(Exception, match="More than 3 categories"):
-        joins.with_each_category(spark.range(2), spark.range(4).toDF("category")).collect()
+    keys = [None, "a", "a"]
+    df = spark.createDataFrame([(key,) for key in keys], "key string")
+    grid = joins.with_each_category(df, spark.range(n_categories).toDF("category"))
+    assert Counter(rows(grid)) == Counter((key, category) for key in keys for category in range(n_categories))
+
+
+def test_a_split_loses_no_row_and_rules_out_no_match(spark, either_strategy):
+    stored = spark.createDataFrame([(None, 1), ("a", 2), ("a", 3), ("b", 4)], "key string, value int")
+    affected, others = joins.split_on_keys(stored, spark.createDataFrame([(None,), ("a",), ("a",)], ["key"]), ["key"])
+    assert rows(affected.union(others)) == rows(stored)
+    assert rows(others) == ([] if spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1" else [("b", 4)])
 
 
 def test_the_kept_row_is_one_whole_row(spark):

@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyweir.operators import concentration, ordering, quantiles, ranking
+from tallyweir.plans.corpus import structure
+from tallyweir.sources.tables import read_table
 from tests.comparison import rows
 
 LEVELS = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "highest": 1.0}
@@ -107,6 +109,13 @@ def test_a_sample_is_exact_even_and_repeatable(spark):
     assert ranking.sample_rows(spark.range(3), ["id"], 5000, seed=1).count() == 3
 
 
+def test_a_corpus_sample_holds_whole_rows_once_each(spark, odd_dir):
+    corpus = rows(read_table(spark, odd_dir, "game_texts"))
+    drawn = rows(structure.sample(spark, odd_dir, size=20))
+    assert len(set(drawn)) == 20 and set(drawn) < set(corpus)
+    assert rows(structure.sample(spark, odd_dir, size=len(corpus) + 1)) == corpus
+
+
 def test_lorenz_curve_and_gini(spark):
     totals = spark.createDataFrame(
         [("a", 3), ("a", 1), ("a", 4), ("a", 2), ("zero", 0), ("zero", 0)], "key string, total bigint"

@@ -13,6 +13,7 @@ from tallyweir.operators import histograms, outliers, statistics, summaries
 from tallyweir.plans.gauges import distribution
 from tallyweir.plans.lexicon import statistics as lexicon_statistics
 from tallyweir.plans.lexicon.dataset import LENGTH_BINS, read_entries
+from tallyweir.plans.lexicon.distribution import frequency_density
 from tallyweir.sources.tables import read_table
 from tests.comparison import rows
 
@@ -50,6 +51,19 @@ def test_density_curves(spark, request, folder):
         assert_close_to_true_density(curves[key], values)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_frequency_density_by_gender(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    frequencies, curves = defaultdict(list), defaultdict(list)
+    for gender, frequency in read_entries(spark, data_dir).select("gender", "frequency_index").dropna().collect():
+        frequencies[gender].append(frequency)
+    for gender, *point in frequency_density(spark, data_dir).collect():
+        curves[gender].append(point)
+    assert curves and curves.keys() == {gender for gender, values in frequencies.items() if len(set(values)) > 1}
+    for gender, curve in curves.items():
+        assert_close_to_true_density(curve, np.sort(frequencies[gender]))
+
+
 @pytest.mark.parametrize("spike", [30.0, 300.0, 1e6])
 def test_a_spike_that_coarsens_the_grid_keeps_the_density_accurate(spark, spike):
     values = np.append(np.random.default_rng(0).normal(size=5000), [spike, -spike / 3])

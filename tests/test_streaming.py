@@ -129,3 +129,16 @@ def test_the_latest_delivery_wins_whenever_it_lands(spark, landing, target):
         (2020, "newest", 9),
         (2021, None, 5),
     ]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_an_upsert_replaces_its_own_row_and_keeps_the_rest_of_the_list(
+    spark, configure, landing, target, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    history = frame(spark, "loan_history", [loan_row(1, 2020, None), loan_row(2, 2020, "Another")])
+    deliver(landing, "loan_feed", loan_record(7, "2020", title=""))
+    assert rows(upsert_loans(spark, landing, target, history).select("title", "feed_seq")) == [
+        (None, 7),
+        ("Another", None),
+    ]
