@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.operators.joins import join_summaries, with_figures
-from tallyweir.operators.ordering import accumulate_values, count_values, explode_positions
+from tallyweir.operators.ordering import count_values, explode_positions, running_totals
 from tallyweir.operators.ranking import best_first, top_rows
 from tallyweir.runtime import materialize
 
@@ -18,7 +18,8 @@ from tallyweir.runtime import materialize
 def _runs(totals: DataFrame, total: str, keys: Sequence[str], descending: bool = False) -> DataFrame:
     """Runs of equal totals, with the ``rank`` of their last key and the ``sum`` up to it."""
     amounts = {"rank": F.col("copies"), "sum": F.col("copies") * F.col(total)}
-    return accumulate_values(count_values(totals, total, keys), total, amounts, keys, descending)
+    order = F.desc(total) if descending else F.asc(total)
+    return running_totals(count_values(totals, total, keys), [order], amounts, keys)
 
 
 def _cumulative_share(total: str, rank: Column) -> Column:

@@ -11,7 +11,7 @@ from tallyweir.functions.bins import edges_passed, equal_width_bin
 from tallyweir.functions.columns import named, numeric_columns
 from tallyweir.functions.distributions import with_normal_quantile
 from tallyweir.operators.joins import join_per_key, with_figures
-from tallyweir.operators.ordering import accumulate_values, count_values, explode_positions
+from tallyweir.operators.ordering import count_values, explode_positions, running_totals
 from tallyweir.operators.reshaping import small_table
 from tallyweir.runtime import materialize, shuffle_width
 
@@ -114,7 +114,7 @@ def qq_points(df: DataFrame, value: str) -> DataFrame:
     The probabilities are Filliben's medians of order statistics. They are symmetric, so the upper half mirrors the
     lower one, which keeps the far tail accurate.
     """
-    runs = materialize(accumulate_values(count_values(df, value), value, {"seen": F.col("copies")}))
+    runs = materialize(running_totals(count_values(df, value), [F.col(value)], {"seen": F.col("copies")}))
     number, n = F.col("point_no"), F.col("seen_total")
     from_end = F.least(number, n + 1 - number)
     probability = F.when(from_end == 1, -F.expm1(math.log(0.5) / n)).otherwise((from_end - 0.3175) / (n + 0.365))

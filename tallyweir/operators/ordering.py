@@ -11,77 +11,46 @@ from pyspark.sql import functions as F
 
 from tallyweir.runtime import materialize, shuffle_width
 
-# Numbers share a slice if their logarithms agree to 1/16384, that is, in their first four or five digits.
-_SLICES_PER_LOG_UNIT = 16384
-# The natural logarithm of every positive double lies between these two.
-_LOWEST_LOG, _HIGHEST_LOG = -746.0, 710.0
 _POSITIONS_PER_CHUNK = 10_000
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (), place: str = "place") -> DataFrame:
-    """Number all rows of each group from 1 in ``order``, and add the group's size as ``<place>_total``.
+def running_totals(
+    df: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add for each of ``amounts`` its sum in ``order`` up to and including the row, and its group's ``<name>_total``.
 
     The slices are Spark's range partitions, which adapt to any distribution. Their bounds come from a sample, so
     the sliced rows are checkpointed: otherwise a retried stage could cut them elsewhere.
     """
-    ranges = df.repartitionByRange(*keys, *order).withColumn("_position", F.spark_partition_id())
-    sliced = materialize(ranges).withColumn("_slice", F.struct(*keys, "_position")).drop("_position")
-    return _accumulate(sliced, keys, order, {place: F.lit(1)}).select(*df.columns, place, f"{place}_total")
-
-
-def count_values(df: DataFrame, value: str, keys: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
-    """One row per group and distinct number, with how often it occurs as ``copies``. Null and NaN are left out."""
-    copies = F.count("*") if weight is None else F.sum(weight)
-    return df.where(F.col(value).isNotNull() & ~F.isnan(value)).groupBy(*keys, value).agg(copies.alias("copies"))
-
-
-def accumulate_values(
-    counts: DataFrame,
-    value: str,
-    amounts: Mapping[str, Column],
-    keys: Sequence[str] = (),
-    descending: bool = False,
-    slice_filter: Column | None = None,
-) -> DataFrame:
-    """Add running totals along the distinct numbers of each group, as given by :func:`count_values`.
-
-    Each of ``amounts`` yields ``<name>``, its sum up to and including the row, and ``<name>_total``. A slice follows
-    from the number's own magnitude, so nothing is sampled or checkpointed. ``slice_filter`` can skip whole slices
-    before they are sorted; it sees their ``<name>_before``, ``<name>_within`` and ``<name>_total``.
-    """
-    number = F.col(value).cast("double")
-    magnitude = F.least(F.log(F.abs(number)), F.lit(_HIGHEST_LOG)) - _LOWEST_LOG
-    position = (F.signum(-number if descending else number) * magnitude * _SLICES_PER_LOG_UNIT).cast("long")
-    sliced = counts.withColumn("_slice", F.struct(*keys, position.alias("_position"))).repartition("_slice")
-    return _accumulate(sliced, keys, [F.desc(value) if descending else F.asc(value)], amounts, slice_filter)
-
-
-def _accumulate(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    amounts: Mapping[str, Column],
-    slice_filter: Column | None = None,
-) -> DataFrame:
-    """``_slice`` holds a row's group keys and its slice's ``_position``. As a struct, it joins null keys too."""
+    ranges = materialize(df.repartitionByRange(*keys, *order).withColumn("_position", F.spark_partition_id()))
+    # As a struct, a slice's identity joins null keys too.
+    sliced = ranges.withColumn("_slice", F.struct(*keys, "_position"))
     group = Window.partitionBy(*[F.col("_slice")[key] for key in keys]).orderBy("_slice._position")
     slices_so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows_so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    offsets, running = {}, {}
+    sums, offsets, results = [], {}, []
     for name, amount in amounts.items():
-        within = F.col(f"{name}_within")
-        offsets[f"{name}_before"] = F.sum(within).over(slices_so_far) - within
+        within, before = f"_{name}_within", f"_{name}_before"
+        sums.append(F.sum(amount).alias(within))
+        offsets[before] = F.sum(within).over(slices_so_far) - F.col(within)
         offsets[f"{name}_total"] = F.sum(within).over(all_slices)
-        running[name] = F.col(f"{name}_before") + F.sum(amount).over(rows_so_far)
-
-    sums = sliced.groupBy("_slice").agg(*[F.sum(amount).alias(f"{name}_within") for name, amount in amounts.items()])
-    slices = sums.withColumns(offsets)
-    if slice_filter is not None:
-        slices = slices.where(slice_filter)
-    scaffolding = [f"{name}_{part}" for name in amounts for part in ("before", "within")]
-    return sliced.join(slices, "_slice").withColumns(running).drop("_slice", *scaffolding)
+        results += [(F.col(before) + F.sum(amount).over(rows_so_far)).alias(name), f"{name}_total"]
+
+    slices = sliced.groupBy("_slice").agg(*sums).withColumns(offsets)
+    return sliced.join(slices, "_slice").select(*df.columns, *results)
+
+
+def rank_all(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (), place: str = "place") -> DataFrame:
+    """Number all rows of each group from 1 in ``order``, and add the group's size as ``<place>_total``."""
+    return running_totals(df, order, {place: F.lit(1)}, keys)
+
+
+def count_values(df: DataFrame, value: str, keys: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
+    """One row per group and distinct number, with how often it occurs as ``copies``. Null and NaN are left out."""
+    copies = F.count("*") if weight is None else F.sum(weight)
+    return df.where(F.col(value).isNotNull() & ~F.isnan(value)).groupBy(*keys, value).agg(copies.alias("copies"))
 
 
 def explode_positions(runs: DataFrame, first: Column, last: Column, position: str) -> DataFrame:

@@ -5,39 +5,50 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.bins import bin_label, edges_passed
-from tallyweir.operators.ordering import accumulate_values, count_values
+from tallyweir.operators.joins import join_per_key
+from tallyweir.operators.ordering import count_values
+from tallyweir.operators.reshaping import union_all
+from tallyweir.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Cells per unit of the natural logarithm at first, and per cell when one is divided. So whole numbers up to this one
+# have a cell each, and three divisions separate any two doubles.
+_RESOLUTION = 16384
+# The natural logarithm of every positive double lies between these two.
+_LOWEST_LOG, _HIGHEST_LOG = -746.0, 710.0
+
 
 def exact_quantiles(
     df: DataFrame, value: str, levels: Mapping[str, float], keys: Sequence[str] = (), weight: Column | None = None
 ) -> DataFrame:
-    """Linearly interpolated quantiles per group, one column for each of ``levels``.
+    """Linearly interpolated quantiles per group, one column for each of ``levels``. This runs jobs.
 
-    Spark's ``percentile`` holds every distinct value of a group in one task's memory. This finds the few slices
-    of the value range that hold the wanted ranks, and sorts only those. ``weight`` says how many observations a row
-    stands for. A group without values gets no row; without ``keys`` there is always one row.
+    Spark's ``percentile`` holds every distinct value of a group in one task's memory. This only counts values in the
+    cells of a histogram, and divides the few cells that hide a wanted rank until they show it. No rows are sorted.
+    ``weight`` says how many observations a row stands for. A group without values gets no row; without ``keys`` there
+    is always one row.
     """
-    ranks = {name: _rank(level) for name, level in levels.items()}
-    first, end = F.col("seen_before"), F.col("seen_before") + F.col("seen_within")
-    holds_a_rank = reduce(or_, [(upper >= first) & (lower < end) for lower, upper, _ in ranks.values()])
-    counts = count_values(df, value, keys, weight)
-    ranked = accumulate_values(counts, value, {"seen": F.col("copies")}, keys, slice_filter=holds_a_rank)
-    number, seen = F.col(value).cast("double"), F.col("seen")
+    positions = {name: _position(level) for name, level in levels.items()}
+    observations = df.where(F.col(value).isNotNull() & ~F.isnan(value)).select(
+        *keys, F.col(value).cast("double").alias("_value"), (F.lit(1) if weight is None else weight).alias("copies")
+    )
+    cells = _cells_showing(observations, keys, [rank for *ranks, _ in positions.values() for rank in ranks])
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(rank == F.col("_first"), F.col("_lo")).when(_holds(rank), F.col("_hi")))
 
     def interpolated(lower: Column, upper: Column, progress: Column) -> Column:
-        below, above = F.min(F.when(seen > lower, number)), F.min(F.when(seen > upper, number))
-        return below + (above - below) * F.max(progress)
+        return value_at(lower) + (value_at(upper) - value_at(lower)) * F.max(progress)
 
-    return ranked.groupBy(*keys).agg(*[interpolated(*rank).alias(name) for name, rank in ranks.items()])
+    return cells.groupBy(*keys).agg(*[interpolated(*position).alias(name) for name, position in positions.items()])
 
 
-def _rank(level: float) -> tuple[Column, Column, Column]:
+def _position(level: float) -> tuple[Column, Column, Column]:
     """The two ranks, from 0, between which a quantile lies, and how far it is from the lower to the upper one.
 
     Whole-number arithmetic keeps a rank such as 0.6 * 35 exact, where doubles would land just beside it.
@@ -45,7 +56,7 @@ def _rank(level: float) -> tuple[Column, Column, Column]:
     if not 0 <= level <= 1:
         raise ValueError(f"A quantile level must lie from 0 to 1, but is {level}.")
     numerator, denominator = Fraction(level).limit_denominator().as_integer_ratio()
-    scaled = f"({numerator} * (seen_total - 1))"
+    scaled = f"({numerator} * (_total - 1))"
     return (
         F.expr(f"{scaled} div {denominator}"),
         F.expr(f"({scaled} + {denominator - 1}) div {denominator}"),
@@ -53,8 +64,54 @@ def _rank(level: float) -> tuple[Column, Column, Column]:
     )
 
 
+def _cells_showing(observations: DataFrame, keys: Sequence[str], ranks: Sequence[Column]) -> DataFrame:
+    """For each of a group's ``ranks``, a cell that starts or ends with it, or that holds it among equal values."""
+    number, lo, hi = F.col("_value"), F.col("_lo"), F.col("_hi")
+    magnitude = F.least(F.log(F.abs(number)), F.lit(_HIGHEST_LOG)) - _LOWEST_LOG
+    placed = observations.withColumns(
+        {
+            "_cell": F.floor(F.signum(number) * magnitude * _RESOLUTION),
+            "_offset": F.lit(0).cast("long"),
+            "_total": F.lit(None).cast("long"),
+        }
+    )
+    hides_a_rank = (lo < hi) & reduce(or_, [(F.col("_first") < rank) & (rank < F.col("_last")) for rank in ranks])
+    found = []
+    while True:
+        cells = materialize(_ranked_cells(placed, keys).where(reduce(or_, map(_holds, ranks))))
+        found.append(cells.where(~hides_a_rank))
+        if cells.where(hides_a_rank).isEmpty():
+            return union_all(found)
+        inside = join_per_key(placed.drop("_total"), cells.where(hides_a_rank), [*keys, "_offset", "_cell"])
+        finer = {"_cell": F.floor((number - lo) / (hi - lo) * _RESOLUTION), "_offset": F.col("_first")}
+        placed = materialize(
+            count_values(inside.withColumns(finer), "_value", [*keys, *finer, "_total"], F.col("copies"))
+        )
+
+
+def _ranked_cells(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each cell's values ``_lo`` to ``_hi``, their ranks ``_first`` to ``_last``, and the ``_total`` of its group.
+
+    ``_offset`` is the first rank of the cell that was divided. The resolution bounds the window, not the row count.
+    """
+    siblings = Window.partitionBy(*keys, "_offset").orderBy("_cell")
+    size = F.col("copies")
+    end = F.col("_offset") + F.sum(size).over(siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(size).over(siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        placed.groupBy(*keys, "_offset", "_total", "_cell")
+        .agg(F.sum(size).alias("copies"), F.min("_value").alias("_lo"), F.max("_value").alias("_hi"))
+        .withColumns({"_first": end - size, "_last": end - 1, "_total": F.coalesce("_total", total)})
+        .drop("copies")
+    )
+
+
+def _holds(rank: Column) -> Column:
+    return rank.between(F.col("_first"), F.col("_last"))
+
+
 def quantile_values(df: DataFrame, value: str, levels: Sequence[float]) -> list[float]:
-    """The exact quantiles of a whole column, or an empty list if it has no values. This runs a job."""
+    """The exact quantiles of a whole column, or an empty list if it has no values. This runs jobs."""
     found = exact_quantiles(df, value, {f"q{number}": level for number, level in enumerate(levels)}).first()
     return [quantile for quantile in found if quantile is not None]
 

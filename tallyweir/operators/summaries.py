@@ -47,23 +47,21 @@ def group_stats(df: DataFrame, keys: Sequence[str], *aggregates: Column, medians
     return join_summaries(df.groupBy(*keys).agg(*aggregates), side_by_side, keys)
 
 
-def describe_numeric(
-    df: DataFrame,
-    value: str,
-    keys: Sequence[str] = (),
-    levels: Mapping[str, float] = QUARTILES,
-    also: Sequence[Column] = (),
-) -> DataFrame:
-    """Per group: ``n``, ``mean``, sample ``std``, ``min``, ``max``, the aggregates in ``also`` and named quantiles."""
-    moments = df.groupBy(*keys).agg(
+def _moments(value: str) -> list[Column]:
+    return [
         F.count(value).alias("n"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-        *also,
-    )
-    return join_summaries(moments, exact_quantiles(df, value, levels, keys), keys)
+    ]
+
+
+def describe_numeric(
+    df: DataFrame, value: str, keys: Sequence[str] = (), levels: Mapping[str, float] = QUARTILES
+) -> DataFrame:
+    """Per group: ``n``, ``mean``, sample ``std``, ``min``, ``max`` and named quantiles."""
+    return join_summaries(df.groupBy(*keys).agg(*_moments(value)), exact_quantiles(df, value, levels, keys), keys)
 
 
 def distribution_shape(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -71,13 +69,15 @@ def distribution_shape(df: DataFrame, value: str, keys: Sequence[str] = ()) -> D
     n = F.count(value).cast("double")
     skewness = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
     kurtosis = ((n + 1) * F.kurtosis(value) + 6) * (n - 1) / ((n - 2) * (n - 3))
-    shape = [
+    moments = df.groupBy(*keys).agg(
+        *_moments(value),
         F.when((n > 2) & varies(value), skewness).alias("skewness"),
         F.when((n > 3) & varies(value), kurtosis).alias("excess_kurtosis"),
-    ]
-    commonest = top_rows(count_values(df, value, keys), [F.desc("copies"), F.asc(value)], 1, keys)
-    modes = commonest.select(*keys, F.col(value).alias("mode"))
-    return join_summaries(describe_numeric(df, value, keys, also=shape), modes, keys)
+    )
+    counts = materialize(count_values(df, value, keys))
+    quartiles = exact_quantiles(counts, value, QUARTILES, keys, weight=F.col("copies"))
+    modes = top_rows(counts, [F.desc("copies"), F.asc(value)], 1, keys).select(*keys, F.col(value).alias("mode"))
+    return join_summaries(join_summaries(moments, quartiles, keys), modes, keys)
 
 
 def box_summary(df: DataFrame, value: str, keys: Sequence[str], reach: float = 1.5, slack: float = 1e-12) -> DataFrame:
@@ -86,19 +86,18 @@ def box_summary(df: DataFrame, value: str, keys: Sequence[str], reach: float = 1
     The whiskers are the outermost values within ``reach`` interquartile ranges of the box. ``slack`` keeps a value
     that lies on a fence from being pushed over it by rounding.
     """
-    counts = count_values(df, value, keys)
-    sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("n"))
-    boxes = join_summaries(sizes, exact_quantiles(df, value, QUARTILES, keys), keys)
     margin = reach * (F.col("q3") - F.col("q1"))
     inside = F.col(value).between(F.col("q1") - margin - slack, F.col("q3") + margin + slack)
     return (
-        join_per_key(counts, boxes, keys)
-        .groupBy(*keys, "n", *QUARTILES)
+        join_per_key(df.select(*keys, value).dropna(subset=[value]), exact_quantiles(df, value, QUARTILES, keys), keys)
+        .groupBy(*keys, *QUARTILES)
         .agg(
+            F.count("*").alias("n"),
             F.min(F.when(inside, F.col(value))).alias("whisker_lo"),
             F.max(F.when(inside, F.col(value))).alias("whisker_hi"),
-            F.sum(F.when(inside, 0).otherwise(F.col("copies"))).alias("n_beyond"),
+            F.count_if(~inside).alias("n_beyond"),
         )
+        .select(*keys, "n", *QUARTILES, "whisker_lo", "whisker_hi", "n_beyond")
     )
 
 

@@ -27,6 +27,28 @@ def test_exact_quantiles_equal_numpy(spark, groups):
         assert figures == pytest.approx(np.quantile(group, list(LEVELS.values())), abs=1e-12 * max(map(abs, group)))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_quantiles_are_found_among_values_that_differ_only_in_their_last_bits(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    stuck = [6100 + step * np.spacing(6100.0) for step in range(400)]
+    groups = {None: [*stuck, *stuck, 6100.001, 6100 + 1e-8, -3.0], "below zero": [-value for value in stuck]}
+    df = spark.createDataFrame([(key, float(v)) for key in groups for v in groups[key]], "key string, value double")
+    for key, *figures in quantiles.exact_quantiles(df, "value", LEVELS, ["key"]).collect():
+        assert figures == np.quantile(groups.pop(key), list(LEVELS.values())).tolist()
+    assert not groups
+
+
+def test_running_totals_share_out_values_that_lie_close_together(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    df = spark.range(16_000).withColumn("value", 6100 + F.col("id") * 1e-9)
+    summed = ordering.running_totals(df, [F.col("value")], {"sum": F.col("id")})
+    loads = summed.withColumn("task", F.spark_partition_id()).groupBy("task")
+    correct = [load for _, load in loads.agg(F.count_if(F.expr("2 * sum = id * (id + 1)"))).collect()]
+    assert sum(correct) == 16_000
+    assert max(correct) < 0.25 * 16_000
+
+
 def test_a_whole_rank_gives_a_value_itself(spark):
     thirds = spark.range(36).select((F.col("id") / 3).alias("value"))
     assert quantiles.quantile_values(thirds, "value", [0.2, 0.6]) == [7 / 3, 21 / 3]
