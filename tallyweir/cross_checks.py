@@ -15,7 +15,7 @@ _INCLUDE = re.compile(r"\$\{(?:([\w.]+)/)?(\w+)\}")
 def cross_check_sql(report: Callable) -> str | None:
     """The statement for a report, or ``None`` if SQL cannot say what it returns."""
     package = report.__module__.rpartition(".")[0]
-    return _load(package, report.__name__) if _file(package, report.__name__).is_file() else None
+    return _load(package, report.__name__) if package and _file(package, report.__name__).is_file() else None
 
 
 def _file(package: str, name: str) -> Traversable:
