@@ -106,11 +106,13 @@ def fit_grammar(
     insults = _weigh_terms(candidates.limit(len(grammar.insults) + max_candidates).collect(), grammar.insults)
     grammar = dataclasses.replace(grammar, insults=insults)
 
-    # The last mark of a reading is the one that lowers it most.
+    # A reading's last mark lowers it most. Without that factor, the scores add up to the toxic documents to expect.
     decisive = F.substring_index("pattern", " ", -1)
-    outcomes = score_toxicity(sample, grammar).groupBy(decisive).agg(F.count_if("flagged"), F.count("*")).collect()
+    outcomes = score_toxicity(sample, grammar).groupBy(decisive).agg(F.count_if("flagged"), F.sum("score"))
     weights = dict(grammar.weights)
-    weights |= {mark: _updated(weights[mark], toxic, total) for mark, toxic, total in outcomes if mark in weights}
+    for mark, toxic, scores in outcomes.collect():
+        if mark in weights:
+            weights[mark] = min(1.0, round(_updated(weights[mark], toxic, scores / weights[mark]), 6))
     return dataclasses.replace(grammar, weights=weights)
 
 
@@ -118,7 +120,7 @@ def _finding(text: ColumnOrName, grammar: Grammar) -> Column:
     return map_texts(text, ClauseScorer(grammar).findings, _FINDING, _PORTION_BYTES)
 
 
-def _updated(prior: float, n_toxic: int, n_examples: int) -> float:
+def _updated(prior: float, n_toxic: int, n_examples: float) -> float:
     return (n_toxic + _PRIOR_EXAMPLES * prior) / (n_examples + _PRIOR_EXAMPLES)
 
 
