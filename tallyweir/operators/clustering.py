@@ -1,31 +1,25 @@
 """K-means clustering whose result doesn't depend on how the input is ordered or split.
 
 MLlib seeds from a sample that varies with the partitioning, starts only once and can end with fewer clusters than
-asked for. Here several starts compete on a small sample chosen by hash, and the best is then refined on all
-vectors by Lloyd's algorithm, one Spark pass per step.
+asked for. Here seeds are drawn by hash in rounds over all vectors. Several starts are then refined side by side by
+Lloyd's algorithm, with one Spark pass over all vectors per step, and their costs in those passes choose between them.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.vectors import (
-    as_matrix,
-    squared_distances,
-    sum_over_batches,
-    with_vector_results,
-    without_noise,
-)
+from tallyweir.operators.ranking import top_rows
+from tallyweir.operators.vectors import as_matrix, mean_vector, squared_distances, sum_over_batches, with_vector_results
 from tallyweir.runtime import materialize
 
-# The seeding sample is expected to hold one to three times this many vectors, and never more than four times.
-_SAMPLE_SIZE = 2048
+# Seeding takes this many rounds, and each draws this many candidates per cluster.
+_SEEDING_ROUNDS, _OVERSAMPLING = 3, 16
 # Distances this close, relative to the vector's own size, count as tied, whatever the matrix library's rounding.
 _TIE_MARGIN = 1e-13
 # The columns of a tally, which has one row per cluster. They are weighted sums over its vectors of: 1; 1 if the vector
@@ -37,7 +31,7 @@ _SIZE, _MOVED, _COST, _COORDINATES = 0, 1, 2, slice(3, None)
 class Clusters:
     """A vector belongs to the nearest of ``centres``; ``means`` and ``sizes`` describe the clusters that result.
 
-    Coordinates are relative to ``origin``, the mean of all vectors.
+    Coordinates are relative to ``origin``, the mean of the distinct vectors.
     """
 
     origin: np.ndarray
@@ -46,14 +40,6 @@ class Clusters:
     sizes: np.ndarray
 
 
-@dataclass(frozen=True)
-class _Population:
-    n_distinct: float
-    n_vectors: float
-    mean: np.ndarray
-    variance: float
-
-
 def cluster_count(n_vectors: int) -> int:
     """One cluster per 200 vectors, but from 2 to 20."""
     return min(20, max(2, n_vectors // 200))
@@ -87,64 +73,57 @@ def fit_kmeans(
     """Fit clusters until at most a ``tolerance`` share of all vectors lies nearer to another cluster's mean.
 
     Copies of a vector are counted first and then handled once, with a weight. Without vectors, there is no result.
+    Fails if the start with the lowest cost hasn't settled after ``max_passes``.
     """
     vectors = df.select(F.col(vector).alias("vector")).dropna()
     distinct = materialize(vectors.groupBy("vector").agg(F.count("*").alias("weight")))
-    if distinct.isEmpty():
+    n_vectors = distinct.agg(F.sum("weight")).first()[0]
+    if not n_vectors:
         return None
-    population = _describe(distinct)
-    sample, sample_weights = _importance_sample(distinct, population, seed)
-    k = k or cluster_count(int(population.n_vectors))
-    refine = partial(_lloyd, spares=sample, tolerance=tolerance, max_passes=max_passes)
+    k, origin = k or cluster_count(n_vectors), mean_vector(distinct, "vector")
 
     def tally_all(centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
         def tally_batch(batch: pa.RecordBatch) -> np.ndarray:
-            return _tally(as_matrix(batch["vector"]) - population.mean, batch["weight"].to_numpy(), centres, previous)
+            points, weights = as_matrix(batch["vector"]) - origin, batch["weight"].to_numpy()
+            return np.vstack([_tally(points, weights, *of_start) for of_start in zip(centres, previous)])
 
-        return sum_over_batches(distinct, tally_batch)
+        return sum_over_batches(distinct, tally_batch).reshape(*centres.shape[:2], -1)
 
+    candidates = _draw_candidates(distinct, origin, _OVERSAMPLING * k, seed)
+    catchments = tally_all(candidates[None], candidates[None])[0, :, _SIZE]
     chance = np.random.default_rng(seed)
-    tally_sample = partial(_tally, sample, sample_weights)
-    trials = [refine(tally_sample, _spread_seeds(sample, sample_weights, k, chance)) for _ in range(starts)]
-    best_start, _ = min(trials, key=lambda trial: trial[1][:, _COST].sum())
-    centres, sums = refine(tally_all, best_start)
-    return Clusters(population.mean, centres, _means(sums, sample), sums[:, _SIZE].astype(np.int64))
-
-
-def _describe(distinct: DataFrame) -> _Population:
-    def moments(batch: pa.RecordBatch) -> np.ndarray:
-        points, weights = as_matrix(batch["vector"]), batch["weight"].to_numpy()
-        return np.array([[len(points), weights.sum(), weights @ (points**2).sum(axis=1), *(weights @ points)]])
+    seeds = np.array([_spread_seeds(candidates, catchments, k, chance) for _ in range(starts)])
+    centres, sums = _lloyd(tally_all, seeds, candidates, tolerance, max_passes)
+    return Clusters(origin, centres, _means(sums, candidates), sums[:, _SIZE].astype(np.int64))
 
-    n_distinct, n_vectors, squares, *sums = sum_over_batches(distinct, moments)[0].tolist()
-    mean = np.array(sums) / n_vectors
-    variance = squares / n_vectors - mean @ mean
-    return _Population(n_distinct, n_vectors, without_noise(mean), float(without_noise(variance)))
 
+def _draw_candidates(distinct: DataFrame, origin: np.ndarray, per_round: int, seed: int) -> np.ndarray:
+    """Centred candidates for seeds, by k-means|| (Bahmani et al., 2012).
 
-def _importance_sample(distinct: DataFrame, population: _Population, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A centred sample of the vectors, and weights with which it stands in for all of them.
-
-    Frequent and far-out vectors are drawn more often and weighted less (Bachem, Lucic and Krause, 2018), so a small
-    but distant cluster isn't missed.
+    In each round, every vector has a chance in proportion to its copies and to its squared distance from the candidates
+    so far, so a small but distant cluster isn't missed.
     """
+    candidates = np.empty((0, len(origin)))
+    for turn in range(_SEEDING_ROUNDS):
+        remote = _with_remoteness(distinct, origin, candidates).where("remoteness > 0")
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(turn), "vector"), 11) / 2.0**53
+        waiting_time = -F.log1p(-uniform) / (F.col("weight") * F.col("remoteness"))
+        drawn = top_rows(remote, [waiting_time], per_round).toArrow()["vector"].combine_chunks()
+        if len(drawn):
+            candidates = np.unique(np.vstack([candidates, as_matrix(drawn) - origin]), axis=0)
+        if len(drawn) < per_round:
+            break
+    return candidates
 
-    def offsets(points: np.ndarray) -> dict[str, np.ndarray]:
-        return {"offset": ((points - population.mean) ** 2).sum(axis=1)}
 
-    remoteness = F.greatest(F.lit(1.0), F.try_divide("offset", F.lit(population.variance)))
-    share = F.greatest(F.lit(1 / population.n_distinct), remoteness * F.col("weight") / population.n_vectors)
-    drawn = (
-        with_vector_results(distinct, "vector", offsets, "offset double")
-        .withColumn("chance", F.least(F.lit(1.0), _SAMPLE_SIZE * share))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "vector") / 2.0**64 + 0.5)
-        .where(F.col("draw") <= F.col("chance"))
-        .orderBy("draw")
-        .limit(4 * _SAMPLE_SIZE)
-        .toArrow()
-    )
-    points = as_matrix(drawn["vector"].combine_chunks()) - population.mean
-    return points, drawn["weight"].to_numpy() / drawn["chance"].to_numpy()
+def _with_remoteness(distinct: DataFrame, origin: np.ndarray, candidates: np.ndarray) -> DataFrame:
+    def remoteness(matrix: np.ndarray) -> dict[str, np.ndarray]:
+        points = matrix - origin
+        return {"remoteness": ((points - candidates[_nearest(points, candidates)]) ** 2).sum(axis=1)}
+
+    if not len(candidates):
+        return distinct.withColumn("remoteness", F.lit(1.0))
+    return with_vector_results(distinct, "vector", remoteness, "remoteness double")
 
 
 def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, chance: np.random.Generator) -> np.ndarray:
@@ -166,16 +145,19 @@ def _lloyd(
     tolerance: float,
     max_passes: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The centres and tally of the last step from which few vectors move on, without any empty clusters."""
+    """Refine all starts until few vectors move on from the cheapest one, and return its centres and tally."""
     sums = tally(centres, centres)
     for _ in range(max_passes):
-        means = _means(sums, spares)
+        means = np.array([_means(of_start, spares) for of_start in sums])
         following = tally(means, centres)
-        if sums[:, _SIZE].all() and following[:, _MOVED].sum() <= tolerance * sums[:, _SIZE].sum():
-            break
+        # Starts that reach the same clusters differ by rounding only, and the first of them wins.
+        costs = following[:, :, _COST].sum(axis=1)
+        best = np.argmax(costs <= costs.min() * (1 + 1e-9))
+        sizes = sums[best, :, _SIZE]
+        if sizes.all() and following[best, :, _MOVED].sum() <= tolerance * sizes.sum():
+            return centres[best], sums[best]
         centres, sums = means, following
-    used = sums[:, _SIZE] > 0
-    return centres[used], sums[used]
+    raise RuntimeError(f"The clusters have not settled after {max_passes} passes.")
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -2,22 +2,23 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.clustering import fit_kmeans
-from tallyweir.operators.vectors import (
-    as_matrix,
-    squared_distances,
-    sum_over_batches,
-    with_vector_results,
-    without_noise,
-)
+from tallyweir.operators.joins import join_per_key
+from tallyweir.operators.neighbours import nearest_neighbours
+from tallyweir.operators.reshaping import union_all
+from tallyweir.operators.vectors import as_matrix, sum_over_batches, with_vector_results
+from tallyweir.runtime import materialize
 
 _XY = "x double, y double"
 # Differences below this share of the largest figure are rounding error.
 _NEGLIGIBLE = 1e-12
-_LAYOUT_STEPS, _EXAGGERATED_STEPS, _EXAGGERATION, _MOMENTUM = 300, 80, 4.0, 0.8
+# A point's own position has this share in its next one, which keeps pairs from swapping places for ever.
+_INERTIA = 0.2
+# Pulls fade at the distance of this neighbour.
+_YARDSTICK_PLACE = 3
+_STEPS_PER_ROUND = 4
 
 
 def _without_coordinates(df: DataFrame) -> DataFrame:
@@ -56,57 +57,58 @@ def _principal_axes(covariance: np.ndarray) -> np.ndarray:
     return axes
 
 
-def neighbour_map(df: DataFrame, vector: str, landmarks: int = 400, neighbours: int = 10, seed: int = 0) -> DataFrame:
-    """Add ``x`` and ``y`` of a non-linear layout in which near vectors stay near.
+def neighbour_map(
+    df: DataFrame, vector: str, neighbours: int = 10, seed: int = 0, tolerance: float = 0.01, max_rounds: int = 50
+) -> DataFrame:
+    """Add ``x`` and ``y`` of a non-linear layout in which near vectors stay near. Equal vectors share a point.
 
-    K-means reduces all vectors to a fixed number of landmarks, which are laid out by t-SNE (van der Maaten and Hinton,
-    2008). Every vector is then placed among its nearest landmarks. No vector is compared with another, so the work
-    grows linearly. Distances between far groups mean little.
+    Every distinct vector starts at its principal coordinates, scaled to a spread of 1. Each step then moves all points
+    to where their nearest neighbours want them, by stress majorization along those edges (Gansner, Koren and North,
+    2004), as one join and one aggregate. The layout is done when the points move by less than ``tolerance`` on average,
+    and fails if that takes more than ``max_rounds`` of four steps. Distances between far groups mean little.
     """
-    clusters = fit_kmeans(df, vector, landmarks, seed, starts=1, max_passes=3)
-    if clusters is None:
-        return _without_coordinates(df)
-    positions = _lay_out(without_noise(clusters.means), neighbours, seed)
-
-    def place(matrix: np.ndarray) -> dict[str, np.ndarray]:
-        nearest, affinity = _affinities(squared_distances(matrix - clusters.origin, clusters.means), neighbours)
-        around = positions[nearest]
-        # Landmarks that the layout put far from the nearest one pull less, or the point would fall between islands.
-        pull = affinity / (1 + ((around - around[:, :1]) ** 2).sum(axis=2))
-        return dict(zip("xy", np.einsum("nk,nkd->dn", pull, around) / pull.sum(axis=1)))
-
-    return with_vector_results(df, vector, place, _XY)
-
-
-def _affinities(distances: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's nearest columns, and weights that add up to 1 and fall off at the scale of that neighbourhood."""
-    nearest = np.argsort(distances, axis=1)[:, :neighbours]
-    excess = np.take_along_axis(distances, nearest, axis=1)
-    excess -= excess[:, :1].copy()
-    weights = np.exp(-2 * excess / np.maximum(excess.mean(axis=1, keepdims=True), np.finfo(float).tiny))
-    return nearest, weights / weights.sum(axis=1, keepdims=True)
-
-
-def _lay_out(points: np.ndarray, neighbours: int, seed: int) -> np.ndarray:
-    """Exact t-SNE of a few hundred points, started from their principal coordinates."""
-    n = len(points)
-    if n == 1:
-        return np.zeros((1, 2))
-    distances = squared_distances(points, points)
-    np.fill_diagonal(distances, np.inf)
-    attraction = np.zeros((n, n), np.float32)
-    np.put_along_axis(attraction, *_affinities(distances, min(neighbours, n - 1)), axis=1)
-    attraction = (attraction + attraction.T) / (2 * n)
-
-    centred = points - points.mean(axis=0)
-    start = centred @ _principal_axes(centred.T @ centred).T
-    positions = (0.01 * start / start.std() + np.random.default_rng(seed).normal(0, 1e-4, (n, 2))).astype(np.float32)
-    velocity = np.zeros_like(positions)
-    for step in range(_LAYOUT_STEPS):
-        kernel = 1 / (1 + squared_distances(positions, positions))
-        np.fill_diagonal(kernel, 0)
-        force = ((_EXAGGERATION if step < _EXAGGERATED_STEPS else 1) * attraction - kernel / kernel.sum()) * kernel
-        gradient = force.sum(axis=1, keepdims=True) * positions - force @ positions
-        velocity = _MOMENTUM * velocity - n / _EXAGGERATION * gradient
-        positions += velocity
-    return positions.astype(np.float64)
+    points = materialize(df.select(F.xxhash64(vector).alias("node"), F.col(vector).alias("vector")).distinct())
+    placed = materialize(principal_coordinates(points, "vector").drop("vector"))
+    n_points, spread = placed.agg(F.count("*"), F.sqrt(F.avg(F.expr("x * x + y * y")))).first()
+    if spread:
+        placed = placed.withColumns({axis: F.round(F.col(axis) / spread, 6) for axis in "xy"})
+        springs = materialize(_springs(points, nearest_neighbours(points, neighbours, seed=seed), n_points**-0.5 / 2))
+        placed = _settle(placed, springs, tolerance, max_rounds)
+    located = placed.select(F.col("node").alias("_node"), "x", "y")
+    return join_per_key(df.withColumn("_node", F.xxhash64(vector)), located, ["_node"]).drop("_node")
+
+
+def _springs(points: DataFrame, edges: DataFrame, spacing: float) -> DataFrame:
+    """Each edge with the ``length`` that it should get and its ``pull``, and at place 0 an edge to the point itself."""
+    of_node = Window.partitionBy("node")
+    yardstick = F.max(F.when(F.col("place") <= _YARDSTICK_PLACE, F.col("gap"))).over(of_node)
+    relative = edges.withColumn("stretch", F.zeroifnull(F.try_divide("gap", yardstick)))
+    affinity = F.exp(-2 * F.col("stretch") ** 2)
+    springs = relative.withColumns(
+        {"pull": (1 - _INERTIA) * affinity / F.sum(affinity).over(of_node), "length": spacing * F.col("stretch")}
+    )
+    anchors = points.selectExpr("node", "node AS other", "0 AS place", f"{_INERTIA}D AS pull", "0D AS length")
+    return union_all([anchors, springs.select(*anchors.columns)])
+
+
+def _settle(placed: DataFrame, springs: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
+    own = F.col("ends")[0]
+
+    def balanced(axis: str) -> Column:
+        def add_pull(total: Column, end: Column) -> Column:
+            direction = F.zeroifnull(F.try_divide(own[axis] - end[axis], F.hypot(own.x - end.x, own.y - end.y)))
+            return total + end.pull * (end[axis] + end.length * direction - own[axis])
+
+        return own[axis] + F.aggregate("ends", F.lit(0.0), add_pull)
+
+    ends = F.sort_array(F.collect_list(F.struct("place", "pull", "length", "x", "y"))).alias("ends")
+    position = {axis: balanced(axis) for axis in "xy"}
+    for _ in range(max_rounds):
+        for _ in range(_STEPS_PER_ROUND):
+            pulled = springs.join(placed.select(F.col("node").alias("other"), "x", "y"), "other")
+            placed = pulled.groupBy("node").agg(ends).withColumns(position)
+        move = F.hypot(F.col("x") - own.x, F.col("y") - own.y).alias("move")
+        placed = materialize(placed.select("node", "x", "y", move))
+        if placed.agg(F.avg("move")).first()[0] <= tolerance:
+            return placed
+    raise RuntimeError(f"The map has not settled after {max_rounds * _STEPS_PER_ROUND} steps.")

@@ -100,3 +100,13 @@ def sum_over_batches(
         tasks = math.ceil(tasks / _FAN_IN)
         partials = partials.repartition(tasks).mapInArrow(summing(sum_of_partials), schema)
     return sum(sum_of_partials(batch) for batch in partials.toArrow().to_batches() if batch.num_rows)
+
+
+def mean_vector(df: DataFrame, vector: str) -> np.ndarray:
+    """The mean of a non-empty, materialised column of vectors, rounded so that the partitioning doesn't show."""
+
+    def totals(batch: pa.RecordBatch) -> np.ndarray:
+        return np.append(batch.num_rows, as_matrix(batch[vector]).sum(axis=0))[None]
+
+    sums = sum_over_batches(df.select(vector), totals)[0]
+    return without_noise(sums[1:] / sums[0])

@@ -1,5 +1,6 @@
 """Embeddings, clusters and maps: their invariants, and whether they recover planted structure."""
 
+import itertools
 import math
 import re
 
@@ -8,8 +9,9 @@ import pandas as pd
 import pytest
 
 from tallyweir.operators import projection
-from tallyweir.operators.clustering import cluster_vectors
+from tallyweir.operators.clustering import cluster_vectors, fit_kmeans
 from tallyweir.operators.embedding import embed_text, fit_topic_encoder, hashing_encoder
+from tallyweir.operators.reshaping import small_table
 from tallyweir.operators.vectors import squared_distances, sum_over_batches
 from tallyweir.plans.lexicon.dataset import read_entries
 from tallyweir.plans.semantics import definitions, stored_vectors
@@ -22,7 +24,7 @@ def local(df, key: str) -> pd.DataFrame:
 
 
 def vector_frame(spark, points: np.ndarray):
-    return spark.createDataFrame(list(enumerate(points.tolist())), "id int, vector array<double>")
+    return small_table(spark, enumerate(points.tolist()), "id int, vector array<double>")
 
 
 def blobs(sizes: list[int], dimensions: int = 12) -> tuple[np.ndarray, np.ndarray]:
@@ -171,8 +173,49 @@ def test_neighbours_on_the_map_have_related_definitions_in_every_run(spark, medi
     np.testing.assert_allclose(draw_map(), placed, atol=1e-6)
 
 
-def test_definitions_without_content_words_form_one_field(spark, data_dir_with):
-    data_dir = data_dir_with(
-        lexicon=[{"entry_id": 1, "word": "a", "definitions": "1"}, {"entry_id": 2, "word": "b", "definitions": "de"}]
-    )
-    assert rows(definitions.semantic_fields(spark, data_dir).select("cluster_id", "cluster_size")) == [(0, 2), (0, 2)]
+def test_only_definitions_without_letters_fall_together(spark, data_dir_with):
+    entries = [{"entry_id": n, "word": f"w{n}", "definitions": text} for n, text in enumerate(["1", "2 !", "de"])]
+    fields = definitions.semantic_fields(spark, data_dir_with(lexicon=entries))
+    assert rows(fields.select("word", "cluster_size")) == [("w0", 2), ("w1", 2), ("w2", 1)]
+
+
+def test_rare_words_count_however_large_the_vocabulary(spark):
+    words = np.array(["".join(letters) for letters in itertools.product("abcdefgh", repeat=5)]).reshape(-1, 8)
+    firsts, seconds = ([" ".join(row) for row in half] for half in (words[:, :6], words[:, 2:]))
+    corpus = small_table(spark, zip([*firsts, *seconds, *["chat chien", "rouge vert"] * 500]), "text string")
+    encode = fit_topic_encoder(corpus, "text", dimensions=20)()
+    ours, related = encode(firsts), encode(seconds)
+    assert np.linalg.norm([*ours, *related, *encode(["de", "inconnu"])], axis=1) == pytest.approx(1)
+    assert (ours * related).sum(axis=1).mean() > (ours * np.roll(related, 1, axis=0)).sum(axis=1).mean() + 0.4
+
+
+def test_clusters_cost_little_more_than_the_best_of_ten_converged_runs(spark):
+    points, _ = blobs([900] * 10 + [100] * 25, dimensions=4)
+
+    def converged_cost(chance: np.random.Generator) -> float:
+        centres, previous = points[chance.integers(len(points), size=1)], None
+        while len(centres) < 20:
+            gaps = squared_distances(points, centres).min(axis=1)
+            centres = np.vstack([centres, chance.choice(points, p=gaps / gaps.sum())])
+        while not np.array_equal(previous, ids := squared_distances(points, centres).argmin(axis=1)):
+            centres, previous = np.array([points[ids == number].mean(axis=0) for number in np.unique(ids)]), ids
+        return squared_distances(points, centres).min(axis=1).sum()
+
+    found = local(cluster_vectors(vector_frame(spark, points), "vector"), "id")
+    assert found.cluster_id.nunique() == 20
+    assert (found.distance**2).sum() <= 1.1 * min(converged_cost(np.random.default_rng(seed)) for seed in range(10))
+
+
+def test_the_map_keeps_a_thousand_groups_together(spark):
+    points, labels = blobs([5] * 1000, dimensions=30)
+    placed = local(projection.neighbour_map(vector_frame(spark, points), "vector"), "id")[["x", "y"]].to_numpy()
+    neighbours = np.argsort(squared_distances(placed[::5], placed), axis=1)[:, 1:5]
+    assert (labels[neighbours] == labels[::5, None]).mean() > 0.9
+
+
+def test_a_fit_that_does_not_settle_says_so(spark):
+    df = vector_frame(spark, np.random.default_rng(0).random((300, 3)))
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_kmeans(df, "vector", k=8, tolerance=0, max_passes=1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        projection.neighbour_map(df, "vector", tolerance=0, max_rounds=1)
