@@ -1,5 +1,5 @@
 """Keeping tables current from landed files with Structured Streaming.
 
 Records count however late they come, so no watermark could ever clear a state store. The target table is the state
-instead: each micro-batch is reduced on its own and then merged into the part of the table that it touches.
+instead: each micro-batch is reduced on its own and then laid over the parts of the table that it touches.
 """

@@ -10,32 +10,32 @@ from tallyweir.plans.gauges import dataset
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, READING_KEY
 from tallyweir.plans.gauges.floods import flood_episodes
 from tallyweir.runtime import materialize
-from tallyweir.sources.tables import SCHEMAS
+from tallyweir.sources.tables import SCHEMAS, read_parquet
 from tallyweir.streaming.landing import Landing
-from tallyweir.streaming.targets import GrowingTable, MergedTable
+from tallyweir.streaming.targets import INITIAL_BATCH, MergedTable
 
+_BY_MONTH = [f"trunc({DAY}, 'month')"]
 
-def readings_table(spark: SparkSession, target_dir: str) -> GrowingTable:
-    """The table of readings. Appended ones have the ``feed_seq`` of the record they came from."""
-    return GrowingTable(spark, target_dir, f"{SCHEMAS['gauge_history']}, flood_alert boolean, feed_seq bigint")
+
+def readings_table(spark: SparkSession, target_dir: str) -> MergedTable:
+    """The table of readings, in parts by month. Appended ones have the ``feed_seq`` of the record they came from."""
+    schema = f"{SCHEMAS['gauge_history']}, flood_alert boolean, feed_seq bigint"
+    return MergedTable(spark, target_dir, schema, _BY_MONTH)
 
 
 def append_readings(stations: DataFrame, landing: Landing, target_dir: str, initial: str | None = None) -> DataFrame:
     """Append each landed reading that :func:`readings_table` lacks, once, and return the table in its published form.
 
-    A new table starts from the Parquet files at ``initial``. Readings are compared with the table itself, so a batch
-    that comes again adds nothing.
+    A new table starts as a copy of the Parquet files at ``initial``. A batch is compared only with the parts that hold
+    its own months, however far back those lie, and one that comes again adds nothing.
     """
     table = readings_table(stations.sparkSession, target_dir)
     if initial:
-        table.start_from(initial)
+        table.merge(INITIAL_BATCH, read_parquet(stations.sparkSession, initial, "gauge_history"))
 
     def append(batch: DataFrame, batch_number: int) -> None:
         readings = materialize(dedup_keep(dataset.accepted_records(batch, stations), READING_KEY, "feed_seq"))
-        earliest = readings.agg(F.min(DAY)).first()[0]
-        if earliest is not None:
-            stored = table.read().where(F.col(DAY) >= earliest)
-            table.append(dataset.standardize(new_rows(readings, stored, READING_KEY)))
+        table.merge(batch_number, dataset.standardize(new_rows(readings, table.read(near=readings), READING_KEY)))
 
     landing.drain(stations.sparkSession, "gauge_feed", target_dir, append)
     return dataset.standardize(table.read())
@@ -44,7 +44,7 @@ def append_readings(stations: DataFrame, landing: Landing, target_dir: str, init
 def daily_maxima_table(spark: SparkSession, target_dir: str) -> MergedTable:
     """The table of each location's daily ``max_level_mm``, ``flood_alert`` and ``n_records``, in parts by month."""
     schema = f"{LOCATION} string, {DAY} date, n_records bigint, max_level_mm double, flood_alert boolean"
-    return MergedTable(spark, target_dir, schema, [LOCATION, DAY], [f"trunc({DAY}, 'month')"], _combine_days)
+    return MergedTable(spark, target_dir, schema, _BY_MONTH, [LOCATION, DAY], _combine_days)
 
 
 def _combine_days(days: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def episodes_table(spark: SparkSession, target_dir: str) -> MergedTable:
     """The table of flood episodes with their ``peak`` level, in parts by location."""
     schema = f"{LOCATION} string, start_date date, end_date date, n_days int, peak double"
     keys = [LOCATION]
-    return MergedTable(spark, target_dir, schema, keys, part_by=keys, combine=lambda spans: merge_episodes(spans, keys))
+    return MergedTable(spark, target_dir, schema, keys, keys, lambda spans: merge_episodes(spans, keys))
 
 
 def track_episodes(spark: SparkSession, landing: Landing, target_dir: str) -> DataFrame:

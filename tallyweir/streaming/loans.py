@@ -12,7 +12,7 @@ from tallyweir.streaming.targets import INITIAL_BATCH, MergedTable
 def loans_table(spark: SparkSession, target_dir: str) -> MergedTable:
     """The table with one row per listed item, in parts by yearly list."""
     schema = f"{SCHEMAS['loan_history']}, feed_seq bigint"
-    return MergedTable(spark, target_dir, schema, dataset.ITEM_KEY, ["year", "media_type"], dataset.latest_per_item)
+    return MergedTable(spark, target_dir, schema, ["year", "media_type"], dataset.ITEM_KEY, dataset.latest_per_item)
 
 
 def upsert_loans(spark: SparkSession, landing: Landing, target_dir: str, initial: DataFrame | None = None) -> DataFrame:

@@ -4,120 +4,98 @@ Each step is a new version, as in :mod:`tallyweir.sources.versions`. Readers the
 the files of a run that died are never taken for data.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.joins import split_on_keys
 from tallyweir.operators.reshaping import small_table, union_all
 from tallyweir.runtime import materialize
-from tallyweir.sources import files
 from tallyweir.sources.versions import Versions
 
 # The number under which a table's starting rows are merged, before a stream's batch 0.
 INITIAL_BATCH = -1
 _PARTS = 1024
+# Each layer of a part has at least this many times the rows of the next.
+_GROWTH = 2
 
-
-@dataclass(frozen=True)
-class GrowingTable:
-    """A table to which rows are only added. Its latest manifest lists the paths of all of them."""
-
-    spark: SparkSession
-    root: str
-    schema: str
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        if paths := self._paths():
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return small_table(self.spark, [], self.schema)
-
-    def start_from(self, path: str) -> None:
-        """Make existing Parquet files the first rows of a new table, without copying them. They have to stay."""
-        if not self._paths():
-            versions = Versions(self.spark, self.root)
-            versions.commit(versions.next(), {"paths": [files.resolve(self.spark, path)]})
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        versions = Versions(self.spark, self.root)
-        name = versions.next()
-        path = f"{versions.folder(name)}/rows"
-        rows.write.parquet(path)
-        versions.commit(name, {"paths": [*self._paths(), files.resolve(self.spark, path)]})
-
-    def _paths(self) -> list[str]:
-        return Versions(self.spark, self.root).latest_manifest().get("paths", [])
+# For each part, its layers from the oldest on: the version that wrote one, and how many rows went into it.
+Layers = dict[str, list[tuple[str, int]]]
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table that is cut into parts by a hash of ``part_by``, of which a merge rewrites only those it touches.
+    """A table that is cut into parts by a hash of the SQL expressions ``part_by``. A batch costs about its own size.
 
-    ``combine`` reduces the stored and new rows that agree in ``keys`` to the table's rows, and ``part_by`` are SQL
-    expressions over those keys. The manifest says which version holds each part. It also has the number of the last
-    batch, so one that comes again is skipped.
+    A batch's rows become a new layer of their parts, and take in only those earlier layers that aren't much larger. So
+    a part has a logarithmic number of layers, and a row is rewritten that often at most. ``combine`` reduces the rows
+    that agree in ``keys`` to the table's rows, when layers are joined or read; without it, rows are only added. The
+    manifest lists the layers and has the number of the last batch, so one that comes again is skipped.
     """
 
     spark: SparkSession
     root: str
     schema: str
-    keys: Sequence[str]
     part_by: Sequence[str]
-    combine: Callable[[DataFrame], DataFrame]
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        holders = self._state()["parts"]
-        return self._read_parts(holders, holders)
+    keys: Sequence[str] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the parts into which the rows ``near`` would fall."""
+        parts = self._state()["parts"]
+        if near is not None:
+            parts = {part: parts[part] for part in self._rows_per_part(near) if part in parts}
+        later = {part: layers[1:] for part, layers in parts.items() if layers[1:]}
+        if not (self.combine and later):
+            return self._scan(parts)
+        oldest, changes = self._scan({part: layers[:1] for part, layers in parts.items()}), self._scan(later)
+        affected, unaffected = split_on_keys(oldest, changes, self.keys)
+        return union_all([unaffected, self.combine(union_all([affected, changes]))])
 
     def merge(self, batch_number: int, changes: DataFrame) -> None:
-        """Combine the rows of a batch with the table, unless that was done before."""
+        """Add the rows of a batch to the table, unless that was done before."""
         state = self._state()
         if batch_number <= state["batch"]:
             return
         if batch_number != INITIAL_BATCH:
             # Changes are read several times. The starting rows are stored already, and cheaper to read than to copy.
             changes = materialize(changes)
-        touched = {str(part) for (part,) in self._with_part(changes).select("_part").distinct().collect()}
-        if not touched:
-            return
         versions = Versions(self.spark, self.root)
-        name = versions.next()
-        # Clustering by part lets a later read skip the files of all other parts by their statistics.
-        rows = self._merged_parts(state["parts"], touched, changes).sortWithinPartitions("_part")
-        rows.write.parquet(f"{versions.folder(name)}/rows")
-        versions.commit(name, {"batch": batch_number, "parts": state["parts"] | dict.fromkeys(sorted(touched), name)})
-
-    def _merged_parts(self, holders: dict[str, str], touched: set[str], changes: DataFrame) -> DataFrame:
-        """All rows of the touched parts. Stored rows whose key isn't in the batch are copied without a shuffle."""
-
-        def combined(*frames: DataFrame) -> DataFrame:
-            return self._with_part(self.combine(union_all(frames))).hint("rebalance", "_part")
+        name, parts, absorbed = versions.next(), state["parts"], {}
+        for part, n_rows in self._rows_per_part(changes).items():
+            layers, absorbed[part] = parts.setdefault(part, []), []
+            while layers and layers[-1][1] < _GROWTH * n_rows:
+                n_rows += layers[-1][1]
+                absorbed[part].append(layers.pop())
+            layers.append((name, n_rows))
+        if not absorbed:
+            return
+        rows = union_all([self._scan(absorbed), changes])
+        rows = (self.combine(rows) if self.combine else rows).withColumn("_layer", _layer_number(name, self._part()))
+        # Clustering by layer lets a later read skip all others by the statistics of files and pages.
+        rows.hint("rebalance", "_layer").sortWithinPartitions("_layer").write.parquet(f"{versions.folder(name)}/rows")
+        versions.commit(name, {"batch": batch_number, "parts": parts})
 
-        stored = self._read_parts(holders, touched)
-        if touched.isdisjoint(holders):
-            return combined(stored, changes)
-        affected, unaffected = split_on_keys(stored, changes, self.keys)
-        return union_all([combined(affected, changes), self._with_part(unaffected)])
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*map(F.expr, self.part_by)), _PARTS)
 
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_part", F.pmod(F.xxhash64(*map(F.expr, self.part_by)), _PARTS).cast("int"))
+    def _rows_per_part(self, rows: DataFrame) -> dict[str, int]:
+        return {str(part): n_rows for part, n_rows in rows.groupBy(self._part()).count().collect()}
 
     def _state(self) -> dict:
         return Versions(self.spark, self.root).latest_manifest() or {"batch": INITIAL_BATCH - 1, "parts": {}}
 
-    def _read_parts(self, holders: dict[str, str], wanted: Collection[str]) -> DataFrame:
-        by_version: dict[str, list[str]] = {}
-        for part in sorted(holders.keys() & set(wanted)):
-            by_version.setdefault(holders[part], []).append(part)
-        versions = Versions(self.spark, self.root)
-        reader = self.spark.read.schema(f"{self.schema}, _part int")
-        pieces = [
-            reader.parquet(f"{versions.folder(name)}/rows").where(f"_part IN ({', '.join(parts)})").drop("_part")
-            for name, parts in by_version.items()
-        ]
-        return union_all(pieces or [small_table(self.spark, [], self.schema)])
+    def _scan(self, wanted: Layers) -> DataFrame:
+        layers = [(name, int(part)) for part, own in wanted.items() for name, _ in own]
+        if not layers:
+            return small_table(self.spark, [], self.schema)
+        paths = sorted({f"{Versions(self.spark, self.root).folder(name)}/rows" for name, _ in layers})
+        numbers = ", ".join(f"{_layer_number(name, part)}L" for name, part in layers)
+        stored = self.spark.read.schema(f"{self.schema}, _layer bigint").parquet(*paths)
+        return stored.where(f"_layer IN ({numbers})").drop("_layer")
+
+
+def _layer_number(version: str, part: Column | int) -> Column | int:
+    return part + int(version.removeprefix("v")) * _PARTS

@@ -7,9 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyweir.sources.versions import Versions
-from tallyweir.streaming.gauges import append_readings, track_daily_maxima, track_episodes
+from tallyweir.streaming.gauges import append_readings, readings_table, track_daily_maxima, track_episodes
 from tallyweir.streaming.landing import Landing
 from tallyweir.streaming.loans import upsert_loans
 from tests.comparison import rows
@@ -142,3 +143,35 @@ def test_an_upsert_replaces_its_own_row_and_keeps_the_rest_of_the_list(
         (None, 7),
         ("Another", None),
     ]
+
+
+def test_a_small_batch_with_many_months_writes_only_its_own_rows(spark, landing, target):
+    def records(days: range) -> list[dict]:
+        return [gauge_record(0, f"{year}-03-{day:02d}", "1") for year in range(1950, 2000) for day in days]
+
+    deliver(landing, "gauge_feed", *records(range(1, 31)))
+    track_daily_maxima(spark, landing, target)
+    deliver(landing, "gauge_feed", *records(range(30, 32)))
+    assert rows(track_daily_maxima(spark, landing, target).groupBy("n_records").count()) == [(1, 1500), (2, 50)]
+    versions = Versions(spark, target)
+    assert spark.read.parquet(f"{versions.folder(versions.latest())}/rows").count() == 100
+
+
+def test_small_layers_are_joined_so_that_their_number_stays_low(spark, target):
+    table = readings_table(spark, target)
+    for number in range(6):
+        table.merge(number, frame(spark, "gauge_history", [gauge_row(march(number + 1), 1.0)]))
+    (layers,) = Versions(spark, target).latest_manifest()["parts"].values()
+    assert [n_rows for _, n_rows in layers] == [4, 2] and table.read().count() == 6
+
+
+def test_a_record_from_1910_does_not_cause_a_scan_of_later_years(spark, configure, target):
+    table = readings_table(spark, target)
+    day = F.date_add(F.lit(date(1910, 1, 1)), (F.col("id") % 40_000).cast("int"))
+    table.merge(0, spark.range(400_000).select(day.alias("record_date")))
+    configure("spark.sql.adaptive.enabled", False)
+    compared = table.read(near=frame(spark, "gauge_history", [gauge_row(date(1910, 1, 28), 8620.0)]))
+    assert sum(row.record_date == date(1910, 1, 28) for row in compared.collect()) == 10
+    scan = compared._jdf.queryExecution().executedPlan().collectLeaves().head()
+    # Parquet skips by pages of 20,000 rows, and a month may straddle two.
+    assert scan.metrics().apply("numOutputRows").value() <= 41_000
