@@ -9,6 +9,7 @@ for each download, and the calendar or the service's offset ceiling bounds the n
 """
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -133,12 +134,18 @@ def read_offset_pages(pages: DataFrame, protocol: OffsetProtocol) -> Download:
 
 def _answer(fields: str) -> Column:
     """The declared fields of a successful answer whose body is one whole JSON object; else null."""
-    # Spark ignores whatever follows a document's first value. Inside a wrapper, that is a syntax error.
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit("}"))
-    parsed = F.from_json(wrapped, f"body struct<{fields}>, damage string", _STRICT_JSON)
+    # Spark ignores whatever follows a document's first value. Inside a wrapper, that is a syntax error or a second
+    # element, unless it closes the wrapper, and then the seal at the wrapper's end is never read.
+    seal = f"seal_{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit('{"body":['), "body", F.lit(f'],"{seal}":true}}'))
+    parsed = F.from_json(wrapped, f"body array<struct<{fields}>>, {seal} boolean, damage string", _STRICT_JSON)
+
+    def is_whole(document: Column) -> Column:
+        return document.damage.isNull() & document[seal] & (F.size(document.body) == 1)
+
     # Passing the result through an array lets it be tested and used while it is parsed only once.
-    intact = F.get(F.filter(F.array(parsed), lambda document: document.damage.isNull()), 0)
-    return F.when(F.col("http_status") == HTTP_OK, intact.body)
+    intact = F.get(F.filter(F.array(parsed), is_whole), 0)
+    return F.when(F.col("http_status") == HTTP_OK, F.get(intact.body, 0))
 
 
 def _first_answers(

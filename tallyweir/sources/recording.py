@@ -5,6 +5,8 @@ Downloads run side by side, each page after page. They read just enough of an an
 """
 
 import json
+import math
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
@@ -27,6 +29,8 @@ from tallyweir.sources.paging import HTTP_OK, CursorProtocol, OffsetProtocol
 # Takes the columns of a request and gives the HTTP status and the body; both are None if there was no answer.
 Transport = Callable[[Mapping[str, object]], tuple[int | None, str | None]]
 
+CONNECTIONS = 8
+_DECIMAL = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
 _RETRIED_STATUSES = {None, 429, 500, 502, 503, 504}
 
 
@@ -53,6 +57,8 @@ class HttpTransport:
         try:
             with urlopen(url, timeout=self.timeout_seconds) as answer:
                 return answer.status, answer.read().decode("utf-8")
+        except UnicodeDecodeError:
+            return answer.status, None
         except HTTPError as refusal:
             return refusal.code, None
         except (OSError, HTTPException):
@@ -65,7 +71,7 @@ def record_cursor_pages(
     transport: Transport,
     run_date: date,
     page_size: int = 20_000,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Download each row of ``series`` from its ``start_date`` up to the day before ``run_date``."""
 
@@ -74,7 +80,7 @@ def record_cursor_pages(
         while True:
             page = _ask(transport, request | {"cursor_date": cursor, "page_size": page_size})
             yield page
-            records = _document(page).get(protocol.list_field) or []
+            records = _listed(_document(page), protocol.list_field)
             latest = max(_days(records, protocol.date_field), default=date.min)
             if len(records) < page_size or not cursor <= latest < run_date - timedelta(days=1):
                 return
@@ -84,7 +90,7 @@ def record_cursor_pages(
 
 
 def record_offset_pages(
-    lists: DataFrame, protocol: OffsetProtocol, transport: Transport, connections: int = 8
+    lists: DataFrame, protocol: OffsetProtocol, transport: Transport, connections: int = CONNECTIONS
 ) -> DataFrame:
     """Download each row of ``lists`` until it has as many records as the service announces."""
 
@@ -94,9 +100,9 @@ def record_offset_pages(
             page = _ask(transport, request | {"page_offset": offset, "page_size": protocol.page_size})
             yield page
             document = _document(page)
-            records = document.get(protocol.list_field) or []
+            records = _listed(document, protocol.list_field)
             taken += len(records)
-            if not records or taken >= float(document.get(protocol.total_field) or 0):
+            if not records or taken >= _announced(document.get(protocol.total_field)):
                 return
 
     return _record(lists, pages_of, "page_offset int, page_size int", connections)
@@ -115,6 +121,16 @@ def _document(page: dict) -> dict:
     return {}
 
 
+def _listed(document: dict, field: str) -> list:
+    return document[field] if isinstance(document.get(field), list) else []
+
+
+def _announced(total: object) -> float:
+    """A total as it is read from a page table: anything but a finite decimal number is 0."""
+    number = float(str(total)) if _DECIMAL.fullmatch(str(total)) else 0.0
+    return number if math.isfinite(number) else 0.0
+
+
 def _days(records: list, field: str) -> Iterator[date]:
     for record in records:
         with suppress(KeyError, TypeError, ValueError):

@@ -1,5 +1,6 @@
 """Following paged services, from archived answers and from made-up services inside the tasks."""
 
+import io
 import json
 from datetime import date, timedelta
 from urllib.error import HTTPError
@@ -111,3 +112,32 @@ def test_the_http_transport_retries_only_passing_faults(monkeypatch, status, att
     transport = recording.HttpTransport("https://example.invalid/?id={key}&from={cursor_date}", first_pause_seconds=0)
     assert transport({"key": "a&b", "cursor_date": START}) == (status, None)
     assert asked == ["https://example.invalid/?id=a%26b&from=2026-01-01"] * attempts
+
+
+def test_a_stray_closing_bracket_fails_the_download(spark):
+    # The garbled answers are made up for the test.
+    body, tails = '{"total_count":1,"results":[{"n":"1"}]}', ["}garbage", "}", "]}", ',"more":1', ",{}"]
+    schema = "page_id bigint, key string, page_offset int, http_status int, body string"
+    pages = spark.createDataFrame([(n, tail, 0, 200, body + tail) for n, tail in enumerate([*tails, " \n"])], schema)
+    assert rows(read_offset_pages(pages, OFFSET).unfinished) == [(tail, 0, "failed") for tail in sorted(tails)]
+
+
+def test_live_and_replayed_downloads_agree_on_odd_totals(spark):
+    totals = {"text": "n/d", "infinite": "inf", "list": [9], "padded": " 4 "}
+
+    def service(request):
+        return 200, json.dumps({"total_count": totals[request["key"]], "results": [{"n": 1}, {"n": 2}]})
+
+    pages = recording.record_offset_pages(spark.createDataFrame(zip(totals), "key string"), OFFSET, service, 2)
+    download = read_offset_pages(pages, OFFSET)
+    download.check()
+    assert rows(pages.groupBy("key").count()) == [("infinite", 1), ("list", 1), ("padded", 2), ("text", 1)]
+    assert rows(download.records.select("page_id").distinct()) == rows(pages.select("page_id"))
+
+
+def test_an_undecodable_answer_is_recorded_without_a_body(monkeypatch):
+    class Answer(io.BytesIO):
+        status = 200
+
+    monkeypatch.setattr(recording, "urlopen", lambda url, timeout: Answer(b"\xff"))
+    assert recording.HttpTransport("https://example.invalid/")({}) == (200, None)
