@@ -18,6 +18,8 @@ from tallyweir.runtime import shuffle_width
 _MOST_MERGED_ROWS = 4_000_000
 # Into how many lots a group is dealt to find a bar that only its most extreme rows reach.
 _LOTS = 32
+# A top list of up to this many keys is broadcast without measuring it first.
+_MOST_UNMEASURED_KEYS = 1000
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,6 +88,8 @@ def top_groups(df: DataFrame, labels: Sequence[str], score: Column, k: int, keys
 def rows_of_top_keys(df: DataFrame, key: str, score: Column, k: int, place: str = "place") -> DataFrame:
     """All rows of the ``k`` keys with the highest aggregate ``score``, with their key's place."""
     leaders = top_groups(df, [key], score, k).select(key, F.col("place").alias(place))
+    if k <= _MOST_UNMEASURED_KEYS:
+        return join_null_safe(df, F.broadcast(leaders), [key])
     return join_per_key(df, leaders, [key])
 
 

@@ -65,19 +65,29 @@ def describe_numeric(
 
 
 def distribution_shape(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """:func:`describe_numeric` plus the smallest ``mode`` and bias-corrected ``skewness`` and ``excess_kurtosis``."""
-    n = F.count(value).cast("double")
-    skewness = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
-    kurtosis = ((n + 1) * F.kurtosis(value) + 6) * (n - 1) / ((n - 2) * (n - 3))
-    moments = df.groupBy(*keys).agg(
-        *_moments(value),
+    """:func:`describe_numeric` plus the smallest ``mode`` and bias-corrected ``skewness`` and ``excess_kurtosis``.
+
+    Powers are taken of the distances from the median, which keeps the digits of nearly constant values.
+    """
+    counts = materialize(count_values(df, value, keys))
+    quartiles = exact_quantiles(counts, value, QUARTILES, keys, weight=F.col("copies"))
+    centred = join_per_key(counts, quartiles, keys) if keys else with_figures(counts, quartiles)
+    n = F.sum("copies").cast("double")
+    shift, p2, p3, p4 = (F.sum(F.col("copies") * (F.col(value) - F.col("median")) ** k) / n for k in (1, 2, 3, 4))
+    m2, m3 = p2 - shift**2, p3 - 3 * shift * p2 + 2 * shift**3
+    m4 = p4 - 4 * shift * p3 + 6 * shift**2 * p2 - 3 * shift**4
+    skewness = F.try_divide(m3, m2**1.5) * F.sqrt(n * (n - 1)) / (n - 2)
+    kurtosis = ((n + 1) * (F.try_divide(m4, m2**2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
+    shape = centred.groupBy(*keys).agg(
+        F.when(n > 1, F.sqrt(m2 * n / (n - 1))).alias("std"),
         F.when((n > 2) & varies(value), skewness).alias("skewness"),
         F.when((n > 3) & varies(value), kurtosis).alias("excess_kurtosis"),
+        *[F.first(name).alias(name) for name in QUARTILES],
     )
-    counts = materialize(count_values(df, value, keys))
-    quartiles = exact_quantiles(counts, value, QUARTILES, keys, weight=F.col("copies"))
     modes = top_rows(counts, [F.desc("copies"), F.asc(value)], 1, keys).select(*keys, F.col(value).alias("mode"))
-    return join_summaries(join_summaries(moments, quartiles, keys), modes, keys)
+    basics = df.groupBy(*keys).agg(*_moments(value))
+    figures = join_summaries(join_summaries(basics.drop("std"), shape, keys), modes, keys)
+    return figures.select(*basics.columns, "skewness", "excess_kurtosis", *QUARTILES, "mode")
 
 
 def box_summary(df: DataFrame, value: str, keys: Sequence[str], reach: float = 1.5, slack: float = 1e-12) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions import text as T
 from tallyweir.functions.strings import SPACE, null_to_empty
+from tallyweir.operators.joins import join_per_key
 from tallyweir.operators.profiling import group_missingness
 from tallyweir.operators.ranking import best_first, top_rows
 from tallyweir.operators.summaries import group_stats
@@ -121,7 +122,12 @@ def ngram_summary(df: DataFrame, key: str, text: str, sizes: Sequence[int], k: i
     variety = counts.groupBy("n").agg(F.sum("occurrences").alias("total_ngrams"), F.count("*").alias("distinct_ngrams"))
     winners = materialize(top_rows(counts, best_first("occurrences", "ngram"), k, keys=["n"]).join(variety, "n"))
 
-    holders = ngrams.join(F.broadcast(winners), ["n", "ngram"], "left_semi").distinct()
+    # Only entries that have a winner as a substring are cut into n-grams a second time.
+    phrases = F.lit([row.ngram for row in winners.collect()]).cast("array<string>")
+    as_line = F.array(F.concat_ws(" ", "tokens"))
+    has_winner = F.exists(as_line, lambda line: F.exists(phrases, lambda phrase: line.contains(phrase)))
+    candidates = word_ngrams(tokenised.where(has_winner), "tokens", sizes)
+    holders = candidates.join(F.broadcast(winners), ["n", "ngram"], "left_semi").distinct()
     spread = holders.groupBy("ngram").agg(F.count("*").alias("n_entries"))
     samples = (
         top_rows(holders, [F.col(key)], examples, keys=["ngram"])
@@ -161,6 +167,19 @@ def content_terms(df: DataFrame, text: str, stop_words: DataFrame, lemmas: DataF
     )
 
 
+def distinctive_terms(counts: DataFrame, group: str, n_groups: int, k: int) -> DataFrame:
+    """Each group's ``top_terms``, from the ``occurrences`` of each ``term`` in it: the ``k`` with the highest tf-idf.
+
+    A score is the count times ln(all groups / groups that use the term). Scores that agree in six decimals are tied,
+    and then go in code point order.
+    """
+    users = counts.groupBy("term").agg(F.count("*").alias("n_users"))
+    score = F.round(F.col("occurrences") * F.log(n_groups / F.col("n_users")), 6)
+    scored = join_per_key(counts, users, ["term"]).withColumn("score", score)
+    best = top_rows(scored, best_first("score", "term"), k, keys=[group])
+    return best.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("top_terms"))
+
+
 def pos_collocations(
     df: DataFrame, text: str, tags: DataFrame, first_tags: Sequence[str], second_tags: Sequence[str]
 ) -> DataFrame:

@@ -6,7 +6,7 @@ series and year.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -174,11 +174,32 @@ def compare_calendar_years(
     df: DataFrame, keys: Sequence[str], day: str, value: str, sides: Mapping[str, int], interpolate: bool = True
 ) -> DataFrame:
     """:func:`compare_years` from readings, for the same years in every series. Fails for a year that no series has."""
-    readings = df.where(F.year(day).isin(*sides.values()))
+    readings = rows_of_years(df, day, sides.values())
+    return compare_years(year_vectors(readings, keys, day, value), keys, sides, interpolate)
+
+
+def rows_of_years(df: DataFrame, day: str, years: Collection[int]) -> DataFrame:
+    """The rows dated in one of ``years``. Fails with the list of those years that have no row."""
+    readings = df.where(F.year(day).isin(list(years)))
     found = {year for (year,) in readings.select(F.year(day)).distinct().collect()}
-    if unknown := sorted(set(sides.values()) - found):
+    if unknown := sorted(set(years) - found):
         raise ValueError(f"No series has data for the years {unknown}.")
-    return compare_years(year_vectors(readings, keys, day, value), keys, sides, interpolate)
+    return readings
+
+
+def year_courses(years: DataFrame, keys: Sequence[str], padding: float = 0.05) -> DataFrame:
+    """Each year's ``level`` on every ``day_of_year`` from 1 to 366, and beside it that level with gaps ``filled``.
+
+    All years of a series share ``axis_min`` and ``axis_max``: the range of their levels and 0, widened on both sides by
+    the share ``padding``.
+    """
+    series = Window.partitionBy(*keys)
+    low = F.least(F.lit(0.0), F.min(F.array_min("levels")).over(series))
+    high = F.greatest(F.lit(0.0), F.max(F.array_max("levels")).over(series))
+    axis = {"axis_min": low - padding * (high - low), "axis_max": high + padding * (high - low)}
+    both = F.arrays_zip(F.col("levels").alias("level"), interpolate_gaps("levels").alias("filled"))
+    days = years.withColumns(axis).select(*keys, "year", *axis, F.posexplode(both).alias("days_before", "figures"))
+    return days.select(*keys, "year", (F.col("days_before") + 1).alias("day_of_year"), "figures.*", *axis)
 
 
 def _gap(days: Column | int) -> Column:

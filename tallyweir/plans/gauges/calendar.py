@@ -1,15 +1,18 @@
 """The gauge series along the calendar: coverage, gaps, resampling and years compared."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators import timeseries, years
-from tallyweir.operators.summaries import varies
 from tallyweir.operators.trends import latest_two_years
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, REPORT_DATE, STATION, history, in_complete_years
 
+# The years compared unless the caller names others: the first on record, famous floods and droughts, and recent ones.
+NOTABLE_YEARS = (1900, 1910, 1921, 1946, 2016, 2024, 2025)
+
 
 def complete_years(readings: DataFrame, report_date: date) -> DataFrame:
     """Each location's daily maxima as one vector per year, without the year that is still running."""
@@ -25,12 +28,15 @@ def station_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, the days on which several stations report a level, and how far those levels lie apart.
 
     Overlapping stations explain repeated dates. A large spread means that they cannot stand in for each other.
+    Of a station's levels for one day, the latest revision counts, and of equally late ones the highest.
     """
     shared_days = (
         history(spark, data_dir, LOCATION, STATION, DAY, LEVEL)
+        .groupBy(LOCATION, DAY, STATION)
+        .agg(F.max(F.struct("data_production_date", LEVEL))[LEVEL].alias(LEVEL))
         .groupBy(LOCATION, DAY)
-        .agg(varies(STATION).alias("is_shared"), (F.max(LEVEL) - F.min(LEVEL)).alias("spread"))
-        .where("is_shared")
+        .agg(F.count("*").alias("n_stations"), (F.max(LEVEL) - F.min(LEVEL)).alias("spread"))
+        .where("n_stations > 1")
     )
     return shared_days.groupBy(LOCATION).agg(
         F.count("*").alias("n_days"),
@@ -104,9 +110,26 @@ def compare_record_years(spark: SparkSession, data_dir: str, report_date: date =
 
 def compare_latest_years(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each location's daily maxima in the dataset's two latest complete years, side by side and with gaps left open."""
-    readings = in_complete_years(history(spark, data_dir, LOCATION), report_date)
+    readings = history(spark, data_dir, LOCATION).where(F.col(DAY) < date(report_date.year, 1, 1))
     previous, latest = latest_two_years(readings.withColumn("year", F.year(DAY)), "year")
     sides = {"previous_year_mm": previous, "latest_year_mm": latest}
     # Unlike a test of the year, a bound on the date itself lets the scan skip the files of earlier years.
     recent = readings.where(F.col(DAY) >= F.make_date(F.lit(previous), F.lit(1), F.lit(1)))
     return years.compare_calendar_years(recent, [LOCATION], DAY, LEVEL, sides, interpolate=False)
+
+
+def compare_chosen_years(
+    spark: SparkSession, data_dir: str, chosen: int | Collection[int] = (), report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Each location's daily maxima in one year, a range or any list of years, with gaps open and filled, on one axis.
+
+    Fails for a chosen year in which no location has a level, and for the year that is still running. Without a choice,
+    those of :data:`NOTABLE_YEARS` that have levels are compared.
+    """
+    readings = in_complete_years(history(spark, data_dir, LOCATION, LEVEL), report_date)
+    if chosen := [chosen] if isinstance(chosen, int) else chosen:
+        readings = years.rows_of_years(readings, DAY, chosen)
+    else:
+        readings = readings.where(F.year(DAY).isin(*NOTABLE_YEARS))
+    courses = years.year_courses(years.year_vectors(readings, [LOCATION], DAY, LEVEL), [LOCATION])
+    return courses.withColumnsRenamed({name: f"{name}_mm" for name in ("level", "filled", "axis_min", "axis_max")})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,10 +116,9 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(dataset.history(spark, data_dir))
 
 
-def validate(rows: DataFrame) -> DataFrame:
-    """The figures to look at after a load, one per ``section`` and ``item``. Column types go to the log."""
-    log.info("Column types: %s", dict(rows.dtypes))
-    overview = rows.agg(
+def take_overview(rows: DataFrame) -> Row:
+    """Counts, moments of the level, and the ``first`` and ``last`` day, from one pass."""
+    return rows.agg(
         F.count("*").alias("rows"),
         F.struct(*[F.count(name).alias(name) for name in rows.columns]).alias("filled"),
         F.avg(LEVEL).alias("mean"),
@@ -130,6 +129,15 @@ def validate(rows: DataFrame) -> DataFrame:
         F.min(DAY).alias("first"),
         F.max(DAY).alias("last"),
     ).first()
+
+
+def validate(rows: DataFrame, overview: Row | None = None) -> DataFrame:
+    """The figures to look at after a load, one per ``section`` and ``item``, given or taking the rows' overview.
+
+    Column types go to the log. A published version also has them in its manifest.
+    """
+    log.info("Column types: %s", dict(rows.dtypes))
+    overview = overview or take_overview(rows)
     nulls = {
         name: overview.rows - filled for name, filled in overview.filled.asDict().items() if filled < overview.rows
     }

@@ -1,7 +1,7 @@
 WITH readings AS (
     SELECT *, dense_rank() OVER (ORDER BY year(record_date) DESC) AS age, dayofyear(record_date) AS day_of_year
     FROM gauge_history
-    WHERE location_code IS NOT NULL AND year(record_date) <> 2026
+    WHERE location_code IS NOT NULL AND year(record_date) < 2026
     QUALIFY age <= 2
 )
 SELECT

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.strings import is_filled, null_to_empty, strip
+from tallyweir.functions.strings import empty_to_null, is_filled, null_to_empty, strip
 from tallyweir.functions.words import is_alphabetic
 from tallyweir.operators.duplicates import duplicate_rows
 from tallyweir.operators.profiling import coverage, describe_categorical, metric_report
@@ -49,8 +49,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For gender, lemma and transcription: how many entries have one, how many differ, and the commonest."""
-    fields = dataset.kept_entries(spark, data_dir, "gender", "base_form", "phonological_transcription")
-    return describe_categorical(fields)
+    transcription = empty_to_null("phonological_transcription").alias("phonological_transcription")
+    return describe_categorical(dataset.kept_entries(spark, data_dir, "gender", "base_form", transcription))
 
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH counts AS (
     SELECT column_name, text, count(text) AS n
-    FROM (SELECT gender, base_form, phonological_transcription FROM ${entries})
+    FROM (SELECT gender, base_form, nullif(phonological_transcription, '') AS phonological_transcription FROM ${entries})
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
 )
