@@ -13,14 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir import plans
-from tallyweir.jobs import circulation, corpus, feed_cleaning, flood_study, gauge_refresh, lexicon, loan_refresh
+from tallyweir.jobs import circulation, corpus, cycles, feed_cleaning, flood_study, gauge_refresh, lexicon, loan_refresh
+from tallyweir.jobs.quarantine import quarantine_lexicon
 from tallyweir.operators.reshaping import small_table
 from tallyweir.runtime import build_session
-from tallyweir.sources.csv_files import CsvFormat, write_csv
+from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, write_csv
 from tallyweir.sources.files import read_json
-from tallyweir.sources.recording import HttpTransport
-from tallyweir.sources.tables import read_parquet, write_parquet
-from tallyweir.sources.versions import DatasetInfo
+from tallyweir.sources.recording import CONNECTIONS, HttpTransport
+from tallyweir.sources.tables import DataFolder, read_parquet, write_parquet
+from tallyweir.sources.versions import DatasetInfo, PublishedCsv
 from tallyweir.streaming import gauges as gauge_streams
 from tallyweir.streaming import loans as loan_streams
 from tallyweir.streaming.landing import Landing
@@ -32,11 +33,13 @@ Command = Callable[[SparkSession, argparse.Namespace], object]
 # Jobs that take one input path and one output folder, and what their input is.
 _FILE_JOBS = {
     "flood-study": (flood_study.run_flood_study, "the published gauge CSV"),
-    "circulation-report": (circulation.run_circulation_report, "the published semicolon CSV of loans"),
+    "circulation-report": (circulation.run_circulation_report, "the published CSV of loans"),
     "clean-loan-feed": (feed_cleaning.clean_loan_feed, "a data folder"),
     "convert-feeds": (feed_cleaning.convert_feeds, "a data folder"),
     "ingest-corpus": (corpus.store_corpus, "the exported Latin-1 files"),
     "process-corpus": (corpus.process_corpus, "a data folder"),
+    "speaker-lexicons": (corpus.speaker_lexicons, "a data folder"),
+    "quarantine-lexicon": (quarantine_lexicon, "a data folder"),
     "enrich-lexicon": (lexicon.enrich_lexicon, "the word list CSV"),
     "lexicon-features": (lexicon.export_features, "a data folder"),
 }
@@ -84,7 +87,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     if unknown := sorted(dict(options.set).keys() - defaults.keys()):
         raise ValueError(f"{options.name} has no parameters {unknown}, only {list(defaults)}.")
     settings = _dated_today(report) | {name: _like(defaults[name], text) for name, text in options.set}
-    result = report(spark, options.data_dir, **settings)
+    versions = [PublishedCsv(spark, table, path) for table, path in options.published]
+    if absent := [version.path for version in versions if not version.location()]:
+        raise FileNotFoundError(f"Nothing is published at {absent}.")
+    tables = DataFolder(options.data_dir, {version.table: version.read() for version in versions})
+    result = report(spark, tables, **settings)
     if options.output:
         {"parquet": write_parquet, "csv": write_csv}[options.format](result, options.output)
     else:
@@ -102,7 +109,10 @@ def _dated_today(function: Callable) -> dict[str, object]:
 
 
 def _like(default: object, text: str) -> object:
-    """Read a setting as the same kind of value as its default. Lists are separated by commas."""
+    """Read a setting as the same kind of value as its default. Lists have commas, and years may have ranges."""
+    if default == ():
+        spans = [[int(year) for year in item.split("-")] for item in text.split(",")]
+        return tuple(year for span in spans for year in range(span[0], span[-1] + 1))
     if isinstance(default, tuple):
         return tuple(_like(default[0], item) for item in text.split(","))
     if isinstance(default, date):
@@ -110,8 +120,20 @@ def _like(default: object, text: str) -> object:
     return int(text) if default is None else type(default)(text)
 
 
+def _default_dialect(job: Callable) -> CsvFormat | None:
+    parameter = inspect.signature(job).parameters.get("dialect")
+    return parameter.default if parameter else None
+
+
+def _dialect(default: CsvFormat, options: argparse.Namespace) -> CsvFormat:
+    return replace(default, separator=options.separator, multi_line=not options.single_line)
+
+
 def _run_file_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
-    job(spark, options.input, options.output, **_dated_today(job))
+    settings = _dated_today(job)
+    if default := _default_dialect(job):
+        settings["dialect"] = _dialect(default, options)
+    job(spark, options.input, options.output, **settings)
 
 
 def _dataset_info(spark: SparkSession, default: DatasetInfo, path: str | None) -> DatasetInfo:
@@ -121,10 +143,13 @@ def _dataset_info(spark: SparkSession, default: DatasetInfo, path: str | None) -
 def _refresh_gauges(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the newest readings to the gauge dataset and publish its next version."""
     if options.url:
-        source = gauge_refresh.live_feed(HttpTransport(options.url), options.run_date, options.allow_partial)
+        transport = HttpTransport(options.url)
+        source = gauge_refresh.live_feed(transport, options.run_date, options.allow_partial, options.connections)
     else:
         source = gauge_refresh.landed_feed(read_parquet(spark, options.feed, "gauge_feed"))
-    gauge_refresh.refresh_gauges(
+    published = PublishedCsv(spark, "gauge_history", options.dataset, options.initial_csv, _dialect(COMMA_CSV, options))
+    refresh = partial(
+        gauge_refresh.refresh_gauges,
         source,
         read_parquet(spark, options.stations, "gauge_stations"),
         options.dataset,
@@ -133,7 +158,12 @@ def _refresh_gauges(spark: SparkSession, options: argparse.Namespace) -> None:
         lookback_days=options.lookback_days,
         per_station=options.per_station,
         info=_dataset_info(spark, gauge_refresh.GAUGE_INFO, options.info),
+        dialect=published.dialect,
     )
+    if options.report:
+        cycles.run_gauge_cycle(published, refresh, options.report)
+    else:
+        refresh()
 
 
 def _refresh_loans(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -142,18 +172,26 @@ def _refresh_loans(spark: SparkSession, options: argparse.Namespace) -> None:
         if not options.list:
             raise ValueError("--url needs at least one --list.")
         catalogue = small_table(spark, options.list, "dataset_id string, media_type string")
-        transport = HttpTransport(options.url)
-        source = loan_refresh.live_feed(catalogue, transport, options.run_date.year, options.allow_partial)
+        transport, last_year = HttpTransport(options.url), options.run_date.year
+        source = loan_refresh.live_feed(catalogue, transport, last_year, options.allow_partial, options.connections)
     else:
         source = loan_refresh.landed_feed(read_parquet(spark, options.feed, "loan_feed"))
-    loan_refresh.refresh_loans(
+    dialect = _dialect(CsvFormat(keep_empty=False), options)
+    published = PublishedCsv(spark, "loan_history", options.dataset, options.initial_csv, dialect)
+    refresh = partial(
+        loan_refresh.refresh_loans,
         spark,
         source,
         options.dataset,
         initial_csv=options.initial_csv,
-        initial_format=CsvFormat(separator=options.separator, keep_empty=False),
+        initial_format=dialect,
         info=_dataset_info(spark, loan_refresh.LOAN_INFO, options.info),
+        separator=options.publish_separator,
     )
+    if options.report:
+        cycles.run_loan_cycle(published, refresh, options.report)
+    else:
+        refresh()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -190,6 +228,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
+    def add_dialect(subparser: argparse.ArgumentParser, default: CsvFormat) -> None:
+        subparser.add_argument("--separator", default=default.separator, help="that of the input CSV")
+        subparser.add_argument("--single-line", action="store_true", help="no value spans lines, so files can be split")
+
     def refresh_command(name: str, run: Command, url_fields: str) -> argparse.ArgumentParser:
         subparser = command(name, run)
         source = subparser.add_mutually_exclusive_group(required=True)
@@ -200,6 +242,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--run-date", type=date.fromisoformat, default=_today())
         subparser.add_argument("--info", help="a JSON file with the manifest's title, id, licence, keywords or place")
         subparser.add_argument("--allow-partial", action="store_true", help="go on although downloads stopped early")
+        subparser.add_argument("--connections", type=int, default=CONNECTIONS, help="downloads to run side by side")
+        subparser.add_argument("--report", help="a new folder for an analysis of the published files")
+        add_dialect(subparser, COMMA_CSV)
         return subparser
 
     report = command("report", _report)
@@ -208,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", help="a new folder for the result")
     report.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     report.add_argument("--set", type=_pair, action="append", default=[], metavar="PARAMETER=VALUE")
+    report.add_argument("--published", type=_pair, action="append", default=[], metavar="TABLE=DATASET_OR_VERSION")
 
     gauges = refresh_command("refresh-gauges", _refresh_gauges, "{station_code}, {cursor_date} and {page_size}")
     gauges.add_argument("--stations", required=True, help="the configured stations, as Parquet")
@@ -216,12 +262,14 @@ def _parser() -> argparse.ArgumentParser:
 
     loans = refresh_command("refresh-loans", _refresh_loans, "{dataset_id}, {list_year}, {page_offset} and {page_size}")
     loans.add_argument("--list", type=_pair, action="append", default=[], metavar="DATASET_ID=MEDIA_TYPE")
-    loans.add_argument("--separator", default=",", help="that of the initial CSV")
+    loans.add_argument("--publish-separator", default=",", help="that of the new version's CSV")
 
     for name, (job, reads) in _FILE_JOBS.items():
         subparser = command(name, partial(_run_file_job, job), job)
         subparser.add_argument("input", help=reads)
         subparser.add_argument("output", help="a new folder for the results")
+        if dialect := _default_dialect(job):
+            add_dialect(subparser, dialect)
 
     stream = command("stream", _stream)
     stream.add_argument("table", choices=["gauge-readings", "gauge-daily-maxima", "gauge-episodes", "loans"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir.operators.cleaning import split_on_nulls
 from tallyweir.operators.ranking import best_first
 from tallyweir.sources.csv_files import CsvFormat, read_csv
+from tallyweir.sources.files import write_json
 from tallyweir.sources.tables import SCHEMAS, write_parquet
 
 log = logging.getLogger(__name__)
@@ -15,12 +16,15 @@ log = logging.getLogger(__name__)
 SEMICOLON_CSV = CsvFormat(separator=";", keep_empty=False)
 
 
-def run_circulation_report(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def run_circulation_report(
+    spark: SparkSession, csv_path: str, output_dir: str, dialect: CsvFormat = SEMICOLON_CSV
+) -> DataFrame:
     """Write the rows ``set_aside`` for lack of a year or an author, and the ``yearly`` totals of the rest.
 
     The result is the yearly table, with each year's rank and the mean and median of all yearly totals.
+    ``row_counts.json`` says how many rows were kept and set aside.
     """
-    loans = read_csv(spark, csv_path, SCHEMAS["loan_history"], SEMICOLON_CSV, position="row_id")
+    loans = read_csv(spark, csv_path, SCHEMAS["loan_history"], dialect, position="row_id")
     kept, set_aside = split_on_nulls(loans, ["year", "author"])
     totals = (
         kept.fillna(0, ["nb_loans"])
@@ -36,5 +40,7 @@ def run_circulation_report(spark: SparkSession, csv_path: str, output_dir: str)
     }
     yearly = write_parquet(totals.withColumns(figures), f"{output_dir}/yearly")
     n_set_aside = write_parquet(set_aside, f"{output_dir}/set_aside").count()
-    log.info("Kept %d rows and set aside %d.", yearly.agg(F.sum("n_rows")).first()[0] or 0, n_set_aside)
+    counts = {"kept": yearly.agg(F.sum("n_rows")).first()[0] or 0, "set_aside": n_set_aside}
+    write_json(spark, f"{output_dir}/row_counts.json", counts)
+    log.info("Kept %(kept)d rows and set aside %(set_aside)d.", counts)
     return yearly

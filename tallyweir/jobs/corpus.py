@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.functions.strings import is_filled
 from tallyweir.operators import text
-from tallyweir.runtime import scratch_path, spread
+from tallyweir.runtime import materialize, scratch_path, spread
 from tallyweir.sources.csv_files import LATIN_1, CsvFormat, read_csv, write_csv
 from tallyweir.sources.tables import SCHEMAS, read_stop_words, read_table, table_path, write_parquet
 
 EXPORTED_CSV = CsvFormat(separator=";", encoding=LATIN_1, keep_empty=False)
+# A piece between spaces, from its first letter to its last.
+_TERM = r"\p{L}(?:[^ ]*\p{L})?"
 
 
 def ingest_corpus(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -36,3 +39,27 @@ def process_corpus(spark: SparkSession, data_dir: str, output_dir: str | None =
     processed = text.remove_stop_words(measured, "row_id", "cleaned_text", stop_words, "clean_no_stops")
     written = write_csv(processed, f"{output_dir or scratch_path(spark, 'corpus')}/csv")
     return written.select("row_id", *[name for name in written.columns if name not in texts.columns])
+
+
+def speaker_lexicons(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Find the words that set each speaker apart, and link speakers to the quests they speak in.
+
+    Writes the ``speaker_quests`` network with each pair's number of lines, and the result, ``speakers``: the numbers of
+    lines, quests, terms and distinct terms, and the ``k`` most distinctive terms. English stop words are no terms.
+    """
+    output_dir = output_dir or scratch_path(spark, "speakers")
+    lines = read_table(spark, data_dir, "game_texts").where(is_filled("speaker"))
+    pairs = materialize(lines.groupBy("speaker", "quest").agg(F.count("*").alias("n_lines")))
+    write_parquet(pairs.where(is_filled("quest")), f"{output_dir}/speaker_quests")
+    speakers = pairs.groupBy("speaker").agg(
+        F.sum("n_lines").alias("n_lines"), F.count_if(is_filled("quest")).alias("n_quests")
+    )
+
+    term = F.explode(F.regexp_extract_all("cleaned_text", F.lit(_TERM), 0)).alias("term")
+    uses = text.clean_text(spread(lines, "row_id"), "text_content").select("speaker", term)
+    counts = uses.groupBy("speaker", "term").agg(F.count("*").alias("occurrences"))
+    counts = materialize(counts.join(read_stop_words(spark, data_dir, "en").toDF("term"), "term", "left_anti"))
+    sizes = counts.groupBy("speaker").agg(F.sum("occurrences").alias("n_terms"), F.count("*").alias("vocabulary"))
+    best = text.distinctive_terms(counts, "speaker", speakers.count(), k)
+    report = speakers.join(sizes, "speaker", "left").join(best, "speaker", "left").fillna(0, ["n_terms", "vocabulary"])
+    return write_parquet(report.withColumn("top_terms", F.coalesce("top_terms", F.array())), f"{output_dir}/speakers")

@@ -11,18 +11,20 @@ from tallyweir.operators.years import year_day_matrix
 from tallyweir.plans.gauges.calendar import complete_years
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, REPORT_DATE, STATION, is_flood
 from tallyweir.plans.gauges.floods import SUSPICIOUS_Z_SCORE, flood_episodes
-from tallyweir.sources.csv_files import read_csv
+from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, read_csv
 from tallyweir.sources.tables import parquet_copy, write_parquet
 
 _READINGS_SCHEMA = f"{LOCATION} string, {STATION} string, {DAY} date, {LEVEL} double"
 
 
-def run_flood_study(spark: SparkSession, csv_path: str, output_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def run_flood_study(
+    spark: SparkSession, csv_path: str, output_dir: str, report_date: date = REPORT_DATE, dialect: CsvFormat = COMMA_CSV
+) -> DataFrame:
     """Write ``missing_periods``, ``episodes``, ``outliers``, ``year_day_matrix`` and a ``summary`` per location.
 
     The summary is counted from the written tables, so it always agrees with them. It is also the result.
     """
-    with parquet_copy(read_csv(spark, csv_path, _READINGS_SCHEMA).dropna(subset=[LOCATION, DAY])) as readings:
+    with parquet_copy(read_csv(spark, csv_path, _READINGS_SCHEMA, dialect).dropna(subset=[LOCATION, DAY])) as readings:
         gaps = write_parquet(timeseries.missing_periods(readings, [LOCATION], DAY), f"{output_dir}/missing_periods")
         episodes = write_parquet(flood_episodes(readings), f"{output_dir}/episodes")
         matrix = year_day_matrix(complete_years(readings, report_date), [LOCATION])

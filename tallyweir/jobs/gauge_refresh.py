@@ -2,12 +2,15 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.operators.duplicates import dedup_keep
 from tallyweir.operators.incremental import update_range
 from tallyweir.operators.joins import join_per_key, join_summaries, new_rows
 from tallyweir.operators.ranking import sort_rows
@@ -15,11 +18,11 @@ from tallyweir.operators.reshaping import small_table
 from tallyweir.plans.gauges import dataset, ingest
 from tallyweir.plans.gauges.dataset import DAY, EARLIEST_DAY, READING_KEY, REPORT_DATE, STATION
 from tallyweir.runtime import materialize, scratch_path
-from tallyweir.sources.csv_files import read_csv, write_csv
+from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, write_csv
 from tallyweir.sources.paging import read_cursor_pages
-from tallyweir.sources.recording import Transport, record_cursor_pages
-from tallyweir.sources.tables import SCHEMAS, parquet_copy, read_table
-from tallyweir.sources.versions import DatasetInfo, RefreshResult, Versions, dataset_manifest
+from tallyweir.sources.recording import CONNECTIONS, Transport, record_cursor_pages
+from tallyweir.sources.tables import parquet_copy, read_table
+from tallyweir.sources.versions import DatasetInfo, PublishedCsv, RefreshResult, Versions, dataset_manifest
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +44,14 @@ def landed_feed(feed: DataFrame) -> FeedSource:
     return lambda due: feed
 
 
-def live_feed(transport: Transport, run_date: date, allow_partial: bool = False) -> FeedSource:
-    """A source that downloads from the service, and by default fails if any station's download does."""
+def live_feed(
+    transport: Transport, run_date: date, allow_partial: bool = False, connections: int = CONNECTIONS
+) -> FeedSource:
+    """A source that downloads in ``connections`` tasks, and by default fails if any station's download does."""
     protocol = replace(ingest.SERVICE, keys=[STATION, "start_date"])
 
     def download_stations(due: DataFrame) -> DataFrame:
-        pages = record_cursor_pages(due, protocol, transport, run_date)
+        pages = record_cursor_pages(due, protocol, transport, run_date, connections=connections)
         download = read_cursor_pages(pages, protocol, F.col("start_date"), run_date)
         download.check(allow_partial)
         return ingest.as_feed(download)
@@ -63,31 +68,44 @@ def refresh_gauges(
     lookback_days: int = 0,
     per_station: bool = False,
     info: DatasetInfo = GAUGE_INFO,
+    dialect: CsvFormat = COMMA_CSV,
 ) -> RefreshResult:
     """Fetch the records after the last stored day, add the new ones, and publish the next version.
 
     Until ``dataset_dir`` has a version, the stored dataset is ``initial_csv``, or empty if there is no such file.
     Nothing is written if a stored dataset is current or the source has nothing new for it.
 
-    ``lookback_days`` fetches that many stored days again, to pick up late and revised readings. With ``per_station``,
-    each station goes on from its own last day, so one that has stalled or is new catches up.
+    ``lookback_days`` fetches that many stored days again, and adds each late or revised reading once. With
+    ``per_station``, each station goes on from its own last day, so one that has stalled or is new catches up.
+
+    ``dialect`` is that of the initial file and of the new version. The stored CSV is parsed once, and not at all if its
+    manifest is enough to find that nothing is new.
     """
     spark = stations.sparkSession
     versions = Versions(spark, dataset_dir)
-    stored_csv, schema = versions.current("csv", initial_csv), SCHEMAS["gauge_history"]
-    stored = read_csv(spark, stored_csv, schema) if stored_csv else small_table(spark, [], schema)
-
-    due = materialize(_due_stations(stations, stored, run_date, lookback_days, per_station))
-    records = join_per_key(dataset.typed_records(source(due)), due, [STATION])
-    added = materialize(records.where(F.col(DAY) >= F.col("start_date")).select(*stored.columns))
-    if lookback_days:
-        # Otherwise a station's fetched days all follow its stored ones, so no fetched key can be stored.
-        added = materialize(new_rows(added, stored, READING_KEY))
-    n_added = added.count()
-    log.info("%d readings are new.", n_added)
-    if stored_csv and not n_added:
-        return RefreshResult(dataset.standardize(stored), published=None)
-    return _publish(stored.union(added), versions, info)
+    previous = PublishedCsv(spark, "gauge_history", dataset_dir, initial_csv, dialect)
+    unparsed = dataset.standardize(previous.read())
+    with ExitStack() as copies:
+        stored = cache(lambda: copies.enter_context(parquet_copy(unparsed)))
+        last_day = versions.latest_manifest().get("coverage", {}).get("last", "unknown")
+        if per_station or last_day == "unknown":
+            marks = stored().groupBy([STATION] if per_station else []).agg(F.max(DAY).alias("last_date"))
+        else:
+            marks = small_table(spark, [(date.fromisoformat(last_day),)], "last_date date")
+
+        due = materialize(_due_stations(stations, marks, run_date, lookback_days))
+        records = join_per_key(dataset.typed_records(source(due)), due, [STATION])
+        added = dataset.standardize(records.where(F.col(DAY) >= F.col("start_date"))).select(*unparsed.columns)
+        if lookback_days:
+            # Otherwise a station's fetched days all follow its stored ones, so no fetched key can be stored.
+            first_produced = F.struct("data_production_date", *added.drop("data_production_date").columns)
+            added = new_rows(materialize(dedup_keep(added, READING_KEY, first_produced)), stored(), READING_KEY)
+        added = materialize(added)
+        n_added = added.count()
+        log.info("%d readings are new.", n_added)
+        if previous.location() and not n_added:
+            return RefreshResult(unparsed, published=None)
+        return _publish(stored().union(added), versions, info, dialect)
 
 
 def first_load(spark: SparkSession, data_dir: str, dataset_dir: str | None = None) -> DataFrame:
@@ -96,24 +114,21 @@ def first_load(spark: SparkSession, data_dir: str, dataset_dir: str | None = Non
     return refresh_gauges(landed_feed(feed), stations, dataset_dir or scratch_path(spark, "gauges"), REPORT_DATE).rows
 
 
-def _due_stations(
-    stations: DataFrame, stored: DataFrame, run_date: date, lookback_days: int, per_station: bool
-) -> DataFrame:
-    """The stations to download, with their ``start_date``. There are none if the dataset is current."""
-    keys = [STATION] if per_station else []
-    marks = join_summaries(stations.select(STATION), stored.groupBy(*keys).agg(F.max(DAY).alias("last_date")), keys)
+def _due_stations(stations: DataFrame, marks: DataFrame, run_date: date, lookback_days: int) -> DataFrame:
+    """The stations to download, with their ``start_date``, given the ``last_date`` of each or of the whole dataset."""
+    marks = join_summaries(stations.select(STATION), marks, marks.drop("last_date").columns)
     plan = update_range(marks.withColumn("run_date", F.lit(run_date)), "last_date", "run_date", EARLIEST_DAY)
     start = F.greatest(F.date_sub("start_date", lookback_days), F.lit(EARLIEST_DAY))
     return plan.where("needs_update").select(STATION, start.alias("start_date"))
 
 
-def _publish(rows: DataFrame, versions: Versions, info: DatasetInfo) -> RefreshResult:
+def _publish(rows: DataFrame, versions: Versions, info: DatasetInfo, dialect: CsvFormat) -> RefreshResult:
     """Write a version: the sorted ``csv``, its ``validation`` report and, last, the manifest."""
     name = versions.next()
     folder = versions.folder(name)
-    with parquet_copy(dataset.standardize(rows)) as final:
-        written = write_csv(sort_rows(final, [DAY, STATION]), f"{folder}/csv")
-        write_csv(ingest.validate(final), f"{folder}/validation")
-        versions.commit(name, dataset_manifest(final, info, DAY))
+    written = write_csv(sort_rows(rows, [DAY, STATION]), f"{folder}/csv", dialect)
+    overview = ingest.take_overview(rows)
+    write_csv(ingest.validate(rows, overview), f"{folder}/validation")
+    versions.commit(name, dataset_manifest(rows, info, DAY, dialect, (overview.rows, overview.first, overview.last)))
     log.info("Published %s.", folder)
     return RefreshResult(written, published=folder)

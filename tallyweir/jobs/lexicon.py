@@ -5,16 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.strings import null_to_empty
+from tallyweir.functions.strings import is_filled, null_to_empty, strip
 from tallyweir.functions.text import hypernym
 from tallyweir.functions.words import compound_parts
+from tallyweir.operators.duplicates import duplicate_groups
 from tallyweir.operators.spelling import affix_counts
 from tallyweir.plans.lexicon import dataset
 from tallyweir.plans.lexicon.editing import word_list_faults
 from tallyweir.plans.lexicon.morphology import AFFIX_SIZES
 from tallyweir.runtime import materialize, scratch_path
-from tallyweir.sources.csv_files import read_csv, write_csv
-from tallyweir.sources.tables import SCHEMAS, write_parquet
+from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, read_csv, write_csv
+from tallyweir.sources.files import write_json
+from tallyweir.sources.tables import SCHEMAS, parquet_copy, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +39,18 @@ FEATURES = [
 ]
 
 
-def enrich_lexicon(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
-    """Sanitise and deduplicate a word list file, add bins, sense counts and broader terms, and write it as CSV."""
-    raw = read_csv(spark, csv_path, SCHEMAS["lexicon"], position="entry_id")
-    log.info("Rows to be dropped: %s", {metric: int(amount) for metric, amount in word_list_faults(raw).collect()})
-    entries = materialize(dataset.to_entries(raw))
+def enrich_lexicon(spark: SparkSession, csv_path: str, output_dir: str, dialect: CsvFormat = COMMA_CSV) -> DataFrame:
+    """Sanitise and deduplicate a word list file, add bins, sense counts and broader terms, and write it as CSV.
+
+    Beside ``csv``, ``repeated_words`` names the words whose later rows are dropped, and ``dropped_rows.json`` counts.
+    """
+    with parquet_copy(read_csv(spark, csv_path, SCHEMAS["lexicon"], dialect, position="entry_id")) as raw:
+        dropped = {metric: int(amount) for metric, amount in word_list_faults(raw).collect()}
+        log.info("Rows to be dropped: %s", dropped)
+        write_json(spark, f"{output_dir}/dropped_rows.json", dropped)
+        words = raw.select(strip("word").alias("word")).where(is_filled("word"))
+        write_csv(duplicate_groups(words, ["word"]), f"{output_dir}/repeated_words")
+        entries = materialize(dataset.to_entries(raw))
     enriched = entries.select(
         "word",
         "base_form",

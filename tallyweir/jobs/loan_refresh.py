@@ -2,21 +2,21 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators.reshaping import small_table
 from tallyweir.plans.loans import dataset, ingest
 from tallyweir.plans.loans.dataset import COLUMNS, FIRST_YEAR
 from tallyweir.runtime import materialize
-from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, read_csv, write_csv
+from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, write_csv
 from tallyweir.sources.paging import read_offset_pages
-from tallyweir.sources.recording import Transport, record_offset_pages
-from tallyweir.sources.tables import SCHEMAS, write_parquet
-from tallyweir.sources.versions import DatasetInfo, RefreshResult, Versions, dataset_manifest
+from tallyweir.sources.recording import CONNECTIONS, Transport, record_offset_pages
+from tallyweir.sources.tables import parquet_copy, write_parquet
+from tallyweir.sources.versions import DatasetInfo, PublishedCsv, RefreshResult, Versions, dataset_manifest
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +39,20 @@ def landed_feed(feed: DataFrame) -> FeedSource:
     return lambda first_years: feed
 
 
-def live_feed(catalogue: DataFrame, transport: Transport, last_year: int, allow_partial: bool = False) -> FeedSource:
+def live_feed(
+    catalogue: DataFrame,
+    transport: Transport,
+    last_year: int,
+    allow_partial: bool = False,
+    connections: int = CONNECTIONS,
+) -> FeedSource:
     """A source that downloads the yearly lists of each ``dataset_id`` and ``media_type`` in a catalogue."""
 
     def download_from(first_years: Mapping[str, int]) -> DataFrame:
         first = F.coalesce(*[F.when(F.col("media_type") == kind, year) for kind, year in first_years.items()])
         years = F.when(first <= last_year, F.sequence(first, F.lit(last_year)))
         lists = catalogue.select("dataset_id", "media_type", F.explode(years).alias("list_year"))
-        download = read_offset_pages(record_offset_pages(lists, ingest.PORTAL, transport), ingest.PORTAL)
+        download = read_offset_pages(record_offset_pages(lists, ingest.PORTAL, transport, connections), ingest.PORTAL)
         download.check(allow_partial)
         return ingest.as_feed(download)
 
@@ -60,40 +66,37 @@ def refresh_loans(
     initial_csv: str | None = None,
     initial_format: CsvFormat = COMMA_CSV,
     info: DatasetInfo = LOAN_INFO,
+    separator: str = ",",
 ) -> RefreshResult:
     """Fetch and clean the years that follow the stored ones, upsert them, and publish the next version.
 
     Until ``dataset_dir`` has a version, the stored dataset is ``initial_csv``, or empty if there is no such file.
-    Nothing is written unless some new records survive cleaning.
+    Nothing is written unless some new records survive cleaning. The new version's CSV has the given ``separator``; its
+    manifest states that, and the ``fetched_years`` of each media type.
     """
-    versions = Versions(spark, dataset_dir)
-    stored_csv = versions.current("csv", initial_csv)
-    if stored_csv is None:
-        stored = small_table(spark, [], SCHEMAS["loan_history"])
-    else:
-        dialect = initial_format if stored_csv == initial_csv else QUOTED_CSV
-        stored = read_csv(spark, stored_csv, SCHEMAS["loan_history"], dialect, position="row_id")
-
-    fetched = _fetch_missing_years(source, stored)
-    if fetched.isEmpty():
-        log.info("There is nothing to add.")
-        return RefreshResult(stored.select(*COLUMNS), published=None)
-
-    merged = dataset.latest_per_item(stored.unionByName(fetched, allowMissingColumns=True)).select(*COLUMNS)
-    name = versions.next()
-    folder = versions.folder(name)
-    written = write_parquet(merged, f"{folder}/parquet")
-    write_csv(written, f"{folder}/csv", QUOTED_CSV)
-    versions.commit(name, dataset_manifest(written, info, "year"))
+    versions, dialect = Versions(spark, dataset_dir), replace(QUOTED_CSV, separator=separator)
+    stored_format = QUOTED_CSV if versions.latest() else initial_format
+    unparsed = PublishedCsv(spark, "loan_history", dataset_dir, initial_csv, stored_format).read()
+    with parquet_copy(unparsed) as stored:
+        plan, fetched = _fetch_missing_years(source, stored)
+        if fetched.isEmpty():
+            log.info("There is nothing to add.")
+            return RefreshResult(unparsed.select(*COLUMNS), published=None)
+        merged = dataset.latest_per_item(stored.unionByName(fetched, allowMissingColumns=True)).select(*COLUMNS)
+        name = versions.next()
+        folder = versions.folder(name)
+        written = write_parquet(merged, f"{folder}/parquet")
+    write_csv(written, f"{folder}/csv", dialect)
+    versions.commit(name, dataset_manifest(written, info, "year", dialect) | {"fetched_years": plan})
     log.info("Published %s.", folder)
     return RefreshResult(written, published=folder)
 
 
-def _fetch_missing_years(source: FeedSource, stored: DataFrame) -> DataFrame:
+def _fetch_missing_years(source: FeedSource, stored: DataFrame) -> tuple[dict[str, list[int]], DataFrame]:
     latest = materialize(ingest.latest_years(stored))
     feed = source({kind: FIRST_YEAR if year is None else year + 1 for kind, year in latest.collect()})
     plan = {row.media_type: row.missing_years for row in ingest.plan_years(latest, feed).collect()}
     log.info("Planned years: %s", plan)
     year = ingest.listed_year()
     planned = [(F.col("media_type") == kind) & year.isin(years) for kind, years in plan.items()]
-    return materialize(dataset.clean_records(feed.where(reduce(or_, planned))))
+    return plan, materialize(dataset.clean_records(feed.where(reduce(or_, planned))))

@@ -15,6 +15,9 @@ from tallyweir.sources import files
 LATIN_1 = "ISO-8859-1"
 # A file whose records may span lines cannot be split, so no file may grow without bound.
 _MAX_ROWS_PER_FILE = 2_000_000
+_MAX_FILE_BYTES = 1 << 41
+# Spark's increasing ids count a task's rows in this many low bits.
+_TASK_ROW_BITS = 33
 # Spark reads both a blank field and "" as null unless null is given another spelling. This one is made of
 # Unicode noncharacters, which are reserved for such use inside a program.
 _UNUSED_NULL_SPELLING = "\ufdd0\ufdd1"
@@ -83,7 +86,7 @@ def read_csv(
 
     Columns are found by name, ignoring case and underscores, so ``formID`` serves for ``form_id``. Others are ignored,
     and a declared one that the header lacks is an error. The exception is the column named by ``position``: if absent,
-    it is filled with numbers that rise along each file.
+    it is filled with numbers that rise along each file, and from file to file in the order of their names.
 
     With ``missing_ok``, a path that doesn't exist is an empty table. Anything unreadable fails, so a damaged dataset
     never passes for an empty one.
@@ -100,8 +103,21 @@ def read_csv(
     require_columns(found, [name for name in declared.names if name != position])
     types = {spelling: declared[name].dataType for name, spelling in found.items()}
     layout = StructType([StructField(spelling, types.get(spelling, StringType())) for spelling in header])
-    columns = [named(found[name]) if name in found else F.monotonically_increasing_id() for name in declared.names]
-    return _reader(spark, dialect).schema(layout).csv(path).select(*columns).toDF(*declared.names)
+    parsed = _reader(spark, dialect).schema(layout).csv(path)
+    rows = parsed.select(*[named(spelling).alias(name) for name, spelling in found.items()])
+    if position in declared.names and position not in found:
+        rows = _with_position(rows, position)
+    return rows.select(*map(named, declared.names))
+
+
+def _with_position(rows: DataFrame, position: str) -> DataFrame:
+    """Number rows by their file's place in the listing, the byte at which their split starts, and their place in it."""
+    listing = [(name, number * _MAX_FILE_BYTES) for number, name in enumerate(sorted(rows.inputFiles()))]
+    file_starts = small_table(rows.sparkSession, listing, "_file string, _file_start bigint")
+    in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _TASK_ROW_BITS)
+    located = rows.withColumns({"_file": F.input_file_name(), position: F.input_file_block_start() + in_task})
+    file_start = F.coalesce("_file_start", F.raise_error("A file was read that the listing lacks."))
+    return located.join(F.broadcast(file_starts), "_file", "left").withColumn(position, file_start + named(position))
 
 
 def _first_line(spark: SparkSession, path: str, encoding: str) -> str:

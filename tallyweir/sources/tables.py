@@ -1,7 +1,8 @@
 """The declared schemas of the input tables. A data folder holds each as ``<name>.parquet``."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,14 @@ SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class DataFolder:
+    """A data folder with some of its tables replaced, as by a published version. Every report takes one for a path."""
+
+    path: str
+    tables: Mapping[str, DataFrame]
+
+
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of ``table``."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)
@@ -60,8 +69,10 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | DataFolder, table: str) -> DataFrame:
     """Read one table of a data folder."""
+    if isinstance(data_dir, DataFolder):
+        return data_dir.tables[table] if table in data_dir.tables else read_table(spark, data_dir.path, table)
     return read_parquet(spark, table_path(data_dir, table), table)
 
 

@@ -6,12 +6,15 @@ So a stopped run leaves the previous version whole, and nothing is ever overwrit
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.operators.reshaping import small_table
 from tallyweir.sources import files
+from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, read_csv
+from tallyweir.sources.tables import SCHEMAS
 
 _VERSION_NAME = re.compile(r"v(\d{8})")
 
@@ -36,10 +39,15 @@ class RefreshResult:
     published: str | None
 
 
-def dataset_manifest(df: DataFrame, info: DatasetInfo, period: str) -> dict:
-    """Describe a dataset: ``info``, its size and column types, and the first and last value of ``period``."""
-    n_rows, *span = df.agg(F.count("*"), F.min(period).cast("string"), F.max(period).cast("string")).first()
-    first, last = (bound or "unknown" for bound in span)
+def dataset_manifest(
+    df: DataFrame, info: DatasetInfo, period: str, dialect: CsvFormat, extent: tuple | None = None
+) -> dict:
+    """Describe a dataset: ``info``, its size, column types and CSV dialect, and the first and last ``period``.
+
+    A caller that knows the number of rows and those two values passes them as ``extent``, which saves a scan.
+    """
+    n_rows, *span = extent or df.agg(F.count("*"), F.min(period), F.max(period)).first()
+    first, last = ("unknown" if bound is None else str(bound) for bound in span)
     return {
         "title": info.title,
         "id": info.id,
@@ -50,6 +58,7 @@ def dataset_manifest(df: DataFrame, info: DatasetInfo, period: str) -> dict:
         "coverage": {"column": period, "first": first, "last": last},
         "rows": n_rows,
         "columns": dict(df.dtypes),
+        "csv": asdict(dialect),
     }
 
 
@@ -96,3 +105,33 @@ class Versions:
     def commit(self, name: str, manifest: dict) -> None:
         """Declare a version complete."""
         files.write_json(self._spark, self._manifest_path(name), manifest)
+
+
+@dataclass(frozen=True)
+class PublishedCsv:
+    """The CSV files of a declared ``table``: those of one version, or of whichever is newest in a dataset's folder.
+
+    Before the first version, they are those at ``initial_csv``. ``dialect`` is used where no manifest states one.
+    """
+
+    spark: SparkSession
+    table: str
+    path: str
+    initial_csv: str | None = None
+    dialect: CsvFormat = COMMA_CSV
+
+    def location(self) -> str | None:
+        """Where the files are now, if there are any."""
+        if files.exists(self.spark, f"{self.path}/manifest.json"):
+            return f"{self.path}/csv"
+        return Versions(self.spark, self.path).current("csv", self.initial_csv)
+
+    def read(self) -> DataFrame:
+        """The rows, numbered in file order if they lack their ``row_id``. Fails if another column is absent."""
+        location, dialect = self.location(), self.dialect
+        if location is None:
+            return small_table(self.spark, [], SCHEMAS[self.table])
+        if location != self.initial_csv:
+            stated = files.read_json(self.spark, f"{location.removesuffix('/csv')}/manifest.json").get("csv")
+            dialect = CsvFormat(**stated) if stated else dialect
+        return read_csv(self.spark, location, SCHEMAS[self.table], dialect, position="row_id")

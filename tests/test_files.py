@@ -141,3 +141,13 @@ def test_scratch_paths_lie_in_the_folder_that_the_session_names():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_path(session({}), "job")
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_positions_follow_file_names_and_not_file_sizes(spark, tmp_path, configure, multi_line):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    for name, numbers in {"part 0.csv": range(3), "part 1.csv": range(3, 400), "part 2.csv": range(400, 410)}.items():
+        (tmp_path / name).write_text("n\n" + "".join(f"{number}\n" for number in numbers))
+    found = read_csv(spark, str(tmp_path), "line bigint, n int", CsvFormat(multi_line=multi_line), position="line")
+    lines, numbers = zip(*rows(found))
+    assert numbers == tuple(range(410)) and len(set(lines)) == 410

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallyweir.cli import main
-from tallyweir.jobs import circulation, corpus, flood_study, gauge_refresh, lexicon, loan_refresh
+from tallyweir.jobs import circulation, corpus, flood_study, gauge_refresh, lexicon, loan_refresh, quarantine
 from tallyweir.plans.gauges import calendar, floods
 from tallyweir.sources.csv_files import write_csv
 from tallyweir.sources.tables import read_table
@@ -44,6 +44,7 @@ def refresh(spark, tmp_path, stations):
     feed = [
         gauge_record(1, "2026-01-15", "5800"),
         gauge_record(2, "2026-01-16", "6150"),
+        gauge_record(7, "2026-01-16", "6150.0"),
         gauge_record(3, "2026-01-17", "5900", "S2"),
         gauge_record(4, "2026-01-17", "N/A"),
         gauge_record(5, "2026-01-18", "1", "unlisted"),
@@ -198,6 +199,7 @@ def test_the_circulation_report_accounts_for_every_row(spark, tmp_path):
     yearly = circulation.run_circulation_report(spark, f"{tmp_path}/csv", f"{tmp_path}/report")
     assert rows(yearly) == [(2019, 1, 7, 7, 2, 8.0, 7.0), (2020, 2, 7, 7, 3, 8.0, 7.0), (2021, 1, 10, 10, 1, 8.0, 7.0)]
     assert rows(spark.read.parquet(f"{tmp_path}/report/set_aside").select("row_id")) == [(5,), (6,)]
+    assert json.loads((tmp_path / "report/row_counts.json").read_text()) == {"kept": 4, "set_aside": 2}
 
 
 def test_the_corpus_is_ingested_with_its_form_ids_checked(spark, tmp_path):
@@ -223,6 +225,7 @@ def test_the_first_row_of_a_word_is_enriched(spark, tmp_path, caplog):
         ("lavande", "lavande", "f", None, 1, 7, "very long", 0, "", None),
     ]
     assert "{'empty_words': 1, 'duplicate_words': 1}" in caplog.text
+    assert lines_of(f"{tmp_path}/out/repeated_words") == [{"word": "if", "n_rows": "2"}]
 
 
 def test_the_command_line_runs_reports_and_jobs(spark, odd_dir, tmp_path, capsys):
@@ -244,3 +247,43 @@ def test_the_command_line_fails_on_an_unreadable_dataset(spark, odd_dir, tmp_pat
     ) == 1
     assert main(["circulation-report", f"{tmp_path}/stored.csv", f"{tmp_path}/out"]) == 1
     assert not (tmp_path / "out").exists()
+
+
+def test_reports_read_the_gauge_version_that_was_just_published(spark, data_dir_with, tmp_path):
+    feed = [gauge_record(1, "2020-01-01", "6100"), gauge_record(2, "2020-01-04", "100", "S2")]
+    data = data_dir_with(gauge_feed=feed, gauge_stations=[{"station_code": "S1"}, {"station_code": "S2"}])
+    inputs = ["--feed", f"{data}/gauge_feed.parquet", "--stations", f"{data}/gauge_stations.parquet"]
+    outputs = ["--dataset", f"{tmp_path}/gauges", "--report", f"{tmp_path}/report"]
+    assert main(["refresh-gauges", *inputs, *outputs, "--separator", ";", "--single-line"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/report/locations")) == [
+        ("L1", 2, 2, 2, date(2020, 1, 1), date(2020, 1, 4), 2, None, 3100.0, 3100.0, 6100.0, 1, 1)
+    ]
+    report = ["report", "gauges.compare_chosen_years", data, "--set", "chosen=2020-2020", "--published"]
+    assert main([*report, f"gauge_history={tmp_path}/gauges", "--output", f"{tmp_path}/years"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/years"))[1][:5] == ("L1", 2020, 2, None, 4100.0)
+    assert main([*report, f"gauge_history={tmp_path}/nowhere"]) == 1
+
+
+def test_reports_read_the_loans_version_that_was_just_published(spark, data_dir_with, tmp_path):
+    data = data_dir_with(loan_feed=[loan_record(1, "2011", ' a|"b"\n'), loan_record(2, "2011", auteur="")])
+    outputs = ["--dataset", f"{tmp_path}/loans", "--report", f"{tmp_path}/report", "--publish-separator", "|"]
+    assert main(["refresh-loans", "--feed", f"{data}/loan_feed.parquet", *outputs]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/report/lists")) == [("films", 2011, 1, 1, 7, 0, 1, ' a|"b"\n')]
+    version = f"{tmp_path}/loans/v00000001"
+    assert main(["circulation-report", f"{version}/csv", f"{tmp_path}/circulation", "--separator", "|"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/circulation/yearly"))[0][:3] == (2011, 1, 7)
+    report = ["report", "loans.top_items", data, "--published", f"loan_history={version}"]
+    assert main([*report, "--output", f"{tmp_path}/top"]) == 0
+    assert (' a|"b"\n',) in rows(spark.read.parquet(f"{tmp_path}/top").select("title"))
+
+
+def test_the_quarantine_keeps_original_values_and_names_repeats(spark, data_dir_with, tmp_path):
+    sound = {"entry_id": 1, "word": " l’if ", "base_form": "if", "frequency_index": "4e-1", "definitions": "Arbre"}
+    faulty = sound | {"entry_id": 2, "word": "l’if\t", "gender": "M", "frequency_index": "0,1", "definitions": " | "}
+    verdicts = quarantine.quarantine_lexicon(spark, data_dir_with(lexicon=[sound, faulty]), str(tmp_path))
+    faults = ["gender", "frequency", "definitions", "repeated"]
+    assert rows(verdicts) == [(1, "l’if", [], 1, 2, True), (2, "l’if", faults, 1, 2, False)]
+    assert [row["word"] for row in lines_of(f"{tmp_path}/accepted")] == ["l’if"]
+    assert [row["word"] for row in lines_of(f"{tmp_path}/quarantine")] == ["l’if\t"]
+    assert lines_of(f"{tmp_path}/repeated_words") == [{"word": "l’if", "first_entry_id": "1", "entry_id": "2"}]
+    assert [row["rule"] for row in lines_of(f"{tmp_path}/fault_counts") if row["n_rows"] == "1"] == faults

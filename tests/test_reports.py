@@ -4,7 +4,7 @@ import pytest
 
 from tallyweir.cli import reports
 from tallyweir.cross_checks import cross_check_sql
-from tallyweir.jobs import corpus, feed_cleaning, gauge_refresh, lexicon
+from tallyweir.jobs import corpus, feed_cleaning, gauge_refresh, lexicon, quarantine
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = [
@@ -12,7 +12,9 @@ JOBS = [
     feed_cleaning.clean_loan_feed,
     feed_cleaning.convert_feeds,
     corpus.process_corpus,
+    corpus.speaker_lexicons,
     lexicon.export_features,
+    quarantine.quarantine_lexicon,
 ]
 REPORTS = reports() | {f"jobs.{job.__name__}": job for job in JOBS}
 NEED_TWO_YEARS = {"gauges.compare_latest_years", "loans.yoy_movers"}
