@@ -4,6 +4,7 @@ Text repeats itself, so a batch is cut where no pre-token can span the cut, and
 tokenizer's normalizer and pre-tokenizer. What is computed per distinct pre-token is then spread back over the texts.
 """
 
+import codecs
 import json
 import re
 from collections.abc import Iterator
@@ -66,7 +67,7 @@ def read_tokenizer_file(path: str) -> dict:
 
 def spelled(data: bytes) -> str:
     """Bytes in the letters of a vocabulary."""
-    return data.decode("latin-1").translate(BYTE_LETTERS)
+    return codecs.charmap_decode(data, "strict", BYTE_LETTERS)[0]
 
 
 def unspelled(letters: str) -> bytes:

@@ -12,8 +12,10 @@ Each attempt of a task writes files with new names, and the index is committed l
 that succeeded. So a lost executor leaves nothing that a reader would see.
 """
 
+import array
 import dataclasses
 import itertools
+import operator
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -28,14 +30,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyweir.llm.batches import as_binary, as_lists, flat_values, offsets_of, portions, text_portions, whole_text
-from tallyweir.llm.pretokens import PORTION_BYTES, PreTokenizer, read_tokenizer_file, spelled
+from tallyweir.llm.batches import (
+    as_binary,
+    as_lists,
+    flat_bytes,
+    flat_values,
+    offsets_of,
+    portions,
+    text_portions,
+    whole_text,
+)
+from tallyweir.llm.pretokens import PreTokenizer, read_tokenizer_file, spelled
 from tallyweir.runtime import materialize, shuffle_width
 from tallyweir.sources.files import exists, read_json, resolve, write_json
 
 _INDEX = """
     name string, start bigint, n_ids bigint, frame_offsets array<bigint>, keys array<bigint>, lengths array<bigint>
 """
+_PORTION_BYTES = 24 << 20
 _MAX_FILE_DOCUMENTS = 1 << 18
 _IDS_READ_AT_ONCE = 1 << 21
 
@@ -89,7 +101,7 @@ def write_token_files(
 
     ``path`` must be new, and on a file system that Arrow reaches from every executor. A file is closed soon after it
     has ``file_ids`` ids. A null or empty text is written as the end id alone. Null keys come last, rows with equal keys
-    are all written, in the order of their texts, and other columns are ignored. No rows give a dataset without files.
+    are all written, by a hash of their texts, and other columns are ignored. No rows give a dataset without files.
     """
     spark, tokenizer = docs.sparkSession, Tokenizer.from_file(tokenizer_file)
     pre_tokenizer = PreTokenizer(read_tokenizer_file(tokenizer_file))
@@ -111,9 +123,10 @@ def write_token_files(
             start += entry["n_ids"][0]
 
     rows = docs.select(F.col(key).cast("long").alias("key"), whole_text(text).alias("text"))
-    order = [F.asc_nulls_last("key"), "text"]
+    rows = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    order = [F.asc_nulls_last("key"), "digest"]
     # The input partition is the last key, so that even a flood of identical rows is divided among the ranges.
-    ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin").drop("origin")
+    ranges = rows.repartitionByRange(*order, "origin")
     files = materialize(ranges.sortWithinPartitions(*order).mapInArrow(write_range, f"part bigint, {_INDEX}"))
 
     sizes = dict(files.groupBy("part").agg(F.sum("n_ids")).collect())
@@ -149,18 +162,24 @@ def _encode(
     batches: Iterator[pa.RecordBatch], pre_tokenizer: PreTokenizer, tokenizer: Tokenizer, end_id: int
 ) -> Iterator[Encoded]:
     """The library's model encodes each distinct pre-token of a portion once."""
-    tokenize = tokenizer.model.tokenize
     for batch in batches:
-        for start, stop in text_portions(batch["text"], PORTION_BYTES):
+        for start, stop in text_portions(batch["text"], _PORTION_BYTES):
             split = pre_tokenizer.split(batch["text"][start:stop])
-            word_ids, word_offsets = [], [0]
-            for word in split.words.to_numpy(zero_copy_only=False):
-                word_ids += [token.id for token in tokenize(spelled(word))]
-                word_offsets.append(len(word_ids))
-            ids, offsets = flat_values(split.ids_per_text(as_lists(np.array(word_ids, np.int32), word_offsets)))
+            ids, offsets = flat_values(split.ids_per_text(_word_ids(split.words, tokenizer)))
             yield batch["key"][start:stop], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
 
+def _word_ids(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    """The words are spelled all at once, and then cut apart, since each byte becomes one letter."""
+    data, bounds = flat_bytes(words)
+    spellings = map(spelled(data.tobytes()).__getitem__, map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
+    ids, offsets, id_of = array.array("i"), array.array("i", [0]), operator.attrgetter("id")
+    for tokens in map(tokenizer.model.tokenize, spellings):
+        ids.extend(map(id_of, tokens))
+        offsets.append(len(ids))
+    return as_lists(np.asarray(ids, np.int32), offsets)
+
+
 def _write_file(address: str, encoded: Iterator[Encoded], layout: Layout, file_ids: int) -> dict:
     """Write documents until the file is full or none are left, and return the file's columns of the index."""
     system, location = _locate(address)

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from tallyweir.llm import bpe
@@ -32,6 +33,10 @@ def library_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def file_order(row: tuple) -> tuple:
+    return row[0] is None, row[0] or 0, int.from_bytes(xxhash.xxh64_digest((row[1] or "").encode(), 42), signed=True)
+
+
 def tiny_model(*merges: str) -> dict:
     tokens = [*BYTE_LETTERS, *(merge.replace(" ", "") for merge in merges)]
     return {"vocab": {token: number for number, token in enumerate(tokens)}, "merges": merges}
@@ -100,7 +105,7 @@ def test_token_files_hold_odd_rows_in_order(spark, configure, odd_docs, tmp_path
     write_token_files(odd_docs, path, file, end_id=70_000, planes=planes, chunk_ids=100, file_ids=50)
 
     expected, start, tokenizer = [], 0, Tokenizer.from_file(file)
-    for key, text, *_ in sorted(ODD_ROWS, key=lambda row: (row[0] is None, row[0] or 0, row[1] or "")):
+    for key, text, *_ in sorted(ODD_ROWS, key=file_order):
         ids = [*library_ids(tokenizer, text), 70_000]
         expected.append((key, start, len(ids), ids))
         start += len(ids)
