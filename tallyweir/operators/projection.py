@@ -18,7 +18,7 @@ _NEGLIGIBLE = 1e-12
 _INERTIA = 0.2
 # Pulls fade at the distance of this neighbour.
 _YARDSTICK_PLACE = 3
-_STEPS_PER_ROUND = 4
+_STEPS_PER_ROUND, _COOLING = 4, 0.8
 
 
 def _without_coordinates(df: DataFrame) -> DataFrame:
@@ -92,18 +92,19 @@ def _springs(points: DataFrame, edges: DataFrame, spacing: float) -> DataFrame:
 
 
 def _settle(placed: DataFrame, springs: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
+    """Two neighbours may want different distances, and would chase each other if the steps did not shrink."""
     own = F.col("ends")[0]
 
-    def balanced(axis: str) -> Column:
+    def net_pull(axis: str) -> Column:
         def add_pull(total: Column, end: Column) -> Column:
             direction = F.zeroifnull(F.try_divide(own[axis] - end[axis], F.hypot(own.x - end.x, own.y - end.y)))
             return total + end.pull * (end[axis] + end.length * direction - own[axis])
 
-        return own[axis] + F.aggregate("ends", F.lit(0.0), add_pull)
+        return F.aggregate("ends", F.lit(0.0), add_pull)
 
     ends = F.sort_array(F.collect_list(F.struct("place", "pull", "length", "x", "y"))).alias("ends")
-    position = {axis: balanced(axis) for axis in "xy"}
-    for _ in range(max_rounds):
+    for rounds_done in range(max_rounds):
+        position = {axis: own[axis] + _COOLING**rounds_done * net_pull(axis) for axis in "xy"}
         for _ in range(_STEPS_PER_ROUND):
             pulled = springs.join(placed.select(F.col("node").alias("other"), "x", "y"), "other")
             placed = pulled.groupBy("node").agg(ends).withColumns(position)
