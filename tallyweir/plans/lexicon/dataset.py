@@ -13,7 +13,7 @@ from tallyweir.operators.outliers import outlier_score
 from tallyweir.operators.quantiles import named_quantile_bin, numbered_quantile_bin
 from tallyweir.operators.text import with_lexical_diversity
 from tallyweir.runtime import materialize, spread
-from tallyweir.sources.tables import read_table
+from tallyweir.sources.tables import parquet_copy, read_table
 
 GENDERS = ("m", "f")
 LENGTH_BINS = ("short", "medium", "long", "very long")
@@ -94,7 +94,7 @@ def with_spelling_complexity(entries: DataFrame) -> DataFrame:
 
 def with_outlier_score(entries: DataFrame) -> DataFrame:
     """Add the features that depend on the whole lexicon, and the ``outlier_score`` drawn from them."""
-    entries = materialize(entries)
-    measured = with_lexical_diversity(with_spelling_complexity(entries), "definitions", prefix="def")
-    features = materialize(measured.join(spelling.neighbour_density(entries, "word"), "word"))
+    with parquet_copy(entries) as stored:
+        measured = with_lexical_diversity(with_spelling_complexity(stored), "definitions", prefix="def")
+        features = materialize(measured.join(spelling.neighbour_density(stored, "word"), "word"))
     return features.withColumn("outlier_score", outlier_score(features, _OUTLIER_FEATURES))
