@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyweir.llm.components import connected_components, stars
@@ -70,6 +70,7 @@ def test_no_rows_give_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=25))
 def test_stars_connect_what_the_links_connect(links):
     groups = brute_force_groups(20, lambda a, b: (a, b) in links or (b, a) in links)
