@@ -1,6 +1,8 @@
 """What is in a table: types, missing values, distinct values and rule violations."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +10,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.columns import named, text_columns
 from tallyweir.operators.cleaning import any_null, convert_columns
 from tallyweir.operators.ordering import rank_all
-from tallyweir.operators.ranking import best_first, top_rows
-from tallyweir.operators.reshaping import variant
+from tallyweir.operators.reshaping import small_table, variant
 
 # A sketch of 2^15 registers has a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -54,39 +55,42 @@ def missing_summary(df: DataFrame) -> DataFrame:
 
 
 def profile_columns(df: DataFrame, few: int = 10) -> DataFrame:
-    """:func:`missing_summary` plus distinct and repeated values, counting null as one value.
+    """:func:`missing_summary` plus distinct and repeated values, counting null as one value, from a single scan.
 
     Text columns also get their commonest value, and a list of all values if there are fewer than ``few``.
     """
-    counts = _count_cells(df)
-    variety = counts.groupBy("column_no").agg(
-        F.count("*").alias("n_distinct"), F.count_if(F.col("copies") > 1).alias("repeated_values")
-    )
-    # Nulls sort last instead of being filtered, so that both readers of the counts share one shuffle.
-    order = [F.col("text").isNull(), *best_first("copies", "text")]
-    is_top = (F.col("place") == 1) & F.col("text").isNotNull()
-    commonest = (
-        top_rows(counts, order, few, keys=["column_no"])
-        .groupBy("column_no")
-        .agg(
-            F.max(F.when(is_top, F.col("text"))).alias("top_value"),
-            F.max(F.when(is_top, F.col("copies"))).alias("top_count"),
-            F.sort_array(F.collect_list("text")).alias("few_values"),
-        )
-    )
+    text, copies, n_rows = F.col("text"), F.col("copies"), F.col("n_rows")
+    totals = {
+        "n_rows": F.sum(copies),
+        "rows_with_null": F.sum("rows_with_null"),
+        "non_null": F.sum(F.when(~F.col("is_null"), copies)),
+        "null_count": F.sum(F.when(F.col("is_null"), copies)),
+        "n_distinct": F.count("*"),
+        "repeated_values": F.count_if(copies > 1),
+    }
+    commonest = F.min(F.when(text.isNotNull(), F.struct((-copies).alias("rarity"), text))).alias("commonest")
+    # This sketch has a fixed size, and is exact while it has room for all values. Only then is its list used.
+    listed = F.call_function("approx_top_k", text, F.lit(few + 1), F.lit(4 * (few + 1)))["item"].alias("listed")
+    aggregates = [*[total.alias(name) for name, total in totals.items()], commonest, listed]
+    figures = _count_cells(df).groupBy("column_no").agg(*aggregates)
+
+    declared = [(number, *column) for number, column in enumerate(df.dtypes)]
+    columns = small_table(df.sparkSession, declared, "column_no int, column_name string, data_type string")
+    profile = columns.join(figures, "column_no", "left").fillna(0, list(totals))
     has_few = (F.col("data_type") == "string") & (F.col("n_distinct") < few)
-    return (
-        missing_summary(df)
-        .join(variety, "column_no", "left")
-        .join(commonest, "column_no", "left")
-        .fillna(0, ["n_distinct", "repeated_values"])
-        .withColumn("duplicate_pct", F.bround(percentage(F.col("n_rows") - F.col("n_distinct"), F.col("n_rows")), 3))
-        .withColumn("few_values", F.when(has_few, F.coalesce("few_values", F.array())))
+    return profile.select(
+        *columns.columns,
+        *totals,
+        percentage(F.col("null_count"), n_rows).alias("null_pct"),
+        F.bround(percentage(n_rows - F.col("n_distinct"), n_rows), 3).alias("duplicate_pct"),
+        F.col("commonest.text").alias("top_value"),
+        (-F.col("commonest.rarity")).alias("top_count"),
+        F.when(has_few, F.coalesce(F.sort_array(F.array_compact("listed")), F.array())).alias("few_values"),
     )
 
 
 def _count_cells(df: DataFrame) -> DataFrame:
-    """How often each value of each column occurs. Values keep their types, in one slot per type."""
+    """How often each value of each column occurs, in all rows and in those with a null. There is one slot per type."""
     kinds = dict.fromkeys(["string", *(kind for _, kind in df.dtypes)])
     slots = {kind: "text" if kind == "string" else f"slot_{number}" for number, kind in enumerate(kinds)}
     number = F.col("_column_no")
@@ -97,9 +101,14 @@ def _count_cells(df: DataFrame) -> DataFrame:
         ]
         return F.coalesce(*choices) if choices else F.lit(None).cast(slot_kind)
 
-    cells = df.withColumn("_column_no", F.explode(F.sequence(F.lit(0), F.lit(len(df.columns) - 1))))
+    marked = df.withColumn("_has_null", any_null(df.columns))
+    cells = marked.withColumn("_column_no", F.explode(F.sequence(F.lit(0), F.lit(len(df.columns) - 1))))
     values = [slot_value(kind).alias(slot) for kind, slot in slots.items()]
-    return cells.groupBy(number.alias("column_no"), *values).agg(F.count("*").alias("copies"))
+    return (
+        cells.groupBy(number.alias("column_no"), *values)
+        .agg(F.count("*").alias("copies"), F.count_if("_has_null").alias("rows_with_null"))
+        .withColumn("is_null", reduce(and_, [F.col(slot).isNull() for slot in slots.values()]))
+    )
 
 
 def describe_categorical(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyweir.plans.corpus import language
 from tallyweir.plans.gauges import calendar, floods, ingest
 from tallyweir.plans.lexicon import morphology, statistics
 from tallyweir.plans.loans import popularity
+from tallyweir.plans.quality import profiles
 from tallyweir.runtime import spread
 
 
@@ -68,6 +69,10 @@ def test_the_daily_grid_takes_two_shuffles_and_one_sort(spark, small_dir):
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Join")) == (2, 1, 0)
 
 
+def test_the_column_profile_scans_each_table_once(spark, small_dir):
+    assert plan_of(profiles.column_profile(spark, small_dir)).count("FileScan") == len(profiles.DATASETS)
+
+
 def test_a_sort_divides_a_dominant_key(spark):
     df = spark.range(0, 40_000, numPartitions=16).select(F.when(F.col("id") % 10 == 0, F.col("id")).alias("key"))
     assert max(sort_rows(df, ["key"]).rdd.glom().map(len).collect()) < 16_000
