@@ -10,7 +10,7 @@ import pytest
 
 from tallyweir.operators import projection
 from tallyweir.operators.clustering import cluster_vectors, fit_kmeans
-from tallyweir.operators.embedding import embed_text, fit_topic_encoder, hashing_encoder
+from tallyweir.operators.embedding import embed_by_topics, embed_text, fit_topic_encoder, hashing_encoder, word_features
 from tallyweir.operators.reshaping import small_table
 from tallyweir.operators.vectors import squared_distances, sum_over_batches
 from tallyweir.plans.lexicon.dataset import read_entries
@@ -219,3 +219,19 @@ def test_a_fit_that_does_not_settle_says_so(spark):
         fit_kmeans(df, "vector", k=8, tolerance=0, max_passes=1)
     with pytest.raises(RuntimeError, match="not settled"):
         projection.neighbour_map(df, "vector", tolerance=0, max_rounds=1)
+
+
+def test_kept_word_features_give_the_vectors_of_the_topic_encoder(spark):
+    texts = ["river water level", "river flood water", "library book loans", "book shelf library", "1910"]
+    corpus = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = embed_by_topics(corpus.withColumn("words", word_features("text")), "words", dimensions=2)
+    vectors = dict(found.select("text", "embedding").collect())
+    expected = fit_topic_encoder(corpus, "text", dimensions=2)()(texts)
+    assert np.allclose([vectors[text] for text in texts], expected, atol=1e-6)
+
+
+def test_semantic_fields_accept_another_encoder(spark, small_dir):
+    by_topics = definitions.semantic_fields(spark, small_dir)
+    by_words = definitions.semantic_fields(spark, small_dir, hashing_encoder(16))
+    placed = [{row.word: row.cluster_id is not None for row in fields.collect()} for fields in (by_topics, by_words)]
+    assert placed[0] == placed[1] and set(placed[0].values()) == {True, False}
