@@ -1,6 +1,7 @@
 """Whole publishing cycles: refresh a dataset, then analyse the files that were published, as their readers get them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyweir.operators.cleaning import any_null, normalize_missing
 from tallyweir.operators.joins import join_summaries
 from tallyweir.operators.summaries import group_stats
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, STATION, is_flood
+from tallyweir.runtime import side_by_side
 from tallyweir.sources.tables import parquet_copy, write_parquet
 from tallyweir.sources.versions import PublishedCsv
 
@@ -32,7 +34,8 @@ def run_gauge_cycle(published: PublishedCsv, refresh: Callable[[], object], outp
             "missing_periods": timeseries.missing_periods(rows, [LOCATION], DAY),
             "alert_stats": timeseries.alert_stats(rows, [LOCATION], DAY, LEVEL, is_flood()),
         }
-        stations, gaps, alerts = (write_parquet(table, f"{output_dir}/{name}") for name, table in tables.items())
+        writes = [partial(write_parquet, table, f"{output_dir}/{name}") for name, table in tables.items()]
+        stations, gaps, alerts = side_by_side(rows.sparkSession, *writes)
         report = group_stats(
             rows,
             [LOCATION],

@@ -11,6 +11,7 @@ from tallyweir.operators.years import year_day_matrix
 from tallyweir.plans.gauges.calendar import complete_years
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, REPORT_DATE, STATION, is_flood
 from tallyweir.plans.gauges.floods import SUSPICIOUS_Z_SCORE, flood_episodes
+from tallyweir.runtime import side_by_side
 from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, read_csv
 from tallyweir.sources.tables import parquet_copy, write_parquet
 
@@ -25,14 +26,22 @@ def run_flood_study(
     The summary is counted from the written tables, so it always agrees with them. It is also the result.
     """
     with parquet_copy(read_csv(spark, csv_path, _READINGS_SCHEMA, dialect).dropna(subset=[LOCATION, DAY])) as readings:
-        gaps = write_parquet(timeseries.missing_periods(readings, [LOCATION], DAY), f"{output_dir}/missing_periods")
-        episodes = write_parquet(flood_episodes(readings), f"{output_dir}/episodes")
+        missing = timeseries.missing_periods(readings, [LOCATION], DAY)
         matrix = year_day_matrix(complete_years(readings, report_date), [LOCATION])
-        write_parquet(matrix, f"{output_dir}/year_day_matrix")
-        outliers = write_parquet(_monthly_outliers(readings, episodes), f"{output_dir}/outliers")
+        gaps, (episodes, outliers), _ = side_by_side(
+            spark,
+            lambda: write_parquet(missing, f"{output_dir}/missing_periods"),
+            lambda: _write_episodes_and_outliers(readings, output_dir),
+            lambda: write_parquet(matrix, f"{output_dir}/year_day_matrix"),
+        )
         return write_parquet(_summarise(readings, gaps, episodes, outliers), f"{output_dir}/summary")
 
 
+def _write_episodes_and_outliers(readings: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    episodes = write_parquet(flood_episodes(readings), f"{output_dir}/episodes")
+    return episodes, write_parquet(_monthly_outliers(readings, episodes), f"{output_dir}/outliers")
+
+
 def _monthly_outliers(readings: DataFrame, episodes: DataFrame) -> DataFrame:
     by_month = readings.withColumn("month", F.trunc(DAY, "month"))
     suspicious = group_zscore_outliers(by_month, [LOCATION, "month"], LEVEL, SUSPICIOUS_Z_SCORE)

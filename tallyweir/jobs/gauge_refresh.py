@@ -7,7 +7,7 @@ from dataclasses import replace
 from datetime import date
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.duplicates import dedup_keep
@@ -17,7 +17,7 @@ from tallyweir.operators.ranking import sort_rows
 from tallyweir.operators.reshaping import small_table
 from tallyweir.plans.gauges import dataset, ingest
 from tallyweir.plans.gauges.dataset import DAY, EARLIEST_DAY, READING_KEY, REPORT_DATE, STATION
-from tallyweir.runtime import materialize, scratch_path
+from tallyweir.runtime import materialize, scratch_path, side_by_side
 from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, write_csv
 from tallyweir.sources.paging import read_cursor_pages
 from tallyweir.sources.recording import CONNECTIONS, Transport, record_cursor_pages
@@ -126,9 +126,16 @@ def _publish(rows: DataFrame, versions: Versions, info: DatasetInfo, dialect: Cs
     """Write a version: the sorted ``csv``, its ``validation`` report and, last, the manifest."""
     name = versions.next()
     folder = versions.folder(name)
-    written = write_csv(sort_rows(rows, [DAY, STATION]), f"{folder}/csv", dialect)
-    overview = ingest.take_overview(rows)
-    write_csv(ingest.validate(rows, overview), f"{folder}/validation")
+
+    def write_rows() -> DataFrame:
+        return write_csv(sort_rows(rows, [DAY, STATION]), f"{folder}/csv", dialect)
+
+    def write_validation() -> Row:
+        overview = ingest.take_overview(rows)
+        write_csv(ingest.validate(rows, overview), f"{folder}/validation")
+        return overview
+
+    written, overview = side_by_side(rows.sparkSession, write_rows, write_validation)
     versions.commit(name, dataset_manifest(rows, info, DAY, dialect, (overview.rows, overview.first, overview.last)))
     log.info("Published %s.", folder)
     return RefreshResult(written, published=folder)

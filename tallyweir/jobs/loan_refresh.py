@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.plans.loans import dataset, ingest
 from tallyweir.plans.loans.dataset import COLUMNS, FIRST_YEAR
-from tallyweir.runtime import materialize
+from tallyweir.runtime import materialize, side_by_side
 from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, write_csv
 from tallyweir.sources.paging import read_offset_pages
 from tallyweir.sources.recording import CONNECTIONS, Transport, record_offset_pages
@@ -86,8 +86,12 @@ def refresh_loans(
         name = versions.next()
         folder = versions.folder(name)
         written = write_parquet(merged, f"{folder}/parquet")
-    write_csv(written, f"{folder}/csv", dialect)
-    versions.commit(name, dataset_manifest(written, info, "year", dialect) | {"fetched_years": plan})
+    _, manifest = side_by_side(
+        spark,
+        lambda: write_csv(written, f"{folder}/csv", dialect),
+        lambda: dataset_manifest(written, info, "year", dialect),
+    )
+    versions.commit(name, manifest | {"fetched_years": plan})
     log.info("Published %s.", folder)
     return RefreshResult(written, published=folder)
 

@@ -17,6 +17,7 @@ from tallyweir.operators.reshaping import small_table, union_all
 from tallyweir.operators.summaries import value_counts
 from tallyweir.plans.gauges import dataset
 from tallyweir.plans.gauges.dataset import DAY, EARLIEST_DAY, LEVEL, LOCATION, READING_KEY, REPORT_DATE, STATION
+from tallyweir.runtime import side_by_side
 from tallyweir.sources.paging import CursorProtocol, Download, read_cursor_pages
 from tallyweir.sources.tables import SCHEMAS, read_table
 
@@ -141,7 +142,11 @@ def validate(rows: DataFrame, overview: Row | None = None) -> DataFrame:
     nulls = {
         name: overview.rows - filled for name, filled in overview.filled.asDict().items() if filled < overview.rows
     }
-    quartiles = dict(zip_longest(["p25", "p50", "p75"], quantile_values(rows, LEVEL, [0.25, 0.5, 0.75])))
+    quartiles, categories = side_by_side(
+        rows.sparkSession,
+        lambda: dict(zip_longest(["p25", "p50", "p75"], quantile_values(rows, LEVEL, [0.25, 0.5, 0.75]))),
+        lambda: _distinct_counts(rows.select("validation_status", "quality_assessment")),
+    )
     sections = {
         "shape": {"rows": overview.rows, "columns": len(rows.columns)},
         "nulls": nulls,
@@ -153,7 +158,7 @@ def validate(rows: DataFrame, overview: Row | None = None) -> DataFrame:
         },
         "alerts": {"count": overview.alerts, "pct": 100 * overview.alerts / overview.rows if overview.rows else None},
         "coverage": {"span_days": (overview.last - overview.first).days if overview.first else None},
-        "categories": _distinct_counts(rows.select("validation_status", "quality_assessment")),
+        "categories": categories,
     }
     figures = [(section, item, amount, None) for section, items in sections.items() for item, amount in items.items()]
     figures += [("coverage", item, None, overview[item]) for item in ("first", "last")]

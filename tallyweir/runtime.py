@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other, so that one's tasks fill the cores while another plans or tails off.
+
+    Their jobs belong to the caller's job group. All steps have ended when the results, or the first failure, come back.
+    """
+    with ThreadPoolExecutor(max(1, len(steps))) as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [outcome.result() for outcome in outcomes]
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle should feed: the configured number of partitions, and at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
