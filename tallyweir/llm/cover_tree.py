@@ -26,6 +26,12 @@ def distance_at(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * cosine))
 
 
+def rescaled(vectors: np.ndarray) -> np.ndarray:
+    """In double precision and scaled by powers of two, which changes no cosine and keeps extreme squares finite."""
+    vectors = vectors.astype(np.float64, copy=False)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 class CoverTree:
     """Points in depth-first order, and nodes in breadth-first order, starting with the root.
 
@@ -49,8 +55,7 @@ class CoverTree:
 
 def build_cover_tree(vectors: np.ndarray) -> tuple[CoverTree, np.ndarray]:
     """The tree over at least one finite vector, none of them zero, and the row of ``vectors`` for each point."""
-    # Scaling by a power of two changes no cosine, and keeps the squares of extreme values finite.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    vectors = rescaled(vectors)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     order, nodes, radii, n_children = np.arange(len(units)), [(0, len(units))], [], []
     for first, size in nodes:

@@ -2,24 +2,24 @@
 
 Identical vectors are reduced to one weighted point. Points are sorted so that similar ones lie together, and cut into
 cover trees of bounded size, however crowded a region is. Spark nests the trees' roots in ever wider balls and walks
-down those levels in pairs, dropping the pairs that are too far apart. A task then takes each remaining pair of trees.
+down those levels in pairs, dropping the pairs that are too far apart. The remaining pairs of trees are gathered into
+tiles, one for each two bands of consecutive trees, so that a tree travels once for all its partners in a band.
 
 No link is lost. The price is that only structure in the data saves work: for vectors that are spread evenly over many
 dimensions, no pair of trees can be ruled out, and the time grows with the square of their number.
 """
 
-import functools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import as_lists, offsets_of
 from tallyweir.llm.components import LINKS, stars, with_component_ids
-from tallyweir.llm.cover_tree import SLACK, CoverTree, build_cover_tree, distance_at, linked_nodes
+from tallyweir.llm.cover_tree import SLACK, CoverTree, build_cover_tree, distance_at, linked_nodes, rescaled
 from tallyweir.operators.joins import join_per_key
 from tallyweir.operators.ordering import rank_all
 from tallyweir.operators.vectors import as_matrix
@@ -29,13 +29,18 @@ _FAN_OUT = 16
 _NODE_ARRAYS = ("first", "size", "radius", "n_children")
 _TREES = """
     length int, ball bigint, centre array<double>, radius double,
-    tree struct<node array<bigint>, copies array<bigint>, points array<double>,
+    tree struct<node array<bigint>, copies array<bigint>, points {vector_type},
                 first array<bigint>, size array<bigint>, radius array<double>, n_children array<bigint>>
 """
 
 
 def near_duplicate_vectors(
-    df: DataFrame, min_cosine: float = 0.9, key: str = "vec_id", vector: str = "embedding", tree_size: int = 4096
+    df: DataFrame,
+    min_cosine: float = 0.9,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    tree_size: int = 4096,
+    band_size: int = 8,
 ) -> DataFrame:
     """For each row, its key, ``n_links``, ``component_id`` and ``kept``.
 
@@ -45,7 +50,7 @@ def near_duplicate_vectors(
     number that isn't finite, links with nothing, and neither do vectors of different lengths. A row with a null key
     links like any other, and is not kept. Other columns are ignored, and no rows give no rows.
 
-    A task holds a few trees of ``tree_size`` vectors at a time.
+    A task holds two bands at a time, each of at most ``band_size`` trees of ``tree_size`` vectors.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1.")
@@ -56,9 +61,13 @@ def near_duplicate_vectors(
     points = materialize(rank_all(located, [F.col("length"), F.col("orthant"), F.col("vector")], place="node"))
 
     members = points.select("length", F.expr(f"(node - 1) div {tree_size:d}").alias("ball"), "node", "copies", "vector")
-    trees = materialize(members.groupBy("length", "ball").applyInArrow(_grow_tree, _TREES))
-    traverse = functools.partial(_traverse, min_cosine=min_cosine)
-    found = materialize(_close_trees(trees, min_cosine).mapInArrow(traverse, f"{LINKS}, n_rows bigint"))
+    tree_schema = _TREES.format(vector_type=members.schema["vector"].dataType.simpleString())
+    trees = materialize(members.groupBy("length", "ball").applyInArrow(_grow_tree, tree_schema))
+
+    def traverse(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_traverse_tile(tile, min_cosine))
+
+    found = materialize(_tiles(trees, min_cosine, band_size).applyInArrow(traverse, f"{LINKS}, n_rows bigint"))
 
     counts = found.groupBy("node").agg((F.sum("n_rows") - 1).alias("n_links")).where("n_links > 0")
     linked = points.select("node", "first_id", "vector").join(counts, "node")
@@ -88,12 +97,14 @@ def _distance(a: str, b: str) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def _close_trees(trees: DataFrame, min_cosine: float) -> DataFrame:
-    """Both trees of each pair that may hold a link. They meet by the pair's own hash, which evens out the tasks."""
-    pairs = materialize(_close_balls(trees.drop("tree"), float(distance_at(min_cosine))))
-    packed = trees.select("length", "ball", "tree")
-    ours, theirs = (pairs.join(packed.toDF("length", side, f"tree_{side}"), ["length", side]) for side in "ab")
-    return ours.join(theirs, ["length", "a", "b"])
+def _tiles(trees: DataFrame, min_cosine: float, band_size: int) -> GroupedData:
+    """The trees that each tile needs, with the ``partners`` that each may link to among itself and later trees."""
+    pairs = _close_balls(trees.drop("tree"), float(distance_at(min_cosine)))
+    tile = F.expr(f"struct(a div {band_size:d}, b div {band_size:d})").alias("tile")
+    uses = pairs.select("length", tile, "a", "b", F.explode(F.array("a", "b")).alias("ball"))
+    partners = F.collect_set(F.when(F.col("ball") == F.col("a"), F.col("b"))).alias("partners")
+    needs = materialize(uses.groupBy("length", "tile", "ball").agg(partners))
+    return needs.join(trees.select("length", "ball", "tree"), ["length", "ball"]).groupBy("length", "tile")
 
 
 def _close_balls(balls: DataFrame, reach: float) -> DataFrame:
@@ -114,10 +125,12 @@ def _close_balls(balls: DataFrame, reach: float) -> DataFrame:
 
 
 def _grow_tree(members: pa.Table) -> pa.Table:
+    """The points keep the precision of the input, in which they are smallest to send."""
     members = members.sort_by("node")
-    tree, order = build_cover_tree(as_matrix(members["vector"].combine_chunks()))
+    vectors = members["vector"].combine_chunks()
+    tree, order = build_cover_tree(as_matrix(vectors))
     arrays = {name: members[name].to_numpy()[order] for name in ("node", "copies")}
-    arrays |= {"points": tree.points.ravel()} | {name: getattr(tree, name) for name in _NODE_ARRAYS}
+    arrays |= {"points": vectors.take(order).flatten()} | {name: getattr(tree, name) for name in _NODE_ARRAYS}
     fields = [as_lists(values, [0, len(values)]) for values in arrays.values()]
     centre = tree.points[0] / np.sqrt(tree.squares[0])
     columns = {name: members[name][:1] for name in ("length", "ball")}
@@ -125,22 +138,28 @@ def _grow_tree(members: pa.Table) -> pa.Table:
     return pa.table(columns | {"tree": pa.StructArray.from_arrays(fields, list(arrays))})
 
 
-def _traverse(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """For each point with a link in a pair of trees: how many rows it links to there, and the lowest point reached."""
-    for pair in (pair for batch in batches for pair in batch.to_struct_array()):
-        ours, theirs = _Side(pair["tree_a"]), _Side(pair["tree_b"])
-        links = np.empty((2, 0), np.int64)
-        for our_nodes, their_nodes in linked_nodes(ours.tree, theirs.tree, min_cosine):
-            if len(our_nodes):
-                ours.record(our_nodes, theirs.n_rows[their_nodes])
-                theirs.record(their_nodes, ours.n_rows[our_nodes])
-                links = np.array(stars(*np.hstack([links, [ours.centres(our_nodes), theirs.centres(their_nodes)]])))
-        parent_of = dict(zip(*stars(*np.hstack([links, ours.inner_links(), theirs.inner_links()]))))
-        # A tree that is paired with itself meets each of its pairs from both ends.
-        for side in [ours] if pair["a"] == pair["b"] else [ours, theirs]:
-            nodes, n_rows = side.linked_points()
-            parents = np.array([parent_of.get(node, node) for node in nodes], np.int64)
-            yield pa.record_batch({"node": nodes, "parent": parents, "n_rows": n_rows})
+def _traverse_tile(tile: pa.Table, min_cosine: float) -> Iterator[pa.RecordBatch]:
+    trees = dict(zip(tile["ball"].to_pylist(), tile["tree"]))
+    for ball, partners in zip(trees, tile["partners"].to_pylist()):
+        for partner in partners:
+            ours, theirs = _traverse(_Side(trees[ball]), _Side(trees[partner]), min_cosine)
+            # A tree that is paired with itself meets each of its pairs from both ends.
+            yield from [ours] if ball == partner else [ours, theirs]
+
+
+def _traverse(ours: "_Side", theirs: "_Side", min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """For each tree, its points with a link: how many rows each links to in the other, and the lowest point reached."""
+    links = np.empty((2, 0), np.int64)
+    for our_nodes, their_nodes in linked_nodes(ours.tree, theirs.tree, min_cosine):
+        if len(our_nodes):
+            ours.record(our_nodes, theirs.n_rows[their_nodes])
+            theirs.record(their_nodes, ours.n_rows[our_nodes])
+            links = np.array(stars(*np.hstack([links, [ours.centres(our_nodes), theirs.centres(their_nodes)]])))
+    parent_of = dict(zip(*stars(*np.hstack([links, ours.inner_links(), theirs.inner_links()]))))
+    for side in ours, theirs:
+        nodes, n_rows = side.linked_points()
+        parents = np.array([parent_of.get(node, node) for node in nodes], np.int64)
+        yield pa.record_batch({"node": nodes, "parent": parents, "n_rows": n_rows})
 
 
 class _Side:
@@ -149,7 +168,8 @@ class _Side:
     def __init__(self, packed: pa.StructScalar):
         arrays = {name: values.values.to_numpy() for name, values in packed.items()}
         self._ids = arrays["node"]
-        self.tree = CoverTree(arrays["points"].reshape(len(self._ids), -1), *(arrays[name] for name in _NODE_ARRAYS))
+        points = rescaled(arrays["points"].reshape(len(self._ids), -1))
+        self.tree = CoverTree(points, *(arrays[name] for name in _NODE_ARRAYS))
         copies_before = offsets_of(arrays["copies"])
         self.n_rows = copies_before[self.tree.first + self.tree.size] - copies_before[self.tree.first]
         self._count_steps, self._bond_steps = np.zeros((2, len(self._ids) + 1), np.int64)

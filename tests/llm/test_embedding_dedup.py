@@ -42,11 +42,13 @@ def test_the_traversal_finds_each_pair_exactly_once(length, threshold):
     assert np.array_equal(times, cosines(a.points, b.points) >= threshold)
 
 
-def test_many_small_trees_equal_brute_force(spark):
-    vectors = np.vstack([clusters(3, 300, 8), np.ones((150, 8))])
+@pytest.mark.parametrize(("kind", "precision", "band_size"), [("double", np.float64, 8), ("float", np.float32, 3)])
+def test_many_small_trees_equal_brute_force(spark, kind, precision, band_size):
+    vectors = np.vstack([clusters(3, 300, 8), np.ones((150, 8))]).astype(precision).astype(np.float64)
     linked = cosines(vectors, vectors) >= 0.9
     firsts = [min(group) for group in brute_force_groups(len(vectors), lambda a, b: linked[a, b])]
-    found = near_duplicate_vectors(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA), tree_size=11)
+    table = spark.createDataFrame(enumerate(vectors.tolist()), f"vec_id bigint, embedding array<{kind}>")
+    found = near_duplicate_vectors(table, tree_size=11, band_size=band_size)
     assert rows(found) == [(key, linked[key].sum() - 1, first, key == first) for key, first in enumerate(firsts)]
 
 
