@@ -29,6 +29,8 @@ _BITS = 64
 _HASH_SEED = 42
 _PORTION_BYTES = 1 << 20
 _COMPARISONS_AT_ONCE = 1 << 19
+# From this many comparisons on, a pair of blocks is worth NumPy calls of its own.
+_LARGE_TILE = 1 << 14
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -123,14 +125,31 @@ def _block_pairs(values: DataFrame, bits: list[np.ndarray]) -> DataFrame:
 
 def _verify(tiles: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in tiles:
-        (left, left_offsets), (right, right_offsets) = flat_values(batch["a"]), flat_values(batch["b"])
-        tile = np.repeat(np.arange(batch.num_rows), np.diff(left_offsets))
-        first_partner, n_partners = right_offsets[tile], np.diff(right_offsets)[tile]
-        for start, stop in portions(n_partners, _COMPARISONS_AT_ONCE):
-            ours = np.repeat(left[start:stop], n_partners[start:stop])
-            theirs = right[ranges(first_partner[start:stop], n_partners[start:stop])]
-            close = np.bitwise_count((ours ^ theirs).view(np.uint64)) <= max_distance
-            yield pa.record_batch(list(stars(ours[close], theirs[close])), names=["node", "parent"])
+        n_a, n_b = (batch[side].value_lengths().to_numpy().astype(np.int64) for side in "ab")
+        is_large = n_a * n_b >= _LARGE_TILE
+        for ours, theirs in itertools.chain(_listed_pairs(batch.filter(~is_large)), _grids(batch.filter(is_large))):
+            distances = np.bitwise_count((ours ^ theirs).view(np.uint64))
+            if distances.min() <= max_distance:
+                ends = (side[distances <= max_distance] for side in np.broadcast_arrays(ours, theirs))
+                yield pa.record_batch(list(stars(*ends)), names=["node", "parent"])
+
+
+def _listed_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The candidates of many small tiles at a time, as two lists of equal length."""
+    (left, left_offsets), (right, right_offsets) = flat_values(tiles["a"]), flat_values(tiles["b"])
+    tile = np.repeat(np.arange(tiles.num_rows), np.diff(left_offsets))
+    first_partner, n_partners = right_offsets[tile], np.diff(right_offsets)[tile]
+    for start, stop in portions(n_partners, _COMPARISONS_AT_ONCE):
+        counts = n_partners[start:stop]
+        yield np.repeat(left[start:stop], counts), right[ranges(first_partner[start:stop], counts)]
+
+
+def _grids(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The candidates of large tiles as a column and a row, which spares listing them. A large corpus has only these."""
+    for a, b in zip(tiles["a"], tiles["b"]):
+        ours, theirs = a.values.to_numpy(), b.values.to_numpy()
+        height = max(1, _COMPARISONS_AT_ONCE // len(theirs))
+        yield from ((ours[start : start + height, None], theirs) for start in range(0, len(ours), height))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -6,8 +6,9 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyweir.llm.components import connected_components, stars
+from tallyweir.llm.components import connected_components, stars, with_roots
 from tallyweir.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, simhash
+from tests.comparison import rows
 from tests.llm.corpora import ODD_ROWS, brute_force_groups, documents, prose, with_clashing_columns
 
 NEAR_COPIES = [(100 + number, f"{prose(1, 400)} {prose(number, number % 9)}") for number in range(30)]
@@ -84,3 +85,13 @@ def test_long_chains_and_nodes_that_span_batches_are_connected(spark, configure)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(200, leaf) for leaf in range(100, 120)]
     found = dict(connected_components(spark.createDataFrame(links, "node bigint, parent bigint")).collect())
     assert found == dict.fromkeys(chain, 0) | dict.fromkeys([*range(100, 120), 200], 100)
+
+
+def test_crowded_segment_values_link_as_all_pairs_would(spark):
+    chance = np.random.default_rng(7)
+    crowd = np.unique(chance.integers(1 << 26, size=700) << 30 | chance.integers(2, size=700)).tolist()
+    groups = brute_force_groups(len(crowd), lambda a, b: (crowd[a] ^ crowd[b]).bit_count() <= 4)
+    expected = [(node, crowd[min(group)]) for node, group in zip(crowd, groups)]
+    nodes = spark.createDataFrame([(node,) for node in crowd], "node bigint")
+    assert 100 < len({root for _, root in expected}) < len(crowd)
+    assert rows(with_roots(nodes, fingerprint_links(nodes, 4))) == expected
