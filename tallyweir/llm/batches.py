@@ -21,7 +21,10 @@ def map_texts(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], resul
     """Apply ``compute`` to about ``portion_bytes`` of whole texts at a time. ``result`` is the type that it returns."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[start:stop]) for start, stop in text_portions(texts, portion_bytes)])
+        results = [compute(texts[start:stop]) for start, stop in text_portions(texts, portion_bytes)]
+        # A worker outlives its task, and would otherwise hold on to its largest working memory through later stages.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # The result is repeatable. Without this mark, a filter on it would make Spark compute it a second time.
     return F.arrow_udf(apply, result).asNondeterministic()(whole_text(text))
