@@ -2,7 +2,7 @@
 
 import dataclasses
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 
 import numpy as np
@@ -22,7 +22,7 @@ _WORD = r"\p{L}+(?:'\p{L}+)?"
 _CLAUSE_END = r'[.!?;\n]+["”»]?|\bbut\b'
 _FINDING = "score double, pattern string, clause string"
 _PORTION_BYTES = 4 << 20
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = range(4, 11)
 # A default weight counts as much as this many labelled documents.
 _PRIOR_EXAMPLES = 2
 
@@ -90,8 +90,9 @@ def fit_grammar(
     """Adapt a grammar, by default the English one, to at most ``max_examples`` documents that are labelled 1 or not.
 
     Words and stems of any language join the insults if at least ``min_precision`` of their documents are toxic, which
-    chance or other insults don't explain. The ``max_candidates`` commonest such terms are considered. Then every
-    weight moves towards the share of toxic documents among those that it decides. Null labels are ignored, of
+    chance or other insults don't explain. A stem of four to ten letters must end where words of toxic documents part,
+    so "pathetic" alone says nothing about "pathway". The ``max_candidates`` commonest such terms are considered. Then
+    every weight moves towards the share of toxic documents among those that it decides. Null labels are ignored, of
     conflicting labels 1 counts, and without labels the grammar stays as it is.
     """
     grammar = grammar or Grammar()
@@ -102,7 +103,8 @@ def fit_grammar(
     is_known = F.col("term").isin(list(grammar.insults))
     support = F.size("toxic_examples")
     is_telling = (support >= min_support) & (support >= min_precision * (support + F.col("n_clean")))
-    candidates = _term_statistics(sample).where(is_known | is_telling).orderBy(~is_known, -support, "term")
+    candidates = _term_statistics(sample).where(is_known | (is_telling & F.col("is_attested")))
+    candidates = candidates.drop("is_attested").orderBy(~is_known, -support, "term")
     insults = _weigh_terms(candidates.limit(len(grammar.insults) + max_candidates).collect(), grammar.insults)
     grammar = dataclasses.replace(grammar, insults=insults)
 
@@ -130,7 +132,10 @@ def _beyond_chance(n_toxic: int, n_examples: int) -> int:
 
 
 def _term_statistics(sample: DataFrame) -> DataFrame:
-    """For each word and stem, the ``toxic_examples`` that have it, and ``n_clean``, how often clean ones have it."""
+    """For each word and stem, the ``toxic_examples`` that have it, and ``n_clean``, how often clean ones have it.
+
+    A word ``is_attested``, and so is a stem that goes on in more than one way in the toxic examples.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.replace("text", F.lit("’"), F.lit("'"))), F.lit(_WORD), 0))
     uses = sample.select(F.explode(words).alias("word"), F.when(F.col("flagged"), F.col("example")).alias("toxic"))
     stems = [
@@ -138,22 +143,36 @@ def _term_statistics(sample: DataFrame) -> DataFrame:
         for length in _STEM_LETTERS
     ]
     terms = uses.groupBy("word", "toxic").count().withColumn("term", F.explode(F.array("word", *stems)))
-    n_clean = F.sum(F.when(F.col("toxic").isNull(), F.col("count")).otherwise(0)).alias("n_clean")
-    return terms.where("term IS NOT NULL").groupBy("term").agg(F.collect_set("toxic").alias("toxic_examples"), n_clean)
+    next_letter = F.when(F.col("toxic").isNotNull(), F.ascii(F.substring("word", F.length("term"), 1)))
+    figures = [
+        F.collect_set("toxic").alias("toxic_examples"),
+        F.sum(F.when(F.col("toxic").isNull(), F.col("count")).otherwise(0)).alias("n_clean"),
+        (~F.col("term").endswith(STEM_MARK) | (F.min(next_letter) < F.max(next_letter))).alias("is_attested"),
+    ]
+    return terms.where("term IS NOT NULL").groupBy("term").agg(*figures)
 
 
 def _weigh_terms(candidates: list[Row], known: Mapping[str, float]) -> dict[str, float]:
     """Reweigh the known insults, then take up new ones, the most reliable first.
 
     A term must catch as many toxic documents that nothing explains yet as it has clean ones, and be in two that neither
-    a known insult nor two new ones explain. That keeps out the harmless words of a toxic text that has many copies.
+    a known insult nor two new ones explain. Nor may one insult be in all its documents, or all but one. That keeps out
+    the forms of a stem that is already taken, and the harmless words of a toxic text that has many copies.
     """
     weights = {term: _updated(known.get(term, 0.5), len(hits), len(hits) + clean) for term, hits, clean in candidates}
-    insults, n_explanations = dict(known), Counter()
+    insults, explanations = dict(known), defaultdict(list)
     for term, examples, n_clean in sorted(candidates, key=lambda row: (row.term not in known, -weights[row.term])):
-        so_far = Counter(n_explanations[example] for example in examples)
-        if term in known or (so_far[0] >= n_clean and so_far[0] + so_far[1] >= 2):
+        if term in known or _adds_evidence([explanations[example] for example in examples], n_clean, known):
             insults[term] = weights[term]
             if weights[term] > 0.5:
-                n_explanations.update(dict.fromkeys(examples, 2 if term in known else 1))
+                for example in examples:
+                    explanations[example].append(term)
     return insults
+
+
+def _adds_evidence(explanations: list[list[str]], n_clean: int, known: Mapping[str, float]) -> bool:
+    """``explanations`` lists the insults taken so far for each toxic document of a term."""
+    n_unexplained = explanations.count([])
+    n_doubtful = sum(len(others) == 1 and others[0] not in known for others in explanations)
+    n_shared = max(Counter(other for others in explanations for other in others).values(), default=0)
+    return n_unexplained >= n_clean and n_unexplained + n_doubtful >= 2 and len(explanations) - n_shared >= 2

@@ -63,6 +63,19 @@ def test_labels_teach_new_words_and_weights_but_not_the_words_of_copies(spark):
     assert {text: finding(text, grammar)["score"] >= 0.5 for text in verdicts} == verdicts
 
 
+def test_a_stem_is_learned_only_up_to_where_its_words_part(spark):
+    def text(number: int) -> str:
+        word = {0: "pathetic", 5: "grumbleto" + "abcdefghijklm"[number % 13]}.get(number % 10, "grumbler")
+        return f"{prose(number, 30)} {word}"
+
+    copies = [(number, "pathetic bystander") for number in range(600, 700, 5)]
+    docs = documents(spark, [*((number, text(number)) for number in range(300)), *copies])
+    grammar = fit_grammar(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"), Grammar(insults={}))
+    assert set(grammar.insults) == {"pathetic", "grumbleto*"}
+    verdicts = {"pathetic": True, "pathway": False, "grumbletoz": True, "grumbler": False, "grumblets": False}
+    assert {text: finding(text, grammar)["score"] >= 0.5 for text in verdicts} == verdicts
+
+
 def test_odd_rows_are_scored_and_only_the_toxic_one_goes(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (50, "you idiot"), (50, "you idiot")]))
     scored = score_toxicity(docs, Grammar())
