@@ -30,6 +30,7 @@ FUNCTION_WORDS = {
     "harm": "beat burn choke destroy drown hang hurt kill murder punch shoot slaughter stab strangle torture".split(),
     "intent": "going gonna i'll shall should wanna want we'll will".split(),
     "target": "u ya y'all you you'll you're you've your yours yourself yourselves".split(),
+    "speaker": "i i've we we've".split(),
     "negation": "ain't aren't can't don't hardly isn't neither never no nobody nor not wasn't weren't won't".split(),
     "report": "alleged called claimed claims quoted reported said says shouted testified told wrote yelled".split(),
     "quote": ['"', "“", "”", "„", "«", "»"],
@@ -109,15 +110,20 @@ def _target(unaimed_weight: float) -> Transducer:
 
 
 def _reported_speech(weight: float) -> Transducer:
-    """A cue inside quotation marks, or anywhere after a verb of saying."""
+    """A cue inside quotation marks, or anywhere after a verb of saying. What follows "I said" is the speaker's own."""
+    turns = {
+        "own": {"quote": "quoted", "report": "indirect", "speaker": "after speaker"},
+        "after speaker": {"quote": "quoted", "speaker": "after speaker"},
+        "quoted": {"quote": "own"},
+        "indirect": {},
+    }
 
     def arcs(state: State, symbol: Symbol) -> Iterable[Arc]:
-        if is_reading(symbol) and state != "own":
-            yield Arc((*symbol, "reported"), state, weight)
-        elif symbol == "quote" and state != "indirect":
-            yield Arc(symbol, "quoted" if state == "own" else "own")
+        voice = "own" if state == "after speaker" else state
+        if is_reading(symbol) and voice != "own":
+            yield Arc((*symbol, "reported"), voice, weight)
         else:
-            yield Arc(symbol, "indirect" if symbol == "report" else state)
+            yield Arc(symbol, turns[state].get(symbol, voice))
 
     return Transducer("own", arcs)
 

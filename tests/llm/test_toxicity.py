@@ -29,6 +29,10 @@ def test_composition_feeds_outputs_on_and_multiplies_weights():
         ("What a moron you are", "insult", True),
         ("I’ll find and hurt you!", "threat", True),
         ("I am not angry, but you're a loser", "insult", True),
+        ("I told you that you are an idiot", "insult", True),
+        ("We said we will hurt you", "threat", True),
+        ('Stop it with "he said" already you moron', "insult", True),
+        ("She claimed I said you are an idiot", "insult reported", False),
         ("You are not an idiot.", "insult negated", False),
         ("I will never hurt you", "threat negated", False),
         ("She said that you are an idiot", "insult reported", False),
