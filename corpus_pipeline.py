@@ -2,8 +2,13 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, from whose tables the
 models are learned. All but the last return some of their rows unchanged, with any extra columns. No rows give no rows.
+
+As a script, it takes a data folder and an output folder, and goes on after the last stage that is complete there.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +17,10 @@ from tallyweir.llm.language_id import fit_language_model, keep_languages
 from tallyweir.llm.mixing import lexical_topic, mix, word_count
 from tallyweir.llm.reports import N_TOPICS, TOKEN_SHARE, WORD_TOKENIZER, mixture_margins
 from tallyweir.llm.simhash import drop_near_duplicates
+from tallyweir.llm.stages import run_stages
 from tallyweir.llm.tables import read_documents, read_labels, tokenizer_path
 from tallyweir.llm.toxicity import drop_toxic, fit_grammar
-from tallyweir.runtime import scratch_path, spread
-from tallyweir.sources.tables import write_parquet
+from tallyweir.runtime import build_session, scratch_path, spread
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +68,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. Each result is written to the shared folder and reread."""
-    docs, folder = read_documents(spark, sf_dir), scratch_path(spark, "corpus-pipeline")
-    for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_path(spark, "corpus-pipeline"))[-1].rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that the output folder lacks, and print how many documents each kept and where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder, or that of a run to take up again")
+    parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
+    options = parser.parse_args(arguments)
+    for result in run_stages(build_session(options.master), STAGES, options.data_dir, options.output_dir):
+        print(f"{result.name:16}{result.n_rows:>16,}  {result.path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -77,6 +77,13 @@ def test_the_mixing_stage_thins_out_a_dominant_source(spark, small_dir):
     assert sizes == pytest.approx({"site 0": 200, "site 1": 200, "site 2": 800}, rel=0.08)
 
 
+def test_the_script_reports_what_each_stage_kept(spark, small_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([small_dir, str(tmp_path)])
+    name, n_rows, path = capsys.readouterr().out.split()
+    assert name == "bpe" and int(n_rows) == spark.read.parquet(path).count() == read_documents(spark, small_dir).count()
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, no_docs, tmp_path):
     no_docs.write.parquet(table_path(tmp_path, "documents"))
     no_docs.select("doc_id").write.parquet(table_path(tmp_path, "labels"))
