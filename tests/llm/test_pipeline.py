@@ -15,6 +15,7 @@ from tallyweir.llm.tables import read_documents, read_labels, tokenizer_path
 from tallyweir.sources.tables import table_path, write_parquet
 from tests.comparison import assert_same_rows, rows, run_sql
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.test_failures import lose_executor
 
 pytestmark = pytest.mark.filterwarnings("ignore::tallyweir.llm.mixing.TargetsNotMet")
 
@@ -77,6 +78,17 @@ def test_the_mixing_stage_thins_out_a_dominant_source(spark, small_dir):
     assert sizes == pytest.approx({"site 0": 200, "site 1": 200, "site 2": 800}, rel=0.08)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.mix_sources])
+def test_a_stage_keeps_the_same_rows_when_split_anew_and_after_a_lost_executor(spark, small_dir, tmp_path, stage):
+    docs = read_documents(spark, small_dir)
+    expected = stage(spark, docs, small_dir).toArrow()
+    kept = stage(spark, write_parquet(docs.repartition(7), str(tmp_path / "split")), small_dir)
+    assert 0 < expected.num_rows < docs.count()
+    assert_same_rows(kept.toArrow(), expected)
+    lose_executor(spark)
+    assert_same_rows(kept.toArrow(), expected)
+
+
 def test_the_script_reports_what_each_stage_kept(spark, small_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
     corpus_pipeline.main([small_dir, str(tmp_path)])
