@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,6 +37,24 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+class DataFile(NamedTuple):
+    """A file's full address, its size, and when it was last changed, in milliseconds since 1970."""
+
+    path: str
+    n_bytes: int
+    changed: int
+
+
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The file at ``path``, or by name those in that folder which Spark's readers don't skip; none if it is absent."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    listed = [status for status in system.listStatus(location) if status.isFile()]
+    found = [DataFile(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in listed]
+    return sorted(file for file in found if not file.path.rpartition("/")[2].startswith(("_", ".")))
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read one small JSON document."""
     system, location = _locate(spark, path)
