@@ -3,6 +3,7 @@
 Nothing else in the library imports this package. Its operators share these rules:
 
 * A null text is treated as an empty one, and every text is read to its end.
+* A text is never divided between tasks, so a task's memory follows the longest text that it meets.
 * An operator that adds columns keeps all others, and replaces those that already have one of its names.
 * Repeated rows are processed like any others, and get equal results.
 * Results don't depend on how the input is partitioned.

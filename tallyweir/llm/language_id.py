@@ -5,16 +5,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import ColumnOrName
-from tallyweir.llm.batches import map_texts, with_fields
+from tallyweir.llm.batches import map_texts, whole_text, with_fields
 from tallyweir.llm.byte_network import ByteNetwork, byte_windows, train_network
-from tallyweir.llm.sampling import OVERDRAW, uniform_draw
+from tallyweir.llm.known_spellings import KnownSpellings, learn_spellings
+from tallyweir.llm.sampling import distinct_sample
 
 UNDETERMINED = "und"
-EXCERPT_CHARS = 512
 MAX_LANGUAGES = 1000
 
 _PORTION_BYTES = 1 << 20
@@ -23,10 +23,11 @@ _PREDICTION = "lang_pred string, score double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the language of each of its classes. One that had nothing to learn from has neither."""
+    """A network, the language of each of its classes, and their spellings. Without examples, it has none of them."""
 
     languages: tuple[str, ...] = ()
     network: ByteNetwork | None = None
+    spellings: KnownSpellings | None = None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """For each text, the language with the highest mean probability over all its windows, and that mean."""
@@ -40,6 +41,14 @@ class LanguageModel:
             scores[judged] = (totals.max(axis=1) / totals.sum(axis=1)).round(9)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
+    def predict_known(self, texts: pa.Array) -> pa.StructArray:
+        """As :meth:`predict`, except that a text spelled unlike all the model's languages is undetermined too."""
+        is_foreign = np.zeros(len(texts), bool)
+        if self.spellings:
+            verdicts = self.spellings.is_foreign(*byte_windows(texts)[:2])
+            is_foreign[: len(verdicts)] = verdicts
+        return self.predict(pc.if_else(is_foreign, "", texts))
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -51,21 +60,21 @@ def fit_language_model(
     text: str = "text",
     label: str = "lang",
 ) -> LanguageModel:
-    """Train on one excerpt of 512 characters each from at most ``max_examples`` texts, divided evenly among languages.
+    """Train on windows from all over at most ``max_examples`` whole texts, divided evenly among the languages.
 
-    A hash of a text decides whether it is chosen and where its excerpt lies, so copies count once. Rows without a
-    label or without a letter are ignored. For each width, the network has ``filters_per_language`` times as many
-    filters as there are languages, but no fewer than 16 and no more than 128.
+    A hash of a text decides whether it is chosen, and copies count once. Rows without a label or without a letter take
+    no place in the sample. For each width, the network has ``filters_per_language`` times as many filters as there are
+    languages, but no fewer than 16 and no more than 128.
     """
-    labelled = docs.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
-    examples = sorted(_excerpts(labelled.where("label IS NOT NULL"), max_examples).collect())
-    if not examples:
+    labelled = docs.select(F.col(label).cast("string").alias("label"), whole_text(text).alias("text"))
+    examples = _examples(labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")), max_examples)
+    if not examples.num_rows:
         return LanguageModel()
-    windows, owners, _ = byte_windows(pa.array([example.excerpt for example in examples]))
-    languages, classes = np.unique(np.array([example.label for example in examples], object), return_inverse=True)
+    windows, owners, _ = byte_windows(examples["text"].combine_chunks())
+    languages, classes = np.unique(examples["label"].to_numpy(), return_inverse=True)
     n_filters = min(max(16, filters_per_language * len(languages)), 128)
     network = train_network(windows, classes[owners], widths, n_filters, steps_per_language * len(languages), seed)
-    return LanguageModel(tuple(languages), network)
+    return LanguageModel(tuple(languages), network, learn_spellings(windows, owners, classes[owners]))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: ColumnOrName = "text") -> DataFrame:
@@ -85,24 +94,21 @@ def keep_languages(
     min_score: float = 0.4,
     text: ColumnOrName = "text",
 ) -> DataFrame:
-    """The unchanged rows that are in one of ``languages``, by default any that the model knows, with ``min_score``."""
-    prediction = map_texts(text, model.predict, _PREDICTION, _PORTION_BYTES)
+    """The unchanged rows that are in one of ``languages``, by default any that the model knows, with ``min_score``.
+
+    A text in a language that the model has never seen goes, whatever its score, unless it is too short to tell. So does
+    one that is null or has no letter. Texts are read whole, ties are settled as in :func:`identify_language`, repeated
+    rows share their fate, and no rows give no rows.
+    """
+    prediction = map_texts(text, model.predict_known, _PREDICTION, _PORTION_BYTES)
     rows = docs.select(F.struct("*").alias("row"), prediction.alias("found"))
     is_wanted = F.col("found.lang_pred").isin(list(model.languages) if languages is None else languages)
     return rows.where(is_wanted & (F.col("found.score") >= min_score)).select("row.*")
 
 
-def _excerpts(labelled: DataFrame, max_examples: int) -> DataFrame:
-    sizes = labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > min(MAX_LANGUAGES, max_examples):
+def _examples(usable: DataFrame, max_examples: int) -> pa.Table:
+    n_languages = usable.select("label").distinct().count()
+    if n_languages > min(MAX_LANGUAGES, max_examples):
         raise ValueError(f"There are more than {min(MAX_LANGUAGES, max_examples)} languages to learn.")
-    quota = max_examples // max(1, len(sizes))
-    shares = [F.lit(value) for language, size in sizes for value in (language, OVERDRAW * quota / size)]
-    share = F.try_element_at(F.create_map(*shares).cast("map<string, double>"), F.col("label"))
-
-    room = F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))
-    excerpt = F.substring("text", (uniform_draw("excerpt", "text") * room).cast("int") + 1, F.lit(EXCERPT_CHARS))
-    drawn = labelled.withColumn("draw", uniform_draw("language examples", "text")).where(F.col("draw") < share)
-    candidates = drawn.select("label", "draw", excerpt.alias("excerpt")).distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "excerpt"))
-    return candidates.withColumn("place", place).where((F.col("place") <= quota) & F.col("excerpt").rlike(r"\p{L}"))
+    examples = distinct_sample(usable, max_examples // max(1, n_languages), ["label"]).toArrow()
+    return examples.sort_by([("label", "ascending"), ("text", "ascending")])

@@ -1,12 +1,16 @@
-"""Repeatable random choices: folds, draws and bounded samples of labelled documents."""
+"""Repeatable random choices: folds, draws and bounded samples.
+
+A sample takes the lowest hashes among distinct, usable rows, so no flood of copies or nulls makes it any smaller. Only
+hashes are shuffled to choose it, and the chosen ones, no more than its size, are broadcast to fetch the texts.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import ColumnOrName, as_column
-
-# A sample is cut from this many times its size in rows, so that chance rarely leaves it short.
-OVERDRAW = 1.25
+from tallyweir.operators.ranking import top_rows
 
 
 def in_fold(key: ColumnOrName, n_folds: int, fold: int) -> Column:
@@ -19,15 +23,24 @@ def uniform_draw(purpose: str, *keys: ColumnOrName) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *keys), 11) / float(1 << 53)
 
 
+def distinct_sample(texts: DataFrame, size: int, groups: Sequence[str] = ()) -> DataFrame:
+    """``size`` different values of the column ``text``, or all if there are fewer, overall or per ``groups``."""
+    hashed = texts.withColumn("hash", F.xxhash64(F.lit("distinct sample"), "text"))
+    chosen = top_rows(hashed.select(*groups, "hash").distinct(), [F.col("hash")], size, groups).drop("place")
+    found = hashed.join(F.broadcast(chosen), [*groups, "hash"])
+    return found.groupBy(*groups, "hash").agg(F.min("text").alias("text")).drop("hash")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, flag: Column, size: int, key: str, text: str) -> DataFrame:
     """At most ``size`` labelled texts, chosen by a hash of their key, as ``example``, ``flagged`` and ``text``.
 
-    ``flag`` is a condition on ``labels``; rows in which it or the key is null don't count. A key is flagged if any of
-    its labels is. Of several documents with the same key, the one with the smallest text stands for it.
+    ``flag`` is a condition on ``labels``; rows in which it or the key is null don't count, nor do those without a
+    document. A key is flagged if any of its labels is. Of several documents with the same key, the one with the
+    smallest text stands for it.
     """
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     known = labels.select(F.col(key).alias("key"), flag.alias("flagged")).dropna()
-    draw = uniform_draw("labelled sample", "key")
-    drawn = known.where(draw < OVERDRAW * size / max(1, known.count()))
-    chosen = drawn.groupBy("key").agg(F.max("flagged").alias("flagged")).orderBy(draw, "key").limit(size)
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
-    return texts.groupBy(F.xxhash64("key").alias("example"), "flagged").agg(F.min("text").alias("text"))
+    usable = known.groupBy("key").agg(F.max("flagged").alias("flagged")).join(texts.select("key").distinct(), "key")
+    chosen = usable.orderBy(uniform_draw("labelled sample", "key"), "key").limit(size)
+    found = texts.join(F.broadcast(chosen), "key")
+    return found.groupBy(F.xxhash64("key").alias("example"), "flagged").agg(F.min("text").alias("text"))

@@ -1,11 +1,23 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweir.llm.byte_network import WINDOW_BYTES, ByteNetwork
-from tallyweir.llm.language_id import fit_language_model, identify_language, keep_languages
+from tallyweir.llm.language_id import LanguageModel, fit_language_model, identify_language, keep_languages
+from tallyweir.llm.tables import read_documents
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, prose
 
+FOREIGN = [
+    "Вчера вечером мы долго гуляли по набережной и разговаривали о книгах.",
+    "昨天晚上我们在河边散步，聊了很久关于书的事情。",
+    "مشينا مساء أمس طويلا على ضفة النهر وتحدثنا عن الكتب.",
+    "Χθες το βράδυ περπατήσαμε πολλή ώρα δίπλα στο ποτάμι και μιλήσαμε για βιβλία.",
+    "Eilen illalla kävelimme pitkään joen rannalla ja puhuimme kirjoista.",
+    "Wczoraj wieczorem długo spacerowaliśmy nad rzeką i rozmawialiśmy o książkach.",
+    "Jana jioni tulitembea kwa muda mrefu kando ya mto na kuzungumza kuhusu vitabu.",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -56,3 +68,43 @@ def test_without_examples_everything_is_undetermined(odd_docs, no_docs):
     ignorant = fit_language_model(no_docs)
     assert {row.lang_pred for row in identify_language(odd_docs, ignorant).collect()} == {"und"}
     assert identify_language(no_docs, ignorant).collect() == []
+
+
+def test_the_network_equals_a_looped_convolution(model):
+    network, window = model.network, np.frombuffer(prose(5, 30).encode()[:WINDOW_BYTES], np.uint8)
+    pooled = [
+        max(0, *(sum(bank[at, window[start + at], number] for at in range(len(bank))) for start in starts))
+        for bank in network.filters
+        for starts in [range(WINDOW_BYTES - len(bank) + 1)]
+        for number in range(bank.shape[2])
+    ]
+    odds = np.exp(np.array(pooled) @ network.weights + network.intercepts)
+    assert network.probabilities(window[None])[0] == pytest.approx(odds / odds.sum(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language():
+    undecided = LanguageModel(("east", "north"), ByteNetwork([np.zeros((1, 256, 1))], np.zeros((1, 2)), np.zeros(2)))
+    assert undecided.predict(pa.array(["word"])).to_pylist() == [{"lang_pred": "east", "score": 0.5}]
+
+
+def test_training_reads_whole_texts(spark):
+    digits = "0123456789 " * 500
+    examples = [(0, digits + prose(seed, 30, name) + digits, name) for seed in range(5) for name in SYLLABLES]
+    found = fit_language_model(documents(spark, examples)).predict(pa.array([prose(9, 30, name) for name in SYLLABLES]))
+    assert found.field("lang_pred").to_pylist() == list(SYLLABLES)
+
+
+def test_floods_of_copies_and_nulls_leave_the_model_as_it_is(spark):
+    docs = documents(spark, [(seed, prose(seed, 9, name), name) for seed in range(30) for name in SYLLABLES])
+    text = F.when(F.col("id") % 2 == 0, prose(0, 9, "south")).alias("text")
+    flooded = docs.unionByName(spark.range(2_000_000).select(text, F.lit("south").alias("lang")), True)
+    plain, other = (fit_language_model(table, max_examples=60, steps_per_language=5) for table in (docs, flooded))
+    assert all(map(np.array_equal, plain.network.parameters(), other.network.parameters()))
+
+
+def test_unseen_languages_go_and_the_corpus_stays(spark, small_dir, medium_dir):
+    model, corpus = fit_language_model(read_documents(spark, small_dir)), read_documents(spark, medium_dir)
+    foreign = documents(spark, list(enumerate(FOREIGN)))
+    assert keep_languages(foreign, model).collect() == []
+    assert {row.lang_pred for row in identify_language(foreign, model).collect()} <= set(model.languages)
+    assert keep_languages(corpus, model).count() >= 0.99 * corpus.count()
