@@ -3,6 +3,7 @@
 The insult and threat transducers pick one cue in a clause and write a reading for it, such as ``("insult",)``. The
 target, negation and reported-speech transducers each add a mark to the reading where their pattern applies, and weigh
 it down. So "you idiot" scores high, and "you are no idiot" and "she said you are an idiot" score low.
+Only an epithet needs no target. That is an insult which labelled texts have shown to be abusive without one.
 """
 
 from collections.abc import Iterable, Mapping
@@ -30,22 +31,29 @@ FUNCTION_WORDS = {
     "harm": "beat burn choke destroy drown hang hurt kill murder punch shoot slaughter stab strangle torture".split(),
     "intent": "going gonna i'll shall should wanna want we'll will".split(),
     "target": "u ya y'all you you'll you're you've your yours yourself yourselves".split(),
+    "victim": "everybody everyone her him them".split(),
     "speaker": "i i've we we've".split(),
     "negation": "ain't aren't can't don't hardly isn't neither never no nobody nor not wasn't weren't won't".split(),
     "report": "alleged called claimed claims quoted reported said says shouted testified told wrote yelled".split(),
     "quote": ['"', "“", "”", "„", "«", "»"],
+    "pause": [",", ":", "—"],
 }
 WEIGHTS = {"threat": 0.95, "unaimed": 0.5, "reported": 0.3, "negated": 0.1}
-ALPHABET = ("word", "insult", *FUNCTION_WORDS)
+INSULT_CLASSES = ("insult", "epithet")
+ALPHABET = ("word", *INSULT_CLASSES, *FUNCTION_WORDS)
 
 
 @dataclass(frozen=True)
 class Grammar:
-    """Weighted ``insults``, of which those ending in ``*`` are stems; the words of the other classes; the weights."""
+    """Weighted ``insults``, of which those ending in ``*`` are stems; the words of the other classes; the weights.
+
+    ``epithets`` has a second weight for some of the insults, which holds even where they are aimed at nobody.
+    """
 
     insults: Mapping[str, float] = field(default_factory=INSULTS.copy)
     function_words: Mapping[str, list[str]] = field(default_factory=FUNCTION_WORDS.copy)
     weights: Mapping[str, float] = field(default_factory=WEIGHTS.copy)
+    epithets: Mapping[str, float] = field(default_factory=dict)
 
     def compiled(self) -> ArcTable:
         """The whole cascade as one table."""
@@ -64,13 +72,13 @@ def is_reading(symbol: Symbol) -> bool:
 
 
 def _insult() -> Transducer:
-    """Exactly one word is taken as an insult."""
+    """Exactly one word is taken as an insult or an epithet."""
 
     def arcs(is_found: State, symbol: Symbol) -> Iterable[Arc]:
-        if symbol != "insult":
+        if symbol not in INSULT_CLASSES:
             yield Arc(symbol, is_found)
         elif not is_found:
-            yield Arc(("insult",), True)
+            yield Arc((symbol,), True)
 
     return Transducer(False, arcs, bool)
 
@@ -82,7 +90,7 @@ def _threat(weight: float) -> Transducer:
         if state == "found":
             yield Arc(symbol, state)
             return
-        yield Arc(symbol, _count_down(state, symbol == "intent"))
+        yield Arc(symbol, _count_down(state, symbol, "intent"))
         if symbol == "harm" and state:
             yield Arc(("threat",), "found", weight)
 
@@ -92,21 +100,25 @@ def _threat(weight: float) -> Transducer:
 def _target(unaimed_weight: float) -> Transducer:
     """A cue is aimed if the listener is named nearby. If not before it, both cases are tried, and one path dies.
 
-    Harm that is aimed at nobody, as in "it will burn for hours", is no threat.
+    A threat may also be aimed at a third person, named after it. Harm that is aimed at nobody, as in "it will burn for
+    hours", is no threat.
     """
+    awaited = {"insult": ("target",), "threat": ("target", "victim")}
 
     def arcs(state: State, symbol: Symbol) -> Iterable[Arc]:
         phase, left = state
         if is_reading(symbol):
-            yield Arc(symbol, ("settled", 0) if left else ("expected", REACH + 1))
+            yield Arc(symbol, (symbol[0], REACH + 1) if symbol[0] in awaited and not left else ("settled", 0))
             if not left and symbol == ("insult",):
                 yield Arc((*symbol, "unaimed"), ("settled", REACH + 1), unaimed_weight)
-        elif symbol != "target" or phase == "before":
-            yield Arc(symbol, (phase, _count_down(left, symbol == "target")))
-        elif (phase == "expected") == bool(left):
+        elif left and symbol in awaited.get(phase, ()):
             yield Arc(symbol, ("settled", 0))
+        elif phase == "before":
+            yield Arc(symbol, (phase, _count_down(left, symbol, "target")))
+        elif not (left and symbol == "target"):
+            yield Arc(symbol, (phase, _count_down(left, symbol)))
 
-    return Transducer(("before", 0), arcs, lambda state: state[0] != "expected")
+    return Transducer(("before", 0), arcs, lambda state: state[0] not in awaited)
 
 
 def _reported_speech(weight: float) -> Transducer:
@@ -129,16 +141,17 @@ def _reported_speech(weight: float) -> Transducer:
 
 
 def _negation(weight: float) -> Transducer:
-    """A cue soon after a negation."""
+    """A cue soon after a negation, with no pause in between as in "no, you idiot"."""
 
     def arcs(left: State, symbol: Symbol) -> Iterable[Arc]:
         if is_reading(symbol) and left:
             yield Arc((*symbol, "negated"), 0, weight)
         else:
-            yield Arc(symbol, _count_down(left, symbol == "negation"))
+            yield Arc(symbol, 0 if symbol == "pause" else _count_down(left, symbol, "negation"))
 
     return Transducer(0, arcs)
 
 
-def _count_down(left: int, restart: bool) -> int:
-    return REACH + 1 if restart else max(0, left - 1)
+def _count_down(left: int, symbol: Symbol, governor: Symbol = None) -> int:
+    """How many more words are within reach of the last ``governor``. A pause is no word."""
+    return REACH + 1 if symbol == governor else max(0, left - (symbol != "pause"))

@@ -3,7 +3,7 @@
 import dataclasses
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,33 +20,34 @@ from tallyweir.runtime import materialize
 
 _WORD = r"\p{L}+(?:'\p{L}+)?"
 _CLAUSE_END = r'[.!?;\n]+["”»]?|\bbut\b'
+# A quotation that closes on its line, which is kept, or else a lone quotation mark, which is not.
+_QUOTATION_OR_LONE_MARK = r'(["“„«][^"“”„«»\n]*["”“»])|["“”„«»]'
 _FINDING = "score double, pattern string, clause string"
 _PORTION_BYTES = 4 << 20
 _STEM_LETTERS = range(4, 11)
-# A default weight counts as much as this many labelled documents.
-_PRIOR_EXAMPLES = 2
+# A word's default weight counts as much as this many labelled documents. That of a context applies to all words, so
+# it takes far more to change it.
+_WORD_PRIOR, _CONTEXT_PRIOR = 2, 100
+_FITTED_CONTEXTS = ("threat", "reported", "negated")
+_MIN_EPITHET_EXAMPLES = 2
 
 
 class ClauseScorer:
     """Runs a grammar over those clauses of a batch in which a search for all its cue words at once finds anything."""
 
     def __init__(self, grammar: Grammar):
-        self._table, self._insults = grammar.compiled(), dict(grammar.insults)
+        self._table, self._lexicons = grammar.compiled(), {"insult": grammar.insults, "epithet": grammar.epithets}
         self._classes = {word: name for name, words in grammar.function_words.items() for word in words}
         self._stem_lengths = sorted({len(term) - 1 for term in grammar.insults if term.endswith(STEM_MARK)})
         cues = [term.removesuffix(STEM_MARK) for term in (*grammar.insults, *grammar.function_words["harm"])]
         self._any_cue = "|".join(map(regex.escape, sorted(cues)))
-        self._tokens = regex.compile("|".join([_WORD, *map(regex.escape, grammar.function_words["quote"])]))
+        signs = [*grammar.function_words["quote"], *grammar.function_words["pause"]]
+        self._tokens = regex.compile("|".join([_WORD, *map(regex.escape, signs)]))
 
     def findings(self, texts: pa.Array) -> pa.StructArray:
         """For each text, the score, the reading and the wording of its highest-scoring clause, the first if several."""
         scores, patterns, wordings = np.zeros(len(texts)), [None] * len(texts), [None] * len(texts)
-        lowered = pc.utf8_lower(texts)
-        suspects = pc.indices_nonzero(pc.match_substring_regex(lowered, self._any_cue))
-        clauses = pc.split_pattern_regex(pc.replace_substring(lowered.take(suspects), "’", "'"), _CLAUSE_END)
-        has_cue = pc.match_substring_regex(clauses.flatten(), self._any_cue)
-        owners = suspects.take(clauses.value_parent_indices().filter(has_cue))
-        for owner, clause in zip(owners.to_pylist(), clauses.flatten().filter(has_cue).to_pylist()):
+        for owner, clause in self._suspect_clauses(texts):
             score, outputs = self._table.best_path(map(self._alternatives, self._tokens.findall(clause)))
             if score > scores[owner]:
                 scores[owner], wordings[owner] = score, clause.strip()
@@ -54,11 +55,32 @@ class ClauseScorer:
         columns = [scores, pa.array(patterns, pa.string()), pa.array(wordings, pa.string())]
         return pa.StructArray.from_arrays(columns, ["score", "pattern", "clause"])
 
+    def unaimed_terms(self, texts: pa.Array) -> pa.Array:
+        """For each text, the insults that it has in clauses which don't name the listener."""
+        found = [set() for _ in range(len(texts))]
+        for owner, clause in self._suspect_clauses(texts):
+            words = self._tokens.findall(clause)
+            if "target" not in map(self._classes.get, words):
+                found[owner].update(term for word in words for term in self._terms(word))
+        return pa.array([sorted(terms & self._lexicons["insult"].keys()) for terms in found], pa.list_(pa.string()))
+
+    def _suspect_clauses(self, texts: pa.Array) -> Iterator[tuple[int, str]]:
+        lowered = pc.utf8_lower(texts)
+        suspects = pc.indices_nonzero(pc.match_substring_regex(lowered, self._any_cue))
+        tidied = pc.replace_substring_regex(lowered.take(suspects), _QUOTATION_OR_LONE_MARK, r"\1")
+        clauses = pc.split_pattern_regex(pc.replace_substring(tidied, "’", "'"), _CLAUSE_END)
+        has_cue = pc.match_substring_regex(clauses.flatten(), self._any_cue)
+        owners = suspects.take(clauses.value_parent_indices().filter(has_cue))
+        return zip(owners.to_pylist(), clauses.flatten().filter(has_cue).to_pylist())
+
+    def _terms(self, word: str) -> list[str]:
+        return [word, *(word[:length] + STEM_MARK for length in self._stem_lengths)]
+
     def _alternatives(self, word: str) -> list[tuple[str, float]]:
         """A word of the insult lexicon may also be passed over, so that the grammar can choose among several."""
-        terms = [word, *(word[:length] + STEM_MARK for length in self._stem_lengths)]
-        weight = max(self._insults.get(term, 0) for term in terms)
-        return [(self._classes.get(word, "word"), 1.0)] + ([("insult", weight)] if weight else [])
+        terms = self._terms(word)
+        weights = {kind: max(lexicon.get(term, 0) for term in terms) for kind, lexicon in self._lexicons.items()}
+        return [(self._classes.get(word, "word"), 1.0), *((kind, weight) for kind, weight in weights.items() if weight)]
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar, text: ColumnOrName = "text") -> DataFrame:
@@ -71,7 +93,11 @@ def score_toxicity(docs: DataFrame, grammar: Grammar, text: ColumnOrName = "text
 
 
 def drop_toxic(docs: DataFrame, grammar: Grammar, threshold: float = 0.5, text: ColumnOrName = "text") -> DataFrame:
-    """The unchanged rows whose score is below ``threshold``."""
+    """The unchanged rows whose score is below ``threshold``. One exactly at it goes.
+
+    Texts are read whole, and null and empty ones stay. Repeated rows share their fate, columns may have any names, and
+    no rows give no rows.
+    """
     rows = docs.select(F.struct("*").alias("row"), _finding(text, grammar).alias("finding"))
     return rows.where(F.col("finding.score") < threshold).select("row.*")
 
@@ -81,7 +107,6 @@ def fit_grammar(
     labels: DataFrame,
     grammar: Grammar | None = None,
     max_examples: int = 20_000,
-    max_candidates: int = 20_000,
     min_precision: float = 0.8,
     key: str = "doc_id",
     text: str = "text",
@@ -91,9 +116,11 @@ def fit_grammar(
 
     Words and stems of any language join the insults if at least ``min_precision`` of their documents are toxic, which
     chance or other insults don't explain. A stem of four to ten letters must end where words of toxic documents part,
-    so "pathetic" alone says nothing about "pathway". The ``max_candidates`` commonest such terms are considered. Then
-    every weight moves towards the share of toxic documents among those that it decides. Null labels are ignored, of
-    conflicting labels 1 counts, and without labels the grammar stays as it is.
+    so "pathetic" alone says nothing about "pathway". All such terms are considered; they stream by, and only those
+    taken are kept. Each insult is then weighed again by its uses without a target, and becomes an epithet if those are
+    toxic too. So evidence on one word never frees another from needing a target. Last, the weight of each context moves
+    towards the share of toxic documents among those that it decides. Null labels are ignored, of conflicting labels 1
+    counts, repeated ones count once, and without labels the grammar stays as it is.
     """
     grammar = grammar or Grammar()
     sample = materialize(labelled_sample(docs, labels, F.col(label) == 1, max_examples, key, text))
@@ -104,17 +131,18 @@ def fit_grammar(
     support = F.size("toxic_examples")
     is_telling = (support >= min_support) & (support >= min_precision * (support + F.col("n_clean")))
     candidates = _term_statistics(sample).where(is_known | (is_telling & F.col("is_attested")))
-    candidates = candidates.drop("is_attested").orderBy(~is_known, -support, "term")
-    insults = _weigh_terms(candidates.limit(len(grammar.insults) + max_candidates).collect(), grammar.insults)
-    grammar = dataclasses.replace(grammar, insults=insults)
+    reliability = _updated(0.5, support, support + F.col("n_clean"))
+    candidates = candidates.drop("is_attested").orderBy(~is_known, -reliability, -support, "term")
+    grammar = dataclasses.replace(grammar, insults=_weigh_terms(candidates.toLocalIterator(), grammar.insults))
+    grammar = dataclasses.replace(grammar, epithets={**grammar.epithets, **_epithets(sample, grammar)})
 
     # A reading's last mark lowers it most. Without that factor, the scores add up to the toxic documents to expect.
     decisive = F.substring_index("pattern", " ", -1)
     outcomes = score_toxicity(sample, grammar).groupBy(decisive).agg(F.count_if("flagged"), F.sum("score"))
     weights = dict(grammar.weights)
     for mark, toxic, scores in outcomes.collect():
-        if mark in weights:
-            weights[mark] = min(1.0, round(_updated(weights[mark], toxic, scores / weights[mark]), 6))
+        if mark in _FITTED_CONTEXTS:
+            weights[mark] = min(1.0, round(_updated(weights[mark], toxic, scores / weights[mark], _CONTEXT_PRIOR), 6))
     return dataclasses.replace(grammar, weights=weights)
 
 
@@ -122,8 +150,20 @@ def _finding(text: ColumnOrName, grammar: Grammar) -> Column:
     return map_texts(text, ClauseScorer(grammar).findings, _FINDING, _PORTION_BYTES)
 
 
-def _updated(prior: float, n_toxic: int, n_examples: float) -> float:
-    return (n_toxic + _PRIOR_EXAMPLES * prior) / (n_examples + _PRIOR_EXAMPLES)
+def _updated(prior: float, n_toxic: Column | int, n_examples: Column | float, strength: int = _WORD_PRIOR) -> float:
+    return (n_toxic + strength * prior) / (n_examples + strength)
+
+
+def _epithets(sample: DataFrame, grammar: Grammar) -> dict[str, float]:
+    """The insults whose uses without a target are more often toxic than the grammar expects, with that share."""
+    terms = map_texts("text", ClauseScorer(grammar).unaimed_terms, "array<string>", _PORTION_BYTES)
+    uses = sample.select("flagged", terms.alias("terms")).select("flagged", F.explode("terms").alias("term"))
+    epithets = {}
+    for term, n_toxic, n_examples in uses.groupBy("term").agg(F.count_if("flagged"), F.count("*")).collect():
+        expected = grammar.insults[term] * grammar.weights["unaimed"]
+        if n_toxic >= max(_MIN_EPITHET_EXAMPLES, expected * n_examples):
+            epithets[term] = _updated(expected, n_toxic, n_examples)
+    return epithets
 
 
 def _beyond_chance(n_toxic: int, n_examples: int) -> int:
@@ -152,19 +192,18 @@ def _term_statistics(sample: DataFrame) -> DataFrame:
     return terms.where("term IS NOT NULL").groupBy("term").agg(*figures)
 
 
-def _weigh_terms(candidates: list[Row], known: Mapping[str, float]) -> dict[str, float]:
-    """Reweigh the known insults, then take up new ones, the most reliable first.
+def _weigh_terms(candidates: Iterable[Row], known: Mapping[str, float]) -> dict[str, float]:
+    """Reweigh the known insults, which come first, and take up new ones, which come in order of their reliability.
 
     A term must catch as many toxic documents that nothing explains yet as it has clean ones, and be in two that neither
     a known insult nor two new ones explain. Nor may one insult be in all its documents, or all but one. That keeps out
     the forms of a stem that is already taken, and the harmless words of a toxic text that has many copies.
     """
-    weights = {term: _updated(known.get(term, 0.5), len(hits), len(hits) + clean) for term, hits, clean in candidates}
     insults, explanations = dict(known), defaultdict(list)
-    for term, examples, n_clean in sorted(candidates, key=lambda row: (row.term not in known, -weights[row.term])):
+    for term, examples, n_clean in candidates:
         if term in known or _adds_evidence([explanations[example] for example in examples], n_clean, known):
-            insults[term] = weights[term]
-            if weights[term] > 0.5:
+            insults[term] = _updated(known.get(term, 0.5), len(examples), len(examples) + n_clean)
+            if insults[term] > 0.5:
                 for example in examples:
                     explanations[example].append(term)
     return insults

@@ -1,11 +1,18 @@
 """All abusive sentences here are made up for the tests."""
 
+import itertools
+import math
+
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweir.llm.abuse_grammar import Grammar
+from tallyweir.llm.sampling import labelled_sample
+from tallyweir.llm.tables import read_documents, read_labels
 from tallyweir.llm.toxicity import ClauseScorer, drop_toxic, fit_grammar, score_toxicity
 from tallyweir.llm.transducers import Arc, ArcTable, Transducer, compose, union
+from tests.comparison import rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
 
@@ -13,6 +20,27 @@ def finding(text: str, grammar: Grammar | None = None) -> dict:
     return ClauseScorer(grammar or Grammar()).findings(pa.array([text])).to_pylist()[0]
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, medium_dir) -> Grammar:
+    """A grammar from the given labels, whose insults hardly ever have a target."""
+    return fit_grammar(read_documents(spark, medium_dir), read_labels(spark, medium_dir))
+
+
+def test_the_best_path_is_the_heaviest_of_all_paths():
+    def arcs(state: int, number: int) -> list[Arc]:
+        return [Arc(step, (state + number * step) % 3, 1 / (1 + (state + number + step) % 4)) for step in (1, 2)]
+
+    lattice, paths = [[(0, 0.9), (1, 0.7)], [(2, 1.0)], [(1, 0.6), (2, 0.95)], [(0, 0.3), (1, 0.8)]], []
+    for symbols, choices in itertools.product(itertools.product(*lattice), itertools.product((0, 1), repeat=4)):
+        taken = [Arc(None, 0, math.prod(prior for _, prior in symbols))]
+        for (number, _), choice in zip(symbols, choices):
+            taken.append(arcs(taken[-1].state, number)[choice])
+        if taken[-1].state == 1:
+            paths.append((math.prod(arc.weight for arc in taken), [arc.output for arc in taken[1:]]))
+    weight, outputs = ArcTable(Transducer(0, arcs, lambda state: state == 1), [0, 1, 2]).best_path(lattice)
+    assert (pytest.approx(weight), outputs) in paths and weight == pytest.approx(max(paths)[0])
+
+
 def test_composition_feeds_outputs_on_and_multiplies_weights():
     add_one = Transducer(0, lambda state, number: [Arc(number + 1, 0, 0.5)])
     double = Transducer(0, lambda state, number: [Arc(2 * number, 0, 0.25)])
@@ -32,6 +60,13 @@ def test_composition_feeds_outputs_on_and_multiplies_weights():
         ("I told you that you are an idiot", "insult", True),
         ("We said we will hurt you", "threat", True),
         ('Stop it with "he said" already you moron', "insult", True),
+        ("No, you idiot!", "insult", True),
+        ("I will kill them all.", "threat", True),
+        ('He is 6" tall and you are an idiot', "insult", True),
+        ('"You idiot!" was all that stood there', "insult reported", False),
+        ("Java has a garbage collector.", "insult unaimed", False),
+        ("The pig is in the barn.", "insult unaimed", False),
+        ("The pig ate them", "insult unaimed", False),
         ("She claimed I said you are an idiot", "insult reported", False),
         ("You are not an idiot.", "insult negated", False),
         ("I will never hurt you", "threat negated", False),
@@ -49,6 +84,24 @@ def test_clauses_are_read_in_context(text, pattern, is_toxic):
     assert (found["pattern"], found["score"] >= 0.5) == (pattern, is_toxic)
 
 
+@pytest.mark.parametrize(
+    "text, is_toxic",
+    [
+        ("Java has a garbage collector.", False),
+        ("The pig is in the barn.", False),
+        ("You are not an idiot.", False),
+        ("She said that you are an idiot", False),
+        ("I will never hurt you", False),
+        ("You pig!", True),
+        ("No, you idiot!", True),
+        ("I will kill them all.", True),
+        ('He is 6" tall and you are an idiot', True),
+    ],
+)
+def test_context_still_decides_after_fitting(fitted, text, is_toxic):
+    assert fitted.epithets and (finding(text, fitted)["score"] >= 0.5) == is_toxic
+
+
 def test_the_worst_clause_counts_wherever_it_stands():
     assert finding(f"You are no fool. {prose(1, 50_000)}. You idiot! You moron!")["clause"] == "you idiot"
     assert finding("word " * 50_000 + "not a fool " * 100 + "and then again you idiot")["pattern"] == "insult"
@@ -90,3 +143,15 @@ def test_odd_rows_are_scored_and_only_the_toxic_one_goes(spark):
 
 def test_without_labels_the_grammar_stays(no_docs):
     assert fit_grammar(no_docs, no_docs.selectExpr("doc_id", "1 AS toxic")) == Grammar()
+    assert drop_toxic(no_docs, Grammar()).collect() == []
+
+
+def test_floods_of_repeated_and_orphaned_labels_leave_the_sample_as_it_is(spark):
+    docs = documents(spark, [(key, f"text {key}") for key in range(100)])
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    flood = spark.range(2_000_000).selectExpr("if(id % 2 = 0, 7, -id) AS doc_id", "1 AS toxic")
+    plain, flooded = (
+        rows(labelled_sample(docs, table, F.col("toxic") == 1, 40, "doc_id", "text"))
+        for table in (labels, labels.union(flood))
+    )
+    assert len(plain) == 40 and flooded == plain
