@@ -8,6 +8,8 @@ from tallyweir.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
+PAGES = "page_id bigint, url string, html string"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels"))
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawled web pages."""
+    return spark.read.schema(PAGES).parquet(table_path(data_dir, "pages"))
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations, one turn per row."""
+    return spark.read.schema(CONVERSATIONS).parquet(table_path(data_dir, "conversations"))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
