@@ -53,15 +53,6 @@ class TargetsNotMet(UserWarning):
     """The targets of different margins exclude each other, or raking needs more sweeps."""
 
 
-def lexical_topic(text: ColumnOrName, n_topics: int) -> Column:
-    """A topic number for corpora without topic labels, from the smallest hash of the words of five or more letters.
-
-    The more vocabulary two texts share, the likelier they share the topic. A text without such a word has none.
-    """
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{5,}"), 0)
-    return F.pmod(F.array_min(F.transform(words, lambda word: F.xxhash64(word))), F.lit(n_topics)).cast("int")
-
-
 def word_count(text: ColumnOrName) -> Column:
     """The number of words between white space, as a measure of tokens that needs no tokenizer. 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
@@ -82,10 +73,16 @@ def mix(
     counts are 0; such rows go with their cell, and a cell without tokens is not sampled. A column named
     ``probability`` is replaced, and no rows give no rows.
     """
-    cells = calibrate(docs, margins, tokens, token_share).drop("tokens")
+    return sample_cells(docs, margins, calibrate(docs, margins, tokens, token_share), keys, seed)
+
+
+def sample_cells(
+    docs: DataFrame, margins: Sequence[Margin], cells: DataFrame, keys: Sequence[ColumnOrName], seed: int = 0
+) -> DataFrame:
+    """The second half of :func:`mix`, for ``cells`` that were calibrated on a slim profile of the same documents."""
     draw = uniform_draw(f"mixture {seed}", *keys).alias("draw")
     rows = docs.select(*_cell(margins), draw, F.struct("*").alias("row"))
-    sampled = join_per_key(rows, cells, _value_names(margins)).where("draw < probability")
+    sampled = join_per_key(rows, cells.drop("tokens"), _value_names(margins)).where("draw < probability")
     own = [F.col("row")[name].alias(name) for name in docs.drop("probability").columns]
     return sampled.select(*own, "probability")
 

@@ -4,16 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.llm import bpe
+from tallyweir.llm.centroids import Clustering, cluster_by_centroids
 from tallyweir.llm.embedding_dedup import near_duplicate_vectors
+from tallyweir.llm.html_extraction import extract_main_text, fit_block_labeller
 from tallyweir.llm.language_id import fit_language_model, identify_language
-from tallyweir.llm.mixing import Margin, lexical_topic, mix, word_count
+from tallyweir.llm.mixing import Margin, mix
 from tallyweir.llm.quality import fit_quality_rules, judge_quality
 from tallyweir.llm.sampling import in_fold
 from tallyweir.llm.sharding import assign_shards, build_shard_table, numbered_shards
 from tallyweir.llm.simhash import near_duplicate_groups
-from tallyweir.llm.tables import read_documents, read_labels, tokenizer_path
+from tallyweir.llm.tables import read_documents, read_labels, read_pages, tokenizer_path
 from tallyweir.llm.token_counts import count_tokens
 from tallyweir.llm.token_files import read_token_files, write_token_files
+from tallyweir.llm.topics import fit_topics, term_vector
 from tallyweir.llm.toxicity import fit_grammar, score_toxicity
 from tallyweir.runtime import materialize, scratch_path, spread
 from tallyweir.sources.tables import read_table
@@ -29,6 +32,13 @@ def mixture_margins(topic: Column) -> list[Margin]:
     return [Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin(topic, exponent=0.5)]
 
 
+def mixture_profiles(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """What mixing has to know of each document, stored: ``n_tokens``, its ``terms`` and a hash of its ``content``."""
+    slim = spread(docs.select("doc_id", "lang", "source", "text"))
+    counted = count_tokens(slim, tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
+    return materialize(counted.withColumns({"terms": term_vector("text"), "content": F.xxhash64("text")}).drop("text"))
+
+
 def shard_placements(spark: SparkSession, data_dir: str, n_shards: int = 256) -> DataFrame:
     """Every document with the slot that its id hashes to and the shard that owns the slot."""
     return assign_shards(read_documents(spark, data_dir), build_shard_table(numbered_shards(n_shards)))
@@ -47,12 +57,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
-def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def mixture_sample(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents of a mixture with flatter shares of sources, languages and topics, and their probabilities."""
-    figures = {"topic": lexical_topic("text", N_TOPICS), "n_tokens": word_count("text"), "content": F.xxhash64("text")}
-    profiles = materialize(spread(read_documents(spark, data_dir)).withColumns(figures).drop("text", "n_chars"))
-    margins = mixture_margins(F.col("topic"))
-    return mix(profiles, margins, "n_tokens", TOKEN_SHARE, keys=["doc_id", "content"]).drop("content")
+    profiles = mixture_profiles(read_documents(spark, data_dir), tokenizer_dir)
+    placed = profiles.withColumn("topic", fit_topics(profiles, N_TOPICS).topic("terms", "lang")).drop("terms")
+    sample = mix(placed, mixture_margins(F.col("topic")), "n_tokens", TOKEN_SHARE, keys=["doc_id", "content"])
+    return sample.select("doc_id", "lang", "source", "topic", "n_tokens", "probability")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -99,3 +109,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(spread(docs), fit_grammar(docs, read_labels(spark, data_dir).where(~held_out)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted, "pattern")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 40 after five rounds, its squared distance, and that cluster's figures."""
+    found = cluster_by_centroids(read_table(spark, data_dir, "embeddings"), k=40, dimensions=64, rounds=5, seed=2)
+    members = materialize(found.members.select("vec_id", "cluster", "distance"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    clusters = Clustering(found.centroids, members).clusters().select("cluster", "cluster_inertia", "inertia", digest)
+    return members.join(F.broadcast(clusters), "cluster").select(*members.columns, *clusters.columns[1:])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's main text and its length, according to a network that learned from the pages' own markup."""
+    pages = read_pages(spark, data_dir)
+    extracted = extract_main_text(spread(pages), fit_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -1,9 +1,12 @@
+import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallyweir.llm.mixing import Margin, TargetsNotMet, calibrate, lexical_topic, mix, word_count
+from tallyweir.llm import reports
+from tallyweir.llm.mixing import Margin, TargetsNotMet, calibrate, mix, word_count
+from tallyweir.llm.tables import read_documents
+from tallyweir.llm.topics import fit_topics, term_vector
 from tests.llm.corpora import documents, prose
 
 CELLS = [("web", "en", 600), ("web", "fr", 100), ("books", "en", 100), ("books", "fr", 200)]
@@ -26,6 +29,19 @@ def test_spark_rakes_many_cells_as_numpy_rakes_few(spark):
     assert probabilities(spark, CELLS, EVEN, 0.5, tolerance=0.2, max_local_cells=1) == pytest.approx(local)
 
 
+@pytest.mark.parametrize("max_local_cells", [1, 100])
+def test_both_ways_of_raking_equal_a_plain_loop(spark, max_local_cells):
+    cells = [("web", "en", 600), ("web", "fr", 290), ("books", "en", 400), ("books", "fr", 210)]
+    given = {(source, lang): float(tokens) for source, lang, tokens in cells}
+    for margin in [0, 1] * 100:
+        sums = Counter()
+        for cell, tokens in given.items():
+            sums[cell[margin]] += tokens
+        given = {cell: tokens * 150 / sums[cell[margin]] for cell, tokens in given.items()}
+    expected = {(source, lang): given[source, lang] / tokens for source, lang, tokens in cells}
+    assert probabilities(spark, cells, EVEN, 0.2, max_local_cells=max_local_cells) == pytest.approx(expected, rel=1e-4)
+
+
 def test_a_small_source_gives_all_and_the_others_make_up_for_it(spark):
     cells = [("web", "en", 700), ("books", "en", 200), (None, "en", 20), ("spam", "en", 80)]
     found = probabilities(spark, cells, [Margin("source", {"web": 1, "books": 1, None: 1, "absent": 5})], 0.3)
@@ -50,15 +66,38 @@ def test_the_sample_has_the_target_shares(spark):
 
 
 def test_the_whole_share_keeps_odd_rows_unless_their_cell_has_no_tokens(odd_docs, no_docs):
-    margins = [Margin("source", exponent=0.5), Margin("lang"), Margin(lexical_topic("text", 4))]
+    topics = fit_topics(odd_docs.withColumn("terms", term_vector("text")), 4)
+    margins = [Margin("source", exponent=0.5), Margin("lang"), Margin(topics.topic(term_vector("text"), "lang"))]
     sample = mix(odd_docs, margins, word_count("text"), 1.0)
     assert sorted(sample.columns) == sorted(odd_docs.columns)
     assert Counter(row.doc_id for row in sample.collect()) == Counter([3, 3, 3, None, None, 7, 8, 9, -10])
     assert mix(no_docs, margins, word_count("text"), 0.5).isEmpty()
 
 
-def test_texts_with_the_same_vocabulary_share_a_topic(spark):
-    texts = [prose(1, 50), " ".join(reversed(prose(1, 50).upper().split())), "a b c", None]
-    topics = documents(spark, list(enumerate(texts))).orderBy("doc_id").select(lexical_topic(F.col("text"), 1000))
-    first, second, *others = [topic for topic, in topics.collect()]
-    assert first == second is not None and others == [None, None]
+def test_texts_on_one_subject_share_a_topic_whatever_their_language(spark):
+    chance = random.Random(0)
+    subjects = ["river flood gauge water level bridge".split(), "novel author library shelf reader chapter".split()]
+    texts = [
+        (key, f"{prose(key, 30, language)} {' '.join(chance.choices(subjects[key % 2], k=25)).title()}", language)
+        for key, language in enumerate(chance.choices(["north", "south", "east"], k=200))
+    ]
+    profiles = documents(spark, [*texts, (200, "a b c"), (201, None)]).withColumn("terms", term_vector("text"))
+    topic_of = dict(profiles.select("doc_id", fit_topics(profiles, 2).topic("terms", "lang")).collect())
+    assert [topic_of[key] for key in range(202)] == [topic_of[0], 1 - topic_of[0]] * 100 + [None, None]
+
+
+def test_the_report_weighs_by_real_tokens_and_meets_all_three_margins(spark, medium_dir):
+    sample = reports.mixture_sample(spark, medium_dir).toPandas().set_index("doc_id")
+    lengths = reports.token_lengths(spark, medium_dir).toPandas().set_index("doc_id").n_tokens
+    assert sample.n_tokens.equals(lengths[sample.index])
+
+    profiles = reports.mixture_profiles(read_documents(spark, medium_dir))
+    topic = fit_topics(profiles, reports.N_TOPICS).topic("terms", "lang")
+    cells = calibrate(profiles, reports.mixture_margins(topic), "n_tokens", 0.6).toPandas().fillna("none")
+    assert set(sample.probability.round(9)) <= set(cells.probability.round(9))
+    cells["expected"] = cells.tokens * cells.probability
+    assert cells.expected.sum() == pytest.approx(0.6 * lengths.sum(), rel=1e-3)
+    for margin, exponent in enumerate([0.5, 0.7, 0.5]):
+        values = cells.groupby(f"value_{margin}")[["tokens", "expected"]].sum().query("expected < 0.99 * tokens")
+        scales = values.expected / values.tokens**exponent
+        assert len(scales) > 1 and scales.max() == pytest.approx(scales.min(), rel=0.01)
