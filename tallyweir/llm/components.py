@@ -4,13 +4,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.runtime import materialize
 
 LINKS = "node bigint, parent bigint"
 
+_SALTS = 64
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` at either end of a link, the smallest node that it can reach, as ``root``.
@@ -19,9 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars, and then every link jumps to its parent's smallest parent. That halves the depth of the trees and never adds
     links. The centre of a large star is only met in a partial aggregate and in a join that Spark splits when it is
     skewed. Each round is checkpointed, so a lost executor costs one round at most.
+
+    A node may come with any number of links. Before the first round, repeats are removed and the others are contracted
+    in many tasks, each of which leaves the node one link.
     """
+    links = _contracted(links.distinct(), F.pmod(F.xxhash64("parent"), F.lit(_SALTS)))
     while True:
-        links = materialize(links.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINKS))
+        links = materialize(_contracted(links))
         ends = links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
         best = materialize(ends.groupBy("node").agg(F.min("parent").alias("root"), F.max("parent").alias("rival")))
         if best.where("root < rival").isEmpty():
@@ -55,6 +61,10 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[is_child], nodes[roots[is_child]]
 
 
+def _contracted(links: DataFrame, *salt: Column) -> DataFrame:
+    return links.repartition("node", *salt).sortWithinPartitions("node").mapInArrow(_contract, LINKS)
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The last node of a batch may have more links in the next, so its link is held back to be contracted there."""
     nodes = parents = np.empty(0, np.int64)
