@@ -32,6 +32,7 @@ def decode(df: DataFrame, tokenizer_file: str, ids: ColumnOrName = "token_ids",
 
     A tokenizer with a byte-level decoder restores the bytes, with U+FFFD where they aren't UTF-8. One without a decoder
     joins its tokens with spaces. Ids that aren't in the vocabulary are skipped, and a null list gives a null text.
+    A column named like ``text`` is replaced, and no rows give no rows.
     """
     settings = read_tokenizer_file(tokenizer_file)
     tokens = {number: token for token, number in settings["model"]["vocab"].items()}

@@ -72,7 +72,10 @@ def assign_shards(df: DataFrame, table: ShardTable, key: ColumnOrName = "doc_id"
 
 
 def write_shards(df: DataFrame, table: ShardTable, path: str, key: ColumnOrName = "doc_id") -> None:
-    """Write a new Parquet folder with one subfolder per shard. Spark divides a large shard among several tasks."""
+    """Write a new Parquet folder with one subfolder per shard. Spark divides a large shard among several tasks.
+
+    Nulls, repeats and clashing names are treated as in :func:`assign_shards`. No rows give a folder without shards.
+    """
     assign_shards(df, table, key).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 

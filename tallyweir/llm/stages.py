@@ -1,14 +1,16 @@
 """Run stages over a corpus one after the other, so that a stopped run can go on where it was."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyweir.llm.tables import read_documents
-from tallyweir.sources.tables import write_parquet
+from tallyweir.sources.files import data_files
+from tallyweir.sources.tables import table_path, write_parquet
 from tallyweir.sources.versions import Versions
 
 # Takes the session, the documents so far and the data folder.
@@ -26,17 +28,23 @@ class StageResult:
 
 
 def run_stages(
-    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output_dir: str
+    spark: SparkSession,
+    stages: Sequence[tuple[str, Stage]],
+    data_dir: str,
+    output_dir: str,
+    settings: Mapping[str, object] | None = None,
 ) -> list[StageResult]:
     """Apply named stages to the documents of a data folder, each to what the one before it has written.
 
-    A stage writes a new version below ``output_dir``, and last its manifest, with a digest of the names of the files
-    that it read. It is skipped if its latest complete version was made from the same files. So the stages after one
-    that runs again all run again, and what a failed attempt left behind is neither read nor removed.
+    A stage writes a new version below ``output_dir``, and last its manifest. That has a digest of the ``settings`` and
+    of the names, sizes and dates of the files that the stage may have read: its input, the documents and the labels. It
+    is skipped if its latest complete version has the same digest. So the stages after one that runs again all run
+    again, and what a failed attempt left behind is neither read nor removed.
     """
-    docs, results = read_documents(spark, data_dir), []
+    docs, path, results = read_documents(spark, data_dir), table_path(data_dir, "documents"), []
+    shared = [settings, *(data_files(spark, table_path(data_dir, table)) for table in ("documents", "labels"))]
     for name, stage in stages:
-        versions, source = Versions(spark, f"{output_dir}/{name}"), _files_digest(docs)
+        versions, source = Versions(spark, f"{output_dir}/{name}"), _digest([*shared, data_files(spark, path)])
         if versions.latest_manifest().get("input_files") != source:
             version = versions.next()
             kept = write_parquet(stage(spark, docs, data_dir), f"{versions.folder(version)}/rows")
@@ -47,5 +55,5 @@ def run_stages(
     return results
 
 
-def _files_digest(table: DataFrame) -> str:
-    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
+def _digest(inputs: list) -> str:
+    return hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()

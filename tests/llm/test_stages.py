@@ -49,3 +49,13 @@ def test_new_documents_go_through_all_stages_even_after_an_empty_result(spark, d
     documents(spark, [(7, "text"), (8, "text")]).write.mode("append").parquet(table_path(data_dir, "documents"))
     assert rows(run_stages(spark, stages, data_dir, output_dir)[-1].rows.select("doc_id")) == [(8,)]
     assert started == ["late", "even"] * 2
+
+
+def test_new_labels_or_settings_make_stages_run_again(spark, data_dir):
+    started, output_dir = [], f"{data_dir}/output"
+    stages = filters(started, even="doc_id % 2 = 0")
+    run_stages(spark, stages, data_dir, output_dir)
+    spark.range(3).write.parquet(table_path(data_dir, "labels"))
+    for settings in (None, {"share": 0.5}, {"share": 0.5}):
+        run_stages(spark, stages, data_dir, output_dir, settings)
+    assert started == ["even"] * 3
