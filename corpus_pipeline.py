@@ -2,6 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, from whose tables the
 models are learned. All but the last return some of their rows unchanged, with any extra columns. No rows give no rows.
+Every stage reads texts of any length to their end, and gives repeated rows the same fate, except that deduplication
+keeps one of them.
 
 As a script, it takes a data folder and an output folder, and goes on after the last stage that is complete there.
 """
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm import bpe
 from tallyweir.llm.language_id import fit_language_model, keep_languages
-from tallyweir.llm.mixing import lexical_topic, mix, word_count
-from tallyweir.llm.reports import N_TOPICS, TOKEN_SHARE, WORD_TOKENIZER, mixture_margins
+from tallyweir.llm.mixing import calibrate, sample_cells
+from tallyweir.llm.reports import N_TOPICS, TOKEN_SHARE, WORD_TOKENIZER, mixture_margins, mixture_profiles
 from tallyweir.llm.simhash import drop_near_duplicates
 from tallyweir.llm.stages import run_stages
 from tallyweir.llm.tables import read_documents, read_labels, tokenizer_path
+from tallyweir.llm.topics import fit_topics, term_vector
 from tallyweir.llm.toxicity import drop_toxic, fit_grammar
 from tallyweir.runtime import build_session, scratch_path, spread
 
@@ -26,6 +29,7 @@ from tallyweir.runtime import build_session, scratch_path, spread
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the corpus's languages, whatever their own label.
 
+    A text that ties between known languages stays if each has a score of 0.4 or more.
     If no document of the corpus has a label, there is nothing to learn, and only texts without a letter go.
     """
     model = fit_language_model(read_documents(spark, sf_dir))
@@ -43,10 +47,18 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample 60 percent of the words with flatter shares of sources, languages and topics, null being one of each."""
-    margins = mixture_margins(lexical_topic("text", N_TOPICS))
+    """Sample 60 percent of the tokens with flatter shares of sources, languages and topics, null being one of each.
+
+    Null and blank texts have no tokens. They are sampled like the others of their source, language and topic, and go if
+    none of those has a token.
+    """
+    profiles = mixture_profiles(docs)
+    topics = fit_topics(profiles, N_TOPICS)
+    cells = calibrate(profiles, mixture_margins(topics.topic("terms", "lang")), "n_tokens", TOKEN_SHARE)
+    # Finding each text's topic again is cheaper than shuffling the texts to their profiles.
+    margins = mixture_margins(topics.topic(term_vector("text"), "lang"))
     rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("row"))
-    return mix(rows, margins, word_count("text"), TOKEN_SHARE, keys=["doc_id", F.xxhash64("text")]).select("row.*")
+    return sample_cells(rows, margins, cells, keys=["doc_id", F.xxhash64("text")]).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +90,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("output_dir", help="a new folder, or that of a run to take up again")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     options = parser.parse_args(arguments)
-    for result in run_stages(build_session(options.master), STAGES, options.data_dir, options.output_dir):
+    settings = {"topics": N_TOPICS, "token_share": TOKEN_SHARE, "tokenizer": tokenizer_path(WORD_TOKENIZER)}
+    for result in run_stages(build_session(options.master), STAGES, options.data_dir, options.output_dir, settings):
         print(f"{result.name:16}{result.n_rows:>16,}  {result.path}")
 
 
