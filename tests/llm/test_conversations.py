@@ -23,7 +23,7 @@ COSTS = st.builds(Costs, *[st.integers(1, 6)] * 3, st.integers(0, 6))
 def random_turns(seed: int, n_conversations: int, most_turns: int) -> list[tuple]:
     chance = random.Random(seed)
     roles = ["user", "assistant"] * 5 + ["system", "tool", "admin", "", None, "\U0001f600"]
-    odd_texts = [None, "", " \t\v", "Cut off", "Again.", "Again.", "Really? \n", " "]
+    odd_texts = [None, "", " \t\v", "Cut off", "Again.", "Again.", "Really? \n", "\u00a0"]
     return [
         (key, None if chance.random() < 0.05 else chance.randrange(2 * most_turns), chance.choice(roles), text)
         for key in [None, *range(n_conversations)]

@@ -81,7 +81,7 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 def test_a_numeric_reference_may_be_of_any_length():
-    assert leaf_blocks(f"&#{'9' * 5000}; &#{'0' * 5000}65;")[0].text == "� A"
+    assert leaf_blocks(f"&#{'9' * 5000}; &#{'0' * 5000}65;")[0].text == "\ufffd A"
 
 
 def random_network() -> tuple[SequenceLabeller, np.ndarray, np.ndarray]:
