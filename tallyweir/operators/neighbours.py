@@ -1,48 +1,309 @@
-"""Approximate nearest neighbours of every vector, in time that grows with the number of vectors."""
+"""The nearest neighbours of every vector, refined until their measured recall is high enough, or exact.
+
+Vectors are indexed by the nearest of some centres (Sivic and Zisserman 2003). The first graph comes from each vector's
+own cell. Each later round sends the vector to further cells, but only to those that can still hold a better neighbour.
+A fixed number of probes is compared with all vectors. Half of them tell how many cells the second round should try, and
+the other half measure the recall of each graph. So hard data costs more work, not recall.
+
+A task holds a bounded share of the vectors as residents, while its visitors stream past them. Large cells are cut into
+several shares, and much-visited shares are copied to several tasks. Equal vectors travel as one.
+"""
+
+import logging
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from tallyweir.operators.ordering import rank_all
+from tallyweir.functions.columns import named
+from tallyweir.operators.cells import Cells, Residents, nearest_centres, row_slices
+from tallyweir.operators.joins import join_per_key
 from tallyweir.operators.ranking import top_rows
-from tallyweir.operators.vectors import as_matrix, as_vectors, mean_vector, squared_distances
+from tallyweir.operators.reshaping import small_table, union_all
+from tallyweir.operators.vectors import as_matrix, sum_over_batches, without_noise
+from tallyweir.runtime import materialize, shuffle_width, spread
+
+log = logging.getLogger(__name__)
+
+EDGES = "node bigint, place int, other bigint, distance double"
+
+# The centres go to every task, so they hold no more than this many numbers in all. Beyond that, cells grow.
+_MOST_CENTRE_VALUES = 1 << 22
+_SMALLEST_MEAN_CELL = 64
+_CENTRING_PASSES = 2
+# How many times its residents a task should get in visitors, once all cores are busy.
+_VISITORS_PER_RESIDENT = 8
+# The measured recall has to exceed its target by this many standard errors.
+_MARGIN = 3
+_FINDS = "node bigint, other bigint, distance double, cell bigint"
 
-_CODE_BITS = 48
+
+@dataclass(frozen=True)
+class NeighbourGraph:
+    """The ``edges`` from each ``node`` to an ``other``, with their ``distance`` and ``place`` from 1.
+
+    ``recalls`` has the estimated share of hits after each round. An edge is a hit if it is no longer than the node's
+    true last one.
+    """
+
+    edges: DataFrame
+    recalls: tuple[float, ...] = (1.0,)
+
+    @property
+    def recall(self) -> float:
+        """The estimated share of hits among the edges."""
+        return self.recalls[-1]
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, n_orders: int = 6, bucket_size: int = 512, seed: int = 0
-) -> DataFrame:
-    """Up to ``k`` rows per ``node`` of a materialised, non-empty table of ``vector``: ``other``, ``gap``, ``place``.
+    df: DataFrame,
+    k: int,
+    key: str = "node",
+    vector: str = "vector",
+    min_recall: float = 0.9,
+    n_probes: int = 1000,
+    task_bytes: int = 32 << 20,
+    seed: int = 0,
+) -> NeighbourGraph:
+    """Each row's ``k`` nearest others by Euclidean distance, or all if there are fewer. Ties go to the lower key.
 
-    A vector is hashed by its side of random planes through the mean, so that near vectors sort close together. Each of
-    ``n_orders`` such orders is cut into buckets of equal size, which divides crowded regions as finely as they need.
-    Vectors are compared only within a bucket, and the best finds of all orders are kept. ``gap`` is their distance.
+    Keys must be distinct integers, and vectors finite, non-null and of one length. Equal vectors are neighbours at
+    distance 0. With a ``min_recall`` of 1, every cell that cannot be ruled out is searched, and the graph is exact.
+    ``task_bytes`` bounds the vectors that a task holds. Vectors that fill many dimensions evenly allow no shortcut, and
+    then the work grows with the square of their number.
     """
-    mean = mean_vector(points, "vector")
-    planes = np.random.default_rng(seed).standard_normal((len(mean), n_orders * _CODE_BITS))
-
-    def hash_codes(vectors: pa.Array) -> pa.Array:
-        sides = ((as_matrix(vectors) - mean) @ planes > 0).reshape(len(vectors), n_orders, _CODE_BITS)
-        return as_vectors(sides @ (1 << np.arange(_CODE_BITS)))
-
-    def search(bucket: pa.Table) -> pa.Table:
-        return _search_bucket(bucket, k)
-
-    codes = F.posexplode(F.arrow_udf(hash_codes, "array<bigint>")("vector")).alias("ordering", "code")
-    ranked = rank_all(points.select("node", "vector", codes), [F.col("code"), F.col("node")], keys=["ordering"])
-    bucketed = ranked.select("node", "vector", "ordering", F.expr(f"(place - 1) div {bucket_size:d}").alias("bucket"))
-    finds = bucketed.groupBy("ordering", "bucket").applyInArrow(search, "node bigint, other bigint, gap double")
-    return top_rows(finds.distinct(), [F.col("gap"), F.col("other")], k, keys=["node"])
-
-
-def _search_bucket(bucket: pa.Table, k: int) -> pa.Table:
-    bucket = bucket.sort_by("node")
-    nodes, vectors = bucket["node"].to_numpy(), as_matrix(bucket["vector"].combine_chunks())
-    distances = squared_distances(vectors - vectors[0], vectors - vectors[0])
-    np.fill_diagonal(distances, np.inf)
-    nearest = np.argsort(distances, axis=1, kind="stable")[:, : min(k, len(nodes) - 1)]
-    gaps = np.linalg.norm(vectors[:, None] - vectors[nearest], axis=2)
-    return pa.table({"node": np.repeat(nodes, nearest.shape[1]), "other": nodes[nearest].ravel(), "gap": gaps.ravel()})
+    if k < 1 or n_probes < 2 or not 0 < min_recall <= 1:
+        raise ValueError("There must be a neighbour to find, two probes, and a recall above 0 and up to 1.")
+    precision = np.dtype("<f4" if isinstance(df.schema[vector].dataType.elementType, FloatType) else "<f8")
+    rows = df.select(named(key).cast("long").alias("key"), _packed(named(vector), precision).alias("vector"))
+    rows = rows.withColumn("digest", F.unhex(F.sha2("vector", 256)))
+    probes = rows.orderBy(F.xxhash64(F.lit(seed), "key"), "key").select("digest", "vector").limit(n_probes).toArrow()
+    if probes.num_rows < 2:
+        return NeighbourGraph(small_table(df.sparkSession, [], EDGES))
+
+    # Until the end a vector counts among its own neighbours, so that all its copies can share one list.
+    search = _Search(_distinct_points(rows, k + 1), probes, precision, k + 1, task_bytes, seed)
+    graph, depths, recalls = None, range(1), []
+    while depths:
+        graph = search.refined(graph, depths)
+        recall, error = search.measure(graph)
+        recalls.append(recall)
+        log.info("Within %d of %d cells, recall is %.3f ± %.3f.", depths.stop, search.n_cells, recall, error)
+        if min_recall < 1 and recall - _MARGIN * error >= min_recall:
+            break
+        wanted = search.depth_for((1 + min_recall) / 2) if min_recall < 1 else search.n_cells
+        depths = range(depths.stop, min(search.n_cells, max(wanted, math.ceil(1.5 * depths.stop))))
+
+    lists = join_per_key(rows.select("key", "digest"), graph.select("digest", "nearest"), ["digest"])
+    others = F.slice(F.filter("nearest", lambda found: found.other != F.col("key")), 1, k)
+    edges = lists.select(F.col("key").alias("node"), F.posexplode(others).alias("place", "edge"))
+    return NeighbourGraph(edges.selectExpr("node", "place + 1 AS place", "edge.other", "edge.distance"), tuple(recalls))
+
+
+def _packed(vector: Column, precision: np.dtype) -> Column:
+    """A vector as bytes, which Spark moves without looking at each number. Both zeros get the same bytes."""
+
+    def pack(vectors: pa.Array) -> pa.Array:
+        numbers = as_matrix(vectors).astype(precision) + 0
+        cells = pa.Array.from_buffers(pa.binary(numbers[0].nbytes), len(numbers), [None, pa.py_buffer(numbers)])
+        return cells.cast(pa.binary())
+
+    return F.arrow_udf(pack, "binary")(vector)
+
+
+def _unpacked(vectors: pa.Array | pa.ChunkedArray, precision: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist()), precision).reshape(len(vectors), -1).astype(np.float64)
+
+
+def _distinct_points(rows: DataFrame, n_wanted: int) -> DataFrame:
+    """One ``node`` per vector, with the lowest ``keys`` of its copies. No list of neighbours has room for more."""
+    firsts = top_rows(rows, [F.col("key")], n_wanted, keys=["digest"]).groupBy("digest")
+    keys = F.sort_array(F.collect_list("key")).alias("keys")
+    points = firsts.agg(F.min("key").alias("node"), keys, F.first("vector").alias("vector"))
+    return materialize(spread(points, "node", scan=rows))
+
+
+def _fit_centres(points: DataFrame, precision: np.dtype, dimensions: int, seed: int) -> np.ndarray:
+    """Vectors chosen by a hash, each moved a few times to the mean of all that are nearest to it."""
+    n_points = points.count()
+    n_cells = max(1, min(n_points // _SMALLEST_MEAN_CELL, 2 * math.isqrt(n_points), _MOST_CENTRE_VALUES // dimensions))
+    drawn = points.orderBy(F.xxhash64(F.lit(seed), "digest"), "node").select("vector").limit(n_cells)
+    centres = _unpacked(drawn.toArrow()["vector"], precision)
+
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        vectors, sums = _unpacked(batch["vector"], precision), np.zeros((n_cells, 1 + dimensions))
+        cells = nearest_centres(vectors, centres)
+        np.add.at(sums, cells, np.column_stack([np.ones(len(cells)), vectors - centres[cells]]))
+        return sums
+
+    for _ in range(_CENTRING_PASSES if n_cells > 1 else 0):
+        totals = sum_over_batches(points.select("vector"), tally, is_large=centres.size > _MOST_CENTRE_VALUES // 16)
+        centres = centres + without_noise(totals[:, 1:] / np.maximum(totals[:, :1], 1))
+    return centres
+
+
+def _finds(
+    nodes: pa.Array, residents: pa.Table | pa.RecordBatch, guests: np.ndarray, hosts: np.ndarray, distances: np.ndarray
+) -> pa.Table:
+    """A row for each key of each resident that a visitor has found."""
+    keys = residents["keys"].take(hosts)
+    pairs = pc.list_parent_indices(keys).to_numpy()
+    found = [nodes.take(guests[pairs]), pc.list_flatten(keys), distances[pairs], residents["cell"].take(hosts[pairs])]
+    return pa.table(found, ["node", "other", "distance", "cell"])
+
+
+class _Search:
+    """The indexed points, and the true neighbours of the probes."""
+
+    def __init__(
+        self, points: DataFrame, probes: pa.Table, precision: np.dtype, n_wanted: int, task_bytes: int, seed: int
+    ):
+        self._precision, self._n_wanted = precision, n_wanted
+        self._digests, self._probes = probes["digest"].to_pylist(), _unpacked(probes["vector"], precision)
+        centres = _fit_centres(points, precision, self._probes.shape[1], seed)
+        cell = F.arrow_udf(lambda packed: pa.array(nearest_centres(_unpacked(packed, precision), centres)), "bigint")
+        self._points = materialize(points.withColumn("cell", cell("vector")))
+        sizes = dict(self._points.groupBy("cell").count().collect())
+        self.n_cells = len(centres)
+        self._cells = Cells(centres, np.array([sizes.get(number, 0) for number in range(self.n_cells)]))
+        self._capacity = max(1, task_bytes // (centres.shape[1] * precision.itemsize))
+        self._truth = self._compare_probes_with_all()
+
+    def depth_for(self, recall: float) -> int:
+        """How many of its nearest cells a vector must try for this recall, going by the even probes."""
+        tuning = self._truth[self._truth.node % 2 == 0]
+        depths = []
+        for rows in row_slices(len(self._probes), self.n_cells):
+            own = tuning[tuning.node.between(rows.start, rows.stop - 1)]
+            depths.append(self._cells.depths(self._probes[rows], self._n_wanted)[own.node - rows.start, own.cell])
+        return int(np.quantile(np.concatenate(depths), recall, method="higher")) + 1
+
+    def measure(self, graph: DataFrame) -> tuple[float, float]:
+        """The share of hits among the edges of the odd probes, and its standard error."""
+        digests, limits = self._digests[1::2], self._truth.groupby("node").distance.max().to_numpy()[1::2]
+        asked = F.broadcast(small_table(graph.sparkSession, zip(digests), "digest binary"))
+        lists = dict(graph.join(asked, "digest", "left_semi").select(F.hex("digest"), "nearest.distance").collect())
+        shares = [np.mean(np.array(lists[digest.hex().upper()][1:]) <= limit) for digest, limit in zip(digests, limits)]
+        return float(np.mean(shares)), float(np.std(shares) / math.sqrt(len(shares)))
+
+    def refined(self, graph: DataFrame | None, depths: range) -> DataFrame:
+        """Each node's ``nearest`` once it has also tried the cells at ``depths``."""
+        if graph is None:
+            finds = self._visit(self._points.withColumn("reach", F.lit(math.inf)), depths)
+        else:
+            reaches = graph.select("node", F.element_at("nearest", -1).distance.alias("reach"))
+            known = graph.select("node", F.inline("nearest"))
+            finds = union_all([known, self._visit(self._points.join(reaches, "node"), depths)])
+        nearest = F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("nearest")
+        lists = self._best(finds).groupBy("node").agg(nearest)
+        return materialize(lists.join(self._points.select("node", "digest"), "node"))
+
+    def _best(self, finds: DataFrame) -> DataFrame:
+        return top_rows(finds, [F.col("distance"), F.col("other")], self._n_wanted, keys=["node"])
+
+    def _compare_probes_with_all(self) -> pd.DataFrame:
+        probes, precision, n_wanted = self._probes, self._precision, self._n_wanted
+        numbers = np.arange(len(probes))
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reaches = np.full(len(probes), np.inf)
+            for batch in filter(len, batches):
+                residents = Residents(_unpacked(batch["vector"], precision), np.zeros(len(batch), np.int64))
+                guests, hosts, distances = residents.search(probes, reaches, (numbers, 0 * numbers), n_wanted)
+                furthest = np.zeros(len(probes))
+                np.maximum.at(furthest, guests, distances)
+                reaches = np.where(np.bincount(guests, minlength=len(probes)) >= n_wanted, furthest, reaches)
+                yield from _finds(pa.array(numbers), batch, guests, hosts, distances).to_batches()
+
+        finds = self._points.select("keys", "vector", "cell").mapInArrow(compare, _FINDS)
+        return self._best(finds).toArrow().to_pandas()
+
+    def _tiling(self, depths: range) -> "_Tiling":
+        """The probes' visits stand in for everyone's. That only affects the balance, not the result."""
+        regions = self._cells.regions(self._capacity)
+        popularity = np.zeros(regions.max() + 1)
+        for rows in row_slices(len(self._probes), self.n_cells):
+            own = self._cells.depths(self._probes[rows], self._n_wanted)
+            for is_visited in (own >= depths.start) & (own < depths.stop):
+                popularity[regions[is_visited]] += 1 / len(self._probes)
+        by_size = popularity * self._cells.sizes.sum() / (_VISITORS_PER_RESIDENT * self._capacity)
+        by_cores = popularity / max(1, popularity.sum()) * shuffle_width(self._points.sparkSession)
+        shares, lanes = np.bincount(regions, self._cells.sizes) / self._capacity, np.maximum(by_size, by_cores)
+        return _Tiling(regions, *(np.maximum(1, np.ceil(counts)).astype(np.int64) for counts in (shares, lanes)))
+
+    def _visit(self, visitors: DataFrame, depths: range) -> DataFrame:
+        """What the visitors find within their ``reach`` in the cells at ``depths``."""
+        cells, tiling, precision, n_wanted = self._cells, self._tiling(depths), self._precision, self._n_wanted
+
+        def send_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (whole[rows] for whole in batches for rows in row_slices(len(whole), len(cells.sizes))):
+                vectors = _unpacked(batch["vector"], precision)
+                own = cells.depths(vectors, n_wanted)
+                is_due = (own >= depths.start) & (own < depths.stop)
+                is_due &= cells.within_reach(vectors, batch["reach"].to_numpy())
+                for rows, tiles, wanted in tiling.journeys(is_due, batch["draw"].to_numpy()):
+                    travellers = batch.drop_columns("draw").take(rows)
+                    yield travellers.append_column("tile", pa.array(tiles, pa.int32())).append_column("cells", wanted)
+
+        def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            settled, residents = [], None
+            for batch in batches:
+                n_settling = batch["node"].null_count
+                if n_settling:
+                    settled.append(batch[:n_settling])
+                if len(guests := batch[n_settling:]) and settled:
+                    if residents is None:
+                        hosts = pa.concat_batches(settled)
+                        residents = Residents(_unpacked(hosts["vector"], precision), hosts["cell"].to_numpy())
+                    visits = pc.list_parent_indices(guests["cells"]).to_numpy(), guests["cells"].flatten().to_numpy()
+                    vectors, reaches = _unpacked(guests["vector"], precision), guests["reach"].to_numpy()
+                    found = residents.search(vectors, reaches, visits, n_wanted)
+                    yield from _finds(guests["node"], hosts, *found).to_batches()
+
+        def tiles_of(homes: pa.Array, draws: pa.Array) -> pa.Array:
+            return tiling.homes(homes.to_numpy(), draws.to_numpy())
+
+        draw = F.xxhash64("node").alias("draw")
+        tile = F.explode(F.arrow_udf(tiles_of, "array<int>")("cell", draw)).alias("tile")
+        sent = visitors.select("node", "vector", "reach", draw).mapInArrow(
+            send_out, "node bigint, vector binary, reach double, tile int, cells array<int>"
+        )
+        everyone = union_all([self._points.select("vector", "keys", "cell", tile), sent])
+        # Residents have no node, so they come first.
+        gathered = everyone.repartitionById(tiling.n_tiles, F.col("tile")).sortWithinPartitions("node")
+        return gathered.mapInArrow(receive, _FINDS).drop("cell")
+
+
+class _Tiling:
+    """Which task, or tile, does what. A region has a tile for each share of its residents and each lane of visitors."""
+
+    def __init__(self, regions: np.ndarray, shares: np.ndarray, lanes: np.ndarray):
+        self._regions, self._shares, self._lanes = regions, shares, lanes
+        self._firsts = np.cumsum(shares * lanes) - shares * lanes
+        self.n_tiles = int((shares * lanes).sum())
+
+    def homes(self, cells: np.ndarray, draws: np.ndarray) -> pa.Array:
+        """For each resident, the tiles of its share."""
+        regions = self._regions[cells]
+        lanes = self._lanes[regions]
+        offsets, firsts = np.append(0, lanes.cumsum()), self._firsts[regions] + draws % self._shares[regions] * lanes
+        tiles = np.repeat(firsts - offsets[:-1], lanes) + np.arange(offsets[-1])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), tiles.astype(np.int32))
+
+    def journeys(self, is_due: np.ndarray, draws: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+        """For each share that has a due cell: its visitors' rows, each one's tile, and the cells it wants there."""
+        for region in np.unique(self._regions[is_due.any(axis=0)]):
+            members = np.flatnonzero(self._regions == region).astype(np.int32)
+            visitors, columns = is_due[:, members].nonzero()
+            rows, starts = np.unique(visitors, return_index=True)
+            wanted = pa.ListArray.from_arrays(np.append(starts, len(columns)).astype(np.int32), members[columns])
+            lanes = self._lanes[region]
+            for share in range(self._shares[region]):
+                yield rows, self._firsts[region] + share * lanes + draws[rows] % lanes, wanted

@@ -58,7 +58,13 @@ def _principal_axes(covariance: np.ndarray) -> np.ndarray:
 
 
 def neighbour_map(
-    df: DataFrame, vector: str, neighbours: int = 10, seed: int = 0, tolerance: float = 0.01, max_rounds: int = 50
+    df: DataFrame,
+    vector: str,
+    neighbours: int = 10,
+    seed: int = 0,
+    tolerance: float = 0.01,
+    max_rounds: int = 50,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """Add ``x`` and ``y`` of a non-linear layout in which near vectors stay near. Equal vectors share a point.
 
@@ -66,13 +72,15 @@ def neighbour_map(
     to where their nearest neighbours want them, by stress majorization along those edges (Gansner, Koren and North,
     2004), as one join and one aggregate. The layout is done when the points move by less than ``tolerance`` on average,
     and fails if that takes more than ``max_rounds`` of four steps. Distances between far groups mean little.
+    ``min_recall`` is the share of true neighbours to find, and 1 asks for all of them.
     """
     points = materialize(df.select(F.xxhash64(vector).alias("node"), F.col(vector).alias("vector")).distinct())
     placed = materialize(principal_coordinates(points, "vector").drop("vector"))
     n_points, spread = placed.agg(F.count("*"), F.sqrt(F.avg(F.expr("x * x + y * y")))).first()
     if spread:
         placed = placed.withColumns({axis: F.round(F.col(axis) / spread, 6) for axis in "xy"})
-        springs = materialize(_springs(points, nearest_neighbours(points, neighbours, seed=seed), n_points**-0.5 / 2))
+        graph = nearest_neighbours(points, neighbours, min_recall=min_recall, seed=seed)
+        springs = materialize(_springs(points, graph.edges, n_points**-0.5 / 2))
         placed = _settle(placed, springs, tolerance, max_rounds)
     located = placed.select(F.col("node").alias("_node"), "x", "y")
     return join_per_key(df.withColumn("_node", F.xxhash64(vector)), located, ["_node"]).drop("_node")
@@ -81,8 +89,8 @@ def neighbour_map(
 def _springs(points: DataFrame, edges: DataFrame, spacing: float) -> DataFrame:
     """Each edge with the ``length`` that it should get and its ``pull``, and at place 0 an edge to the point itself."""
     of_node = Window.partitionBy("node")
-    yardstick = F.max(F.when(F.col("place") <= _YARDSTICK_PLACE, F.col("gap"))).over(of_node)
-    relative = edges.withColumn("stretch", F.zeroifnull(F.try_divide("gap", yardstick)))
+    yardstick = F.max(F.when(F.col("place") <= _YARDSTICK_PLACE, F.col("distance"))).over(of_node)
+    relative = edges.withColumn("stretch", F.zeroifnull(F.try_divide("distance", yardstick)))
     affinity = F.exp(-2 * F.col("stretch") ** 2)
     springs = relative.withColumns(
         {"pull": (1 - _INERTIA) * affinity / F.sum(affinity).over(of_node), "length": spacing * F.col("stretch")}

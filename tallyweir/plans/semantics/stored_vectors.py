@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.clustering import cluster_vectors
+from tallyweir.operators.neighbours import nearest_neighbours
 from tallyweir.operators.projection import principal_coordinates
 from tallyweir.operators.vectors import is_usable_vector
 from tallyweir.sources.tables import read_table
@@ -20,3 +21,19 @@ def projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undamaged vectors on their first two principal axes, with their labels."""
     stored = read_table(spark, data_dir, "embeddings")
     return principal_coordinates(stored.where(is_usable_vector(stored, "embedding")), "embedding").drop("embedding")
+
+
+def neighbours(spark: SparkSession, data_dir: str, k: int = 15, min_recall: float = 0.9) -> DataFrame:
+    """Each undamaged vector's ``k`` nearest others, of which at least the share ``min_recall`` are the true ones.
+
+    The measured share goes to the log.
+    """
+    stored = read_table(spark, data_dir, "embeddings")
+    usable = stored.where(is_usable_vector(stored, "embedding"))
+    edges = nearest_neighbours(usable, k, "vec_id", "embedding", min_recall).edges
+    return edges.withColumnsRenamed({"node": "vec_id", "other": "neighbour_id"})
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Each undamaged vector's true ``k`` nearest others."""
+    return neighbours(spark, data_dir, k, min_recall=1)
