@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key dominates, and that broadcast only what they have measured."""
 
 import math
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +9,19 @@ from pyspark.sql.types import AtomicType, BinaryType, DateType, NumericType, Str
 
 from tallyweir.functions.columns import named
 from tallyweir.operators.reshaping import union_all
-from tallyweir.runtime import materialize, shuffle_width
+from tallyweir.runtime import byte_setting, materialize, shuffle_width
 
 _WORD_BYTES = 8
 _SALTED_PIECES_PER_PARTITION = 8
 _SKEW_SAMPLE = 0.01
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner, left, semi or anti join on columns of the same name, in which null equals null."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | bool = True
+) -> DataFrame:
+    """Inner, left, semi or anti join on columns of the same name, in which null equals null, where ``also`` holds."""
     twins = {key: f"_right_key_{number}" for number, key in enumerate(keys)}
-    condition = [named(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    condition = [F.lit(also), *(named(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
@@ -128,9 +129,7 @@ def _field_bytes(field: StructField) -> Column | int:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

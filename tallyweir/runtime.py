@@ -1,9 +1,11 @@
 """The Spark session, and the shared folder in which jobs keep their intermediate results."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,42 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10MB`` in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+@contextmanager
+def planner_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. Other threads see them too, so they must not affect any result."""
+    originals = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in originals.items():
+            spark.conf.set(name, value)
+
+
+def scan_with(
+    spark: SparkSession, settings: Mapping[str, object], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """Read files with settings of their own for how they are split, which hold whenever the result is used.
+
+    A scan takes those from the session that defined it. So it is defined in a new one, and handed over as a view.
+    """
+    sibling, view = spark.newSession(), f"scan_{uuid.uuid4().hex}"
+    for name, value in settings.items():
+        sibling.conf.set(name, str(value))
+    read(sibling).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -1,21 +1,30 @@
 """CSV files with a header, written and read so that every value comes back exactly."""
 
 import csv
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, NumericType, StringType, StructField, StructType
 
 from tallyweir.functions.columns import named, text_columns
 from tallyweir.operators.cleaning import convert_columns, require_columns
 from tallyweir.operators.reshaping import small_table
+from tallyweir.runtime import byte_setting
 from tallyweir.sources import files
+from tallyweir.sources.csv_pieces import LOCATION, locate_records
 
 LATIN_1 = "ISO-8859-1"
-# A file whose records may span lines cannot be split, so no file may grow without bound.
+# Spark's reader cannot split a file whose records may span lines, so no file may grow without bound.
 _MAX_ROWS_PER_FILE = 2_000_000
 _MAX_FILE_BYTES = 1 << 41
+# Finding its records takes two more passes over a file, which pays once this many tasks can share it.
+_SPLITS_WORTH_LOCATING = 4
 # Spark's increasing ids count a task's rows in this many low bits.
 _TASK_ROW_BITS = 33
 # Spark reads both a blank field and "" as null unless null is given another spelling. This one is made of
@@ -28,8 +37,9 @@ class CsvFormat:
     """A CSV dialect. Fields are quoted with double quotes, and inner quotes are doubled.
 
     With ``keep_empty``, ``""`` is read as the empty string and only a blank field as null; otherwise both are
-    null, as is ``null_token``. ``quote_all`` writes null as ``""``, so it goes without ``keep_empty``. If no value
-    holds a line break, turning ``multi_line`` off lets many tasks share one large file.
+    null, as is ``null_token``. ``quote_all`` quotes every field, and ``quote_text`` all but numbers. Both write null as
+    ``""``, so they go without ``keep_empty``. If no value holds a line break, turning ``multi_line`` off lets many
+    tasks share one large file without first locating its records.
     """
 
     separator: str = ","
@@ -39,6 +49,7 @@ class CsvFormat:
     keep_empty: bool = True
     null_token: str = ""
     multi_line: bool = True
+    quote_text: bool = False
 
     def options(self) -> dict[str, object]:
         """The options that Spark's reader and writer share."""
@@ -69,11 +80,52 @@ def write_csv(df: DataFrame, path: str, dialect: CsvFormat = COMMA_CSV) -> DataF
     fields = convert_columns(flat, times, lambda time: time.cast("string"))
     if dialect.encoding == LATIN_1:
         fields = convert_columns(fields, text_columns(flat), lambda text: F.regexp_replace(text, r"[^\x00-\xFF]", "?"))
-    writer = fields.write.options(**dialect.options(), maxRecordsPerFile=_MAX_ROWS_PER_FILE)
-    writer.csv(path, quoteAll=dialect.quote_all)
+    if dialect.quote_text:
+        _write_with_quoted_text(fields, path, dialect)
+    else:
+        writer = fields.write.options(**dialect.options(), maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+        writer.csv(path, quoteAll=dialect.quote_all)
     return _reader(df.sparkSession, dialect).schema(flat.schema).csv(path)
 
 
+def quoted(text: Column) -> Column:
+    """A text in double quotes, with its own doubled. Null is quoted like the empty text."""
+    return F.concat(F.lit('"'), F.coalesce(F.replace(text, F.lit('"'), F.lit('""')), F.lit("")), F.lit('"'))
+
+
+def quoted_text_record(fields: Sequence[StructField], separator: str = ",") -> Column:
+    """A row as a record without its line end, in which numbers are bare and all else, null included, is quoted."""
+
+    def written(field: StructField) -> Column:
+        text = named(field.name).cast("string")
+        return F.coalesce(text, quoted(text)) if isinstance(field.dataType, NumericType) else quoted(text)
+
+    return F.concat_ws(separator, *map(written, fields))
+
+
+def _write_with_quoted_text(df: DataFrame, path: str, dialect: CsvFormat) -> None:
+    """Spark's CSV writer lacks this way of quoting. So records are written as text, a file's first after the header."""
+    names = ['"' + name.replace('"', '""') + '"' for name in df.columns]
+    header, line_end = dialect.separator.join(names).encode(dialect.encoding), dialect.line_end.encode()
+
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_written = 0
+        for batch in batches:
+            opens_file = (n_written + np.arange(len(batch))) % _MAX_ROWS_PER_FILE == 0
+            openings = pc.if_else(opens_file, header + line_end, b"")
+            yield pa.record_batch({"line": pc.binary_join_element_wise(openings, batch["line"], b"")})
+            n_written += len(batch)
+
+    def write(lines: DataFrame, mode: str) -> None:
+        writer = lines.select(F.col("line").cast("string")).write.mode(mode)
+        writer.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).text(path, lineSep=dialect.line_end)
+
+    records = df.select(F.encode(quoted_text_record(df.schema, dialect.separator), dialect.encoding).alias("line"))
+    write(records.mapInArrow(with_headers, "line binary"), "error")
+    if not _first_line(df.sparkSession, path, dialect.encoding):
+        write(small_table(df.sparkSession, [(header,)], "line binary"), "append")
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -89,33 +141,85 @@ def read_csv(
     it is filled with numbers that rise along each file, and from file to file in the order of their names.
 
     With ``missing_ok``, a path that doesn't exist is an empty table. Anything unreadable fails, so a damaged dataset
-    never passes for an empty one.
+    never passes for an empty one. A single file of several splits is shared out by :func:`read_csv_in_pieces`.
     """
     if missing_ok and not files.exists(spark, path):
         return small_table(spark, [], schema)
+    declared = StructType.fromDDL(schema)
+    dialect, layout, found = _match_header(spark, path, declared, dialect, optional=position)
+    large = _SPLITS_WORTH_LOCATING * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if in_pieces := dialect.multi_line and files.file_size(spark, path) >= large:
+        records = _parsed_records(spark, path, layout, dialect)
+        parsed = records.select("fields.*", F.col("record_no").alias("_record_no"))
+    else:
+        parsed = _reader(spark, dialect).schema(layout).csv(path)
+    columns = [named(spelling).alias(name) for name, spelling in found.items()]
+    if position not in declared.names or position in found:
+        rows = parsed.select(*columns)
+    elif in_pieces:
+        rows = parsed.select(*columns, (F.col("_record_no") - 1).alias(position))
+    else:
+        rows = _with_position(parsed.select(*columns), position)
+    return rows.select(*map(named, declared.names))
+
+
+def read_csv_in_pieces(
+    spark: SparkSession, path: str, schema: str, dialect: CsvFormat = COMMA_CSV, piece_bytes: int | None = None
+) -> DataFrame:
+    """Read like :func:`read_csv`, with many tasks to a file even where values span lines, and tell where each row lay.
+
+    That is the struct ``location``, with the fields of :func:`locate_records`; ``record_no`` is 1 after the header.
+    Quotes must follow RFC 4180. A stray one that would join two records is an error.
+    """
+    dialect, layout, found = _match_header(spark, path, StructType.fromDDL(schema), dialect)
+    columns = [F.col("fields")[spelling].alias(name) for name, spelling in found.items()]
+    records = _parsed_records(spark, path, layout, dialect, piece_bytes)
+    return records.select(*columns, F.struct(*LOCATION).alias("location"))
+
+
+def _match_header(
+    spark: SparkSession, path: str, declared: StructType, dialect: CsvFormat, optional: str | None = None
+) -> tuple[CsvFormat, StructType, dict[str, str]]:
+    """The dialect with the file's line end, all the file's columns, and how it spells each declared one."""
     first_line = _first_line(spark, path, dialect.encoding)
     header = next(csv.reader([first_line], delimiter=dialect.separator))
-    dialect = replace(dialect, line_end="\r\n" if first_line.endswith("\r") else "\n")
-
-    declared = StructType.fromDDL(schema)
     spellings = {_simplified(name): name for name in header}
     found = {name: spellings[_simplified(name)] for name in declared.names if _simplified(name) in spellings}
-    require_columns(found, [name for name in declared.names if name != position])
+    require_columns(found, [name for name in declared.names if name != optional])
     types = {spelling: declared[name].dataType for name, spelling in found.items()}
     layout = StructType([StructField(spelling, types.get(spelling, StringType())) for spelling in header])
-    parsed = _reader(spark, dialect).schema(layout).csv(path)
-    rows = parsed.select(*[named(spelling).alias(name) for name, spelling in found.items()])
-    if position in declared.names and position not in found:
-        rows = _with_position(rows, position)
-    return rows.select(*map(named, declared.names))
+    return replace(dialect, line_end="\r\n" if first_line.endswith("\r") else "\n"), layout, found
+
+
+def _parsed_records(
+    spark: SparkSession, path: str, layout: StructType, dialect: CsvFormat, piece_bytes: int | None = None
+) -> DataFrame:
+    """The located records after the header, with their ``fields``. Blank lines are none."""
+    text = F.decode("record", dialect.encoding)
+    if dialect.line_end == "\r\n":
+        text = F.rtrim(text, F.lit("\r"))
+    records = locate_records(spark, path, piece_bytes).where(F.col("record_no") > 0)
+    records = records.where(F.col("record") != dialect.line_end[:-1].encode()).withColumn("text", text)
+
+    separator, text = re.escape(dialect.separator), F.col("text")
+    field = rf'(?:(?:"[^"]*+")++|[^"{separator}]*+)'
+    is_sound = ~text.contains("\n") | text.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+    complaint = F.format_string("The record in line %d of %s has a stray quote.", "first_line", "file")
+    options = {name: str(value) for name, value in _reading_options(dialect).items() if name != "lineSep"}
+    columns = ", ".join(f"`{column.name.replace('`', '``')}` {column.dataType.simpleString()}" for column in layout)
+    checked = F.when(is_sound, text).otherwise(F.raise_error(complaint))
+    return records.select(*LOCATION, F.from_csv(checked, columns, options).alias("fields"))
+
+
+def _place_in_task() -> Column:
+    return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _TASK_ROW_BITS)
 
 
 def _with_position(rows: DataFrame, position: str) -> DataFrame:
     """Number rows by their file's place in the listing, the byte at which their split starts, and their place in it."""
     listing = [(name, number * _MAX_FILE_BYTES) for number, name in enumerate(sorted(rows.inputFiles()))]
     file_starts = small_table(rows.sparkSession, listing, "_file string, _file_start bigint")
-    in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _TASK_ROW_BITS)
-    located = rows.withColumns({"_file": F.input_file_name(), position: F.input_file_block_start() + in_task})
+    located = rows.withColumns({"_file": F.input_file_name(), position: F.input_file_block_start() + _place_in_task()})
     file_start = F.coalesce("_file_start", F.raise_error("A file was read that the listing lacks."))
     return located.join(F.broadcast(file_starts), "_file", "left").withColumn(position, file_start + named(position))
 
@@ -130,13 +234,14 @@ def _simplified(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def _reader(spark: SparkSession, dialect: CsvFormat) -> DataFrameReader:
-    return spark.read.options(
-        **dialect.options(),
-        multiLine=dialect.multi_line,
-        mode="FAILFAST",
-        enforceSchema=False,
-        nullValue=_UNUSED_NULL_SPELLING if dialect.keep_empty else dialect.null_token,
+def _reading_options(dialect: CsvFormat) -> dict[str, object]:
+    return dialect.options() | {
+        "mode": "FAILFAST",
+        "nullValue": _UNUSED_NULL_SPELLING if dialect.keep_empty else dialect.null_token,
         # Left unset, this is the NUL character, which the parser would then drop from values that hold quotes.
-        charToEscapeQuoteEscaping='"',
-    )
+        "charToEscapeQuoteEscaping": '"',
+    }
+
+
+def _reader(spark: SparkSession, dialect: CsvFormat) -> DataFrameReader:
+    return spark.read.options(**_reading_options(dialect), multiLine=dialect.multi_line, enforceSchema=False)

@@ -23,12 +23,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at ``path``; 0 for a folder or anything else."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
+
+
 def resolve(spark: SparkSession, path: str) -> str:
     """The full address of an existing file or folder, which means the same from any working directory."""
     system, location = _locate(spark, path)
     return system.resolvePath(location).toString()
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The full address of a path that needn't exist yet."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if it doesn't exist."""
     system, location = _locate(spark, path)
