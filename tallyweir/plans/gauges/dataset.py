@@ -50,12 +50,15 @@ def is_flood(level: str = LEVEL) -> Column:
     return threshold_flag(level, FLOOD_LEVEL_MM)
 
 
+def with_types(feed: DataFrame) -> DataFrame:
+    """Delivered records under English names and with parsed dates and levels."""
+    records = cleaning.coerce_datetime(cleaning.rename_columns(feed, FIELD_NAMES), [DAY], keep_time=False)
+    return cleaning.coerce_numeric(cleaning.coerce_datetime(records, ["data_production_date"]), [LEVEL])
+
+
 def typed_records(feed: DataFrame) -> DataFrame:
-    """The daily maxima among delivered records, under English names and with parsed dates and levels."""
-    records = cleaning.rename_columns(feed, FIELD_NAMES).where(F.col("metric_code") == DAILY_MAXIMUM_METRIC)
-    records = cleaning.coerce_datetime(records, [DAY], keep_time=False)
-    records = cleaning.coerce_datetime(records, ["data_production_date"])
-    return cleaning.coerce_numeric(records, [LEVEL])
+    """The daily maxima among delivered records, :func:`with_types`."""
+    return with_types(feed).where(F.col("metric_code") == DAILY_MAXIMUM_METRIC)
 
 
 def accepted_records(feed: DataFrame, stations: DataFrame) -> DataFrame:

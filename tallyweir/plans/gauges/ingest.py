@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,9 +76,14 @@ def failed_downloads(spark: SparkSession, data_dir: str, run_date: date = REPORT
 
 def as_feed(download: Download) -> DataFrame:
     """Downloaded records with the fields and types of the delivered feed."""
-    records = download.records.select("record.*").withColumn("resultat_obs_elab", F.to_json("resultat_obs_elab"))
-    fields = [field for field in StructType.fromDDL(SCHEMAS["gauge_feed"]) if field.name in records.columns]
-    return records.select(*[F.col(field.name).try_cast(field.dataType) for field in fields])
+    return download.records.select(*feed_fields(F.col("record")))
+
+
+def feed_fields(record: Column) -> list[Column]:
+    """The fields of a record from a page, with the types that they have in the delivered feed."""
+    texts = record.withField("resultat_obs_elab", F.to_json(record.resultat_obs_elab))
+    fields = [field for field in StructType.fromDDL(SCHEMAS["gauge_feed"]) if field.name != "feed_seq"]
+    return [texts[field.name].try_cast(field.dataType).alias(field.name) for field in fields]
 
 
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:

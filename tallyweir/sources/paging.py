@@ -25,7 +25,7 @@ from tallyweir.runtime import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
-HTTP_OK = 200
+HTTP_OK, HTTP_NOT_FOUND = 200, 404
 _STRICT_JSON = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -38,6 +38,10 @@ class CursorProtocol:
     date_field: str
     list_field: str = "data"
 
+    def answer(self) -> Column:
+        """The dates of a page's records; null if the page is unusable."""
+        return _answer(f"{self.list_field} array<struct<{self.date_field} string>>")
+
 
 @dataclass(frozen=True)
 class OffsetProtocol:
@@ -55,6 +59,14 @@ class OffsetProtocol:
         """The offsets that can be asked for."""
         return range(0, self.ceiling - self.page_size, self.page_size)
 
+    def answer(self) -> Column:
+        """A page's total and its records, without their fields; null if the page is unusable."""
+        return _answer(f"{self.total_field} string, {self.list_field} array<struct<>>")
+
+    def announced(self, answer: Column) -> Column:
+        """How many records an :meth:`answer` says that its list has, which is 0 unless it gives a number."""
+        return F.when(answer.isNotNull(), F.coalesce(parse_number(answer[self.total_field]), F.lit(0)))
+
 
 @dataclass(frozen=True)
 class Download:
@@ -89,7 +101,7 @@ def read_cursor_pages(pages: DataFrame, protocol: CursorProtocol, start: date |
     before ``run_date``. It has failed at a cursor without a usable answer. ``start`` may be one of the protocol's keys.
     """
     yesterday = run_date - timedelta(days=1)
-    answered = pages.withColumn("answer", _answer(f"{protocol.list_field} array<struct<{protocol.date_field} string>>"))
+    answered = pages.withColumn("answer", protocol.answer())
     listed = F.col("answer")[protocol.list_field]
     latest = F.array_max(F.transform(listed, lambda record: parse_day(record[protocol.date_field], allow_time=False)))
     goes_on = (F.size(listed) >= F.col("page_size")) & (latest >= F.col("cursor_date")) & (latest < yesterday)
@@ -110,16 +122,14 @@ def read_offset_pages(pages: DataFrame, protocol: OffsetProtocol) -> Download:
     A download is complete at an empty page or once it has as many records as a page announces. It has failed at an
     offset without a usable answer, and is capped if it runs into the ceiling.
     """
-    # Here records are only counted, so none of their fields is asked for.
-    fields = f"{protocol.total_field} string, {protocol.list_field} array<struct<>>"
     offset, last_offset = F.col("page_offset"), protocol.offsets[-1]
     answers = _first_answers(
-        pages.withColumn("answer", _answer(fields)),
+        pages.withColumn("answer", protocol.answer()),
         protocol.keys,
         position=offset,
         reachable=F.array_contains(F.sequence(F.lit(0), F.lit(last_offset), F.lit(protocol.page_size)), offset),
         n_records=F.coalesce(F.array_size(F.col("answer")[protocol.list_field]), F.lit(0)),
-        announced=F.coalesce(parse_number(F.col("answer")[protocol.total_field]), F.lit(0)),
+        announced=protocol.announced(F.col("answer")),
     )
     taken = F.sum("n_records").over(Window.partitionBy(*protocol.keys).orderBy("position"))
     goes_on = (F.col("n_records") > 0) & (taken < F.col("announced"))
@@ -132,6 +142,13 @@ def read_offset_pages(pages: DataFrame, protocol: OffsetProtocol) -> Download:
     return _download(pages, protocol, _follow(links, protocol.keys, F.lit(0)).withColumn("outcome", outcome))
 
 
+def page_records(pages: DataFrame, protocol: CursorProtocol | OffsetProtocol) -> DataFrame:
+    """Each ``record`` of the usable pages, with its ``record_no`` from 1 and the page's columns but for the answer."""
+    listed = _answer(f"{protocol.list_field} array<struct<{protocol.record_schema}>>")[protocol.list_field]
+    records = pages.select("*", F.posexplode(listed).alias("record_no", "record")).drop("http_status", "body")
+    return records.withColumn("record_no", F.col("record_no") + 1)
+
+
 def _answer(fields: str) -> Column:
     """The declared fields of a successful answer whose body is one whole JSON object; else null."""
     # Spark ignores whatever follows a document's first value. Inside a wrapper, that is a syntax error or a second
@@ -192,9 +209,4 @@ def _walk(links: list[dict], position: date | int | None) -> dict:
 def _download(pages: DataFrame, protocol: CursorProtocol | OffsetProtocol, walks: DataFrame) -> Download:
     walks = materialize(walks)
     reached = pages.join(walks.select(F.explode("page_ids").alias("page_id"), "outcome"), "page_id")
-    listed = _answer(f"{protocol.list_field} array<struct<{protocol.record_schema}>>")[protocol.list_field]
-    records = reached.select("*", F.posexplode(listed).alias("record_no", "record")).drop("http_status", "body")
-    return Download(
-        records=records.withColumn("record_no", F.col("record_no") + 1),
-        unfinished=walks.where(F.col("outcome") != "complete").drop("page_ids"),
-    )
+    return Download(page_records(reached, protocol), walks.where(F.col("outcome") != "complete").drop("page_ids"))

@@ -4,14 +4,16 @@ Downloads run side by side, each page after page. They read just enough of an an
 :mod:`tallyweir.sources.paging` then takes the records from the table, as it would from an archive.
 """
 
+import itertools
 import json
 import math
 import re
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -26,10 +28,14 @@ from pyspark.sql.types import StructType
 from tallyweir.runtime import materialize
 from tallyweir.sources.paging import HTTP_OK, CursorProtocol, OffsetProtocol
 
-# Takes the columns of a request and gives the HTTP status and the body; both are None if there was no answer.
-Transport = Callable[[Mapping[str, object]], tuple[int | None, str | None]]
+# The HTTP status and the body, both None if there was no answer. A recording adds what else it knows of the page.
+Answer = tuple[int | None, str | None] | tuple[int | None, str | None, Mapping[str, object]]
+# Takes the columns of a request.
+Transport = Callable[[Mapping[str, object]], Answer]
 
 CONNECTIONS = 8
+CURSOR_PAGE_SIZE = 20_000
+ALL_FIELDS = "*"
 _DECIMAL = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
 _RETRIED_STATUSES = {None, 429, 500, 502, 503, 504}
 
@@ -70,21 +76,14 @@ def record_cursor_pages(
     protocol: CursorProtocol,
     transport: Transport,
     run_date: date,
-    page_size: int = 20_000,
+    page_size: int = CURSOR_PAGE_SIZE,
     connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Download each row of ``series`` from its ``start_date`` up to the day before ``run_date``."""
 
     def pages_of(request: dict) -> Iterator[dict]:
-        cursor = request["start_date"]
-        while True:
-            page = _ask(transport, request | {"cursor_date": cursor, "page_size": page_size})
-            yield page
-            records = _listed(_document(page), protocol.list_field)
-            latest = max(_days(records, protocol.date_field), default=date.min)
-            if len(records) < page_size or not cursor <= latest < run_date - timedelta(days=1):
-                return
-            cursor = latest + timedelta(days=1)
+        first = request | {"cursor_date": request["start_date"]}
+        return (page for page, _, _ in walk_cursor(first, protocol, transport, run_date, page_size))
 
     return _record(series, pages_of, "cursor_date date, page_size int", connections)
 
@@ -93,36 +92,70 @@ def record_offset_pages(
     lists: DataFrame, protocol: OffsetProtocol, transport: Transport, connections: int = CONNECTIONS
 ) -> DataFrame:
     """Download each row of ``lists`` until it has as many records as the service announces."""
+    pages_of = partial(walk_offsets, protocol=protocol, transport=transport)
+    return _record(lists, pages_of, "page_offset int, page_size int", connections)
 
-    def pages_of(request: dict) -> Iterator[dict]:
-        taken = 0
-        for offset in protocol.offsets:
-            page = _ask(transport, request | {"page_offset": offset, "page_size": protocol.page_size})
-            yield page
-            document = _document(page)
-            records = _listed(document, protocol.list_field)
-            taken += len(records)
-            if not records or taken >= _announced(document.get(protocol.total_field)):
-                return
 
-    return _record(lists, pages_of, "page_offset int, page_size int", connections)
+def walk_cursor(
+    request: dict, protocol: CursorProtocol, transport: Transport, run_date: date, page_size: int
+) -> Iterator[tuple[dict, str, date]]:
+    """Ask for one series' pages from the request's ``cursor_date`` on.
+
+    With each page come the state of the download after it, open, complete or failed, and the cursor to go on from.
+    """
+    cursor, outcome, yesterday = request["cursor_date"], "open", run_date - timedelta(days=1)
+    while outcome == "open":
+        page = _ask(transport, request | {"cursor_date": cursor, "page_size": page_size})
+        if (document := _document(page, protocol.list_field)) is None:
+            outcome = "failed"
+        else:
+            records = document[protocol.list_field]
+            latest = max(_days(records, protocol.date_field), default=date.min)
+            if len(records) < page["page_size"] or not cursor <= latest < yesterday:
+                outcome = "complete"
+            cursor = max(cursor, min(latest, yesterday) + timedelta(days=1))
+        yield page, outcome, cursor
+
+
+def walk_offsets(
+    request: dict,
+    protocol: OffsetProtocol,
+    transport: Transport,
+    fields: Sequence[str] | None = None,
+    limit: int | None = None,
+) -> Iterator[dict]:
+    """Ask for one list's pages, with all or some ``fields`` of all or its first ``limit`` records."""
+    limit, taken = protocol.ceiling if limit is None else limit, 0
+    for offset in itertools.takewhile(lambda offset: offset < limit, protocol.offsets):
+        position = {"page_offset": offset, "page_size": min(protocol.page_size, limit - offset)}
+        page = _ask(transport, request | position | {"fields": ",".join(fields or [ALL_FIELDS])})
+        yield page
+        document = _document(page, protocol.list_field)
+        if not document or not document[protocol.list_field]:
+            return
+        taken += len(document[protocol.list_field])
+        if taken >= _announced(document.get(protocol.total_field)):
+            return
 
 
 def _ask(transport: Transport, request: dict) -> dict:
-    status, body = transport(request)
-    return request | {"http_status": status, "body": body}
+    status, body, *recorded = transport(request)
+    return request | dict(*recorded) | {"http_status": status, "body": body}
 
 
-def _document(page: dict) -> dict:
-    """The JSON object of a successful answer; empty for any other."""
+def _document(page: dict, list_field: str) -> dict | None:
+    """The JSON object of a usable answer, with an absent list as an empty one."""
     if page["http_status"] == HTTP_OK:
         with suppress(TypeError, ValueError):
-            return {**json.loads(page["body"])}
-    return {}
+            document = {**json.loads(page["body"], parse_constant=_refuse)}
+            records = [] if document.get(list_field) is None else document[list_field]
+            if isinstance(records, list) and all(isinstance(record, dict | None) for record in records):
+                return document | {list_field: records}
+    return None
 
 
-def _listed(document: dict, field: str) -> list:
-    return document[field] if isinstance(document.get(field), list) else []
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON.")
 
 
 def _announced(total: object) -> float:
@@ -143,7 +176,7 @@ def _record(
     requests: DataFrame, pages_of: Callable[[dict], Iterator[dict]], position_fields: str, connections: int
 ) -> DataFrame:
     """Run the downloads in ``connections`` tasks. The result is checkpointed, so the service is never asked again."""
-    added = StructType.fromDDL(f"{position_fields}, http_status int, body string")
+    added = StructType.fromDDL(f"{position_fields}, http_status int, body string, page_id bigint")
     schema = StructType([*requests.schema, *added])
     arrow_schema = to_arrow_schema(schema)
 
@@ -154,4 +187,4 @@ def _record(
                     yield pa.RecordBatch.from_pylist([page], arrow_schema)
 
     pages = requests.repartition(connections).mapInArrow(download, schema)
-    return materialize(pages.select(F.monotonically_increasing_id().alias("page_id"), "*"))
+    return materialize(pages.withColumn("page_id", F.coalesce("page_id", F.monotonically_increasing_id())))
