@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.plans.loans import dataset, ingest
-from tallyweir.plans.loans.dataset import COLUMNS, FIRST_YEAR
+from tallyweir.plans.loans.dataset import COLUMNS
 from tallyweir.runtime import materialize, side_by_side
 from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, write_csv
-from tallyweir.sources.paging import read_offset_pages
-from tallyweir.sources.recording import CONNECTIONS, Transport, record_offset_pages
+from tallyweir.sources.recording import CONNECTIONS, Transport
 from tallyweir.sources.tables import parquet_copy, write_parquet
 from tallyweir.sources.versions import DatasetInfo, PublishedCsv, RefreshResult, Versions, dataset_manifest
+from tallyweir.sources.yearly_lists import YearlyLists
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +46,12 @@ def live_feed(
     allow_partial: bool = False,
     connections: int = CONNECTIONS,
 ) -> FeedSource:
-    """A source that downloads the yearly lists of each ``dataset_id`` and ``media_type`` in a catalogue."""
+    """A source that probes each ``dataset_id`` and ``media_type`` of a catalogue, and downloads only the new lists."""
 
     def download_from(first_years: Mapping[str, int]) -> DataFrame:
-        first = F.coalesce(*[F.when(F.col("media_type") == kind, year) for kind, year in first_years.items()])
-        years = F.when(first <= last_year, F.sequence(first, F.lit(last_year)))
-        lists = catalogue.select("dataset_id", "media_type", F.explode(years).alias("list_year"))
-        download = read_offset_pages(record_offset_pages(lists, ingest.PORTAL, transport, connections), ingest.PORTAL)
+        years = range(min(first_years.values()), last_year + 1)
+        portal = YearlyLists(catalogue.select("dataset_id", "media_type"), ingest.PORTAL, transport, years, connections)
+        download = portal.fetch_new("media_type", first_years, ingest.PROBE_FIELD).download
         download.check(allow_partial)
         return ingest.as_feed(download)
 
@@ -98,7 +97,7 @@ def refresh_loans(
 
 def _fetch_missing_years(source: FeedSource, stored: DataFrame) -> tuple[dict[str, list[int]], DataFrame]:
     latest = materialize(ingest.latest_years(stored))
-    feed = source({kind: FIRST_YEAR if year is None else year + 1 for kind, year in latest.collect()})
+    feed = source(ingest.first_missing_years(latest))
     plan = {row.media_type: row.missing_years for row in ingest.plan_years(latest, feed).collect()}
     log.info("Planned years: %s", plan)
     year = ingest.listed_year()

@@ -1,5 +1,7 @@
 """The loans dataset's vocabulary, and the way from a delivered record to a stored row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +50,12 @@ def is_complete() -> Column:
     return parse_whole_number("annee").isNotNull() & F.col("nbre_de_prets").isNotNull()
 
 
-def clean_records(feed: DataFrame) -> DataFrame:
-    """Delivered records as rows of the dataset, with their ``feed_seq``: realigned, complete, mended and typed."""
+def clean_records(feed: DataFrame, origin: Sequence[str] = ("feed_seq",)) -> DataFrame:
+    """Delivered records as rows of the dataset, with their ``origin``: realigned, complete, mended and typed."""
     rows = cleaning.rename_columns(realigned(feed).where(is_complete()), FIELD_NAMES)
     rows = cleaning.fix_mojibake(rows, MOJIBAKE, [name for name in FIELD_NAMES.values() if name not in _NUMBER_COLUMNS])
     rows = cleaning.coerce_numeric(rows, _NUMBER_COLUMNS, whole=True)
-    return rows.withColumn("audience", extract_code("audience", AUDIENCE_CODES)).select("feed_seq", *COLUMNS)
+    return rows.withColumn("audience", extract_code("audience", AUDIENCE_CODES)).select(*origin, *COLUMNS)
 
 
 def latest_per_item(rows: DataFrame) -> DataFrame:

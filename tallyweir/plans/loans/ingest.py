@@ -15,6 +15,8 @@ from tallyweir.sources.tables import read_table
 PORTAL = OffsetProtocol(
     keys=["dataset_id", "list_year"], record_schema=", ".join(f"{field} string" for field in FIELD_NAMES)
 )
+# The one field that is asked for to learn whether a list exists.
+PROBE_FIELD = "annee"
 
 
 def listed_year() -> Column:
@@ -27,6 +29,11 @@ def latest_years(stored: DataFrame) -> DataFrame:
     return latest_partitions(stored, "media_type", "year", MEDIA_TYPES)
 
 
+def first_missing_years(latest: DataFrame) -> dict[str, int]:
+    """The year after each of the :func:`latest_years`, or the first of all for a media type that has none."""
+    return {kind: FIRST_YEAR if year is None else year + 1 for kind, year in latest.collect()}
+
+
 def plan_years(latest: DataFrame, feed: DataFrame) -> DataFrame:
     """Add to :func:`latest_years` the consecutive newer years that a feed offers."""
     offered = feed.select("media_type", listed_year().alias("year"))
