@@ -89,3 +89,10 @@ def compound_parts(word: ColumnOrName) -> Column:
         .when(F.size(runs) > 1, runs)
         .otherwise(F.array(word))
     )
+
+
+def endings(word: ColumnOrName, shortest: Column | int = 1, longest: int | None = None) -> Column:
+    """A word's endings, from the ``shortest`` number of characters up to the ``longest`` or to the whole word."""
+    last = F.length(word) if longest is None else F.least(F.length(word), F.lit(longest))
+    lengths = F.when(last >= shortest, F.sequence(F.lit(shortest), last))
+    return F.transform(lengths, lambda length: F.right(word, length))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.text import hypernym
+from tallyweir.functions.text import hypernym, letter_tokens
 from tallyweir.operators import text
 from tallyweir.operators.joins import join_per_key
+from tallyweir.operators.lemmas import guess_lemmas
 from tallyweir.operators.ranking import best_first, is_at_max, top_rows, with_top_place
 from tallyweir.plans.lexicon.dataset import kept_entries, read_entries
 from tallyweir.sources.tables import read_stop_words, read_table
 
-_NOUN_TAGS = ("NOUN", "PROPN")
+# The tags that the first and the second word of a collocation may have.
+COLLOCATION_TAGS = (("ADJ", "NOUN", "PROPN"), ("NOUN", "PROPN"))
 
 
 def senses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,15 @@ def content_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.content_terms(read_entries(spark, data_dir), "definitions", stop_words, tags)
 
 
+def lemmatised_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`content_terms`, but with guessed lemmas for unlisted words, so that their forms count together too."""
+    words = text.count_items(read_entries(spark, data_dir), letter_tokens("definitions"), "form")
+    content = words.join(read_stop_words(spark, data_dir, "fr").toDF("form"), "form", "left_anti")
+    lemmas = guess_lemmas(content, read_table(spark, data_dir, "word_tags")).where(F.length("lemma") >= 2)
+    counts = [F.sum("occurrences").alias("occurrences"), F.count("*").alias("n_forms")]
+    return lemmas.groupBy(F.col("lemma").alias("term")).agg(*counts)
+
+
 def diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and the lexical diversity of each word's definitions."""
     entries = read_entries(spark, data_dir).select("word", "definitions")
@@ -61,5 +72,5 @@ def diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str, places: int = 50) -> DataFrame:
     """The commonest adjective-noun and noun-noun pairs."""
     tags = read_table(spark, data_dir, "word_tags")
-    pairs = text.pos_collocations(read_entries(spark, data_dir), "definitions", tags, ("ADJ", *_NOUN_TAGS), _NOUN_TAGS)
+    pairs = text.pos_collocations(read_entries(spark, data_dir), "definitions", tags, *COLLOCATION_TAGS)
     return top_rows(pairs, best_first("occurrences", "bigram"), places).select("place", "bigram", "occurrences")
