@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.strings import is_filled
-from tallyweir.operators import text
+from tallyweir.operators import sentences, text
+from tallyweir.operators.reshaping import union_sources
 from tallyweir.runtime import materialize, scratch_path, spread
-from tallyweir.sources.csv_files import LATIN_1, CsvFormat, read_csv, write_csv
-from tallyweir.sources.tables import SCHEMAS, read_stop_words, read_table, table_path, write_parquet
+from tallyweir.sources.csv_files import LATIN_1, CsvFormat, read_csv, read_csv_in_pieces, write_csv
+from tallyweir.sources.tables import SCHEMAS, parquet_copy, read_stop_words, read_table, table_path, write_parquet
 
 EXPORTED_CSV = CsvFormat(separator=";", encoding=LATIN_1, keep_empty=False)
+# The tables that hold running text, with their id and text columns.
+_CORPORA = {"game_texts": ("row_id", "text_content"), "documents": ("doc_id", "text")}
 # A piece between spaces, from its first letter to its last.
 _TERM = r"\p{L}(?:[^ ]*\p{L})?"
 
@@ -28,6 +31,17 @@ def store_corpus(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame
     return write_parquet(ingest_corpus(spark, csv_path), table_path(data_dir, "game_texts"))
 
 
+def index_records(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Read one large exported file with many tasks, and store its rows with the byte and line at which each begins.
+
+    The result is that index with the texts. It lets an editor go straight to a record, or a tool fetch just its bytes.
+    """
+    rows = read_csv_in_pieces(spark, csv_path, SCHEMAS["game_texts"], EXPORTED_CSV)
+    located = rows.select("*", "location.*").drop("location")
+    stored = write_parquet(located, f"{output_dir or scratch_path(spark, 'record-index')}/records")
+    return stored.select("row_id", "record_no", "byte_offset", "n_bytes", "first_line", "text_content")
+
+
 def process_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and measure every text, remove English stop words, and write the original and new columns as CSV.
 
@@ -41,6 +55,24 @@ def process_corpus(spark: SparkSession, data_dir: str, output_dir: str | None =
     return written.select("row_id", *[name for name in written.columns if name not in texts.columns])
 
 
+def split_corpora(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the cleaned game texts and documents into sentences, without breaking at abbreviations.
+
+    Each corpus has its own ``abbreviations``, learned from its counts. They are written with their scores, beside the
+    result, ``sentences``.
+    """
+    output_dir = output_dir or scratch_path(spark, "sentences")
+    tables = {
+        name: spread(read_table(spark, data_dir, name).select(*columns).toDF("text_id", "text"), "text_id")
+        for name, columns in _CORPORA.items()
+    }
+    cleaned = text.clean_text(union_sources(tables, "corpus"), "text").select("corpus", "text_id", "cleaned_text")
+    with parquet_copy(cleaned) as texts:
+        learned = write_parquet(sentences.learn_abbreviations(texts, "cleaned_text"), f"{output_dir}/abbreviations")
+        found = sentences.split_sentences(texts, "text_id", "cleaned_text", learned)
+        return write_parquet(found, f"{output_dir}/sentences")
+
+
 def speaker_lexicons(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """Find the words that set each speaker apart, and link speakers to the quests they speak in.
 

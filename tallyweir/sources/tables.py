@@ -45,6 +45,7 @@ SCHEMAS = {
         entry_id bigint, word string, gender string, base_form string, phonological_transcription string,
         frequency_index string, definitions string
     """,
+    "documents": "doc_id bigint, text string",
     "word_tags": "form string, lemma string, pos string",
     "stop_words": "lang string, word string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",

@@ -101,6 +101,9 @@ def odd_tables(seed: int, size: int = 160) -> dict[str, list[dict]]:
                 "label": [None, 1, 2],
             },
         ),
+        "documents": draw(
+            "doc_id", {"text": sentences("Dr. e.g. No. No end. end ... 3. é. ? [Mr.] so on it is".split(), " \n\t")}
+        ),
     }
 
 
