@@ -1,9 +1,11 @@
 """Flood episodes, record levels and suspicious readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators import timeseries
+from tallyweir.operators import extremes, timeseries
 from tallyweir.operators.outliers import group_zscore_outliers
 from tallyweir.operators.quantiles import quantile_filter
 from tallyweir.operators.ranking import extreme_rows, is_at_max, top_groups
@@ -78,3 +80,15 @@ def episode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading taken at a location during one of its floods, also by stations that stayed below the mark."""
     readings = history(spark, data_dir, LOCATION).select(LOCATION, STATION, DAY, LEVEL)
     return timeseries.rows_in_intervals(readings, flood_episodes(readings), [LOCATION], DAY)
+
+
+def return_levels(
+    spark: SparkSession, data_dir: str, periods: Sequence[int] = (10, 100), min_days: int = 300
+) -> DataFrame:
+    """Each location's levels that are reached once in so many years on average, going by its yearly maxima.
+
+    A year with levels on fewer than ``min_days`` days may have missed its flood, and doesn't count.
+    """
+    maxima = extremes.yearly_maxima(history(spark, data_dir, LOCATION), [LOCATION], DAY, LEVEL, min_days)
+    levels = extremes.return_levels(maxima, [LOCATION], {f"level_{years}y_mm": years for years in periods})
+    return levels.withColumnRenamed("record", "record_mm")
