@@ -7,6 +7,9 @@ series and year.
 
 import math
 from collections.abc import Collection, Mapping, Sequence
+from datetime import MAXYEAR, MINYEAR, date
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -178,9 +181,17 @@ def compare_calendar_years(
     return compare_years(year_vectors(readings, keys, day, value), keys, sides, interpolate)
 
 
+def in_years(day: str, years: Collection[int]) -> Column:
+    """Whether a date lies in one of ``years``. Unlike a test of its year, these ranges of dates reach the scan."""
+    known = sorted({year for year in years if MINYEAR <= year <= MAXYEAR})
+    firsts, lasts = ([year for year in known if year + step not in known] for step in (-1, 1))
+    tests = [F.col(day).between(date(first, 1, 1), date(last, 12, 31)) for first, last in zip(firsts, lasts)]
+    return reduce(or_, tests, F.lit(False))
+
+
 def rows_of_years(df: DataFrame, day: str, years: Collection[int]) -> DataFrame:
     """The rows dated in one of ``years``. Fails with the list of those years that have no row."""
-    readings = df.where(F.year(day).isin(list(years)))
+    readings = df.where(in_years(day, years))
     found = {year for (year,) in readings.select(F.year(day)).distinct().collect()}
     if unknown := sorted(set(years) - found):
         raise ValueError(f"No series has data for the years {unknown}.")

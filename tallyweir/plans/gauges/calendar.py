@@ -130,6 +130,6 @@ def compare_chosen_years(
     if chosen := [chosen] if isinstance(chosen, int) else chosen:
         readings = years.rows_of_years(readings, DAY, chosen)
     else:
-        readings = readings.where(F.year(DAY).isin(*NOTABLE_YEARS))
+        readings = readings.where(years.in_years(DAY, NOTABLE_YEARS))
     courses = years.year_courses(years.year_vectors(readings, [LOCATION], DAY, LEVEL), [LOCATION])
     return courses.withColumnsRenamed({name: f"{name}_mm" for name in ("level", "filled", "axis_min", "axis_max")})

@@ -49,6 +49,15 @@ def test_thresholds_reach_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(water_level_mm," in plan_of(floods.extreme_levels(spark, small_dir))
 
 
+def test_chosen_years_reach_the_scan_as_ranges_of_dates(spark, small_dir):
+    compared = calendar.compare_chosen_years(spark, small_dir, (2022, 2024, 2025))
+    pushed = re.search(r"PushedFilters: .*", plan_of(compared))
+    for first, last in ((2022, 2022), (2024, 2025)):
+        bounds = f"GreaterThanOrEqual(record_date,{first}-01-01),LessThanOrEqual(record_date,{last}-12-31)"
+        assert bounds in pushed[0]
+    assert "GreaterThanOrEqual(record_date,1910-01-01)" in plan_of(calendar.compare_chosen_years(spark, small_dir))
+
+
 @pytest.mark.parametrize("report", [floods.record_levels, popularity.top_lists, popularity.leaderboards])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, report):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(report(spark, small_dir)))
