@@ -13,35 +13,63 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir import plans
-from tallyweir.jobs import circulation, corpus, cycles, feed_cleaning, flood_study, gauge_refresh, lexicon, loan_refresh
+from tallyweir.jobs import (
+    annotation,
+    circulation,
+    corpus,
+    cycles,
+    feed_cleaning,
+    flood_study,
+    gauge_refresh,
+    level_forecast,
+    lexicon,
+    loan_refresh,
+    portal_harvest,
+    reverse_dictionary,
+    yearly_store,
+)
 from tallyweir.jobs.quarantine import quarantine_lexicon
 from tallyweir.operators.reshaping import small_table
+from tallyweir.plans.gauges.ingest import SERVICE
+from tallyweir.plans.loans.ingest import PORTAL, first_missing_years, latest_years
 from tallyweir.runtime import build_session
 from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, write_csv
+from tallyweir.sources.cursor_stream import CursorService
 from tallyweir.sources.files import read_json
 from tallyweir.sources.recording import CONNECTIONS, HttpTransport
-from tallyweir.sources.tables import DataFolder, read_parquet, write_parquet
+from tallyweir.sources.tables import DataFolder, read_parquet, read_table, write_parquet
 from tallyweir.sources.versions import DatasetInfo, PublishedCsv
+from tallyweir.sources.yearly_lists import YearlyLists
 from tallyweir.streaming import gauges as gauge_streams
 from tallyweir.streaming import loans as loan_streams
 from tallyweir.streaming.landing import Landing
+from tallyweir.streaming.service import follow_recorded_service, follow_service
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
 
+_GAUGE_URL_FIELDS = "{station_code}, {cursor_date} and {page_size}"
+_LOAN_URL_FIELDS = "{dataset_id}, {list_year}, {page_offset}, {page_size} and {fields}"
 # Jobs that take one input path and one output folder, and what their input is.
 _FILE_JOBS = {
     "flood-study": (flood_study.run_flood_study, "the published gauge CSV"),
+    "yearly-store": (yearly_store.update_yearly_store, "a data folder"),
+    "forecast-levels": (level_forecast.forecast_levels, "a data folder"),
     "circulation-report": (circulation.run_circulation_report, "the published CSV of loans"),
     "clean-loan-feed": (feed_cleaning.clean_loan_feed, "a data folder"),
     "convert-feeds": (feed_cleaning.convert_feeds, "a data folder"),
     "ingest-corpus": (corpus.store_corpus, "the exported Latin-1 files"),
+    "index-records": (corpus.index_records, "one large exported Latin-1 file"),
+    "split-sentences": (corpus.split_corpora, "a data folder"),
     "process-corpus": (corpus.process_corpus, "a data folder"),
     "speaker-lexicons": (corpus.speaker_lexicons, "a data folder"),
     "quarantine-lexicon": (quarantine_lexicon, "a data folder"),
     "enrich-lexicon": (lexicon.enrich_lexicon, "the word list CSV"),
     "lexicon-features": (lexicon.export_features, "a data folder"),
+    "reverse-index": (reverse_dictionary.publish_reverse_index, "a data folder"),
+    "lemmatise": (annotation.lemmatise_definitions, "a data folder"),
+    "tag-definitions": (annotation.tag_definitions, "a data folder"),
 }
 
 
@@ -91,7 +119,15 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     if absent := [version.path for version in versions if not version.location()]:
         raise FileNotFoundError(f"Nothing is published at {absent}.")
     tables = DataFolder(options.data_dir, {version.table: version.read() for version in versions})
-    result = report(spark, tables, **settings)
+    _deliver(report(spark, tables, **settings), options)
+
+
+def _words_ending(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Look up the words with an ending in a reverse index."""
+    _deliver(reverse_dictionary.words_ending_with(spark, options.index, options.ending).orderBy("place"), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         {"parquet": write_parquet, "csv": write_csv}[options.format](result, options.output)
     else:
@@ -169,10 +205,7 @@ def _refresh_gauges(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh_loans(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the newest yearly lists to the loans dataset and publish its next version."""
     if options.url:
-        if not options.list:
-            raise ValueError("--url needs at least one --list.")
-        catalogue = small_table(spark, options.list, "dataset_id string, media_type string")
-        transport, last_year = HttpTransport(options.url), options.run_date.year
+        catalogue, transport, last_year = _catalogue(spark, options), HttpTransport(options.url), options.run_date.year
         source = loan_refresh.live_feed(catalogue, transport, last_year, options.allow_partial, options.connections)
     else:
         source = loan_refresh.landed_feed(read_parquet(spark, options.feed, "loan_feed"))
@@ -194,6 +227,32 @@ def _refresh_loans(spark: SparkSession, options: argparse.Namespace) -> None:
         refresh()
 
 
+def _harvest_loans(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Probe the portal for the years after the stored ones, and publish their lists cleaned."""
+    if not options.url:
+        portal_harvest.harvest_recorded_portal(spark, options.data_dir, options.output)
+        return
+    first_years = first_missing_years(latest_years(read_table(spark, options.data_dir, "loan_history")))
+    years = range(min(first_years.values()), options.run_date.year + 1)
+    portal = YearlyLists(_catalogue(spark, options), PORTAL, HttpTransport(options.url), years, options.connections)
+    portal_harvest.harvest_portal(portal, first_years, options.output)
+
+
+def _catalogue(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if not options.list:
+        raise ValueError("--url needs at least one --list.")
+    return small_table(spark, options.list, "dataset_id string, media_type string")
+
+
+def _follow_service(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stream the gauge service into a table, each station from its own cursor, then stop."""
+    if not options.url:
+        follow_recorded_service(spark, options.data_dir, options.output, options.run_date)
+        return
+    service = CursorService(SERVICE, HttpTransport(options.url), connections=options.connections)
+    follow_service(read_table(spark, options.data_dir, "gauge_stations"), service, options.output, options.run_date)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a table up to date with the files that have landed, then stop."""
     landing = Landing(options.landing, options.files_per_batch)
@@ -247,27 +306,48 @@ def _parser() -> argparse.ArgumentParser:
         add_dialect(subparser, COMMA_CSV)
         return subparser
 
+    def service_command(name: str, run: Command, url_fields: str) -> argparse.ArgumentParser:
+        subparser = command(name, run)
+        subparser.add_argument("data_dir", help="the folder of input tables, and without --url of the pages")
+        subparser.add_argument("output", help="the folder that this and later runs write to")
+        subparser.add_argument("--url", help=f"the service's address, with {url_fields} to fill in")
+        subparser.add_argument("--run-date", type=date.fromisoformat, default=_today())
+        subparser.add_argument("--connections", type=int, default=CONNECTIONS, help="downloads to run side by side")
+        return subparser
+
+    def add_output(subparser: argparse.ArgumentParser) -> None:
+        subparser.add_argument("--output", help="a new folder for the result")
+        subparser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+
     report = command("report", _report)
     report.add_argument("name", choices=reports(), metavar="NAME", help="a name from the list command")
     report.add_argument("data_dir", help="the folder of input tables")
-    report.add_argument("--output", help="a new folder for the result")
-    report.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    add_output(report)
     report.add_argument("--set", type=_pair, action="append", default=[], metavar="PARAMETER=VALUE")
     report.add_argument("--published", type=_pair, action="append", default=[], metavar="TABLE=DATASET_OR_VERSION")
 
-    gauges = refresh_command("refresh-gauges", _refresh_gauges, "{station_code}, {cursor_date} and {page_size}")
+    gauges = refresh_command("refresh-gauges", _refresh_gauges, _GAUGE_URL_FIELDS)
     gauges.add_argument("--stations", required=True, help="the configured stations, as Parquet")
     gauges.add_argument("--lookback-days", type=int, default=0, help="stored days to fetch again")
     gauges.add_argument("--per-station", action="store_true", help="go on from each station's own last day")
 
-    loans = refresh_command("refresh-loans", _refresh_loans, "{dataset_id}, {list_year}, {page_offset} and {page_size}")
+    loans = refresh_command("refresh-loans", _refresh_loans, _LOAN_URL_FIELDS)
     loans.add_argument("--list", type=_pair, action="append", default=[], metavar="DATASET_ID=MEDIA_TYPE")
     loans.add_argument("--publish-separator", default=",", help="that of the new version's CSV")
 
+    harvest = service_command("harvest-loans", _harvest_loans, _LOAN_URL_FIELDS)
+    harvest.add_argument("--list", type=_pair, action="append", default=[], metavar="DATASET_ID=MEDIA_TYPE")
+    service_command("follow-service", _follow_service, _GAUGE_URL_FIELDS)
+
+    lookup = command("words-ending", _words_ending)
+    lookup.add_argument("index", help="the folder that reverse-index wrote")
+    lookup.add_argument("ending")
+    add_output(lookup)
+
     for name, (job, reads) in _FILE_JOBS.items():
         subparser = command(name, partial(_run_file_job, job), job)
         subparser.add_argument("input", help=reads)
-        subparser.add_argument("output", help="a new folder for the results")
+        subparser.add_argument("output", help="a new folder for the results, or that of the table to bring up to date")
         if dialect := _default_dialect(job):
             add_dialect(subparser, dialect)
 

@@ -4,7 +4,19 @@ import pytest
 
 from tallyweir.cli import reports
 from tallyweir.cross_checks import cross_check_sql
-from tallyweir.jobs import corpus, feed_cleaning, gauge_refresh, lexicon, quarantine
+from tallyweir.jobs import (
+    annotation,
+    corpus,
+    feed_cleaning,
+    gauge_refresh,
+    level_forecast,
+    lexicon,
+    portal_harvest,
+    quarantine,
+    reverse_dictionary,
+    yearly_store,
+)
+from tallyweir.streaming import service
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = [
@@ -15,6 +27,15 @@ JOBS = [
     corpus.speaker_lexicons,
     lexicon.export_features,
     quarantine.quarantine_lexicon,
+    yearly_store.update_yearly_store,
+    level_forecast.forecast_levels,
+    service.follow_recorded_service,
+    portal_harvest.harvest_recorded_portal,
+    corpus.split_corpora,
+    reverse_dictionary.publish_reverse_index,
+    reverse_dictionary.ending_lookup,
+    annotation.lemmatise_definitions,
+    annotation.tag_definitions,
 ]
 REPORTS = reports() | {f"jobs.{job.__name__}": job for job in JOBS}
 NEED_TWO_YEARS = {"gauges.compare_latest_years", "loans.yoy_movers"}

@@ -12,10 +12,11 @@ from tallyweir.operators.incremental import update_range
 from tallyweir.operators.profiling import describe_categorical
 from tallyweir.operators.reshaping import small_table
 from tallyweir.operators.statistics import correlation_matrix
-from tallyweir.plans.gauges import calendar
-from tallyweir.plans.lexicon import editing
+from tallyweir.plans.gauges import calendar, floods, ingest
+from tallyweir.plans.lexicon import editing, morphology
+from tallyweir.plans.loans import popularity
 from tests.comparison import rows
-from tests.made_up_tables import gauge_row
+from tests.made_up_tables import gauge_row, loan_row
 
 
 @pytest.fixture
@@ -198,3 +199,49 @@ def test_any_years_can_be_compared_and_unknown_ones_are_named(spark, data_dir_wi
     assert [row[:2] for row in course[:5]] == [(None, 100), (100, 100), (None, 150), (200, 200), (None, 200)]
     with pytest.raises(ValueError, match=r"\[2000, 2003\]"):
         calendar.compare_chosen_years(spark, data_dir, range(2000, 2004))
+
+
+def test_spelling_complexity_counts_rare_letters_and_clusters(spark, data_dir_with):
+    words = [{"entry_id": n, "word": word, "definitions": "A test"} for n, word in enumerate(["Strate", "lynx", "eau"])]
+    assert rows(morphology.spelling_complexity(spark, data_dir_with(lexicon=words))) == [
+        ("Strate", 1, 1, 4, pytest.approx(1 / 6 + 1 / 4)),
+        ("eau", 1, 0, 0, pytest.approx(1 / 3)),
+        ("lynx", 4, 1, 3, pytest.approx(4 / 4 + 1 / 3)),
+    ]
+
+
+def test_the_flood_season_goes_to_the_earlier_month_on_a_tie(spark, data_dir_with):
+    alerts = [gauge_row(date(2000 + n, month, 1), 6001.0) for n, month in enumerate([12, 12, 3, 2, 1])]
+    history = [*alerts, *[gauge_row(date(2000, 3, 2), 6000.0)] * 3, gauge_row(None, 9000.0)]
+    assert rows(floods.alert_seasonality(spark, data_dir_with(gauge_history=history))) == [
+        ("L1", 1, 12, "December", 2),
+        ("L1", 2, 1, "January", 1),
+        ("L1", 3, 2, "February", 1),
+    ]
+
+
+def test_the_preferred_reading_goes_by_priority_then_revision_then_station(spark, data_dir_with):
+    first, second, revised = date(2020, 1, 1), date(2020, 1, 2), {"data_production_date": datetime(2021, 1, 1)}
+    history = [gauge_row(first, 9.0), gauge_row(first, 5.0, **revised), gauge_row(first, 7.0, "S0", **revised)]
+    history += [gauge_row(second, None), gauge_row(second, 9.0, None), gauge_row(second, 2.0, "S0")]
+    history += [gauge_row(second, 3.0, "S0"), gauge_row(second, 8.0, "S9")]
+    stations = [{"station_code": "S1", "priority": 4}, {"station_code": "S9"}]
+    preferred = ingest.preferred_series(spark, data_dir_with(gauge_history=history, gauge_stations=stations))
+    assert rows(preferred) == [("L1", first, "S1", 5.0, 3), ("L1", second, "S0", 3.0, 4)]
+
+
+def test_author_variants_drop_life_dates_but_not_other_remarks(spark, data_dir_with):
+    authors = ["Roy, Ana", "ROY, ANA ", "Roy, Ana (1972-....)", "Roy, Ana (ill.)", " - ", "(1900)"]
+    loans = [loan_row(n, 2020, author=author) for n, author in enumerate(authors)]
+    loans.append(loan_row(9, None, author="Roy, Ana"))
+    assert rows(popularity.author_variants(spark, data_dir_with(loan_history=loans))) == [
+        ("roy, ana", "ROY, ANA ", 3, 3, 21),
+        ("roy, ana (ill.)", "Roy, Ana (ill.)", 1, 1, 7),
+    ]
+
+
+def test_inflections_are_counted_once_per_word(spark, data_dir_with):
+    forms = [("va", "aller"), ("va ", "voir"), ("vont", " aller"), ("vu", "voir"), ("Vu", "Voir"), ("seul", "")]
+    words = [{"entry_id": n, "word": word, "base_form": lemma} for n, (word, lemma) in enumerate(forms)]
+    counts = morphology.inflection_counts(spark, data_dir_with(lexicon=words))
+    assert rows(counts) == [("Voir", 1, 2, 2), ("aller", 2, 1, 1), ("voir", 1, 2, 3)]
