@@ -89,6 +89,16 @@ def test_a_stage_keeps_the_same_rows_when_split_anew_and_after_a_lost_executor(s
     assert_same_rows(kept.toArrow(), expected)
 
 
+def test_a_text_of_twenty_megabytes_is_judged_by_its_last_words(spark, small_dir, tmp_path):
+    opening = read_documents(spark, small_dir).where("lang = 'en'").join(read_labels(spark, small_dir), "doc_id")
+    paragraph = opening.where("quality = 1 AND toxic = 0").orderBy("doc_id").first().text + "\n"
+    # The insult is made up for the test.
+    long = [(1, paragraph * (20_000_000 // len(paragraph)) + "You idiot.")]
+    docs = write_parquet(documents(spark, long), str(tmp_path / "long"))
+    assert corpus_pipeline.filter_languages(spark, docs, small_dir).count() == 1
+    assert corpus_pipeline.filter_toxicity(spark, docs, small_dir).count() == 0
+
+
 def test_the_script_reports_what_each_stage_kept(spark, small_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
     corpus_pipeline.main([small_dir, str(tmp_path)])

@@ -3,10 +3,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tallyweir.llm.decision_lists import Rule, Threshold, learn_rules
 from tallyweir.llm.quality import fit_quality_rules, judge_quality
+from tallyweir.llm.reports import quality_verdicts
 from tallyweir.llm.sampling import labelled_sample
+from tallyweir.llm.tables import read_documents, read_labels
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -87,3 +90,27 @@ def test_the_sample_is_bounded_even_if_a_key_repeats(spark):
 def test_no_rows_give_no_rules_and_no_verdicts(spark, no_docs):
     assert fit_quality_rules(no_docs, no_docs.selectExpr("doc_id", "0 AS quality")) == []
     assert judge_quality(no_docs, []).isEmpty()
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_first_threshold_gains_most_of_all_that_are_possible(monkeypatch, seed):
+    monkeypatch.setattr("tallyweir.llm.decision_lists._PRUNING_SHARE", 0)
+    chance = np.random.default_rng(seed)
+    statistics = {name: chance.integers(0, 12, 150).astype(float) for name in "abc"}
+    flagged = statistics["a"] - statistics["b"] + chance.normal(0, 3, 150) > 4
+
+    def gain(threshold: Threshold) -> float:
+        covered = flagged[threshold.holds(statistics)]
+        return covered.sum() * np.log2(covered.mean() / flagged.mean()) if covered.any() else 0
+
+    possible = [Threshold(name, above, cut + 0.5) for name in "abc" for above in (False, True) for cut in range(11)]
+    first = learn_rules(statistics, flagged, min_precision=0)[0].thresholds[0]
+    assert gain(first) == pytest.approx(max(map(gain, possible)))
+
+
+def test_the_report_has_the_plain_counts_and_follows_the_labels(spark, medium_dir):
+    texts = dict(read_documents(spark, medium_dir).select("doc_id", "text").collect())
+    verdicts = quality_verdicts(spark, medium_dir).join(read_labels(spark, medium_dir), "doc_id", "left").collect()
+    assert {row.doc_id: row[1:7] for row in verdicts} == {key: plain_counts(text)[:6] for key, text in texts.items()}
+    judged = [row.kept == row.quality for row in verdicts if row.quality is not None and not row.base_failed]
+    assert any(row.rule for row in verdicts) and np.mean(judged) > 0.95

@@ -1,9 +1,12 @@
+import hashlib
 from collections import Counter
 
 import pytest
 import xxhash
 
+from tallyweir.llm.reports import shard_placements
 from tallyweir.llm.sharding import assign_shards, build_shard_table, numbered_shards, write_shards
+from tallyweir.llm.tables import read_documents
 from tests.comparison import rows
 from tests.llm.corpora import ODD_ROWS
 
@@ -46,3 +49,27 @@ def test_written_folders_hold_their_own_rows(spark, tmp_path):
     table, ids = build_shard_table(numbered_shards(3), 101), spark.range(200)
     write_shards(ids, table, str(tmp_path / "shards"), "id")
     assert rows(spark.read.parquet(str(tmp_path / "shards"))) == rows(assign_shards(ids, table, "id"))
+
+
+def test_the_table_equals_a_plain_fill_from_whole_preference_lists():
+    names, n_slots, preferences, owners = numbered_shards(5), 101, [], {}
+    for name in names:
+        digest = hashlib.sha256(name.encode()).digest()
+        first, step = int.from_bytes(digest[:8]), int.from_bytes(digest[8:16]) % (n_slots - 1) + 1
+        preferences.append([(first + step * place) % n_slots for place in range(n_slots)])
+        assert sorted(preferences[-1]) == list(range(n_slots))
+    for turn in range(n_slots):
+        owners[next(slot for slot in preferences[turn % 5] if slot not in owners)] = turn % 5
+    assert dict(enumerate(build_shard_table(names, n_slots).owners)) == owners
+
+
+def test_the_report_places_every_document_on_one_of_256_shards(spark, small_dir):
+    table, keys = build_shard_table(numbered_shards(256)), rows(read_documents(spark, small_dir).select("doc_id"))
+    slots = [int.from_bytes(xxhash.xxh64_digest(str(key).encode(), 42), signed=True) % 65_537 for (key,) in keys]
+    expected = [(key, slot, table.shards[table.owners[slot]]) for (key,), slot in zip(keys, slots)]
+    assert rows(shard_placements(spark, small_dir).select("doc_id", "slot", "shard")) == expected
+
+
+def test_no_rows_give_a_folder_without_shards(no_docs, tmp_path):
+    write_shards(no_docs, build_shard_table(numbered_shards(2), 7), f"{tmp_path}/shards")
+    assert (tmp_path / "shards/_SUCCESS").exists() and not list(tmp_path.glob("shards/shard=*"))

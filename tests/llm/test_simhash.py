@@ -7,7 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyweir.llm.components import connected_components, stars, with_roots
+from tallyweir.llm.reports import simhash_groups
 from tallyweir.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, simhash
+from tallyweir.llm.tables import read_documents
 from tests.comparison import rows
 from tests.llm.corpora import ODD_ROWS, brute_force_groups, documents, prose, with_clashing_columns
 
@@ -95,3 +97,13 @@ def test_crowded_segment_values_link_as_all_pairs_would(spark):
     nodes = spark.createDataFrame([(node,) for node in crowd], "node bigint")
     assert 100 < len({root for _, root in expected}) < len(crowd)
     assert rows(with_roots(nodes, fingerprint_links(nodes, 4))) == expected
+
+
+def test_the_report_equals_comparing_all_pairs(spark, small_dir):
+    expected = [row[:3] for row in plain_groups(rows(read_documents(spark, small_dir)))]
+    assert rows(simhash_groups(spark, small_dir)) == expected
+
+
+def test_a_node_with_most_of_the_links_joins_all_its_parents(spark):
+    links = spark.range(60_000).selectExpr("100000L AS node", "id % 30000 AS parent")
+    assert rows(connected_components(links).groupBy("root").count()) == [(0, 30_001)]
