@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -201,12 +201,14 @@ class _Search:
             reaches = graph.select("node", F.element_at("nearest", -1).distance.alias("reach"))
             known = graph.select("node", F.inline("nearest"))
             finds = union_all([known, self._visit(self._points.join(reaches, "node"), depths)])
-        nearest = F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("nearest")
+        nearest = F.sort_array(F.collect_set(F.struct("distance", "other"))).alias("nearest")
         lists = self._best(finds).groupBy("node").agg(nearest)
         return materialize(lists.join(self._points.select("node", "digest"), "node"))
 
     def _best(self, finds: DataFrame) -> DataFrame:
-        return top_rows(finds, [F.col("distance"), F.col("other")], self._n_wanted, keys=["node"])
+        """Each node's nearest finds. One that was made twice takes a single place."""
+        place = F.dense_rank().over(Window.partitionBy("node").orderBy("distance", "other"))
+        return finds.withColumn("place", place).where(F.col("place") <= self._n_wanted)
 
     def _compare_probes_with_all(self) -> pd.DataFrame:
         probes, precision, n_wanted = self._probes, self._precision, self._n_wanted
@@ -244,10 +246,7 @@ class _Search:
 
         def send_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (whole[rows] for whole in batches for rows in row_slices(len(whole), len(cells.sizes))):
-                vectors = _unpacked(batch["vector"], precision)
-                own = cells.depths(vectors, n_wanted)
-                is_due = (own >= depths.start) & (own < depths.stop)
-                is_due &= cells.within_reach(vectors, batch["reach"].to_numpy())
+                is_due = cells.due(_unpacked(batch["vector"], precision), batch["reach"].to_numpy(), depths, n_wanted)
                 for rows, tiles, wanted in tiling.journeys(is_due, batch["draw"].to_numpy()):
                     travellers = batch.drop_columns("draw").take(rows)
                     yield travellers.append_column("tile", pa.array(tiles, pa.int32())).append_column("cells", wanted)

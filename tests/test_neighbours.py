@@ -46,7 +46,7 @@ def share_of_hits(points: np.ndarray, edges: pd.DataFrame, k: int) -> float:
 def test_no_cell_with_a_vector_in_reach_is_ruled_out(lattice, reach, offset):
     points = lattice / 3 + offset
     homes = nearest_centres(points, points[:6])
-    in_reach = Cells(points[:6], np.bincount(homes, minlength=6)).within_reach(points, np.full(40, reach))
+    in_reach = Cells(points[:6], np.bincount(homes, minlength=6)).due(points, np.full(40, reach), range(6), 1)
     visitors, residents = np.nonzero(np.linalg.norm(points[:, None] - points, axis=2) <= reach)
     assert in_reach[visitors, homes[residents]].all()
 
