@@ -19,6 +19,10 @@ _INERTIA = 0.2
 # Pulls fade at the distance of this neighbour.
 _YARDSTICK_PLACE = 3
 _STEPS_PER_ROUND, _COOLING = 4, 0.8
+# Points repel each other in this many rounds, within squares whose sides are this many edges long.
+_PARTING_ROUNDS, _SQUARE_SIDE = 6, 8
+# Each round moves the squares by these shares of their side, so that no border stays in one place.
+_SQUARE_SHIFTS = {"x": 0.618, "y": 0.755}
 
 
 def _without_coordinates(df: DataFrame) -> DataFrame:
@@ -70,8 +74,11 @@ def neighbour_map(
 
     Every distinct vector starts at its principal coordinates, scaled to a spread of 1. Each step then moves all points
     to where their nearest neighbours want them, by stress majorization along those edges (Gansner, Koren and North,
-    2004), as one join and one aggregate. The layout is done when the points move by less than ``tolerance`` on average,
-    and fails if that takes more than ``max_rounds`` of four steps. Distances between far groups mean little.
+    2004), as one join and one aggregate. In the first rounds, points that lie together also push each other apart,
+    which parts unrelated groups that start on top of each other. The layout is done when the points move by less than
+    ``tolerance`` on average, and fails if that takes more than ``max_rounds`` further rounds of four steps. Distances
+    between far groups mean little.
+
     ``min_recall`` is the share of true neighbours to find, and 1 asks for all of them.
     """
     points = materialize(df.select(F.xxhash64(vector).alias("node"), F.col(vector).alias("vector")).distinct())
@@ -80,8 +87,9 @@ def neighbour_map(
     if spread:
         placed = placed.withColumns({axis: F.round(F.col(axis) / spread, 6) for axis in "xy"})
         graph = nearest_neighbours(points, neighbours, min_recall=min_recall, seed=seed)
-        springs = materialize(_springs(points, graph.edges, n_points**-0.5 / 2))
-        placed = _settle(placed, springs, tolerance, max_rounds)
+        spacing = n_points**-0.5 / 2
+        springs = materialize(_springs(points, graph.edges, spacing))
+        placed = _settle(_part_groups(placed, springs, spacing), springs, tolerance, max_rounds)
     located = placed.select(F.col("node").alias("_node"), "x", "y")
     return join_per_key(df.withColumn("_node", F.xxhash64(vector)), located, ["_node"]).drop("_node")
 
@@ -99,8 +107,32 @@ def _springs(points: DataFrame, edges: DataFrame, spacing: float) -> DataFrame:
     return union_all([anchors, springs.select(*anchors.columns)])
 
 
+def _part_groups(placed: DataFrame, springs: DataFrame, spacing: float) -> DataFrame:
+    """Double each point's distance from the centre of those in its square, which needs no pairs of points.
+
+    Edges then draw each group together again, but nothing undoes the doubled distance between two groups.
+    """
+    for number in range(1, _PARTING_ROUNDS + 1):
+        side = _SQUARE_SIDE * spacing
+        square = F.array(*[F.floor(F.col(axis) / side + number * shift) for axis, shift in _SQUARE_SHIFTS.items()])
+        relaxed = _relaxed(placed, springs, rate=1.0).withColumn("square", square)
+        centres = relaxed.groupBy("square").agg(*[F.avg(axis).alias(f"centre_{axis}") for axis in "xy"])
+        pushed = [(2 * F.col(axis) - F.col(f"centre_{axis}")).alias(axis) for axis in "xy"]
+        placed = join_per_key(relaxed, centres, ["square"]).select("node", *pushed)
+    return placed
+
+
 def _settle(placed: DataFrame, springs: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
     """Two neighbours may want different distances, and would chase each other if the steps did not shrink."""
+    for rounds_done in range(max_rounds):
+        placed = _relaxed(placed, springs, rate=_COOLING**rounds_done)
+        if placed.agg(F.avg("move")).first()[0] <= tolerance:
+            return placed
+    raise RuntimeError(f"The map has not settled after {max_rounds * _STEPS_PER_ROUND} steps.")
+
+
+def _relaxed(placed: DataFrame, springs: DataFrame, rate: float) -> DataFrame:
+    """The points after one round of steps, with their last ``move``."""
     own = F.col("ends")[0]
 
     def net_pull(axis: str) -> Column:
@@ -111,13 +143,9 @@ def _settle(placed: DataFrame, springs: DataFrame, tolerance: float, max_rounds:
         return F.aggregate("ends", F.lit(0.0), add_pull)
 
     ends = F.sort_array(F.collect_list(F.struct("place", "pull", "length", "x", "y"))).alias("ends")
-    for rounds_done in range(max_rounds):
-        position = {axis: own[axis] + _COOLING**rounds_done * net_pull(axis) for axis in "xy"}
-        for _ in range(_STEPS_PER_ROUND):
-            pulled = springs.join(placed.select(F.col("node").alias("other"), "x", "y"), "other")
-            placed = pulled.groupBy("node").agg(ends).withColumns(position)
-        move = F.hypot(F.col("x") - own.x, F.col("y") - own.y).alias("move")
-        placed = materialize(placed.select("node", "x", "y", move))
-        if placed.agg(F.avg("move")).first()[0] <= tolerance:
-            return placed
-    raise RuntimeError(f"The map has not settled after {max_rounds * _STEPS_PER_ROUND} steps.")
+    position = {axis: own[axis] + rate * net_pull(axis) for axis in "xy"}
+    for _ in range(_STEPS_PER_ROUND):
+        pulled = springs.join(placed.select(F.col("node").alias("other"), "x", "y"), "other")
+        placed = pulled.groupBy("node").agg(ends).withColumns(position)
+    move = F.hypot(F.col("x") - own.x, F.col("y") - own.y).alias("move")
+    return materialize(placed.select("node", "x", "y", move))

@@ -213,6 +213,16 @@ def test_the_map_keeps_a_thousand_groups_together(spark):
     assert (labels[neighbours] == labels[::5, None]).mean() > 0.9
 
 
+def test_the_map_parts_groups_that_share_their_principal_coordinates(spark):
+    labels = np.repeat(np.arange(16), 50)
+    points = np.random.default_rng(1).normal(size=(800, 12))
+    points[:, :2] += np.column_stack([200 * (labels % 2), 150 * (labels // 2 % 2)])
+    points[np.arange(800), 2 + labels // 4] += 20
+    placed = local(projection.neighbour_map(vector_frame(spark, points), "vector"), "id")[["x", "y"]].to_numpy()
+    neighbours = np.argsort(squared_distances(placed, placed), axis=1)[:, 1:11]
+    assert (labels[neighbours] == labels[:, None]).mean() > 0.75
+
+
 def test_a_fit_that_does_not_settle_says_so(spark):
     df = vector_frame(spark, np.random.default_rng(0).random((300, 3)))
     with pytest.raises(RuntimeError, match="not settled"):
