@@ -1,12 +1,13 @@
 """Sentences of single-spaced texts, which don't end at the abbreviations that a corpus's own counts reveal.
 
 A word is an abbreviation if it is short and comes with a period far more often than chance has it (Kiss and Strunk
-2006). Both functions work on several corpora at once, told apart by the column ``corpus``.
+2006). All functions work on several corpora at once, told apart by the column ``corpus``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.strings import empty_to_null
 from tallyweir.functions.text import space_tokens
 from tallyweir.operators.joins import join_per_key
 from tallyweir.runtime import materialize
@@ -51,7 +52,28 @@ def split_sentences(df: DataFrame, key: str, text: str, abbreviations: DataFrame
     A sentence ends with the text, and at each token that ends in . ! or ? and is no abbreviation of its corpus. ``key``
     identifies a text within its corpus. Null and empty texts have no sentences.
     """
-    texts = df.where(F.col(text) != "").select("corpus", key, F.split(text, _POSSIBLE_END).alias("_pieces"))
+    lists = _sentence_lists(df, key, text, abbreviations)
+    # For a plain explode, Spark would add a test for empty lists, and split every text a second time to make it.
+    rows = lists.select("corpus", key, F.posexplode_outer("_sentences").alias("sentence_no", "sentence"))
+    numbered = rows.withColumns({"sentence_no": F.col("sentence_no") + 1, "n_tokens": _token_count(F.col("sentence"))})
+    return numbered.where("sentence IS NOT NULL")
+
+
+def sentence_stats(df: DataFrame, key: str, text: str, abbreviations: DataFrame) -> DataFrame:
+    """Each text's ``n_sent``, ``avg_words_per_sent`` and ``longest_sentence`` by :func:`split_sentences`, or zeros."""
+    sizes = F.transform("_sentences", _token_count).alias("_sizes")
+    n_sentences, n_tokens = F.array_size("_sizes"), F.aggregate("_sizes", F.lit(0), lambda total, size: total + size)
+    figures = {
+        "n_sent": n_sentences,
+        "avg_words_per_sent": n_tokens / n_sentences,
+        "longest_sentence": F.array_max("_sizes"),
+    }
+    sized = _sentence_lists(df, key, text, abbreviations).select("corpus", key, sizes)
+    return sized.select("corpus", key, *[F.zeroifnull(figure).alias(name) for name, figure in figures.items()])
+
+
+def _sentence_lists(df: DataFrame, key: str, text: str, abbreviations: DataFrame) -> DataFrame:
+    texts = df.select("corpus", key, F.split(empty_to_null(text), _POSSIBLE_END).alias("_pieces"))
     listed = abbreviations.select("corpus", "abbreviation")
     inline = listed.select(F.concat_ws(" ", *listed.columns)).take(MOST_INLINE_ABBREVIATIONS + 1)
     if len(inline) <= MOST_INLINE_ABBREVIATIONS:
@@ -67,9 +89,11 @@ def split_sentences(df: DataFrame, key: str, text: str, abbreviations: DataFrame
     # A single-spaced text has no line feed, so that can mark the real ends.
     marked = F.zip_with("_pieces", goes_on, lambda piece, more: F.concat(piece, F.when(more, " ").otherwise("\n")))
     sentences = F.split(F.rtrim(F.array_join(marked, ""), F.lit(" \n")), "\n")
-    rows = texts.select("corpus", key, F.posexplode(sentences).alias("sentence_no", "sentence"))
-    n_spaces = F.octet_length("sentence") - F.octet_length(F.replace("sentence", F.lit(" ")))
-    return rows.withColumns({"sentence_no": F.col("sentence_no") + 1, "n_tokens": n_spaces + 1})
+    return texts.select("corpus", key, sentences.alias("_sentences"))
+
+
+def _token_count(sentence: Column) -> Column:
+    return F.octet_length(sentence) - F.octet_length(F.replace(sentence, F.lit(" "))) + 1
 
 
 def _last_token(piece: Column) -> Column:

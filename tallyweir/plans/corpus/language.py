@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.text import space_tokens
-from tallyweir.operators import text
+from tallyweir.operators import sentences, text
 from tallyweir.operators.histograms import histogram
 from tallyweir.operators.ranking import best_first, top_rows
 from tallyweir.operators.reshaping import fan_out, union_sources, variant
@@ -64,6 +64,13 @@ def sentence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_numeric(stack_measures(_lengths(spark, data_dir, *measures), measures), "value", ["measure"])
 
 
+def sentence_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's number of sentences and their lengths, where a learned abbreviation doesn't end one."""
+    texts = materialize(_cleaned(spark, data_dir).select(F.lit("game_texts").alias("corpus"), "row_id", "cleaned_text"))
+    abbreviations = sentences.learn_abbreviations(texts, "cleaned_text")
+    return sentences.sentence_stats(texts, "row_id", "cleaned_text", abbreviations).drop("corpus")
+
+
 def length_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """A histogram of the number of tokens per cleaned text."""
     return histogram(_lengths(spark, data_dir, "token_count"), bins).drop("column_name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.text import hypernym, letter_tokens
-from tallyweir.operators import text
+from tallyweir.operators import tagging, text
 from tallyweir.operators.joins import join_per_key
 from tallyweir.operators.lemmas import guess_lemmas
 from tallyweir.operators.ranking import best_first, is_at_max, top_rows, with_top_place
@@ -74,3 +74,11 @@ def collocations(spark: SparkSession, data_dir: str, places: int = 50) -> DataFr
     tags = read_table(spark, data_dir, "word_tags")
     pairs = text.pos_collocations(read_entries(spark, data_dir), "definitions", tags, *COLLOCATION_TAGS)
     return top_rows(pairs, best_first("occurrences", "bigram"), places).select("place", "bigram", "occurrences")
+
+
+def tagged_collocations(spark: SparkSession, data_dir: str, places: int = 50) -> DataFrame:
+    """As :func:`collocations`, but with inferred tags for unlisted words, so that their pairs count too."""
+    tags = read_table(spark, data_dir, "word_tags")
+    tokens = tagging.tag_tokens(read_entries(spark, data_dir), "word", "definitions", tags)
+    pairs = tagging.tagged_collocations(tokens, "word", *COLLOCATION_TAGS)
+    return top_rows(pairs, best_first("occurrences", "bigram"), places).select("place", "bigram", "occurrences")
