@@ -118,8 +118,18 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     versions = [PublishedCsv(spark, table, path) for table, path in options.published]
     if absent := [version.path for version in versions if not version.location()]:
         raise FileNotFoundError(f"Nothing is published at {absent}.")
-    tables = DataFolder(options.data_dir, {version.table: version.read() for version in versions})
-    _deliver(report(spark, tables, **settings), options)
+    tables = {version.table: version.read() for version in versions}
+    if options.yearly_store:
+        tables["gauge_history"] = yearly_store.stored_history(spark, options.yearly_store, options.years)
+    elif options.years:
+        raise ValueError("--years needs --yearly-store.")
+    _deliver(report(spark, DataFolder(options.data_dir, tables), **settings), options)
+
+
+def _compact_store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the table of readings by year anew, with one file per year and bucket."""
+    store = yearly_store.gauge_store(spark, options.table)
+    store.create(store.read(), options.buckets)
 
 
 def _words_ending(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -325,6 +335,12 @@ def _parser() -> argparse.ArgumentParser:
     add_output(report)
     report.add_argument("--set", type=_pair, action="append", default=[], metavar="PARAMETER=VALUE")
     report.add_argument("--published", type=_pair, action="append", default=[], metavar="TABLE=DATASET_OR_VERSION")
+    report.add_argument("--yearly-store", help="a table of readings by year, to take for the gauge history")
+    report.add_argument("--years", type=partial(_like, ()), help="the only years to read from it, like 1910,2016-2018")
+
+    compact = command("compact-store", _compact_store)
+    compact.add_argument("table", help="the folder that yearly-store wrote")
+    compact.add_argument("--buckets", type=int, help="how many there should be; by default that follows from its size")
 
     gauges = refresh_command("refresh-gauges", _refresh_gauges, _GAUGE_URL_FIELDS)
     gauges.add_argument("--stations", required=True, help="the configured stations, as Parquet")

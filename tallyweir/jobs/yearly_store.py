@@ -1,5 +1,7 @@
 """Keeping the gauge dataset as a table by year, which takes in a late reading without being written again."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tallyweir.plans.gauges import dataset
 from tallyweir.plans.gauges.dataset import DAY, EARLIEST_DAY, LEVEL, READING_KEY, STATION
 from tallyweir.runtime import scratch_path
 from tallyweir.sources.tables import read_table
-from tallyweir.sources.yearly_tables import MERGE, YEAR, YearlyTable
+from tallyweir.sources.yearly_tables import GROUP, MERGE, YEAR, YearlyTable
 
 
 def gauge_store(spark: SparkSession, table_dir: str) -> YearlyTable:
@@ -16,6 +18,11 @@ def gauge_store(spark: SparkSession, table_dir: str) -> YearlyTable:
     return YearlyTable(spark, table_dir, series=STATION, day=DAY)
 
 
+def stored_history(spark: SparkSession, table_dir: str, years: Collection[int] | None = None) -> DataFrame:
+    """All stored readings or those of some years, with just the columns that reports expect of the gauge history."""
+    return gauge_store(spark, table_dir).read(years).drop(YEAR, GROUP, MERGE)
+
+
 def update_yearly_store(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge a data folder's feed into the table of readings by year, and report what each year then holds.
 

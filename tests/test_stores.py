@@ -125,13 +125,18 @@ def test_a_restart_finishes_a_merge_that_was_killed(spark, data_dir, tmp_path, m
     assert rows(update_yearly_store(spark, data_dir, str(tmp_path))) == REPORT
 
 
-def test_creating_the_table_from_itself_joins_its_files(spark, data_dir, tmp_path):
-    update_yearly_store(spark, data_dir, str(tmp_path))
-    store = gauge_store(spark, str(tmp_path))
+def test_the_command_line_compacts_a_table_and_reports_on_its_years(spark, data_dir, tmp_path):
+    table, output = f"{tmp_path}/table", f"{tmp_path}/coverage"
+    update_yearly_store(spark, data_dir, table)
+    store = gauge_store(spark, table)
     before = rows(store.read())
-    store.create(store.read())
+    assert main(["compact-store", table, "--buckets", "5"]) == 0
     assert rows(store.read()) == before and len(store.read([1910]).inputFiles()) == 1
 
+    report = ["report", "gauges.station_coverage", data_dir, "--output", output]
+    assert main([*report, "--yearly-store", table, "--years", "1910,2025-2026"]) == 0
+    assert rows(spark.read.parquet(output).select("station_code", "n_records")) == [("S1", 3), ("S2", 1)]
+
 
 def test_lookups_equal_endswith_and_read_only_their_stretch(spark, configure, data_dir_with, tmp_path):
     configure("spark.sql.maxMetadataStringLength", 10_000)
