@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import ColumnOrName
-from tallyweir.llm.batches import map_texts, whole_text, with_fields
-from tallyweir.llm.byte_network import ByteNetwork, byte_windows, train_network
+from tallyweir.llm.batches import as_binary, map_texts, whole_text, with_fields
+from tallyweir.llm.byte_network import WINDOW_BYTES, ByteNetwork, byte_windows, train_network
 from tallyweir.llm.known_spellings import KnownSpellings, learn_spellings
 from tallyweir.llm.sampling import distinct_sample
 
@@ -67,11 +67,13 @@ def fit_language_model(
     languages, but no fewer than 16 and no more than 128.
     """
     labelled = docs.select(F.col(label).cast("string").alias("label"), whole_text(text).alias("text"))
-    examples = _examples(labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")), max_examples)
-    if not examples.num_rows:
+    usable = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    if not (examples := _examples(usable, max_examples)):
         return LanguageModel()
-    windows, owners, _ = byte_windows(examples["text"].combine_chunks())
-    languages, classes = np.unique(examples["label"].to_numpy(), return_inverse=True)
+    labels, cut_texts = zip(*examples)
+    windows = np.frombuffer(b"".join(cut_texts), np.uint8).reshape(-1, WINDOW_BYTES)
+    owners = np.repeat(np.arange(len(labels)), [len(cut) // WINDOW_BYTES for cut in cut_texts])
+    languages, classes = np.unique(np.array(labels, object), return_inverse=True)
     n_filters = min(max(16, filters_per_language * len(languages)), 128)
     network = train_network(windows, classes[owners], widths, n_filters, steps_per_language * len(languages), seed)
     return LanguageModel(tuple(languages), network, learn_spellings(windows, owners, classes[owners]))
@@ -106,9 +108,15 @@ def keep_languages(
     return rows.where(is_wanted & (F.col("found.score") >= min_score)).select("row.*")
 
 
-def _examples(usable: DataFrame, max_examples: int) -> pa.Table:
+def _examples(usable: DataFrame, max_examples: int) -> list[tuple[str, bytes]]:
+    """Each chosen text's label, and all its windows end to end. Cutting them takes much memory, so tasks do that."""
     n_languages = usable.select("label").distinct().count()
     if n_languages > min(MAX_LANGUAGES, max_examples):
         raise ValueError(f"There are more than {min(MAX_LANGUAGES, max_examples)} languages to learn.")
-    examples = distinct_sample(usable, max_examples // max(1, n_languages), ["label"]).toArrow()
-    return examples.sort_by([("label", "ascending"), ("text", "ascending")])
+
+    def cut(texts: pa.Array) -> pa.Array:
+        windows, owners, _ = byte_windows(texts)
+        return as_binary(windows.ravel(), WINDOW_BYTES * np.searchsorted(owners, np.arange(len(texts) + 1)))
+
+    sample = distinct_sample(usable, max_examples // max(1, n_languages), ["label"])
+    return sorted(sample.select("label", map_texts("text", cut, "binary", _PORTION_BYTES)).collect())
