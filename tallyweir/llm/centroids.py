@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import named
-from tallyweir.llm.batches import as_binary, as_lists, flat_bytes, flat_values, offsets_of, portions
+from tallyweir.llm.batches import as_binary, flat_bytes, offsets_of, portions
 from tallyweir.llm.va_file import DistanceTables, Grid
 from tallyweir.operators.reshaping import small_table
 from tallyweir.runtime import scratch_path
@@ -114,20 +114,17 @@ def _approximation(grid: Grid) -> Column:
 
 
 def _with_cluster(stored: DataFrame, grid: Grid, centroids: np.ndarray) -> DataFrame:
-    def contenders(cells: pa.Array) -> pa.Array:
+    """Both steps share one function. Chained ones would each keep a Python worker, and its memory, on every core."""
+
+    def nearest(cells: pa.Array, points: pa.Array) -> pa.Array:
         marks = DistanceTables(grid, centroids).contenders(flat_bytes(cells)[0].reshape(len(cells), -1))
-        return as_lists(marks.nonzero()[1].astype(np.int32), offsets_of(marks.sum(axis=1)))
-
-    def nearest(lists: pa.Array, fetched: pa.Array) -> pa.Array:
-        numbers, offsets = flat_values(lists)
-        winners, is_open = numbers[offsets[:-1]], np.diff(offsets) > 1
-        if is_open.any():
-            winners[is_open] = _closest(_matrix(fetched.drop_null()), *flat_values(lists.filter(is_open)), centroids)
-        return pa.array(winners)
-
-    narrowed = stored.withColumn("contenders", F.arrow_udf(contenders, "array<int>")("cells"))
-    fetched = F.when(F.size("contenders") > 1, F.col("point"))
-    return narrowed.withColumn("cluster", F.arrow_udf(nearest, "int")("contenders", fetched))
+        winners, n_contenders = marks.argmax(axis=1), marks.sum(axis=1)
+        if (is_open := n_contenders > 1).any():
+            fetched, contenders = _matrix(points.filter(is_open)), marks[is_open].nonzero()[1]
+            winners[is_open] = _closest(fetched, contenders, offsets_of(n_contenders[is_open]), centroids)
+        return pa.array(winners, pa.int32())
+
+    return stored.withColumn("cluster", F.arrow_udf(nearest, "int")("cells", "point"))
 
 
 def _closest(points: np.ndarray, numbers: np.ndarray, offsets: np.ndarray, centroids: np.ndarray) -> np.ndarray:

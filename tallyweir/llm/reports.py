@@ -14,7 +14,7 @@ from tallyweir.llm.sampling import in_fold
 from tallyweir.llm.sharding import assign_shards, build_shard_table, numbered_shards
 from tallyweir.llm.simhash import near_duplicate_groups
 from tallyweir.llm.tables import read_documents, read_labels, read_pages, tokenizer_path
-from tallyweir.llm.token_counts import count_tokens
+from tallyweir.llm.token_counts import count_tokens, token_count
 from tallyweir.llm.token_files import read_token_files, write_token_files
 from tallyweir.llm.topics import fit_topics, term_vector
 from tallyweir.llm.toxicity import fit_grammar, score_toxicity
@@ -35,8 +35,9 @@ def mixture_margins(topic: Column) -> list[Margin]:
 def mixture_profiles(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """What mixing has to know of each document, stored: ``n_tokens``, its ``terms`` and a hash of its ``content``."""
     slim = spread(docs.select("doc_id", "lang", "source", "text"))
-    counted = count_tokens(slim, tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
-    return materialize(counted.withColumns({"terms": term_vector("text"), "content": F.xxhash64("text")}).drop("text"))
+    n_tokens = token_count("text", tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
+    figures = {"n_tokens": n_tokens, "terms": term_vector("text"), "content": F.xxhash64("text")}
+    return materialize(slim.withColumns(figures).drop("text"))
 
 
 def shard_placements(spark: SparkSession, data_dir: str, n_shards: int = 256) -> DataFrame:

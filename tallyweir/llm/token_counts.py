@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyweir.functions.columns import ColumnOrName
 from tallyweir.llm.batches import map_texts
@@ -32,6 +32,11 @@ def count_tokens(
     text, and nothing is shuffled. The string of a special token counts 1, and a null or empty text 0. A column named
     ``count`` is replaced, and no rows give no rows.
     """
+    return docs.withColumn(count, token_count(text, tokenizer_file))
+
+
+def token_count(text: ColumnOrName, tokenizer_file: str) -> Column:
+    """The count of :func:`count_tokens` as an expression, which can share a Python worker with others."""
     settings = read_tokenizer_file(tokenizer_file)
     pre_tokenizer, merges = PreTokenizer(settings), MergeTable(settings["model"])
     proven = whole_tokens(settings["model"])
@@ -43,4 +48,4 @@ def count_tokens(
         per_word[needs_merging] = pc.list_value_length(merges.encode(split.words.filter(needs_merging)))
         return pa.array(split.count_per_text(per_word))
 
-    return docs.withColumn(count, map_texts(text, counts, "bigint", PORTION_BYTES))
+    return map_texts(text, counts, "bigint", PORTION_BYTES)

@@ -1,6 +1,6 @@
 """Topics for a corpus without topic labels: clusters of hashed term vectors."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import ColumnOrName, as_column
-from tallyweir.llm.batches import map_texts
+from tallyweir.llm.batches import map_texts, text_portions, whole_text
 from tallyweir.llm.centroids import cluster_by_centroids
 from tallyweir.llm.language_id import MAX_LANGUAGES
 from tallyweir.llm.terms import hashed_words
 from tallyweir.operators.vectors import as_vectors, unit_rows
+from tallyweir.runtime import materialize
 
 DIMENSIONS = 64
 
@@ -35,14 +36,25 @@ class TopicModel:
 
     def topic(self, terms: ColumnOrName, language: ColumnOrName) -> Column:
         """The number of the topic nearest to a :func:`term_vector`, on a tie the lower one. Null for a null vector."""
+        return self._column(lambda vectors, languages: self._nearest(vectors, languages), as_column(terms), language)
 
-        def nearest(vectors: pa.Array, languages: pa.Array) -> pa.Array:
-            scores = (self.centroids**2).sum(axis=1) - 2 * _centred(vectors, languages, self.means) @ self.centroids.T
-            return pa.array(scores.argmin(axis=1), pa.int32(), mask=vectors.is_null().to_numpy(zero_copy_only=False))
+    def topic_of_text(self, text: ColumnOrName, language: ColumnOrName) -> Column:
+        """The :meth:`topic` of a text's :func:`term_vector`, found by one Python worker instead of two."""
 
+        def nearest(texts: pa.Array, languages: pa.Array) -> pa.Array:
+            vectors = [_term_vectors(texts[start:stop]) for start, stop in text_portions(texts, _PORTION_BYTES)]
+            return self._nearest(pa.concat_arrays(vectors), languages)
+
+        return self._column(nearest, whole_text(text), language)
+
+    def _column(self, nearest: Callable, content: Column, language: ColumnOrName) -> Column:
         if not len(self.centroids):
             return F.lit(None).cast("int")
-        return F.arrow_udf(nearest, "int")(terms, as_column(language).cast("string"))
+        return F.arrow_udf(nearest, "int").asNondeterministic()(content, as_column(language).cast("string"))
+
+    def _nearest(self, vectors: pa.Array, languages: pa.Array) -> pa.Array:
+        scores = (self.centroids**2).sum(axis=1) - 2 * _centred(vectors, languages, self.means) @ self.centroids.T
+        return pa.array(scores.argmin(axis=1), pa.int32(), mask=vectors.is_null().to_numpy(zero_copy_only=False))
 
 
 def term_vector(text: ColumnOrName) -> Column:
@@ -50,15 +62,7 @@ def term_vector(text: ColumnOrName) -> Column:
 
     Null for a text without such words.
     """
-
-    def vectors(texts: pa.Array) -> pa.Array:
-        words = hashed_words(texts)
-        signs = np.where(words.hashes // DIMENSIONS % 2, 1.0, -1.0) * (words.lengths >= _SHORTEST_TERM)
-        sums = words.tally(len(texts), DIMENSIONS, signs)
-        scaled = as_vectors(np.rint(_VECTOR_LENGTH * unit_rows(sums)).astype(np.int16))
-        return scaled.take(pa.array(np.arange(len(texts)), mask=~sums.any(axis=1)))
-
-    return map_texts(text, vectors, "array<smallint>", _PORTION_BYTES)
+    return map_texts(text, _term_vectors, "array<smallint>", _PORTION_BYTES)
 
 
 def fit_topics(
@@ -69,7 +73,7 @@ def fit_topics(
     terms: str = "terms",
     language: str = "lang",
 ) -> TopicModel:
-    """Cluster the term vectors of all rows by k-means. ``profiles`` is read three times, so it should be stored.
+    """Cluster the term vectors of all rows by k-means. ``profiles`` is read twice, so it should be stored.
 
     Null vectors take no part, a null language is one like any other, and repeated rows all count. Without any vector,
     the model has no topics and gives null.
@@ -86,10 +90,18 @@ def fit_topics(
         return as_vectors(_centred(vectors, languages, means))
 
     points = rows.select(key, F.arrow_udf(centred, "array<bigint>")("terms", "language").alias("terms"))
-    found = cluster_by_centroids(points, n_topics, DIMENSIONS, rounds, scale=1, key=key, vector="terms")
+    found = cluster_by_centroids(materialize(points), n_topics, DIMENSIONS, rounds, scale=1, key=key, vector="terms")
     return TopicModel(means, found.centroids)
 
 
+def _term_vectors(texts: pa.Array) -> pa.Array:
+    words = hashed_words(texts)
+    signs = np.where(words.hashes // DIMENSIONS % 2, 1.0, -1.0) * (words.lengths >= _SHORTEST_TERM)
+    sums = words.tally(len(texts), DIMENSIONS, signs)
+    scaled = as_vectors(np.rint(_VECTOR_LENGTH * unit_rows(sums)).astype(np.int16))
+    return scaled.take(pa.array(np.arange(len(texts)), mask=~sums.any(axis=1)))
+
+
 def _centred(vectors: pa.Array, languages: pa.Array, means: Mapping[str | None, np.ndarray]) -> np.ndarray:
     coded, nothing = languages.dictionary_encode(null_encoding="encode"), np.zeros(DIMENSIONS, np.int64)
     own_means = np.array([means.get(name, nothing) for name in coded.dictionary.to_pylist()])

@@ -82,7 +82,9 @@ def test_texts_on_one_subject_share_a_topic_whatever_their_language(spark):
         for key, language in enumerate(chance.choices(["north", "south", "east"], k=200))
     ]
     profiles = documents(spark, [*texts, (200, "a b c"), (201, None)]).withColumn("terms", term_vector("text"))
-    topic_of = dict(profiles.select("doc_id", fit_topics(profiles, 2).topic("terms", "lang")).collect())
+    topics = fit_topics(profiles, 2)
+    topic_of = dict(profiles.select("doc_id", topics.topic("terms", "lang")).collect())
+    assert dict(profiles.select("doc_id", topics.topic_of_text("text", "lang")).collect()) == topic_of
     assert [topic_of[key] for key in range(202)] == [topic_of[0], 1 - topic_of[0]] * 100 + [None, None]
 
 
