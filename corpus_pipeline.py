@@ -21,7 +21,7 @@ from tallyweir.llm.reports import N_TOPICS, TOKEN_SHARE, WORD_TOKENIZER, mixture
 from tallyweir.llm.simhash import drop_near_duplicates
 from tallyweir.llm.stages import run_stages
 from tallyweir.llm.tables import read_documents, read_labels, tokenizer_path
-from tallyweir.llm.topics import fit_topics, term_vector
+from tallyweir.llm.topics import fit_topics
 from tallyweir.llm.toxicity import drop_toxic, fit_grammar
 from tallyweir.runtime import build_session, scratch_path, spread
 
@@ -56,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     topics = fit_topics(profiles, N_TOPICS)
     cells = calibrate(profiles, mixture_margins(topics.topic("terms", "lang")), "n_tokens", TOKEN_SHARE)
     # Finding each text's topic again is cheaper than shuffling the texts to their profiles.
-    margins = mixture_margins(topics.topic(term_vector("text"), "lang"))
+    margins = mixture_margins(topics.topic_of_text("text", "lang"))
     rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("row"))
     return sample_cells(rows, margins, cells, keys=["doc_id", F.xxhash64("text")]).select("row.*")
 
