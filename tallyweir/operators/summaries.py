@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.bins import equal_width_bin
 from tallyweir.operators.joins import join_per_key, join_summaries, with_figures
-from tallyweir.operators.ordering import count_values
 from tallyweir.operators.quantiles import QUARTILES, exact_quantiles
 from tallyweir.operators.ranking import top_rows
 from tallyweir.operators.reshaping import small_table, variant
@@ -67,9 +66,11 @@ def describe_numeric(
 def distribution_shape(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """:func:`describe_numeric` plus the smallest ``mode`` and bias-corrected ``skewness`` and ``excess_kurtosis``.
 
-    Powers are taken of the distances from the median, which keeps the digits of nearly constant values.
+    Powers are taken of the distances from the median, which keeps the digits of nearly constant values. The rows are
+    read once, and all figures come from their value counts.
     """
-    counts = materialize(count_values(df, value, keys))
+    tallies = materialize(df.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    counts = tallies.dropna(subset=[value])
     quartiles = exact_quantiles(counts, value, QUARTILES, keys, weight=F.col("copies"))
     centred = join_per_key(counts, quartiles, keys) if keys else with_figures(counts, quartiles)
     n = F.sum("copies").cast("double")
@@ -85,9 +86,15 @@ def distribution_shape(df: DataFrame, value: str, keys: Sequence[str] = ()) -> D
         *[F.first(name).alias(name) for name in QUARTILES],
     )
     modes = top_rows(counts, [F.desc("copies"), F.asc(value)], 1, keys).select(*keys, F.col(value).alias("mode"))
-    basics = df.groupBy(*keys).agg(*_moments(value))
-    figures = join_summaries(join_summaries(basics.drop("std"), shape, keys), modes, keys)
-    return figures.select(*basics.columns, "skewness", "excess_kurtosis", *QUARTILES, "mode")
+    filled = F.sum(F.when(F.col(value).isNotNull(), F.col("copies")))
+    basics = tallies.groupBy(*keys).agg(
+        F.zeroifnull(filled).alias("n"),
+        (F.sum(F.col("copies") * F.col(value).cast("double")) / filled).alias("mean"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )
+    figures = join_summaries(join_summaries(basics, shape, keys), modes, keys)
+    return figures.select(*keys, "n", "mean", "std", "min", "max", "skewness", "excess_kurtosis", *QUARTILES, "mode")
 
 
 def box_summary(df: DataFrame, value: str, keys: Sequence[str], reach: float = 1.5, slack: float = 1e-12) -> DataFrame:

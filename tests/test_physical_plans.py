@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators.ranking import sort_rows
 from tallyweir.plans.corpus import language
-from tallyweir.plans.gauges import calendar, floods, ingest
+from tallyweir.plans.gauges import calendar, distribution, floods, ingest
 from tallyweir.plans.lexicon import morphology, statistics
 from tallyweir.plans.loans import popularity
 from tallyweir.plans.quality import profiles
@@ -91,3 +91,7 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, numPartitions=1), "id").rdd.getNumPartitions() == cores
     assert "Exchange" not in plan_of(spread(spark.range(0, 100, numPartitions=cores), "id"))
+
+
+def test_the_shape_of_a_distribution_needs_only_its_value_counts(spark, small_dir):
+    assert not columns_read(distribution.distribution_shape(spark, small_dir))
