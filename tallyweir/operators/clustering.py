@@ -145,7 +145,10 @@ def _lloyd(
     tolerance: float,
     max_passes: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Refine all starts until few vectors move on from the cheapest one, and return its centres and tally."""
+    """Refine the starts until few vectors move on from the cheapest one, and return its centres and tally.
+
+    A start that settles at a higher cost than another has reached is given up, so later passes do less work.
+    """
     sums = tally(centres, centres)
     for _ in range(max_passes):
         means = np.array([_means(of_start, spares) for of_start in sums])
@@ -153,10 +156,11 @@ def _lloyd(
         # Starts that reach the same clusters differ by rounding only, and the first of them wins.
         costs = following[:, :, _COST].sum(axis=1)
         best = np.argmax(costs <= costs.min() * (1 + 1e-9))
-        sizes = sums[best, :, _SIZE]
-        if sizes.all() and following[best, :, _MOVED].sum() <= tolerance * sizes.sum():
+        sizes = sums[:, :, _SIZE]
+        settled = sizes.all(axis=1) & (following[:, :, _MOVED].sum(axis=1) <= tolerance * sizes.sum(axis=1))
+        if settled[best]:
             return centres[best], sums[best]
-        centres, sums = means, following
+        centres, sums = means[~settled], following[~settled]
     raise RuntimeError(f"The clusters have not settled after {max_passes} passes.")
 
 
