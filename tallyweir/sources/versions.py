@@ -63,13 +63,21 @@ def dataset_manifest(
 
 
 class Versions:
-    """The versions under one root folder. Only one run at a time may publish there."""
+    """The versions under one root folder. Only one run at a time may publish there.
+
+    After its first commit, a publisher no longer lists the folder, so a stream's batches don't slow down as versions
+    pile up. It only looks whether another version has followed its own.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root.rstrip("/")
+        self._committed: str | None = None
 
-    def _names(self) -> list[str]:
+    def _recent_names(self) -> list[str]:
+        """Sorted names that include the latest complete version and all that follow it."""
+        if self._committed and not files.exists(self._spark, self.folder(_name_after([self._committed]))):
+            return [self._committed]
         return [name for name in files.children(self._spark, self._root) if _VERSION_NAME.fullmatch(name)]
 
     def folder(self, name: str) -> str:
@@ -81,7 +89,7 @@ class Versions:
 
     def latest(self) -> str | None:
         """The name of the newest complete version, if there is one."""
-        for name in reversed(self._names()):
+        for name in reversed(self._recent_names()):
             if files.exists(self._spark, self._manifest_path(name)):
                 return name
         return None
@@ -94,8 +102,7 @@ class Versions:
 
     def next(self) -> str:
         """The name for a new version, past any that a failed run left unfinished."""
-        numbers = [int(_VERSION_NAME.fullmatch(name).group(1)) for name in self._names()]
-        return f"v{max(numbers, default=0) + 1:08d}"
+        return _name_after(self._recent_names())
 
     def latest_manifest(self) -> dict:
         """The manifest of the latest version; empty before the first."""
@@ -105,6 +112,7 @@ class Versions:
     def commit(self, name: str, manifest: dict) -> None:
         """Declare a version complete."""
         files.write_json(self._spark, self._manifest_path(name), manifest)
+        self._committed = name
 
 
 @dataclass(frozen=True)
@@ -135,3 +143,8 @@ class PublishedCsv:
             stated = files.read_json(self.spark, f"{location.removesuffix('/csv')}/manifest.json").get("csv")
             dialect = CsvFormat(**stated) if stated else dialect
         return read_csv(self.spark, location, SCHEMAS[self.table], dialect, position="row_id")
+
+
+def _name_after(names: Sequence[str]) -> str:
+    numbers = [int(_VERSION_NAME.fullmatch(name).group(1)) for name in names]
+    return f"v{max(numbers, default=0) + 1:08d}"

@@ -6,6 +6,7 @@ the files of a run that died are never taken for data.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ class MergedTable:
         if batch_number != INITIAL_BATCH:
             # Changes are read several times. The starting rows are stored already, and cheaper to read than to copy.
             changes = materialize(changes)
-        versions = Versions(self.spark, self.root)
+        versions = self._versions
         name, parts, absorbed = versions.next(), state["parts"], {}
         for part, n_rows in self._rows_per_part(changes).items():
             layers, absorbed[part] = parts.setdefault(part, []), []
@@ -78,6 +79,10 @@ class MergedTable:
         rows.hint("rebalance", "_layer").sortWithinPartitions("_layer").write.parquet(f"{versions.folder(name)}/rows")
         versions.commit(name, {"batch": batch_number, "parts": parts})
 
+    @cached_property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.root)
+
     def _part(self) -> Column:
         return F.pmod(F.xxhash64(*map(F.expr, self.part_by)), _PARTS)
 
@@ -85,13 +90,13 @@ class MergedTable:
         return {str(part): n_rows for part, n_rows in rows.groupBy(self._part()).count().collect()}
 
     def _state(self) -> dict:
-        return Versions(self.spark, self.root).latest_manifest() or {"batch": INITIAL_BATCH - 1, "parts": {}}
+        return self._versions.latest_manifest() or {"batch": INITIAL_BATCH - 1, "parts": {}}
 
     def _scan(self, wanted: Layers) -> DataFrame:
         layers = [(name, int(part)) for part, own in wanted.items() for name, _ in own]
         if not layers:
             return small_table(self.spark, [], self.schema)
-        paths = sorted({f"{Versions(self.spark, self.root).folder(name)}/rows" for name, _ in layers})
+        paths = sorted({f"{self._versions.folder(name)}/rows" for name, _ in layers})
         numbers = ", ".join(f"{_layer_number(name, part)}L" for name, part in layers)
         stored = self.spark.read.schema(f"{self.schema}, _layer bigint").parquet(*paths)
         return stored.where(f"_layer IN ({numbers})").drop("_layer")

@@ -10,6 +10,7 @@ import pytest
 
 from tallyweir import runtime
 from tallyweir.jobs.corpus import EXPORTED_CSV
+from tallyweir.sources import files
 from tallyweir.sources.csv_files import COMMA_CSV, CsvFormat, read_csv, write_csv
 from tallyweir.sources.tables import write_parquet
 from tallyweir.sources.versions import Versions
@@ -151,3 +152,22 @@ def test_positions_follow_file_names_and_not_file_sizes(spark, tmp_path, configu
     found = read_csv(spark, str(tmp_path), "line bigint, n int", CsvFormat(multi_line=multi_line), position="line")
     lines, numbers = zip(*rows(found))
     assert numbers == tuple(range(410)) and len(set(lines)) == 410
+
+
+def test_a_publisher_lists_its_versions_once(spark, tmp_path, monkeypatch):
+    listed, children = [], files.children
+    monkeypatch.setattr(files, "children", lambda session, path: listed.append(path) or children(session, path))
+    versions = Versions(spark, str(tmp_path))
+    for batch in range(5):
+        versions.commit(versions.next(), {"batch": batch})
+        assert versions.latest_manifest() == {"batch": batch}
+    assert listed == [str(tmp_path)]
+
+
+def test_a_publisher_notices_versions_that_follow_its_own(spark, tmp_path):
+    earlier, later = Versions(spark, str(tmp_path)), Versions(spark, str(tmp_path))
+    earlier.commit(earlier.next(), {"run": 1})
+    Path(later.folder(later.next())).mkdir()
+    assert (earlier.latest_manifest(), earlier.next()) == ({"run": 1}, "v00000003")
+    later.commit(later.next(), {"run": 2})
+    assert (earlier.latest_manifest(), earlier.next()) == ({"run": 2}, "v00000004")
