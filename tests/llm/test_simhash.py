@@ -61,7 +61,8 @@ def test_groups_equal_brute_force_on_odd_rows(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    table = ODD_ROWS + NEAR_COPIES
+    one_key_wins_and_loses = [(200, prose(7, 60)), (201, prose(7, 60)), (201, prose(8, 60)), (None, prose(8, 60))]
+    table = ODD_ROWS + NEAR_COPIES + one_key_wins_and_loses
     docs = with_clashing_columns(documents(spark, table))
     kept = drop_near_duplicates(docs)
     first_of_group = {group: first for _, _, first, group in plain_groups(table)}
