@@ -1,6 +1,8 @@
 """Work on whole Arrow batches of texts with NumPy, in portions of bounded size."""
 
+import ctypes
 import math
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -21,15 +23,30 @@ def map_texts(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], resul
     """Apply ``compute`` to about ``portion_bytes`` of whole texts at a time. ``result`` is the type that it returns."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        results = [compute(texts[start:stop]) for start, stop in text_portions(texts, portion_bytes)]
-        # A worker outlives its task, and would otherwise hold on to its largest working memory through later stages.
-        pa.default_memory_pool().release_unused()
-        return pa.concat_arrays(results)
+        values = concatenated([compute(texts[start:stop]) for start, stop in text_portions(texts, portion_bytes)])
+        release_memory()
+        return values
 
     # The result is repeatable. Without this mark, a filter on it would make Spark compute it a second time.
     return F.arrow_udf(apply, result).asNondeterministic()(whole_text(text))
 
 
+def concatenated(arrays: list[pa.Array]) -> pa.Array:
+    """Arrays end to end. The copy takes the place of the memory that making them used, and one array needs none."""
+    if len(arrays) == 1:
+        return arrays[0]
+    release_memory()
+    return pa.concat_arrays(arrays)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak through later stages."""
+    pa.default_memory_pool().release_unused()
+    # NumPy allocates through the C library, not through Arrow's pool.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     name = f"fields_{uuid.uuid4().hex}"
@@ -74,7 +91,7 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A view of an array as the byte strings of its items between ``offsets``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32) * data.itemsize), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.multiply(offsets, data.itemsize, dtype=np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

@@ -16,10 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyweir.llm.batches import as_binary, as_lists, flat_bytes, flat_values, offsets_of
+from tallyweir.llm.batches import as_binary, as_lists, concatenated, flat_bytes, flat_values, offsets_of, portions
 
 # Enough text for most words to recur, and little enough for a worker to stay within a few hundred megabytes.
 PORTION_BYTES = 16 << 20
+# Steps with several arrays per byte or piece gain nothing from recurring words, so they take a few texts at a time.
+_ITEMS_AT_ONCE = 1 << 18
 
 # Vocabularies spell bytes as printable characters: those of Latin-1 as themselves, the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -89,17 +91,19 @@ class PreTokens:
         specials = as_lists(self.special_ids, np.arange(len(self.special_ids) + 1))
         ids = pa.concat_arrays([specials, ids_per_word])
         for layout in self.parts_of_piece, self.pieces_of_text:
-            members, offsets = flat_values(layout)
-            strung = ids.take(members)
-            ids = as_lists(strung.values, strung.offsets.to_numpy()[offsets])
+            joined = [ids[:0]]
+            for members, offsets in _in_runs(layout):
+                strung = ids.take(members)
+                joined.append(as_lists(strung.values, strung.offsets.to_numpy()[offsets]))
+            ids = concatenated(joined)
         return ids
 
     def count_per_text(self, count_per_word: np.ndarray) -> np.ndarray:
         """Each text's number of tokens, given that of each word."""
         counts = np.append(np.ones(len(self.special_ids), np.int64), count_per_word)
         for layout in self.parts_of_piece, self.pieces_of_text:
-            members, offsets = flat_values(layout)
-            counts = np.diff(offsets_of(counts[members])[offsets])
+            sums = [np.diff(offsets_of(counts[members])[offsets]) for members, offsets in _in_runs(layout)]
+            counts = np.concatenate([counts[:0], *sums])
         return counts
 
 
@@ -144,13 +148,19 @@ class PreTokenizer:
         return PreTokens(coded.dictionary[n_specials:], self._special_ids, parts_of_piece, pieces_of_text)
 
     def _distinct_pieces(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        data, offsets = flat_bytes(texts)
+        runs = portions(np.diff(offsets), _ITEMS_AT_ONCE)
+        starts = (self._piece_starts(texts[start:stop]) + np.int32(offsets[start]) for start, stop in runs)
+        cuts = np.concatenate([*starts, offsets[-1:]], dtype=np.int32)
+        coded = as_binary(data, cuts).view(pa.string()).dictionary_encode()
+        return coded.dictionary, as_lists(coded.indices, np.searchsorted(cuts, offsets.astype(np.int32)))
+
+    def _piece_starts(self, texts: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._safe_cuts(data)
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        coded = as_binary(data, cuts).view(pa.string()).dictionary_encode()
-        return coded.dictionary, as_lists(coded.indices, np.searchsorted(cuts, offsets))
+        return np.flatnonzero(is_cut[:-1]).astype(np.int32)
 
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         ends = np.frombuffer(bytearray(data).translate(self._before), np.uint8)
@@ -177,6 +187,11 @@ class PreTokenizer:
                 yield from (unspelled(word) for word, _ in pre_tokenizer.pre_tokenize_str(normal))
 
 
+def _in_runs(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers and offsets of a few consecutive lists at a time."""
+    return (flat_values(lists[start:stop]) for start, stop in portions(np.diff(lists.offsets), _ITEMS_AT_ONCE))
+
+
 def _cut_tables(never_before: bytes) -> tuple[bytes, bytes]:
     """A cut is safe between a word and white space, and between a letter and any other ASCII character."""
     before, after = bytearray(256), bytearray(256)
