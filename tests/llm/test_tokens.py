@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from tallyweir.llm import bpe
+from tallyweir.llm import bpe, pretokens
 from tallyweir.llm.merges import MergeTable
 from tallyweir.llm.pretokens import BYTE_LETTERS, PreTokenizer, read_tokenizer_file
 from tallyweir.llm.reports import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -54,6 +54,21 @@ def test_awkward_texts_get_the_ids_of_the_library(name, changes):
     assert not [text for text, ids in zip(texts, found) if ids != library_ids(tokenizer, text)]
 
 
+@BOTH
+@pytest.mark.parametrize("items_at_once", [1, 7, 500])
+def test_ids_and_counts_hold_however_few_texts_are_taken_at_a_time(monkeypatch, name, items_at_once):
+    monkeypatch.setattr(pretokens, "_ITEMS_AT_ONCE", items_at_once)
+    settings, chance = read_tokenizer_file(tokenizer_path(name)), random.Random(1)
+    pre_tokenizer, merges = PreTokenizer(settings), MergeTable(settings["model"])
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    mixed = ["".join(chance.choices(FRAGMENTS, k=chance.choice([0, 1, 9, 300]))) for _ in range(200)]
+    for texts in ["", *mixed, ""], ["", ""], [" "]:
+        split, expected = pre_tokenizer.split(pa.array(texts)), [library_ids(tokenizer, text) for text in texts]
+        ids = merges.encode(split.words)
+        assert split.ids_per_text(ids).to_pylist() == expected
+        assert split.count_per_text(ids.value_lengths().to_numpy()).tolist() == list(map(len, expected))
+
+
 def test_runs_of_one_symbol_merge_from_the_left():
     found = MergeTable(tiny_model("a a", "aa aa")).encode(pa.array([b"a", b"aaa", b"aaaaaaa"]))
     assert found.to_pylist() == [[97], [256, 97], [257, 256, 97]]
