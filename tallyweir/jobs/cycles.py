@@ -1,6 +1,7 @@
 """Whole publishing cycles: refresh a dataset, then analyse the files that were published, as their readers get them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,22 +14,38 @@ from tallyweir.operators.summaries import group_stats
 from tallyweir.plans.gauges.dataset import DAY, LEVEL, LOCATION, STATION, is_flood
 from tallyweir.runtime import side_by_side
 from tallyweir.sources.tables import parquet_copy, write_parquet
-from tallyweir.sources.versions import PublishedCsv
+from tallyweir.sources.versions import PublishedCsv, RefreshResult
 
 _PRODUCED = "data_production_date"
 _YEARLY_LIST = ["media_type", "year"]
 
+# A refresh job with all its arguments but ``parsed``, the stored rows.
+Refresh = Callable[..., RefreshResult]
 
-def run_gauge_cycle(published: PublishedCsv, refresh: Callable[[], object], output_dir: str) -> DataFrame:
+
+@contextmanager
+def before_and_after(published: PublishedCsv, refresh: Refresh, *columns: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Run a refresh, and hold ``columns`` of the version before it and of the newest one for the length of a block.
+
+    Each version is parsed once. The refresh shares the earlier copy, which also stands for both if nothing is new.
+    """
+    with parquet_copy(published.read()) as stored:
+        previous = stored.select(*columns)
+        if not refresh(parsed=stored).published:
+            yield previous, previous
+            return
+        with parquet_copy(published.read().select(*columns)) as newest:
+            yield previous, newest
+
+
+def run_gauge_cycle(published: PublishedCsv, refresh: Refresh, output_dir: str) -> DataFrame:
     """Run a gauge refresh, and report each location's coverage, levels and alerts in the newest version.
 
     Writes ``station_coverage``, ``missing_periods``, ``alert_stats`` and the result, ``locations``, in which
     ``added_rows`` compares with the version before the refresh. Empty text is null, and null is a location too.
     """
-    previous = normalize_missing(published.read().select(LOCATION))
-    refresh()
-    newest = normalize_missing(published.read().select(LOCATION, STATION, DAY, LEVEL, _PRODUCED))
-    with parquet_copy(newest) as rows:
+    with before_and_after(published, refresh, LOCATION, STATION, DAY, LEVEL, _PRODUCED) as versions:
+        previous, rows = map(normalize_missing, versions)
         tables = {
             "station_coverage": timeseries.coverage_range(rows, [LOCATION, STATION], DAY),
             "missing_periods": timeseries.missing_periods(rows, [LOCATION], DAY),
@@ -62,11 +79,9 @@ def run_gauge_cycle(published: PublishedCsv, refresh: Callable[[], object], outp
         return write_parquet(report.select(LOCATION, *coverage, *levels), f"{output_dir}/locations")
 
 
-def run_loan_cycle(published: PublishedCsv, refresh: Callable[[], object], output_dir: str) -> DataFrame:
+def run_loan_cycle(published: PublishedCsv, refresh: Refresh, output_dir: str) -> DataFrame:
     """Run a loans refresh, and :func:`compare_lists` of the newest version with those of the version before it."""
-    previous = published.read()
-    refresh()
-    with parquet_copy(published.read()) as newest:
+    with before_and_after(published, refresh, "*") as (previous, newest):
         return compare_lists(newest, previous, output_dir)
 
 

@@ -69,6 +69,7 @@ def refresh_gauges(
     per_station: bool = False,
     info: DatasetInfo = GAUGE_INFO,
     dialect: CsvFormat = COMMA_CSV,
+    parsed: DataFrame | None = None,
 ) -> RefreshResult:
     """Fetch the records after the last stored day, add the new ones, and publish the next version.
 
@@ -79,14 +80,14 @@ def refresh_gauges(
     ``per_station``, each station goes on from its own last day, so one that has stalled or is new catches up.
 
     ``dialect`` is that of the initial file and of the new version. The stored CSV is parsed once, and not at all if its
-    manifest is enough to find that nothing is new.
+    manifest is enough to find that nothing is new, or if the caller has a copy of its rows and passes it as ``parsed``.
     """
     spark = stations.sparkSession
     versions = Versions(spark, dataset_dir)
     previous = PublishedCsv(spark, "gauge_history", dataset_dir, initial_csv, dialect)
-    unparsed = dataset.standardize(previous.read())
+    history = dataset.standardize(previous.read() if parsed is None else parsed)
     with ExitStack() as copies:
-        stored = cache(lambda: copies.enter_context(parquet_copy(unparsed)))
+        stored = cache(lambda: copies.enter_context(parquet_copy(history)) if parsed is None else history)
         last_day = versions.latest_manifest().get("coverage", {}).get("last", "unknown")
         if per_station or last_day == "unknown":
             marks = stored().groupBy([STATION] if per_station else []).agg(F.max(DAY).alias("last_date"))
@@ -95,7 +96,7 @@ def refresh_gauges(
 
         due = materialize(_due_stations(stations, marks, run_date, lookback_days))
         records = join_per_key(dataset.typed_records(source(due)), due, [STATION])
-        added = dataset.standardize(records.where(F.col(DAY) >= F.col("start_date"))).select(*unparsed.columns)
+        added = dataset.standardize(records.where(F.col(DAY) >= F.col("start_date"))).select(*history.columns)
         if lookback_days:
             # Otherwise a station's fetched days all follow its stored ones, so no fetched key can be stored.
             first_produced = F.struct("data_production_date", *added.drop("data_production_date").columns)
@@ -104,7 +105,7 @@ def refresh_gauges(
         n_added = added.count()
         log.info("%d readings are new.", n_added)
         if previous.location() and not n_added:
-            return RefreshResult(unparsed, published=None)
+            return RefreshResult(history, published=None)
         return _publish(stored().union(added), versions, info, dialect)
 
 
@@ -131,8 +132,8 @@ def _publish(rows: DataFrame, versions: Versions, info: DatasetInfo, dialect: Cs
         return write_csv(sort_rows(rows, [DAY, STATION]), f"{folder}/csv", dialect)
 
     def write_validation() -> Row:
-        overview = ingest.take_overview(rows)
-        write_csv(ingest.validate(rows, overview), f"{folder}/validation")
+        report, overview = ingest.validate(rows)
+        write_csv(report, f"{folder}/validation")
         return overview
 
     written, overview = side_by_side(rows.sparkSession, write_rows, write_validation)

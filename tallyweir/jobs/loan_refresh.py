@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import reduce
 from operator import or_
@@ -66,21 +67,24 @@ def refresh_loans(
     initial_format: CsvFormat = COMMA_CSV,
     info: DatasetInfo = LOAN_INFO,
     separator: str = ",",
+    parsed: DataFrame | None = None,
 ) -> RefreshResult:
     """Fetch and clean the years that follow the stored ones, upsert them, and publish the next version.
 
     Until ``dataset_dir`` has a version, the stored dataset is ``initial_csv``, or empty if there is no such file.
     Nothing is written unless some new records survive cleaning. The new version's CSV has the given ``separator``; its
-    manifest states that, and the ``fetched_years`` of each media type.
+    manifest states that, and the ``fetched_years`` of each media type. A caller that has a copy of the stored rows
+    passes it as ``parsed``, and the CSV is not read again.
     """
     versions, dialect = Versions(spark, dataset_dir), replace(QUOTED_CSV, separator=separator)
     stored_format = QUOTED_CSV if versions.latest() else initial_format
-    unparsed = PublishedCsv(spark, "loan_history", dataset_dir, initial_csv, stored_format).read()
-    with parquet_copy(unparsed) as stored:
+    previous = PublishedCsv(spark, "loan_history", dataset_dir, initial_csv, stored_format)
+    history = previous.read() if parsed is None else parsed
+    with parquet_copy(history) if parsed is None else nullcontext(history) as stored:
         plan, fetched = _fetch_missing_years(source, stored)
         if fetched.isEmpty():
             log.info("There is nothing to add.")
-            return RefreshResult(unparsed.select(*COLUMNS), published=None)
+            return RefreshResult(history.select(*COLUMNS), published=None)
         merged = dataset.latest_per_item(stored.unionByName(fetched, allowMissingColumns=True)).select(*COLUMNS)
         name = versions.next()
         folder = versions.folder(name)

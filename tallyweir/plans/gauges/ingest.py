@@ -17,7 +17,7 @@ from tallyweir.operators.reshaping import small_table, union_all
 from tallyweir.operators.summaries import value_counts
 from tallyweir.plans.gauges import dataset
 from tallyweir.plans.gauges.dataset import DAY, EARLIEST_DAY, LEVEL, LOCATION, READING_KEY, REPORT_DATE, STATION
-from tallyweir.runtime import side_by_side
+from tallyweir.runtime import materialize, side_by_side
 from tallyweir.sources.paging import CursorProtocol, Download, read_cursor_pages
 from tallyweir.sources.tables import SCHEMAS, read_table
 
@@ -33,6 +33,8 @@ SERVICE = CursorProtocol(
     date_field="date_obs_elab",
 )
 
+_CHECKED_LABELS = ("validation_status", "quality_assessment")
+
 
 def update_plan(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = (date(2026, 2, 16), REPORT_DATE)
@@ -119,39 +121,56 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`validate` the stored dataset."""
-    return validate(dataset.history(spark, data_dir))
+    return validate(dataset.history(spark, data_dir))[0]
 
 
-def take_overview(rows: DataFrame) -> Row:
-    """Counts, moments of the level, and the ``first`` and ``last`` day, from one pass."""
-    return rows.agg(
+def tally_readings(rows: DataFrame) -> DataFrame:
+    """Counts, moments and extremes per station and pair of labels, stored: all that validation needs but quartiles."""
+    tallies = rows.groupBy(STATION, *_CHECKED_LABELS).agg(
         F.count("*").alias("rows"),
         F.struct(*[F.count(name).alias(name) for name in rows.columns]).alias("filled"),
-        F.avg(LEVEL).alias("mean"),
-        F.stddev_samp(LEVEL).alias("std"),
+        F.sum(LEVEL).alias("total"),
+        F.var_pop(LEVEL).alias("variance"),
         F.min(LEVEL).alias("min"),
         F.max(LEVEL).alias("max"),
         F.count_if(dataset.is_flood()).alias("alerts"),
         F.min(DAY).alias("first"),
         F.max(DAY).alias("last"),
+    )
+    return materialize(tallies)
+
+
+def take_overview(tallies: DataFrame) -> Row:
+    """The whole dataset's counts, moments of the level, numbers of labels, and ``first`` and ``last`` day."""
+    n_levels, columns = F.col("filled")[LEVEL], tallies.select("filled.*").columns
+    mean = F.lit(tallies.agg(F.try_divide(F.sum("total"), F.sum(n_levels))).first()[0]).cast("double")
+    squares = n_levels * (F.col("variance") + (F.try_divide("total", n_levels) - mean) ** 2)
+    return tallies.agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("rows", "alerts")],
+        *[F.min(name).alias(name) for name in ("min", "first")],
+        *[F.max(name).alias(name) for name in ("max", "last")],
+        F.struct(*[F.zeroifnull(F.sum(F.col("filled")[name])).alias(name) for name in columns]).alias("filled"),
+        F.struct(*[F.count_distinct(name).alias(name) for name in _CHECKED_LABELS]).alias("categories"),
+        mean.alias("mean"),
+        F.sqrt(F.try_divide(F.sum(squares), F.sum(n_levels) - 1)).alias("std"),
     ).first()
 
 
-def validate(rows: DataFrame, overview: Row | None = None) -> DataFrame:
-    """The figures to look at after a load, one per ``section`` and ``item``, given or taking the rows' overview.
+def validate(rows: DataFrame) -> tuple[DataFrame, Row]:
+    """The figures to look at after a load, one per ``section`` and ``item``, and the overview that they come from.
 
     Column types go to the log. A published version also has them in its manifest.
     """
     log.info("Column types: %s", dict(rows.dtypes))
-    overview = overview or take_overview(rows)
-    nulls = {
-        name: overview.rows - filled for name, filled in overview.filled.asDict().items() if filled < overview.rows
-    }
-    quartiles, categories = side_by_side(
+    tallies, quartiles = side_by_side(
         rows.sparkSession,
+        lambda: tally_readings(rows),
         lambda: dict(zip_longest(["p25", "p50", "p75"], quantile_values(rows, LEVEL, [0.25, 0.5, 0.75]))),
-        lambda: _distinct_counts(rows.select("validation_status", "quality_assessment")),
     )
+    overview = take_overview(tallies)
+    nulls = {
+        name: overview.rows - filled for name, filled in overview.filled.asDict().items() if filled < overview.rows
+    }
     sections = {
         "shape": {"rows": overview.rows, "columns": len(rows.columns)},
         "nulls": nulls,
@@ -163,14 +182,10 @@ def validate(rows: DataFrame, overview: Row | None = None) -> DataFrame:
         },
         "alerts": {"count": overview.alerts, "pct": 100 * overview.alerts / overview.rows if overview.rows else None},
         "coverage": {"span_days": (overview.last - overview.first).days if overview.first else None},
-        "categories": categories,
+        "categories": overview.categories.asDict(),
     }
     figures = [(section, item, amount, None) for section, items in sections.items() for item, amount in items.items()]
     figures += [("coverage", item, None, overview[item]) for item in ("first", "last")]
     fixed = small_table(rows.sparkSession, figures, "section string, item string, amount double, date_value date")
-    stations = rows.dropna(subset=[STATION]).groupBy(F.col(STATION).alias("item")).agg(F.count("*").alias("amount"))
-    return union_all([fixed, stations.withColumn("section", F.lit("station"))])
-
-
-def _distinct_counts(labels: DataFrame) -> dict[str, int]:
-    return labels.distinct().agg(*[F.count_distinct(name).alias(name) for name in labels.columns]).first().asDict()
+    stations = tallies.dropna(subset=[STATION]).groupBy(F.col(STATION).alias("item")).agg(F.sum("rows").alias("amount"))
+    return union_all([fixed, stations.withColumn("section", F.lit("station"))]), overview
