@@ -16,6 +16,7 @@ from tallyweir.operators.vectors import as_vectors, squared_distances
 from tallyweir.plans.lexicon.dataset import read_entries
 from tallyweir.plans.semantics import definitions
 from tests.comparison import rows
+from tests.task_metrics import recorded_tasks
 from tests.test_failures import lose_executor
 
 LATTICE = arrays(np.int8, (40, 2), elements=st.integers(-4, 4))
@@ -85,6 +86,14 @@ def test_refinement_reaches_the_wanted_recall_and_knows_it(spark, dimensions, mi
     assert graph.recalls[0] < min_recall <= recall == pytest.approx(graph.recall, abs=0.015)
 
 
+def test_a_vector_is_not_shuffled_to_every_block_that_it_visits(spark):
+    points = np.random.default_rng(2).normal(size=(1500, 384)).astype(np.float32)
+    with recorded_tasks(spark) as tasks:
+        graph = nearest_neighbours(table_of(spark, points), 3, min_recall=1, task_bytes=points.nbytes // 12)
+    assert sum(task.bytes_shuffled for task in tasks) < 7 * points.nbytes
+    assert share_of_hits(points.astype(float), graph.edges.toArrow().to_pandas(), 3) == 1
+
+
 def test_a_million_copies_travel_as_one_vector(spark):
     place = F.when(F.col("id") < 3, F.col("id") + 1).otherwise(0).cast("double")
     vectors = spark.range(1_000_000).select(F.col("id").alias("node"), F.array(place).alias("vector"))
