@@ -22,7 +22,9 @@ from tallyweir.sources.versions import Versions
 
 YEAR, GROUP, MERGE = "year", "series_year", "merge_no"
 
-_ROWS_PER_BUCKET = 50_000_000
+# A merge sorts the keys of a whole bucket in one task. A write sorts whole rows, so it takes more tasks.
+_ROWS_PER_BUCKET = 2_000_000
+_WRITERS_PER_BUCKET = 4
 _BUCKET_RANGE = (2, 100_000)
 _NULL_YEAR_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # By default, Spark shuffles a bucketed table again unless its buckets follow all keys of a join.
@@ -123,7 +125,8 @@ class YearlyTable:
 
     def _append(self, placed: DataFrame, table: str, n_buckets: int) -> None:
         """Each bucket of a year goes to one task, and so becomes one file."""
-        gathered = placed.repartition(shuffle_width(self.spark), YEAR, F.pmod(F.hash(GROUP), F.lit(n_buckets)))
+        n_tasks = max(shuffle_width(self.spark), _WRITERS_PER_BUCKET * n_buckets)
+        gathered = placed.repartition(n_tasks, YEAR, F.pmod(F.hash(GROUP), F.lit(n_buckets)))
         gathered.select(*self.spark.table(table).columns).write.insertInto(table)
 
     @contextmanager

@@ -17,6 +17,7 @@ from tallyweir.plans.gauges.dataset import READING_KEY
 from tallyweir.sources.versions import Versions
 from tests.comparison import rows
 from tests.made_up_tables import ACUTE, frame, gauge_record, gauge_row
+from tests.task_metrics import recorded_tasks
 from tests.test_physical_plans import plan_of
 
 STORED = [
@@ -112,6 +113,15 @@ def test_a_dominant_station_is_grouped_within_a_year_but_spread_over_the_buckets
     assert len(homes) == len(dict(homes)) == 20 and len({bucket for _, bucket in homes}) == 3
 
 
+def test_a_larger_table_gets_more_buckets_and_more_writers(spark, tmp_path):
+    station = (F.col("id") % 997).cast("string").alias("station_code")
+    day = F.date_add(F.lit(date(2000, 1, 1)), (F.col("id") % 7300).cast("int")).alias("record_date")
+    with recorded_tasks(spark) as tasks:
+        gauge_store(spark, str(tmp_path)).create(spark.range(4_100_000).select(station, day))
+    assert Versions(spark, str(tmp_path)).latest_manifest()["buckets"] == 3
+    assert max(task.rows_fetched for task in tasks) < 1_000_000
+
+
 def test_a_restart_finishes_a_merge_that_was_killed(spark, data_dir, tmp_path, monkeypatch):
     gauge_store(spark, str(tmp_path)).create(frame(spark, "gauge_history", STORED))
     with monkeypatch.context() as patch:
