@@ -33,7 +33,7 @@ from tallyweir.runtime import materialize, spread
 
 log = logging.getLogger(__name__)
 
-EDGES = "node bigint, place int, other bigint, distance double"
+_LISTS = "node bigint, spot double, nearest array<struct<distance double, other bigint>>"
 
 # The centres go to every task, so they hold no more than this many numbers in all. Beyond that, cells grow.
 _MOST_CENTRE_VALUES = 1 << 22
@@ -51,15 +51,22 @@ _BLOCKS = "content binary, cells array<bigint>"
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The ``edges`` from each ``node`` to an ``other``, with their ``distance`` and ``place`` from 1.
+    """The ``lists`` of each ``node``'s ``nearest``, in order, as ``distance`` and ``other``.
 
+    Nodes are spread evenly over a ``spot`` from 0 to below 1, in such a way that neighbours tend to get near spots.
     ``recalls`` has the estimated share of hits after each round. An edge is a hit if it is no longer than the node's
     true last one.
     """
 
-    edges: DataFrame
+    lists: DataFrame
     recalls: tuple[float, ...] = (1.0,)
 
+    @property
+    def edges(self) -> DataFrame:
+        """A row from each ``node`` to an ``other``, with their ``distance`` and its ``place`` from 1."""
+        edges = self.lists.select("node", F.posexplode("nearest").alias("place", "edge"))
+        return edges.selectExpr("node", "place + 1 AS place", "edge.other", "edge.distance")
+
     @property
     def recall(self) -> float:
         """The estimated share of hits among the edges."""
@@ -90,7 +97,7 @@ def nearest_neighbours(
     rows = rows.withColumn("digest", F.unhex(F.sha2("vector", 256)))
     probes = rows.orderBy(F.xxhash64(F.lit(seed), "key"), "key").select("digest", "vector").limit(n_probes).toArrow()
     if probes.num_rows < 2:
-        return NeighbourGraph(small_table(df.sparkSession, [], EDGES))
+        return NeighbourGraph(small_table(df.sparkSession, [], _LISTS))
 
     # Until the end a vector counts among its own neighbours, so that all its copies can share one list.
     search = _Search(_distinct_points(rows, k + 1), probes, precision, k + 1, task_bytes, seed)
@@ -105,10 +112,9 @@ def nearest_neighbours(
         wanted = search.depth_for((1 + min_recall) / 2) if min_recall < 1 else search.n_cells
         depths = range(depths.stop, min(search.n_cells, max(wanted, math.ceil(1.5 * depths.stop))))
 
-    lists = join_per_key(rows.select("key", "digest"), graph.select("digest", "nearest"), ["digest"])
+    lists = join_per_key(rows.select("key", "digest"), graph.select("digest", "spot", "nearest"), ["digest"])
     others = F.slice(F.filter("nearest", lambda found: found.other != F.col("key")), 1, k)
-    edges = lists.select(F.col("key").alias("node"), F.posexplode(others).alias("place", "edge"))
-    return NeighbourGraph(edges.selectExpr("node", "place + 1 AS place", "edge.other", "edge.distance"), tuple(recalls))
+    return NeighbourGraph(lists.select(F.col("key").alias("node"), "spot", others.alias("nearest")), tuple(recalls))
 
 
 def _packed(vector: Column, precision: np.dtype) -> Column:

@@ -2,22 +2,18 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.operators.joins import join_per_key
 from tallyweir.operators.neighbours import nearest_neighbours
-from tallyweir.operators.reshaping import union_all
+from tallyweir.operators.springs import Springs
 from tallyweir.operators.vectors import as_matrix, sum_over_batches, with_vector_results
 from tallyweir.runtime import materialize
 
 _XY = "x double, y double"
 # Differences below this share of the largest figure are rounding error.
 _NEGLIGIBLE = 1e-12
-# A point's own position has this share in its next one, which keeps pairs from swapping places for ever.
-_INERTIA = 0.2
-# Pulls fade at the distance of this neighbour.
-_YARDSTICK_PLACE = 3
 _STEPS_PER_ROUND, _COOLING = 4, 0.8
 # Points repel each other in this many rounds, within squares whose sides are this many edges long.
 _PARTING_ROUNDS, _SQUARE_SIDE = 6, 8
@@ -74,7 +70,7 @@ def neighbour_map(
 
     Every distinct vector starts at its principal coordinates, scaled to a spread of 1. Each step then moves all points
     to where their nearest neighbours want them, by stress majorization along those edges (Gansner, Koren and North,
-    2004), as one join and one aggregate. In the first rounds, points that lie together also push each other apart,
+    2004), as one shuffle of positions. In the first rounds, points that lie together also push each other apart,
     which parts unrelated groups that start on top of each other. The layout is done when the points move by less than
     ``tolerance`` on average, and fails if that takes more than ``max_rounds`` further rounds of four steps. Distances
     between far groups mean little.
@@ -88,26 +84,14 @@ def neighbour_map(
         placed = placed.withColumns({axis: F.round(F.col(axis) / spread, 6) for axis in "xy"})
         graph = nearest_neighbours(points, neighbours, min_recall=min_recall, seed=seed)
         spacing = n_points**-0.5 / 2
-        springs = materialize(_springs(points, graph.edges, spacing))
+        springs = Springs(graph.lists, n_points * neighbours, spacing)
+        placed = placed.join(springs.homes.hint("merge"), "node")
         placed = _settle(_part_groups(placed, springs, spacing), springs, tolerance, max_rounds)
     located = placed.select(F.col("node").alias("_node"), "x", "y")
     return join_per_key(df.withColumn("_node", F.xxhash64(vector)), located, ["_node"]).drop("_node")
 
 
-def _springs(points: DataFrame, edges: DataFrame, spacing: float) -> DataFrame:
-    """Each edge with the ``length`` that it should get and its ``pull``, and at place 0 an edge to the point itself."""
-    of_node = Window.partitionBy("node")
-    yardstick = F.max(F.when(F.col("place") <= _YARDSTICK_PLACE, F.col("distance"))).over(of_node)
-    relative = edges.withColumn("stretch", F.zeroifnull(F.try_divide("distance", yardstick)))
-    affinity = F.exp(-2 * F.col("stretch") ** 2)
-    springs = relative.withColumns(
-        {"pull": (1 - _INERTIA) * affinity / F.sum(affinity).over(of_node), "length": spacing * F.col("stretch")}
-    )
-    anchors = points.selectExpr("node", "node AS other", "0 AS place", f"{_INERTIA}D AS pull", "0D AS length")
-    return union_all([anchors, springs.select(*anchors.columns)])
-
-
-def _part_groups(placed: DataFrame, springs: DataFrame, spacing: float) -> DataFrame:
+def _part_groups(placed: DataFrame, springs: Springs, spacing: float) -> DataFrame:
     """Double each point's distance from the centre of those in its square, which needs no pairs of points.
 
     Edges then draw each group together again, but nothing undoes the doubled distance between two groups.
@@ -115,37 +99,17 @@ def _part_groups(placed: DataFrame, springs: DataFrame, spacing: float) -> DataF
     for number in range(1, _PARTING_ROUNDS + 1):
         side = _SQUARE_SIDE * spacing
         square = F.array(*[F.floor(F.col(axis) / side + number * shift) for axis, shift in _SQUARE_SHIFTS.items()])
-        relaxed = _relaxed(placed, springs, rate=1.0).withColumn("square", square)
+        relaxed = springs.relaxed(placed, 1.0, _STEPS_PER_ROUND).withColumn("square", square)
         centres = relaxed.groupBy("square").agg(*[F.avg(axis).alias(f"centre_{axis}") for axis in "xy"])
         pushed = [(2 * F.col(axis) - F.col(f"centre_{axis}")).alias(axis) for axis in "xy"]
-        placed = join_per_key(relaxed, centres, ["square"]).select("node", *pushed)
+        placed = join_per_key(relaxed, centres, ["square"]).select("patch", "node", *pushed)
     return placed
 
 
-def _settle(placed: DataFrame, springs: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
+def _settle(placed: DataFrame, springs: Springs, tolerance: float, max_rounds: int) -> DataFrame:
     """Two neighbours may want different distances, and would chase each other if the steps did not shrink."""
     for rounds_done in range(max_rounds):
-        placed = _relaxed(placed, springs, rate=_COOLING**rounds_done)
+        placed = springs.relaxed(placed, _COOLING**rounds_done, _STEPS_PER_ROUND)
         if placed.agg(F.avg("move")).first()[0] <= tolerance:
             return placed
     raise RuntimeError(f"The map has not settled after {max_rounds * _STEPS_PER_ROUND} steps.")
-
-
-def _relaxed(placed: DataFrame, springs: DataFrame, rate: float) -> DataFrame:
-    """The points after one round of steps, with their last ``move``."""
-    own = F.col("ends")[0]
-
-    def net_pull(axis: str) -> Column:
-        def add_pull(total: Column, end: Column) -> Column:
-            direction = F.zeroifnull(F.try_divide(own[axis] - end[axis], F.hypot(own.x - end.x, own.y - end.y)))
-            return total + end.pull * (end[axis] + end.length * direction - own[axis])
-
-        return F.aggregate("ends", F.lit(0.0), add_pull)
-
-    ends = F.sort_array(F.collect_list(F.struct("place", "pull", "length", "x", "y"))).alias("ends")
-    position = {axis: own[axis] + rate * net_pull(axis) for axis in "xy"}
-    for _ in range(_STEPS_PER_ROUND):
-        pulled = springs.join(placed.select(F.col("node").alias("other"), "x", "y"), "other")
-        placed = pulled.groupBy("node").agg(ends).withColumns(position)
-    move = F.hypot(F.col("x") - own.x, F.col("y") - own.y).alias("move")
-    return materialize(placed.select("node", "x", "y", move))

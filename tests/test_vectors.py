@@ -17,6 +17,7 @@ from tallyweir.plans.lexicon.dataset import read_entries
 from tallyweir.plans.semantics import definitions, stored_vectors
 from tallyweir.sources.tables import read_table
 from tests.comparison import rows
+from tests.task_metrics import recorded_tasks
 
 
 def local(df, key: str) -> pd.DataFrame:
@@ -223,6 +224,14 @@ def test_the_map_parts_groups_that_share_their_principal_coordinates(spark):
     assert (labels[neighbours] == labels[:, None]).mean() > 0.75
 
 
+def test_the_steps_of_the_map_shuffle_positions_but_no_edges(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    points, _ = blobs([100] * 30, dimensions=8)
+    with recorded_tasks(spark) as tasks:
+        assert projection.neighbour_map(vector_frame(spark, points), "vector").dropna().count() == len(points)
+    assert sum(task.bytes_shuffled for task in tasks) < 6000 * len(points)
+
+
 def test_a_fit_that_does_not_settle_says_so(spark):
     df = vector_frame(spark, np.random.default_rng(0).random((300, 3)))
     with pytest.raises(RuntimeError, match="not settled"):
