@@ -1,5 +1,7 @@
 """The neighbour graph against comparing all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from tallyweir.operators.cells import Cells, Residents, nearest_centres
+from tallyweir.operators.cells import Cells, Residents, Visitors, nearest_centres
 from tallyweir.operators.embedding import hashing_encoder
 from tallyweir.operators.neighbours import nearest_neighbours
 from tallyweir.operators.vectors import as_vectors, squared_distances
@@ -42,6 +44,15 @@ def share_of_hits(points: np.ndarray, edges: pd.DataFrame, k: int) -> float:
     return (edges.distance <= limits[edges.node] + 1e-7).mean()
 
 
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @settings(deadline=None)
 @given(LATTICE, st.floats(0, 4), st.sampled_from([0, 1e9]))
 def test_no_cell_with_a_vector_in_reach_is_ruled_out(lattice, reach, offset):
@@ -62,6 +73,13 @@ def test_a_search_keeps_the_nearest_and_all_that_tie_with_them(lattice, k, offse
     assert set(zip(*wanted)) <= set(zip(guests, hosts))
 
 
+def test_visitors_need_little_memory_even_if_all_residents_tie():
+    corners = np.random.default_rng(0).choice([-1.0, 1.0], (2500, 16))
+    visitors, keys = Visitors(np.zeros((1000, 16)), np.full(1000, np.inf), 3), np.arange(2500)[::-1, None]
+    assert peak_bytes(lambda: visitors.meet(np.arange(1000), corners, as_vectors(keys))) < 50 << 20
+    assert list(zip(*visitors.nearest())) == [(guest, key, 4) for guest in range(1000) for key in range(3)]
+
+
 @given(st.lists(st.integers(0, 50), min_size=1, max_size=30), st.integers(1, 80))
 def test_only_a_single_cell_may_overfill_a_region(sizes, capacity):
     regions = Cells(np.random.default_rng(0).random((len(sizes), 2)), np.array(sizes)).regions(capacity)
