@@ -39,7 +39,8 @@ class CsvFormat:
     With ``keep_empty``, ``""`` is read as the empty string and only a blank field as null; otherwise both are
     null, as is ``null_token``. ``quote_all`` quotes every field, and ``quote_text`` all but numbers. Both write null as
     ``""``, so they go without ``keep_empty``. If no value holds a line break, turning ``multi_line`` off lets many
-    tasks share one large file without first locating its records.
+    tasks share one large file without first locating its records. ``compression``, such as ``gzip``, is that of the
+    files written; a reader goes by their names.
     """
 
     separator: str = ","
@@ -50,6 +51,7 @@ class CsvFormat:
     null_token: str = ""
     multi_line: bool = True
     quote_text: bool = False
+    compression: str = "none"
 
     def options(self) -> dict[str, object]:
         """The options that Spark's reader and writer share."""
@@ -65,6 +67,7 @@ class CsvFormat:
 
 
 COMMA_CSV = CsvFormat()
+GZIPPED_CSV = CsvFormat(compression="gzip")
 
 
 def write_csv(df: DataFrame, path: str, dialect: CsvFormat = COMMA_CSV) -> DataFrame:
@@ -84,7 +87,7 @@ def write_csv(df: DataFrame, path: str, dialect: CsvFormat = COMMA_CSV) -> DataF
         _write_with_quoted_text(fields, path, dialect)
     else:
         writer = fields.write.options(**dialect.options(), maxRecordsPerFile=_MAX_ROWS_PER_FILE)
-        writer.csv(path, quoteAll=dialect.quote_all)
+        writer.csv(path, quoteAll=dialect.quote_all, compression=dialect.compression)
     return _reader(df.sparkSession, dialect).schema(flat.schema).csv(path)
 
 
@@ -117,7 +120,7 @@ def _write_with_quoted_text(df: DataFrame, path: str, dialect: CsvFormat) -> Non
             n_written += len(batch)
 
     def write(lines: DataFrame, mode: str) -> None:
-        writer = lines.select(F.col("line").cast("string")).write.mode(mode)
+        writer = lines.select(F.col("line").cast("string")).write.mode(mode).option("compression", dialect.compression)
         writer.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).text(path, lineSep=dialect.line_end)
 
     records = df.select(F.encode(quoted_text_record(df.schema, dialect.separator), dialect.encoding).alias("line"))

@@ -1,6 +1,7 @@
 """The batch jobs end to end: what they write, and how they behave on a second run or after a failure."""
 
 import csv
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 from tallyweir.cli import main
 from tallyweir.jobs import circulation, corpus, flood_study, gauge_refresh, lexicon, loan_refresh, quarantine
 from tallyweir.plans.gauges import calendar, floods
-from tallyweir.sources.csv_files import write_csv
+from tallyweir.sources.csv_files import GZIPPED_CSV, write_csv
 from tallyweir.sources.tables import read_table
 from tallyweir.sources.versions import Versions
 from tests.comparison import rows
@@ -92,6 +93,16 @@ def test_looking_back_adds_revisions_but_no_repeats(refresh):
     assert rows(levels) == [(5800.0,), (6100.0,), (6150.0,)]
 
 
+def test_a_gzipped_version_is_sorted_csv_that_the_next_run_goes_on_from(refresh):
+    first = refresh(lookback_days=5, dialect=GZIPPED_CSV)
+    texts = [gzip.decompress(part.read_bytes()).decode() for part in sorted(Path(first.published).glob("csv/part-*"))]
+    levels = [row["water_level_mm"] for text in texts for row in csv.DictReader(text.splitlines())]
+    assert levels == ["5800.0", "6100.0", "6150.0", "", "5900.0", "1.0"]
+    assert manifest_of(first.published)["csv"]["compression"] == "gzip"
+    second = refresh(lookback_days=5)
+    assert second.published is None and rows(second.rows) == rows(first.rows)
+
+
 def test_a_station_can_catch_up_from_its_own_last_day(refresh):
     levels = refresh(per_station=True).rows.where("record_date < '2026-01-17'").select("station_code", "water_level_mm")
     assert rows(levels) == [("S1", 5800.0), ("S1", 6100.0), ("S2", 300.0)]
