@@ -129,7 +129,7 @@ def _publish(rows: DataFrame, versions: Versions, info: DatasetInfo, dialect: Cs
     folder = versions.folder(name)
 
     def write_rows() -> DataFrame:
-        return write_csv(sort_rows(rows, [DAY, STATION]), f"{folder}/csv", dialect)
+        return write_csv(sort_rows(rows, [DAY, STATION], rows.count()), f"{folder}/csv", dialect)
 
     def write_validation() -> Row:
         report, overview = ingest.validate(rows)

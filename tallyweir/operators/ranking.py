@@ -12,7 +12,7 @@ from tallyweir.functions.strings import look_up
 from tallyweir.operators.joins import join_null_safe, join_per_key
 from tallyweir.operators.ordering import rank_all
 from tallyweir.operators.reshaping import fan_out, variant
-from tallyweir.runtime import shuffle_width
+from tallyweir.runtime import shuffle_width, tasks_for
 
 # The most candidates for an overall top list, from all partitions together, that a single task may merge.
 _MOST_MERGED_ROWS = 4_000_000
@@ -22,13 +22,16 @@ _LOTS = 32
 _MOST_UNMEASURED_KEYS = 1000
 
 
-def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last.
+def sort_rows(df: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Sort ascending with nulls last. Given ``n_rows``, it takes as many tasks as keep the sort in memory.
 
     Spark never divides equal sort keys between tasks. Settling ties by input partition lets it split a dominant key.
     """
     tagged = df.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*[F.asc_nulls_last(key) for key in keys], "_origin").drop("_origin")
+    order, n_tasks = [*map(F.asc_nulls_last, keys), "_origin"], tasks_for(df.sparkSession, n_rows)
+    if n_tasks > shuffle_width(df.sparkSession):
+        return tagged.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("_origin")
+    return tagged.orderBy(*order).drop("_origin")
 
 
 def best_first(score: str, *labels: str) -> list[Column]:

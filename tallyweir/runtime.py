@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep their intermediate results."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -21,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# A task can sort or group this many ordinary rows without spilling them.
+_ROWS_PER_TASK = 500_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -112,6 +115,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share rows that each has to hold: the :func:`shuffle_width`, or more for many rows."""
+    return max(shuffle_width(spark), math.ceil(n_rows / _ROWS_PER_TASK))
+
+
 def spread(df: DataFrame, key: str | None = None, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of rows whose files have too few splits, ahead of costly work on each row.
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyweir import runtime
 from tallyweir.cli import main
 from tallyweir.jobs import circulation, corpus, flood_study, gauge_refresh, lexicon, loan_refresh, quarantine
 from tallyweir.plans.gauges import calendar, floods
@@ -16,6 +17,7 @@ from tallyweir.sources.tables import read_table
 from tallyweir.sources.versions import Versions
 from tests.comparison import rows
 from tests.made_up_tables import frame, gauge_record, gauge_row, loan_record, loan_row
+from tests.task_metrics import recorded_tasks
 
 RUN_DATE = date(2026, 1, 20)
 
@@ -83,6 +85,16 @@ def test_the_gauge_refresh_publishes_once(refresh):
     assert (second.rows.dtypes, rows(second.rows)) == (first.rows.dtypes, rows(first.rows))
 
 
+def test_a_long_history_is_sorted_in_tasks_of_bounded_size(spark, stations, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "_ROWS_PER_TASK", 200)
+    days = [str(date.fromordinal(730_000 + number * 7 % 3000)) for number in range(3000)]
+    feed = frame(spark, "gauge_feed", [gauge_record(number, day, "1") for number, day in enumerate(days)])
+    with recorded_tasks(spark) as tasks:
+        result = gauge_refresh.refresh_gauges(gauge_refresh.landed_feed(feed), stations, str(tmp_path), RUN_DATE)
+    assert [row["record_date"] for row in lines_of(f"{result.published}/csv")] == sorted(days)
+    assert 100 < max(task.rows_fetched for task in tasks) < 400
+
+
 def test_a_current_dataset_is_left_alone(refresh, tmp_path):
     assert refresh(run_date=date(2026, 1, 17)).rows.count() == 3
     assert not (tmp_path / "dataset").exists()
