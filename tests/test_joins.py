@@ -6,9 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweir import runtime
 from tallyweir.operators import duplicates, joins
 from tallyweir.operators.reshaping import union_sources
 from tests.comparison import rows
+from tests.task_metrics import recorded_tasks
 
 
 @pytest.fixture(params=["10MB", "-1"])
@@ -32,6 +34,16 @@ def test_new_rows_with_a_wider_stored_type(spark, either_strategy):
     assert rows(joins.new_rows(spark.createDataFrame([(1,), (2,)], "v int"), stored, ["v"])) == [(2,)]
 
 
+def test_a_large_delivery_meets_the_stored_keys_in_tasks_of_bounded_size(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(runtime, "_ROWS_PER_TASK", 4000)
+    stored = spark.range(0, 96_000, numPartitions=16).select(F.when(F.col("id") % 3 > 0, F.col("id") / 2).alias("v"))
+    incoming = spark.createDataFrame([(None,), (0.5,), (1.5,), (1.5,)], "v double")
+    with recorded_tasks(spark) as tasks:
+        assert rows(joins.new_rows(incoming, stored, ["v"])) == [(1.5,), (1.5,)]
+    assert max(task.rows_fetched for task in tasks) < 15_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_rows_meet_their_summary_exactly_once(spark, either_strategy, how):
     keys = [None] * 400 + ["hot"] * 500 + [f"k{number}" for number in range(100)]
