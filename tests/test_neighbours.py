@@ -80,6 +80,19 @@ def test_visitors_need_little_memory_even_if_all_residents_tie():
     assert list(zip(*visitors.nearest())) == [(guest, key, 4) for guest in range(1000) for key in range(3)]
 
 
+def test_meeting_every_cell_gives_the_exact_lists_in_the_memory_of_one_meeting():
+    points = np.random.default_rng(0).normal(size=(4000, 16))
+    visitors, cells = Visitors(points[:500], np.full(500, np.inf), 5), np.arange(4000).reshape(100, -1)
+
+    def meet(some: np.ndarray) -> None:
+        for members in some:
+            visitors.meet(np.arange(500), points[members], as_vectors(members[:, None]))
+
+    first = peak_bytes(lambda: meet(cells[:1]))
+    assert peak_bytes(lambda: meet(cells[1:])) < 1.5 * first
+    assert (visitors.nearest()[1] == np.argsort(squared_distances(points[:500], points))[:, :5].ravel()).all()
+
+
 @given(st.lists(st.integers(0, 50), min_size=1, max_size=30), st.integers(1, 80))
 def test_only_a_single_cell_may_overfill_a_region(sizes, capacity):
     regions = Cells(np.random.default_rng(0).random((len(sizes), 2)), np.array(sizes)).regions(capacity)
