@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from tallyweir.functions.columns import named
-from tallyweir.operators.cells import Cells, Residents, Visitors, nearest_centres, row_slices
+from tallyweir.operators.cells import Cells, Visitors, nearest_centres, row_slices
 from tallyweir.operators.joins import join_per_key
 from tallyweir.operators.ranking import top_rows
 from tallyweir.operators.reshaping import small_table, union_all
 from tallyweir.operators.vectors import as_matrix, as_vectors, sum_over_batches, without_noise
-from tallyweir.runtime import materialize, spread
+from tallyweir.runtime import materialize, planner_settings, spread
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,8 @@ _SMALLEST_MEAN_CELL = 64
 _CENTRING_PASSES = 2
 # This many tasks share the index for one block of visitors. Each reports at most one list per visitor.
 _LANES = 4
+# By default, Spark would hand many blocks of a lane to Python in one batch. With this, a large block ends its batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1MB"}
 # Spark's increasing ids count a task's rows in their low bits.
 _IDS_PER_TASK = 1 << 33
 # The measured recall has to exceed its target by this many standard errors.
@@ -128,6 +130,14 @@ def _packed(vector: Column, precision: np.dtype) -> Column:
     return F.arrow_udf(pack, "binary")(vector)
 
 
+def _numbers(vectors: pa.Array, precision: np.dtype) -> np.ndarray:
+    """Packed vectors as a matrix that shares their memory."""
+    cells = vectors.cast(pa.binary(len(vectors[0].as_py())))
+    width = cells.type.byte_width
+    content = cells.buffers()[1].slice(cells.offset * width, len(cells) * width)
+    return np.frombuffer(content, precision).reshape(len(cells), -1)
+
+
 def _unpacked(vectors: pa.Array | pa.ChunkedArray, precision: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(vectors.to_pylist()), precision).reshape(len(vectors), -1).astype(np.float64)
 
@@ -136,13 +146,14 @@ def _sealed(table: pa.Table, cells: Iterable[int]) -> pa.RecordBatch:
     """One row with a whole table as its ``content``, and the ``cells`` by which it is joined."""
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    content = sink.getvalue().to_pybytes()
-    return pa.record_batch({"content": [content], "cells": pa.array([cells], pa.list_(pa.int64()))})
+        writer.write_table(table.combine_chunks())
+    written = sink.getvalue()
+    content = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.int32([0, written.size])), written])
+    return pa.record_batch({"content": content, "cells": pa.array([cells], pa.list_(pa.int64()))})
 
 
 def _opened(content: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.concat_batches(list(pa.ipc.open_stream(content.as_buffer())))
+    return pa.ipc.open_stream(content.as_buffer()).read_next_batch()
 
 
 def _distinct_points(rows: DataFrame, n_wanted: int) -> DataFrame:
@@ -172,14 +183,17 @@ def _fit_centres(points: DataFrame, precision: np.dtype, dimensions: int, seed:
     return centres
 
 
-def _finds(
-    nodes: pa.Array, residents: pa.Table | pa.RecordBatch, guests: np.ndarray, hosts: np.ndarray, distances: np.ndarray
-) -> pa.Table:
-    """A row for each key of each resident that a visitor has found."""
-    keys = residents["keys"].take(hosts)
-    pairs = pc.list_parent_indices(keys).to_numpy()
-    found = [nodes.take(guests[pairs]), pc.list_flatten(keys), distances[pairs], residents["cell"].take(hosts[pairs])]
-    return pa.table(found, ["node", "other", "distance", "cell"])
+def _probe_finds(
+    batches: Iterator[pa.RecordBatch], probes: np.ndarray, precision: np.dtype, n_wanted: int
+) -> Iterator[pa.RecordBatch]:
+    """For each batch of points, those that enter a probe's list of the nearest so far, however many tie with them."""
+    visitors = Visitors(probes, np.full(len(probes), np.inf), n_wanted)
+    for batch in filter(len, batches):
+        visitors.meet(np.arange(len(probes)), _unpacked(batch["vector"], precision), batch["keys"])
+        guests, others, distances = visitors.nearest()
+        hosts = pc.list_parent_indices(batch["keys"]).take(pc.index_in(others, batch["keys"].flatten()))
+        kept = {"node": guests, "other": others, "distance": distances, "cell": batch["cell"].take(hosts)}
+        yield pa.record_batch(kept).drop_null()
 
 
 class _Search:
@@ -232,7 +246,8 @@ class _Search:
             finds = union_all([known, self._visit(self._stored_visitors(reaches, depths))])
         nearest = F.sort_array(F.collect_set(F.struct("distance", "other"))).alias("nearest")
         lists = self._best(finds).groupBy("node").agg(nearest)
-        return materialize(lists.join(self._points.select("node", "digest", "spot"), "node"))
+        with planner_settings(lists.sparkSession, _SMALL_BATCHES):
+            return materialize(lists.join(self._points.select("node", "digest", "spot"), "node"))
 
     def _best(self, finds: DataFrame) -> DataFrame:
         """Each node's nearest finds. One that was made twice takes a single place."""
@@ -241,19 +256,8 @@ class _Search:
 
     def _compare_probes_with_all(self) -> pd.DataFrame:
         probes, precision, n_wanted = self._probes, self._precision, self._n_wanted
-        numbers = np.arange(len(probes))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reaches = np.full(len(probes), np.inf)
-            for batch in filter(len, batches):
-                residents = Residents(_unpacked(batch["vector"], precision), np.zeros(len(batch), np.int64))
-                guests, hosts, distances = residents.search(probes, reaches, (numbers, 0 * numbers), n_wanted)
-                furthest = np.zeros(len(probes))
-                np.maximum.at(furthest, guests, distances)
-                reaches = np.where(np.bincount(guests, minlength=len(probes)) >= n_wanted, furthest, reaches)
-                yield from _finds(pa.array(numbers), batch, guests, hosts, distances).to_batches()
-
-        finds = self._points.select("keys", "vector", "cell").mapInArrow(compare, _FINDS)
+        points = self._points.select("keys", "vector", "cell")
+        finds = points.mapInArrow(lambda batches: _probe_finds(batches, probes, precision, n_wanted), _FINDS)
         return self._best(finds).toArrow().to_pandas()
 
     def _with_spots(self, points: DataFrame) -> DataFrame:
@@ -310,7 +314,7 @@ class _Search:
                 if visitors is None:
                     block = _opened(batch["visitors"][0])
                     nodes, due = block["node"], block["due"].flatten().to_numpy().reshape(len(block), -1)
-                    visitors = Visitors(_unpacked(block["vector"], precision), block["reach"].to_numpy(), n_wanted)
+                    visitors = Visitors(_numbers(block["vector"], precision), block["reach"].to_numpy(), n_wanted)
                 for block in map(_opened, batch["residents"]):
                     for cell in np.unique(block["cell"]).tolist():
                         if len(guests := np.flatnonzero(due[:, cell // 8] & (0x80 >> cell % 8))):

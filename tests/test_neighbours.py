@@ -53,6 +53,23 @@ def peak_bytes(work) -> int:
         tracemalloc.stop()
 
 
+def count_batches(spark, monkeypatch, is_too_large):
+    """Count the batches that enter or leave any Python task from now on and are too large."""
+    count, frame = spark.sparkContext.accumulator(0), type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def counted(batches):
+        for batch in batches:
+            count.add(int(is_too_large(batch)))
+            yield batch
+
+    def watched(df, work, schema):
+        return map_in_arrow(df, lambda batches: counted(work(counted(batches))), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    return count
+
+
 @settings(deadline=None)
 @given(LATTICE, st.floats(0, 4), st.sampled_from([0, 1e9]))
 def test_no_cell_with_a_vector_in_reach_is_ruled_out(lattice, reach, offset):
@@ -125,6 +142,26 @@ def test_a_vector_is_not_shuffled_to_every_block_that_it_visits(spark):
     assert share_of_hits(points.astype(float), graph.edges.toArrow().to_pandas(), 3) == 1
 
 
+def test_a_task_is_not_handed_its_whole_share_of_the_index_at_once(spark, monkeypatch):
+    points, task_bytes = np.random.default_rng(3).normal(size=(1200, 2048)), 1_250_000
+
+    def holds_many_blocks(batch: pa.RecordBatch) -> bool:
+        return "residents" in batch.schema.names and batch["residents"].nbytes > 2 * task_bytes
+
+    too_large = count_batches(spark, monkeypatch, holds_many_blocks)
+    graph = nearest_neighbours(table_of(spark, points), 3, min_recall=1, task_bytes=task_bytes)
+    assert share_of_hits(points, graph.edges.toArrow().to_pandas(), 3) == 1
+    assert too_large.value == 0
+
+
+def test_a_task_keeps_one_list_per_vector_even_if_all_distances_tie(spark, monkeypatch):
+    points = np.eye(300)
+    too_large = count_batches(spark, monkeypatch, lambda batch: len(batch) > 300 * 4)
+    graph = nearest_neighbours(table_of(spark, points), 3, min_recall=1)
+    assert rows(graph.edges) == true_edges(points, 3) and graph.recall == 1
+    assert too_large.value == 0
+
+
 def test_a_million_copies_travel_as_one_vector(spark):
     place = F.when(F.col("id") < 3, F.col("id") + 1).otherwise(0).cast("double")
     vectors = spark.range(1_000_000).select(F.col("id").alias("node"), F.array(place).alias("vector"))
