@@ -7,8 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.runtime import byte_setting, scan_with
 from tallyweir.sources.files import temporary_folder
 
+# A full split of Parquet can hold over ten million narrow rows, and a task that groups so many spills them.
+_COPY_ROWS_PER_FILE = 2_000_000
+
 SCHEMAS = {
     "gauge_history": """
         location_code string, station_code string, record_date date, water_level_mm double,
@@ -93,6 +97,12 @@ def parquet_copy(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a costly read, such as parsed CSV, in the shared folder while a block makes several passes over it.
 
     Each pass then reads only its own columns. Unlike a cache, the copy outlives the executors that made it.
+    A task of a pass reads no more than one file of a bounded number of rows, however large the table is.
     """
-    with temporary_folder(df.sparkSession) as folder:
-        yield write_parquet(df, f"{folder}/rows")
+    spark = df.sparkSession
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    one_file_each = dict.fromkeys(sizes, byte_setting(spark, sizes[0]))
+    with temporary_folder(spark) as folder:
+        path = f"{folder}/rows"
+        df.write.option("maxRecordsPerFile", _COPY_ROWS_PER_FILE).parquet(path, compression="zstd")
+        yield scan_with(spark, one_file_each, lambda session: session.read.schema(df.schema).parquet(path))

@@ -57,3 +57,10 @@ def test_a_temporary_copy_survives_executors_but_not_its_block(spark):
         assert not inner_folder.exists()
         assert outer.count() == 3
     assert not folder_of(outer).exists()
+
+
+def test_a_task_reads_a_bounded_share_of_a_temporary_copy(spark):
+    with parquet_copy(spark.range(0, 17_000_000, numPartitions=1).select((F.col("id") % 2).alias("bit"))) as copy:
+        shares = copy.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("bit").alias("ones")).collect()
+    assert (sum(share.n for share in shares), sum(share.ones for share in shares)) == (17_000_000, 8_500_000)
+    assert max(share.n for share in shares) <= 2_000_000
