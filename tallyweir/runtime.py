@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
 }
 # A task can sort or group this many ordinary rows without spilling them.
 _ROWS_PER_TASK = 500_000
+# Long rows are shared out by their size instead.
+_BYTES_PER_TASK = 32 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -115,9 +117,9 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks should share rows that each has to hold: the :func:`shuffle_width`, or more for many rows."""
-    return max(shuffle_width(spark), math.ceil(n_rows / _ROWS_PER_TASK))
+def tasks_for(spark: SparkSession, n_rows: int, n_bytes: int = 0) -> int:
+    """How many tasks share rows that each has to hold: the :func:`shuffle_width`, or more for many or long rows."""
+    return max(shuffle_width(spark), math.ceil(n_rows / _ROWS_PER_TASK), math.ceil(n_bytes / _BYTES_PER_TASK))
 
 
 def spread(df: DataFrame, key: str | None = None, scan: DataFrame | None = None) -> DataFrame:
